@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 
 from hoopcast import schemas
 from hoopcast.models.logistic import fit_logistic as _fit_logistic
+from hoopcast.operators import box as BX
+from hoopcast.operators import form as FM
 from hoopcast.operators import games as G
 from hoopcast.operators import matrix as M
+from hoopcast.operators import quality as QA
+from hoopcast.operators import rosters as RS
 from hoopcast.operators.features import per_game_features as _per_game_features
 from hoopcast.operators.features import matchup_vectors as _matchup_vectors
 from hoopcast.plans import forecast as FC
 from hoopcast.plans import modeling as MD
+from hoopcast.plans import store as ST
 from hoopcast.sources.exports import read_exports
-from hoopcast.sources.tables import read_table
+from hoopcast.sources.tables import read_table, replace_table
 from hoopcast.storage import job_dir
 
 # The season whose tournament field is forecast, and the last backtest fold.
@@ -220,3 +225,133 @@ def export_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = Non
     matrix.write.mode("overwrite").parquet(f"{out_dir}/matrix")
     FC.export_forecast(spark.read.parquet(f"{out_dir}/matrix"), f"{out_dir}/ranking.txt", f"{out_dir}/matrix.tsv")
     return read_exports(spark, f"{out_dir}/ranking.txt", f"{out_dir}/matrix.tsv")
+
+
+# ---------------------------------------------------------------- box documents and form
+
+def box_document_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Season, date and home school of each stored box document, checked for consistency."""
+    return BX.box_document_keys(_t(spark, folder, "box_documents"))
+
+
+def box_totals(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each school's game totals from stored box documents; rejects written with reasons."""
+    out_dir = out_dir or job_dir(spark, "box_totals")
+    parsed = BX.parse_box_documents(_t(spark, folder, "box_documents"))
+    parsed.write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    stored = spark.read.parquet(f"{out_dir}/parsed")
+    BX.box_rejects(stored).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return BX.box_totals_from_parsed(stored)
+
+
+def _game_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return BX.attach_game_type(BX.box_totals(_t(spark, folder, "box_documents")), _t(spark, folder, "games"))
+
+
+def game_stats(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per-game statistics table, written partitioned by season (replacing earlier output)."""
+    out_dir = out_dir or job_dir(spark, "game_stats")
+    replace_table(_game_stats(spark, folder), f"{out_dir}/game_stats")
+    return spark.read.parquet(f"{out_dir}/game_stats").select(*BX.GAME_STATS_COLUMNS)
+
+
+def recent_form(spark: SparkSession, folder: str, n: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Recent form over the last ``n`` earlier regular games, one stored table per n."""
+    out_dir = out_dir or job_dir(spark, "recent_form")
+    path = f"{out_dir}/recent_form_n{n}"
+    replace_table(FM.recent_form(_game_stats(spark, folder), n), path)
+    return spark.read.parquet(path).select(*FM.FORM_COLUMNS)
+
+
+def matchup_recent_form(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Game rows with both teams' recent form on the game date."""
+    form = FM.recent_form(_game_stats(spark, folder), n)
+    return FM.matchup_recent_form(_t(spark, folder, "games"), form)
+
+
+def box_score_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Box totals whose points disagree with every scheduled score that day."""
+    return BX.box_score_mismatches(BX.box_totals(_t(spark, folder, "box_documents")), _t(spark, folder, "games"))
+
+
+def late_box_documents(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Box documents stored more than ``days`` after their game."""
+    return BX.late_box_documents(_t(spark, folder, "box_documents"), days)
+
+
+def backtest_recent_form(spark: SparkSession, folder: str, n: int = 5,
+                         seasons=schemas.DEFAULT_SEASONS) -> DataFrame:
+    """Backtest with both teams' recent form added to the season features (132 wide)."""
+    form = FM.recent_form(_game_stats(spark, folder), n)
+    return MD.backtest(spark, _t(spark, folder, "games"), _t(spark, folder, "team_totals"), seasons, form=form)
+
+
+# ---------------------------------------------------------------- rosters, quality, correlations
+
+def _centroids(spark: SparkSession, folder: str, k: int = 4, seed: int = 32):
+    return RS.fit_player_clusters(_t(spark, folder, "player_averages"), k=k, seed=seed)
+
+
+def player_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 32) -> DataFrame:
+    """k-means clusters of all players by their 20 unscaled per-game averages."""
+    return RS.player_clusters(spark, _t(spark, folder, "player_averages"), _centroids(spark, folder, k, seed))
+
+
+def roster_profiles(spark: SparkSession, folder: str, centroids=None) -> DataFrame:
+    """Each school's season roster as shares of players per centroid (fitted when not given)."""
+    centroids = centroids or _centroids(spark, folder)
+    return RS.roster_profiles(_t(spark, folder, "player_averages"), centroids)
+
+
+def roster_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Game sides whose school has no roster that season."""
+    return RS.roster_misses(_t(spark, folder, "games"), _t(spark, folder, "player_averages"))
+
+
+def player_school_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Player ids listed at more than one school in a season."""
+    return RS.player_school_conflicts(_t(spark, folder, "player_averages"))
+
+
+def backtest_with_rosters(spark: SparkSession, folder: str, k: int = 4,
+                          seasons=schemas.DEFAULT_SEASONS) -> DataFrame:
+    """Backtest with k-cluster roster profiles appended to each side (96 wide for k = 4)."""
+    profiles = RS.roster_profiles(_t(spark, folder, "player_averages"), _centroids(spark, folder, k))
+    return MD.backtest(spark, _t(spark, folder, "games"), _t(spark, folder, "team_totals"), seasons,
+                       profiles=profiles)
+
+
+def team_totals_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine of unusable team-totals rows; clean and quarantined tables written."""
+    out_dir = out_dir or job_dir(spark, "team_totals_quality")
+    classified = QA.classify_team_totals(_t(spark, folder, "team_totals"))
+    classified.write.mode("overwrite").parquet(f"{out_dir}/classified")
+    stored = spark.read.parquet(f"{out_dir}/classified")
+    replace_table(QA.clean_team_totals(stored), f"{out_dir}/team_totals_clean")
+    quarantine = QA.team_totals_quarantine(stored)
+    quarantine.write.mode("overwrite").parquet(f"{out_dir}/team_totals_quarantine")
+    return spark.read.parquet(f"{out_dir}/team_totals_quarantine")
+
+
+def field_coverage(spark: SparkSession, folder: str, season: int = FORECAST_SEASON) -> DataFrame:
+    """Whether each field team has the features and roster a forecast needs."""
+    return QA.field_coverage(_t(spark, folder, "tournament_field"), _t(spark, folder, "team_totals"),
+                             _t(spark, folder, "player_averages"), season)
+
+
+def score_correlations(spark: SparkSession, folder: str, seasons=schemas.DEFAULT_SEASONS) -> DataFrame:
+    """Pearson correlation of each per-game team feature with the listing school's points."""
+    feats = _per_game_features(_t(spark, folder, "team_totals"))
+    return QA.score_correlations(_t(spark, folder, "games"), feats, seasons)
+
+
+def screen_features(spark: SparkSession, folder: str, threshold: float = 0.2) -> DataFrame:
+    """Features whose correlation with points exceeds ``threshold``, strongest first."""
+    return QA.screen_features(score_correlations(spark, folder), threshold)
+
+
+def store_extract_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store games, team totals and player averages partitioned by season; rows per season."""
+    out_dir = out_dir or job_dir(spark, "extracts")
+    sources = {name: _t(spark, folder, name) for name in ST.EXTRACTS}
+    return ST.store_extract_tables(spark, sources, out_dir)
