@@ -17,15 +17,17 @@ from hoopcast.operators import box as BX
 from hoopcast.operators import form as FM
 from hoopcast.operators import games as G
 from hoopcast.operators import matrix as M
+from hoopcast.operators import pages as PG
 from hoopcast.operators import quality as QA
 from hoopcast.operators import rosters as RS
 from hoopcast.operators.features import per_game_features as _per_game_features
 from hoopcast.operators.features import matchup_vectors as _matchup_vectors
+from hoopcast.plans import audit as AU
 from hoopcast.plans import forecast as FC
 from hoopcast.plans import modeling as MD
 from hoopcast.plans import store as ST
 from hoopcast.sources.exports import read_exports
-from hoopcast.sources.tables import read_table, replace_table
+from hoopcast.sources.tables import append_documents, read_table, replace_table
 from hoopcast.storage import job_dir
 
 # The season whose tournament field is forecast, and the last backtest fold.
@@ -355,3 +357,90 @@ def store_extract_tables(spark: SparkSession, folder: str, out_dir: str | None =
     out_dir = out_dir or job_dir(spark, "extracts")
     sources = {name: _t(spark, folder, name) for name in ST.EXTRACTS}
     return ST.store_extract_tables(spark, sources, out_dir)
+
+
+# ---------------------------------------------------------------- web pages
+
+def latest_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest fetch of every page URL, with its fetch count."""
+    return PG.latest_pages(_t(spark, folder, "web_pages"))
+
+
+def page_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Season spelled by the digits of every stored page's URL path."""
+    return PG.page_seasons(_t(spark, folder, "web_pages"))
+
+
+def page_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every link of the latest fetch of each page, absolute and typed."""
+    return PG.page_links(_t(spark, folder, "web_pages"))
+
+
+def school_links(spark: SparkSession, folder: str, begin: int | None = None, end: int | None = None) -> DataFrame:
+    """Schools of each season from the season index pages, with their page URLs."""
+    return PG.school_links(_t(spark, folder, "web_pages"), begin, end)
+
+
+def schedule_games(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Game rows from schedule pages; games table and reject list written."""
+    out_dir = out_dir or job_dir(spark, "schedule_games")
+    rows = PG._schedule_rows(_t(spark, folder, "web_pages"))
+    rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    stored = spark.read.parquet(f"{out_dir}/rows")
+    replace_table(stored.filter(F.col("reason").isNull()).select(*schemas.GAME_COLUMNS), f"{out_dir}/games")
+    stored.filter(F.col("reason").isNotNull()).select("url", "r_ord", "reason").write.mode("overwrite").parquet(
+        f"{out_dir}/rejects")
+    return spark.read.parquet(f"{out_dir}/games").select(*schemas.GAME_COLUMNS)
+
+
+def page_team_totals(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Conference team totals from school pages; pages without 48 values listed as rejects."""
+    out_dir = out_dir or job_dir(spark, "page_team_totals")
+    totals, rejects = PG.page_team_totals(_t(spark, folder, "web_pages"))
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return totals
+
+
+def page_player_averages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per-game player averages from school pages; unreadable rows listed as rejects."""
+    out_dir = out_dir or job_dir(spark, "page_player_averages")
+    players, rejects = PG.page_player_averages(_t(spark, folder, "web_pages"))
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return players
+
+
+def box_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished box-score links from daily index pages, with season and game id."""
+    return PG.box_links(_t(spark, folder, "web_pages"))
+
+
+def next_index_pages(spark: SparkSession, folder: str, end: int = 2017) -> DataFrame:
+    """The next daily index page to read after each index page."""
+    return PG.next_index_pages(_t(spark, folder, "web_pages"), end)
+
+
+def page_box_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows per school from box-score pages; pages without two school tables rejected."""
+    out_dir = out_dir or job_dir(spark, "page_box_rows")
+    rows, rejects = PG.page_box_rows(_t(spark, folder, "web_pages"))
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return rows.drop("fetched_at")
+
+
+def page_box_documents(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Box-score pages rendered as stored documents, appended to a document store."""
+    store = store or f"{job_dir(spark, 'box_store')}/box_documents"
+    rows, _ = PG.page_box_rows(_t(spark, folder, "web_pages"))
+    docs = PG.page_box_documents(rows)
+    append_documents(spark, docs, store)
+    return docs.select("path", "text")
+
+
+def pending_box_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-score links with no stored document yet."""
+    return PG.pending_box_links(PG.box_links(_t(spark, folder, "web_pages")), _t(spark, folder, "box_documents"))
+
+
+def extract_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per source page or document, by reason."""
+    return AU.extract_audit(_t(spark, folder, "web_pages"), _t(spark, folder, "box_documents"))

@@ -115,3 +115,25 @@ def scan_box_files(spark: SparkSession, root: str) -> DataFrame:
     )
     rel = F.regexp_extract("file_path", r"([^/]+/[^/]+)$", 1)
     return docs.select(rel.alias("path"), "text")
+
+
+def append_documents(spark: SparkSession, docs: DataFrame, store: str) -> int:
+    """Append documents whose path the store lacks; existing paths stay untouched.
+
+    Returns the number of documents appended.  The new rows are persisted and
+    counted before the write, so the anti-join is evaluated against the store
+    as it was, not as it is being appended to.
+    """
+    try:
+        existing = spark.read.parquet(store).select("path")
+    except Exception:
+        existing = None
+    new = docs if existing is None else docs.join(existing, "path", "left_anti")
+    new = new.select("path", "text", "stored_at").persist()
+    try:
+        n = new.count()
+        if n:
+            new.write.mode("append").parquet(store)
+    finally:
+        new.unpersist()
+    return n
