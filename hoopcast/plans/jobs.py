@@ -24,11 +24,14 @@ from hoopcast.operators.features import per_game_features as _per_game_features
 from hoopcast.operators.features import matchup_vectors as _matchup_vectors
 from hoopcast.plans import audit as AU
 from hoopcast.plans import forecast as FC
+from hoopcast.plans import incremental as IC
 from hoopcast.plans import modeling as MD
 from hoopcast.plans import store as ST
 from hoopcast.sources.exports import read_exports
 from hoopcast.sources.tables import append_documents, read_table, replace_table
 from hoopcast.storage import job_dir
+from hoopcast.streaming import box_stream as BS
+from hoopcast.streaming import schedule_stream as SS
 
 # The season whose tournament field is forecast, and the last backtest fold.
 FORECAST_SEASON = 2016
@@ -444,3 +447,37 @@ def pending_box_links(spark: SparkSession, folder: str) -> DataFrame:
 def extract_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected rows per source page or document, by reason."""
     return AU.extract_audit(_t(spark, folder, "web_pages"), _t(spark, folder, "box_documents"))
+
+
+# ---------------------------------------------------------------- streams and incremental merges
+
+def box_stream_totals(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Box documents read as a stream; current totals of every school game."""
+    state = state or job_dir(spark, "box_stream")
+    BS.run_box_stream(spark, folder, state, file_glob="box_documents*.parquet")
+    BS.stream_box_rejects(spark, state).write.mode("overwrite").parquet(f"{state}/rejects")
+    return BS.stream_box_totals(spark, state)
+
+
+def schedule_stream_games(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Schedule pages read as a stream; games of each page's latest fetch."""
+    state = state or job_dir(spark, "schedule_stream")
+    SS.run_schedule_stream(spark, folder, state, file_glob="web_pages*.parquet")
+    SS.stream_schedule_rejects(spark, state).write.mode("overwrite").parquet(f"{state}/rejects")
+    return SS.stream_schedule_games(spark, state)
+
+
+# Documents stored up to this time form the first build of the incremental table.
+INCREMENTAL_CUTOFF = "2014-01-01 00:00:00"
+
+
+def game_stats_incremental(spark: SparkSession, folder: str, cutoff: str = INCREMENTAL_CUTOFF,
+                           store: str | None = None) -> DataFrame:
+    """Per-game statistics built up to ``cutoff``, then merged with later documents."""
+    store = store or job_dir(spark, "game_stats_store")
+    docs = _t(spark, folder, "box_documents")
+    games = _t(spark, folder, "games")
+    at = F.to_timestamp(F.lit(cutoff))
+    IC.build_game_stats(spark, docs.filter(F.col("stored_at") <= at), games, store)
+    IC.merge_game_stats(spark, docs.filter(F.col("stored_at") > at), games, store)
+    return IC.read_game_stats(spark, store)
