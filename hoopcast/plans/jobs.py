@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast import schemas
+from hoopcast.models import bayes as BR
+from hoopcast.models import forest as RF
+from hoopcast.models import kernel as KS
+from hoopcast.models import store as MS
 from hoopcast.models.logistic import fit_logistic as _fit_logistic
 from hoopcast.operators import box as BX
 from hoopcast.operators import form as FM
@@ -481,3 +485,45 @@ def game_stats_incremental(spark: SparkSession, folder: str, cutoff: str = INCRE
     IC.build_game_stats(spark, docs.filter(F.col("stored_at") <= at), games, store)
     IC.merge_game_stats(spark, docs.filter(F.col("stored_at") > at), games, store)
     return IC.read_game_stats(spark, store)
+
+
+# ---------------------------------------------------------------- other models
+
+def _fold_rows(spark: SparkSession, folder: str, test_season: int):
+    return MD.training_rows(_t(spark, folder, "games"), _t(spark, folder, "team_totals"), test_season)
+
+
+def fit_random_forest(spark: SparkSession, folder: str, test_season: int = FORECAST_SEASON) -> DataFrame:
+    """Random forest of 10 Gini trees for one fold; its feature importances."""
+    model = RF.fit_random_forest(_fold_rows(spark, folder, test_season))
+    imp = model.featureImportances.toArray().tolist()
+    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(imp)], "idx int, importance double")
+
+
+def fit_rbf_svm(spark: SparkSession, folder: str, test_season: int = FORECAST_SEASON,
+                gamma: float | None = None) -> DataFrame:
+    """Approximate radial-kernel SVM for one fold; weights of its random features (-1 intercept)."""
+    model = KS.fit_rbf_svm(_fold_rows(spark, folder, test_season), gamma=gamma)
+    coef = model.svm.coefficients.toArray().tolist()
+    rows = [(-1, float(model.svm.intercept))] + [(i, float(v)) for i, v in enumerate(coef)]
+    return spark.createDataFrame(rows, "idx int, weight double")
+
+
+def fit_bayesian_ridge(spark: SparkSession, folder: str, test_season: int = FORECAST_SEASON) -> DataFrame:
+    """Bayesian ridge regression of the label for one fold: (idx, weight), -1 the intercept."""
+    return BR.fit_bayesian_ridge(_fold_rows(spark, folder, test_season)).to_frame(spark)
+
+
+def model_store(spark: SparkSession, folder: str, name: str = "logistic_regression",
+                store: str | None = None, retrain: bool = False,
+                test_season: int = FORECAST_SEASON) -> DataFrame:
+    """Load the named model from the store, or fit and save it; its weights and the action taken."""
+    store = store or job_dir(spark, "models")
+    fits = {
+        "logistic_regression": lambda: _fit_logistic(_fold_rows(spark, folder, test_season)),
+        "bayesian_ridge": lambda: BR.fit_bayesian_ridge(_fold_rows(spark, folder, test_season)),
+    }
+    if name not in fits:
+        raise ValueError(f"unknown linear model {name!r}; choose from {sorted(fits)}")
+    model, action = MS.load_or_fit(spark, name, store, fits[name], retrain)
+    return model.to_frame(spark).select(F.lit(name).alias("model"), F.lit(action).alias("action"), "idx", "weight")
