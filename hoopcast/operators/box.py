@@ -164,3 +164,80 @@ def late_box_documents(docs: DataFrame, days: int = 7) -> DataFrame:
     lag = F.datediff(F.to_date("stored_at"), F.col("date"))
     return keyed.filter(F.col("date").isNotNull() & (lag > days)).select(
         "path", "date", "stored_at", lag.cast("int").alias("lag_days"))
+
+
+# Reference SQL (DuckDB) for the box-document jobs, written relationally
+# (one row per line) so that it shares no logic with the array expressions.
+_STAT_LIST = ", ".join(f"nums[{i + 1}] AS {c}" for i, c in enumerate(schemas.BOX_STATS))
+
+DOCUMENT_KEYS_SQL = """
+WITH k AS (
+  SELECT path, split_part(path, '/', 1) AS folder, string_split(path, '/')[-1] AS name FROM box_documents),
+p AS (
+  SELECT path, folder, name, TRY_CAST(right(folder, 4) AS INTEGER) AS season,
+         CAST(try_strptime(left(name, 10), '%Y-%m-%d') AS DATE) AS date FROM k)
+SELECT path, season, date, substr(name, 12) AS home_id,
+       coalesce(folder = CAST(season - 1 AS VARCHAR) || '_' || CAST(season AS VARCHAR)
+                AND date BETWEEN make_date(season - 1, 11, 1) AND make_date(season, 4, 30), false) AS consistent
+FROM p
+"""
+
+LATE_DOCUMENTS_SQL = """
+WITH p AS (
+  SELECT path, stored_at,
+         CAST(try_strptime(left(string_split(path, '/')[-1], 10), '%Y-%m-%d') AS DATE) AS date
+  FROM box_documents)
+SELECT path, date, stored_at, CAST(date_diff('day', date, CAST(stored_at AS DATE)) AS INTEGER) AS lag_days
+FROM p WHERE date IS NOT NULL AND date_diff('day', date, CAST(stored_at AS DATE)) > 7
+"""
+
+_BOX_TOTALS_CTE = f"""
+lines AS (
+  SELECT path, unnest(string_split(text, chr(10))) AS line,
+         generate_subscripts(string_split(text, chr(10)), 1) AS i
+  FROM box_documents WHERE text <> ''),
+nl AS (SELECT path, count(*) AS n FROM lines GROUP BY path),
+t1 AS (SELECT path, min(i) AS t1 FROM lines WHERE i > 1 AND starts_with(line, 'School Totals') GROUP BY path),
+t2 AS (
+  SELECT l.path, min(l.i) AS t2 FROM lines l JOIN t1 USING (path)
+  WHERE l.i > t1.t1 + 1 AND starts_with(l.line, 'School Totals') GROUP BY l.path),
+blocks AS (
+  SELECT t1.path, 0 AS side, 1 AS school_line, t1.t1 AS totals_line FROM t1
+  UNION ALL
+  SELECT t1.path, 1, t1.t1 + 1, t2.t2 FROM t1 JOIN t2 USING (path)),
+parts AS (
+  SELECT b.path, b.side, trim(s.line) AS schoolid, list_slice(string_split(t.line, ', '), 2, 1000) AS vals
+  FROM blocks b JOIN lines s ON s.path = b.path AND s.i = b.school_line
+                JOIN lines t ON t.path = b.path AND t.i = b.totals_line),
+typed AS (SELECT *, list_transform(vals, lambda v: TRY_CAST(v AS DOUBLE)) AS nums FROM parts),
+good AS (
+  SELECT path FROM typed JOIN nl USING (path)
+  GROUP BY path
+  HAVING count(*) = 2 AND bool_and(len(vals) = 22 AND list_count(nums) = 22 AND schoolid <> ''))
+,
+box_totals AS (
+  SELECT typed.path, TRY_CAST(right(split_part(typed.path, '/', 1), 4) AS INTEGER) AS season,
+         CAST(try_strptime(left(string_split(typed.path, '/')[-1], 10), '%Y-%m-%d') AS DATE) AS date,
+         schoolid, side, {_STAT_LIST}
+  FROM typed JOIN good USING (path))
+"""
+
+BOX_TOTALS_SQL = "WITH " + _BOX_TOTALS_CTE + " SELECT * FROM box_totals"
+
+_GAME_STATS_CTE = _BOX_TOTALS_CTE + """,
+game_stats AS (
+  SELECT b.season, b.date, b.schoolid, g.type, """ + ", ".join(f"b.{c}" for c in schemas.BOX_STATS) + """
+  FROM box_totals b JOIN (SELECT DISTINCT * FROM games) g ON g.id1 = b.schoolid AND g.date = b.date)
+"""
+
+GAME_STATS_SQL = "WITH " + _GAME_STATS_CTE + " SELECT * FROM game_stats"
+
+SCORE_MISMATCHES_SQL = "WITH " + _BOX_TOTALS_CTE + """,
+listed AS (
+  SELECT id1, date, coalesce(list_sort(list(DISTINCT score1) FILTER (WHERE score1 IS NOT NULL)), []) AS listed,
+         bool_or(score1 IS NOT NULL) AS any_score
+  FROM games GROUP BY id1, date)
+SELECT b.season, b.date, b.schoolid, b.pts, CAST(l.listed AS INTEGER[]) AS listed
+FROM box_totals b JOIN listed l ON l.id1 = b.schoolid AND l.date = b.date
+WHERE NOT EXISTS (SELECT 1 FROM games x WHERE x.id1 = b.schoolid AND x.date = b.date AND x.score1 = b.pts)
+"""

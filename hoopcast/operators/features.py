@@ -130,3 +130,26 @@ def has_null(arr) -> F.Column:
 
 
 MATCHUP_COLUMNS = ["season", "date", "id1", "id2", "type", "field", "label"]
+
+
+def _per_game_select() -> str:
+    cols = ["season", "id"]
+    for name in schemas.TEAM_VALUE_COLUMNS:
+        if name in DROPPED_TOTALS:
+            continue
+        base = name[4:] if name.startswith("opp_") else name
+        if base in schemas.TEAM_FRACTIONS:
+            cols.append(name)
+        else:
+            g = "opp_g" if name.startswith("opp_") else "g"
+            cols.append(f"CAST({name} // nullif({g}, 0) AS INTEGER) AS {name}")
+    return ", ".join(cols)
+
+
+# Reference SQL (DuckDB): per-game rates with truncating integer division.
+PER_GAME_RATES_SQL = f"SELECT {_per_game_select()} FROM (SELECT DISTINCT * FROM team_totals)"
+
+
+def feature_columns_of() -> list[str]:
+    """Per-game feature names of the stored team-totals layout, in order."""
+    return [c for c in schemas.TEAM_VALUE_COLUMNS if c not in DROPPED_TOTALS]

@@ -84,3 +84,38 @@ def vectors_with_form(rows: DataFrame, team_totals: DataFrame, form: DataFrame)
         j = j.join(f, (F.col("date") == F.col(f"_d{side}")) & (F.col(key) == F.col(f"_k{side}")))
     j = j.withColumn("_v1", F.concat("_t1", "_f1")).withColumn("_v2", F.concat("_t2", "_f2"))
     return finish_vectors(j, rows.columns)
+
+
+def _recent_form_cte(n: int) -> str:
+    """CTE list ending in ``form``: brute-force recent form over the last ``n`` games."""
+    from hoopcast.operators.box import _GAME_STATS_CTE
+    stats = schemas.BOX_STATS
+    order = ", ".join(f"g.{c} DESC" for c in stats)
+    means = ", ".join(f"avg({c}) AS {c}" for c in stats)
+    return _GAME_STATS_CTE + f""",
+keys AS (SELECT DISTINCT season, date, schoolid FROM game_stats),
+prior AS (
+  SELECT k.season AS k_season, k.date AS k_date, k.schoolid AS k_school, g.*,
+         row_number() OVER (PARTITION BY k.season, k.date, k.schoolid ORDER BY g.date DESC, {order}) AS rn,
+         count(*) OVER (PARTITION BY k.season, k.date, k.schoolid) AS cnt
+  FROM keys k JOIN game_stats g
+    ON g.season = k.season AND g.schoolid = k.schoolid AND g.type <> 'NCAA' AND g.date < k.date),
+form AS (
+  SELECT k_season AS season, k_date AS date, k_school AS schoolid, {means}
+  FROM prior WHERE rn <= {n} AND cnt >= {n}
+  GROUP BY k_season, k_date, k_school)
+"""
+
+
+# Reference SQL (DuckDB): brute-force recent form over the last five games,
+# and games with both teams' form attached.
+RECENT_FORM_5_SQL = "WITH " + _recent_form_cte(5) + " SELECT * FROM form"
+
+_R1 = ", ".join(f"f1.{c} AS r1_{c}" for c in schemas.BOX_STATS)
+_R2 = ", ".join(f"f2.{c} AS r2_{c}" for c in schemas.BOX_STATS)
+MATCHUP_FORM_5_SQL = "WITH " + _recent_form_cte(5) + f"""
+SELECT g.season, g.date, g.id1, g.id2, g.type, g.field, CASE WHEN g.score1 > g.score2 THEN 1 ELSE 0 END AS label,
+       {_R1}, {_R2}
+FROM games g JOIN form f1 ON f1.schoolid = g.id1 AND f1.date = g.date
+             JOIN form f2 ON f2.schoolid = g.id2 AND f2.date = g.date
+"""

@@ -148,3 +148,89 @@ def tournament_outcomes(games: DataFrame, seasons: Iterable[int] | None = None)
         "season", "date", "id1", "id2", "score1", "score2",
         winner.alias("winner"), F.abs(F.col("score1") - F.col("score2")).cast("int").alias("margin"),
     )
+
+
+# Reference SQL (DuckDB) stating what the game-table jobs return, over views
+# named after the tables.  Tests compare the jobs with these statements.
+_DEDUPED_GAMES_CTE = """
+d AS (SELECT DISTINCT * FROM games),
+g AS (SELECT *, least(id1, id2) AS lo, greatest(id1, id2) AS hi FROM d),
+h AS (SELECT date, lo, hi, bool_or(id1 = lo) AS has_low FROM g GROUP BY date, lo, hi),
+deduped AS (
+  SELECT g.season, g.date, g.id1, g.id2, g.score1, g.score2, g.type, g.field
+  FROM g JOIN h USING (date, lo, hi) WHERE g.id1 = g.lo OR NOT h.has_low)
+"""
+
+LABELED_GAMES_SQL = """
+SELECT season, date, id1, id2, score1, score2, type, field,
+       CASE WHEN score1 > score2 THEN 1 ELSE 0 END AS label
+FROM games
+"""
+
+TRAINING_GAMES_2016_SQL = """
+SELECT season, date, id1, id2, score1, score2, type, field,
+       CASE WHEN score1 > score2 THEN 1 ELSE 0 END AS label
+FROM games
+WHERE field IN ('H', 'A', 'N')
+  AND (season IN (2011, 2012, 2013, 2014, 2015)
+       OR (season = 2016 AND (type IS NULL OR type <> 'NCAA')))
+"""
+
+TOURNAMENT_GAMES_SQL = """
+SELECT season, date, id1, id2, score1, score2, type, field,
+       CASE WHEN score1 > score2 THEN 1 ELSE 0 END AS label
+FROM games WHERE type = 'NCAA' AND season BETWEEN 2011 AND 2016
+"""
+
+DEDUPED_GAMES_SQL = "WITH " + _DEDUPED_GAMES_CTE + " SELECT * FROM deduped"
+
+MIRROR_PROBLEMS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM games),
+a AS (SELECT * FROM d WHERE id2 <> 'non-division-one'),
+j AS (
+  SELECT a.*, b.id1 IS NOT NULL AS has_m,
+         coalesce(b.score1 IS NOT DISTINCT FROM a.score2
+                  AND b.score2 IS NOT DISTINCT FROM a.score1
+                  AND b.field IS NOT DISTINCT FROM
+                      (CASE a.field WHEN 'H' THEN 'A' WHEN 'A' THEN 'H' WHEN 'N' THEN 'N' END)
+                  AND NOT (a.field IS NOT NULL AND a.field NOT IN ('H', 'A', 'N')), false) AS ok
+  FROM a LEFT JOIN d b
+    ON a.season = b.season AND a.date = b.date AND a.id1 = b.id2 AND a.id2 = b.id1)
+SELECT season, date, id1, id2, score1, score2, type, field,
+       CASE WHEN NOT bool_or(has_m) THEN 'missing' ELSE 'mismatch' END AS status
+FROM j
+GROUP BY season, date, id1, id2, score1, score2, type, field
+HAVING NOT bool_or(has_m) OR NOT bool_or(ok)
+"""
+
+SEASON_RECORDS_SQL = """
+SELECT season, id1 AS schoolid, type, count(*) AS games,
+       count(*) FILTER (WHERE score1 > score2) AS wins,
+       count(*) FILTER (WHERE score1 < score2) AS losses,
+       CAST(sum(score1) AS BIGINT) AS points_for, CAST(sum(score2) AS BIGINT) AS points_against
+FROM (SELECT DISTINCT * FROM games)
+WHERE score1 IS NOT NULL AND score2 IS NOT NULL
+GROUP BY season, id1, type
+"""
+
+HEAD_TO_HEAD_SQL = "WITH " + _DEDUPED_GAMES_CTE + """
+, met AS (
+  SELECT least(id1, id2) AS a, greatest(id1, id2) AS b, date,
+         CASE WHEN score1 > score2 THEN id1 WHEN score1 < score2 THEN id2 END AS w
+  FROM deduped WHERE score1 IS NOT NULL AND score2 IS NOT NULL)
+SELECT a AS school_a, b AS school_b, count(*) AS meetings,
+       count(*) FILTER (WHERE w = a) AS wins_a, count(*) FILTER (WHERE w = b) AS wins_b,
+       min(date) AS first_date, max(date) AS last_date
+FROM met GROUP BY a, b
+"""
+
+TOURNAMENT_RESULTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM games WHERE type = 'NCAA'),
+g AS (SELECT *, least(id1, id2) AS lo, greatest(id1, id2) AS hi FROM d),
+h AS (SELECT date, lo, hi, bool_or(id1 = lo) AS has_low FROM g GROUP BY date, lo, hi)
+SELECT season, date, id1, id2, score1, score2,
+       CASE WHEN score1 > score2 THEN id1 WHEN score1 < score2 THEN id2 END AS winner,
+       CAST(abs(score1 - score2) AS INTEGER) AS margin
+FROM g JOIN h USING (date, lo, hi)
+WHERE (g.id1 = g.lo OR NOT h.has_low) AND score1 IS NOT NULL AND score2 IS NOT NULL
+"""

@@ -449,3 +449,18 @@ def page_links(pages: DataFrame) -> DataFrame:
     )
     return anchors.select("url", F.col("a_ord").alias("ordinal"), "href", absolute.alias("absolute"),
                           kind.alias("kind"), target.alias("target_id"))
+
+
+# Reference SQL (DuckDB) for the page bookkeeping jobs.
+LATEST_FETCHES_SQL = """
+SELECT url, html, fetched_at, n_fetches FROM (
+  SELECT url, html, fetched_at, count(*) OVER (PARTITION BY url) AS n_fetches,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, html DESC) AS rk
+  FROM web_pages) WHERE rk = 1
+"""
+
+PATH_SEASONS_SQL = """
+WITH u AS (SELECT DISTINCT url FROM web_pages),
+p AS (SELECT url, regexp_extract(url, '^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path FROM u)
+SELECT url, path, TRY_CAST(nullif(regexp_replace(path, '[^0-9]', '', 'g'), '') AS BIGINT) AS season FROM p
+"""

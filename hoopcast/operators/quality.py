@@ -103,3 +103,59 @@ def screen_features(correlations: DataFrame, threshold: float = 0.2) -> DataFram
     kept = correlations.filter(F.col("r").isNotNull() & (F.abs("r") > threshold))
     w = Window.orderBy(F.abs("r").desc(), F.col("feature").asc())
     return kept.select((F.row_number().over(w) - 1).cast("int").alias("rank"), "feature", "r")
+
+
+def _team_value_nulls() -> str:
+    from hoopcast import schemas
+    return " OR ".join(f"{c} IS NULL" for c in schemas.TEAM_VALUE_COLUMNS if c != "g")
+
+
+# Reference SQL (DuckDB) for the quality checks and correlations.
+TEAM_TOTALS_QUARANTINE_SQL = f"""
+WITH c AS (SELECT *, count(*) AS copies FROM team_totals GROUP BY ALL),
+r AS (
+  SELECT season, id, copies,
+         CASE WHEN g IS NULL OR g = 0 THEN 'no_games'
+              WHEN {_team_value_nulls()} THEN 'null_value'
+              WHEN count(*) OVER (PARTITION BY season, id) > 1 THEN 'conflict' END AS reason
+  FROM c)
+SELECT season, id, reason, count(*) AS n FROM r WHERE reason IS NOT NULL GROUP BY season, id, reason
+UNION ALL
+SELECT season, id, 'repeat', CAST(sum(copies - 1) AS BIGINT) FROM r WHERE copies > 1 GROUP BY season, id
+"""
+
+FIELD_READINESS_2016_SQL = """
+WITH f AS (SELECT position, id FROM tournament_field WHERE season = 2016),
+t AS (SELECT id, count(*) AS n FROM (SELECT DISTINCT * FROM team_totals WHERE season = 2016) GROUP BY id),
+p AS (SELECT schoolid, count(*) AS n FROM player_averages WHERE season = 2016 GROUP BY schoolid)
+SELECT f.position, f.id, coalesce(t.n, 0) AS totals_rows, coalesce(p.n, 0) AS roster_rows,
+       coalesce(t.n, 0) = 1 AND coalesce(p.n, 0) > 0 AS ready
+FROM f LEFT JOIN t ON t.id = f.id LEFT JOIN p ON p.schoolid = f.id
+"""
+
+
+def _correlation_sql() -> str:
+    from hoopcast.operators.features import PER_GAME_RATES_SQL, feature_columns_of
+    parts = []
+    for c in feature_columns_of():
+        parts.append(f"""
+SELECT '{c}' AS feature,
+       CASE WHEN count(*) >= 2 AND stddev_pop({c}) > 0 AND stddev_pop(score1) > 0
+            THEN covar_pop({c}, score1) / (stddev_pop({c}) * stddev_pop(score1)) END AS r,
+       count(*) AS n
+FROM joined WHERE {c} IS NOT NULL AND score1 IS NOT NULL""")
+    return f"""
+WITH f AS ({PER_GAME_RATES_SQL}),
+joined AS (
+  SELECT g.score1, f.* FROM (SELECT DISTINCT * FROM games WHERE season BETWEEN 2011 AND 2016) g
+  JOIN f ON f.season = g.season AND f.id = g.id1)
+""" + " UNION ALL ".join(parts)
+
+
+SCORE_CORRELATIONS_SQL = _correlation_sql()
+
+STRONG_FEATURES_SQL = f"""
+WITH c AS ({SCORE_CORRELATIONS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, feature) - 1 AS INTEGER) AS rank, feature, r
+FROM c WHERE r IS NOT NULL AND abs(r) > 0.2
+"""

@@ -97,3 +97,21 @@ def player_school_conflicts(players: DataFrame) -> DataFrame:
     schools = players.groupBy("season", "playerid").agg(F.array_sort(F.collect_set("schoolid")).alias("schools"))
     return schools.filter(F.size("schools") >= 2).select(
         "season", "playerid", F.size("schools").cast("int").alias("n_schools"), "schools")
+
+
+# Reference SQL (DuckDB) for the roster checks.
+ROSTER_MISSES_SQL = """
+WITH sides AS (
+  SELECT season, id1 AS schoolid, 1 AS side FROM games
+  UNION ALL SELECT season, id2, 2 FROM games)
+SELECT season, schoolid, side, count(*) AS n
+FROM sides s
+WHERE NOT EXISTS (SELECT 1 FROM player_averages p WHERE p.season = s.season AND p.schoolid = s.schoolid)
+GROUP BY season, schoolid, side
+"""
+
+PLAYER_TRANSFERS_SQL = """
+SELECT season, playerid, CAST(count(DISTINCT schoolid) AS INTEGER) AS n_schools,
+       list_sort(list(DISTINCT schoolid)) AS schools
+FROM player_averages GROUP BY season, playerid HAVING count(DISTINCT schoolid) >= 2
+"""

@@ -36,3 +36,11 @@ def store_extract_tables(spark: SparkSession, sources: dict[str, DataFrame], out
                                F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "*"))
     reduce(DataFrame.unionByName, rejects).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL (DuckDB): rows stored per table and season.
+STORED_ROWS_SQL = """
+SELECT 'games' AS table_name, season, count(*) AS n FROM games GROUP BY season
+UNION ALL SELECT 'team_totals', season, count(*) FROM team_totals GROUP BY season
+UNION ALL SELECT 'player_averages', season, count(*) FROM player_averages GROUP BY season
+"""
