@@ -66,8 +66,10 @@ def dedupe_mirrored_games(games: DataFrame) -> DataFrame:
     )
 
 
-_SWAPPED_FIELD = F.when(F.col("a.field") == "H", "A").when(F.col("a.field") == "A", "H").when(
-    F.col("a.field") == "N", "N")
+def _swapped_field() -> F.Column:
+    """The venue seen from the other school: H and A swap, N stays."""
+    f = F.col("a.field")
+    return F.when(f == "H", "A").when(f == "A", "H").when(f == "N", "N")
 
 
 def mirror_check(games: DataFrame, placeholder: str = schemas.PLACEHOLDER_OPPONENT) -> DataFrame:
@@ -86,11 +88,12 @@ def mirror_check(games: DataFrame, placeholder: str = schemas.PLACEHOLDER_OPPONE
         & (F.col("a.id1") == F.col("b.id2"))
         & (F.col("a.id2") == F.col("b.id1"))
     )
+    swapped = _swapped_field()
     agrees = (
         F.col("b.score1").eqNullSafe(F.col("a.score2"))
         & F.col("b.score2").eqNullSafe(F.col("a.score1"))
-        & F.col("b.field").eqNullSafe(_SWAPPED_FIELD)
-        & ~(F.col("a.field").isNotNull() & _SWAPPED_FIELD.isNull())
+        & F.col("b.field").eqNullSafe(swapped)
+        & ~(F.col("a.field").isNotNull() & swapped.isNull())
     )
     joined = a.join(b, cond, "left").select(
         *[F.col("a." + c).alias(c) for c in schemas.GAME_COLUMNS],
