@@ -21,6 +21,7 @@ JVM-side array expressions.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +30,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hoopcast.models.sums import right_sized
 from hoopcast.operators.features import has_null
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LinearWeights:
@@ -95,26 +99,34 @@ def _newton_pass(rows: DataFrame, theta: np.ndarray, c: float) -> tuple[float, n
 
 
 def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 50, tol: float = 1e-10,
-                 features: str = "features", label: str = "label") -> LinearWeights:
+                 features: str = "features", label: str = "label",
+                 init: LinearWeights | None = None) -> LinearWeights:
     """Fit the win model on rows of (``features`` array<double>, ``label`` 0/1).
 
-    Rows with a NULL feature are left out.  Only the fitted weights come back to
-    the driver.
+    Rows with a NULL feature are left out.  ``init`` optionally starts Newton's
+    method from earlier weights (a neighbouring backtest fold); the objective is
+    strictly convex, so the answer is the same, reached in fewer passes.  Only
+    the fitted weights come back to the driver.
     """
-    rows = train.filter(~has_null(features) & F.col(label).isNotNull()).select(
-        F.col(features).alias("x"), F.col(label).cast("double").alias("y")).persist()
+    source = train.filter(~has_null(features) & F.col(label).isNotNull()).select(
+        F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
+    shape = source.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("x")).alias("d")).first()
+    if not shape.n:
+        raise ValueError("no training rows without NULL features")
+    rows = right_sized(source, shape.n, shape.d).persist()
     try:
-        first = rows.select(F.size("x").alias("d")).first()
-        if first is None:
-            raise ValueError("no training rows without NULL features")
-        theta = np.zeros(int(first.d) + 1)
+        theta = np.zeros(int(shape.d) + 1)
+        if init is not None and len(init.weights) + 1 == len(theta):
+            theta = np.array(list(init.weights) + [init.intercept], dtype=float)
         obj, grad, hess = _newton_pass(rows, theta, c)
+        passes = 1
         for _ in range(max_iter):
             step = np.linalg.solve(hess, grad)
             scale = 1.0
             while True:
                 cand = theta - scale * step
                 cand_obj, cand_grad, cand_hess = _newton_pass(rows, cand, c)
+                passes += 1
                 if cand_obj <= obj + 1e-12 * abs(obj) or scale < 1e-6:
                     break
                 scale *= 0.5
@@ -124,4 +136,5 @@ def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 50, tol: floa
                 break
     finally:
         rows.unpersist()
+    _log.info("logistic fit: %d passes over the data", passes)
     return LinearWeights(tuple(float(v) for v in theta[:-1]), float(theta[-1]))

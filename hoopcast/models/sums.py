@@ -16,6 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Target bytes of feature data per task in the per-pass sums.
+TARGET_PARTITION_BYTES = 32 << 20
+
+
+def right_sized(rows: DataFrame, n_rows: int, width: int) -> DataFrame:
+    """``rows`` coalesced to about ``TARGET_PARTITION_BYTES`` of doubles per partition.
+
+    Iterative fits pass over the same rows many times; each pass pays a fixed
+    cost per task, so tiny partitions are merged (without a shuffle) while
+    large inputs keep one partition per 32 MB, i.e. full parallelism.
+    """
+    want = max(1, -(-n_rows * max(width, 1) * 8 // TARGET_PARTITION_BYTES))
+    have = rows.rdd.getNumPartitions()
+    return rows.coalesce(want) if want < have else rows
+
+
 def sum_blocks(rows: DataFrame, size: int, block: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
     """Sum ``block(batch)`` (a vector of ``size`` numbers) over all batches of ``rows``."""
 

@@ -45,17 +45,19 @@ def tournament_games(games: DataFrame, seasons: Iterable[int] | None = schemas.D
     return label_games(games.filter(cond))
 
 
-def dedupe_mirrored_games(games: DataFrame) -> DataFrame:
+def dedupe_mirrored_games(games: DataFrame, within_season: bool = False) -> DataFrame:
     """Keep one row of each mirrored pair, and unpaired rows as they are.
 
     Identical rows count once.  Rows sharing a date and an unordered pair of
     schools form a group; the group keeps its rows listed by the smaller id, or
-    all its rows when none is.  Groups are single games, so the window never
-    gathers more than a handful of rows whatever the key distribution.
+    all its rows when none is.  Season is not compared unless
+    ``within_season``, which equals deduplicating each season on its own.
+    Groups are single games, so the window never gathers more than a handful
+    of rows whatever the key distribution.
     """
     lo = F.least("id1", "id2")
     hi = F.greatest("id1", "id2")
-    w = Window.partitionBy("date", "_lo", "_hi")
+    w = Window.partitionBy(*(["season"] if within_season else []), "date", "_lo", "_hi")
     return (
         games.distinct()
         .withColumn("_lo", lo)

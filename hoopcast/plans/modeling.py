@@ -92,28 +92,49 @@ def backtest(spark: SparkSession, games: DataFrame, team_totals: DataFrame,
     test_accuracy is symmetric accuracy on its deduplicated tournament games.
     Later seasons are in training by design: this measures fit, not a
     walk-forward forecast.  One row per season that has test rows.
+
+    The labelled matchup table and the held-out games of every season are
+    built once and persisted; each fold is a filter plus one distributed fit
+    (warm-started from the previous fold), and all accuracies come from one
+    final aggregation over the folds' scored rows.
     """
     seasons = [int(s) for s in seasons]
     all_rows = label_games(games.filter(F.col("season").isin(seasons)))
     table = _with_features(all_rows, team_totals, profiles, form).persist()
-    out = []
+    held = label_games(dedupe_mirrored_games(
+        tournament_games(games, seasons).drop("label"), within_season=True))
+    tests = _with_features(held, team_totals, profiles, form).persist()
     try:
-        for ts in seasons:
+        with_tests = sorted(r.season for r in tests.groupBy("season").count().collect())
+        scored = []
+        weights = None
+        for ts in with_tests:
             others = [s for s in seasons if s != ts]
             keep = F.col("field").isin("H", "A", "N") & (
                 F.col("season").isin(others)
                 | ((F.col("season") == ts) & (F.col("type").isNull() | (F.col("type") != schemas.TOURNAMENT))))
             train = table.filter(keep)
-            test = test_rows(games, team_totals, ts, profiles, form)
-            n_test = test.count()
-            if n_test == 0:
-                continue
-            weights = fit(train, c=c)
-            tr = one_way_predictions(train, weights).agg(F.avg("correct"), F.count(F.lit(1))).first()
-            te = symmetric_predictions(test, weights).agg(F.avg("correct"), F.count(F.lit(1))).first()
-            out.append((ts, float(tr[0]), float(te[0]), int(tr[1]), int(te[1])))
+            weights = fit(train, c=c, init=weights) if fit is fit_logistic else fit(train, c=c)
+            fold = F.lit(ts).alias("fold")
+            scored.append(one_way_predictions(train, weights).select(fold, F.lit(True).alias("is_train"), "correct"))
+            scored.append(symmetric_predictions(tests.filter(F.col("season") == ts), weights).select(
+                fold, F.lit(False).alias("is_train"), "correct"))
+        if not scored:
+            return spark.createDataFrame([], BACKTEST_SCHEMA)
+        union = scored[0]
+        for part in scored[1:]:
+            union = union.unionByName(part)
+        rows = union.groupBy("fold").agg(
+            F.avg(F.when(F.col("is_train"), F.col("correct"))).alias("train_accuracy"),
+            F.avg(F.when(~F.col("is_train"), F.col("correct"))).alias("test_accuracy"),
+            F.count_if(F.col("is_train")).alias("n_train"),
+            F.count_if(~F.col("is_train")).alias("n_test"),
+        ).collect()
     finally:
         table.unpersist()
+        tests.unpersist()
+    out = sorted((int(r.fold), float(r.train_accuracy), float(r.test_accuracy), int(r.n_train), int(r.n_test))
+                 for r in rows)
     return spark.createDataFrame(out, BACKTEST_SCHEMA)
 
 
