@@ -109,12 +109,12 @@ def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 50, tol: floa
     the fitted weights come back to the driver.
     """
     source = train.filter(~has_null(features) & F.col(label).isNotNull()).select(
-        F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
-    shape = source.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("x")).alias("d")).first()
-    if not shape.n:
-        raise ValueError("no training rows without NULL features")
-    rows = right_sized(source, shape.n, shape.d).persist()
+        F.col(features).alias("x"), F.col(label).cast("double").alias("y")).persist()
     try:
+        shape = source.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("x")).alias("d")).first()
+        if not shape.n:
+            raise ValueError("no training rows without NULL features")
+        rows = right_sized(source, shape.n, shape.d)
         theta = np.zeros(int(shape.d) + 1)
         if init is not None and len(init.weights) + 1 == len(theta):
             theta = np.array(list(init.weights) + [init.intercept], dtype=float)
@@ -135,6 +135,6 @@ def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 50, tol: floa
             if done:
                 break
     finally:
-        rows.unpersist()
+        source.unpersist()
     _log.info("logistic fit: %d passes over the data", passes)
     return LinearWeights(tuple(float(v) for v in theta[:-1]), float(theta[-1]))

@@ -123,9 +123,14 @@ def school_links(pages: DataFrame, begin: int | None = None, end: int | None = N
 # ---------------------------------------------------------------- schedule pages
 
 def _schedule_rows(pages: DataFrame) -> DataFrame:
-    sched = pages_of_kind(pages, "schedule")
-    rows = page_rows(sched).filter(
-        (F.col("t_id") == "schedule") & (F.col("section") == "tbody")
+    """Schedule rows with a reject ``reason`` from the latest fetch of each schedule page."""
+    return schedule_rows_from(page_rows(pages_of_kind(pages, "schedule")))
+
+
+def schedule_rows_from(parsed: DataFrame) -> DataFrame:
+    """Schedule rows with a reject ``reason`` from parsed page records."""
+    rows = parsed.filter(
+        (page_kind("url") == "schedule") & (F.col("t_id") == "schedule") & (F.col("section") == "tbody")
         & ~F.coalesce(F.col("r_class").contains("no_ranker thead"), F.lit(False)))
     p = url_path("url")
     rows = rows.select(
@@ -175,44 +180,41 @@ def schedule_games(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ---------------------------------------------------------------- school pages
 
-def _school_pages(pages: DataFrame) -> DataFrame:
-    school = pages_of_kind(pages, "school")
-    p = url_path("url")
-    return school.withColumn("_id", F.regexp_extract(p, SCHOOL, 1)).withColumn(
-        "_season", F.regexp_extract(p, SCHOOL, 2).cast("int"))
+def page_team_totals(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Conference totals from school pages, and (url, reason) of rejected pages."""
+    return team_totals_from(page_rows(pages_of_kind(pages, "school")))
 
 
-def page_team_totals(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Conference totals from school pages, and (url, reason) of rejected pages.
+def team_totals_from(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Conference totals from parsed school-page records, and rejected pages.
 
     Body rows 0 (team) and 2 (opponents) of ``team_stats_conf`` less their
     label cell must give exactly 48 text values that all parse; a blank cell
-    has no text, so such a page is rejected rather than misaligned.
+    has no text, so such a page is rejected rather than misaligned.  Pages
+    without the table yield nothing.  One aggregation per page.
     """
-    school = _school_pages(pages)
-    rows = page_rows(school.select("url", "fetched_at", "html")).filter(
-        (F.col("t_id") == "team_stats_conf") & (F.col("section") == "tbody") & F.col("r_ord").isin(0, 2))
+    rows = parsed.filter((page_kind("url") == "school") & (F.col("t_id") == "team_stats_conf"))
     vals = F.flatten(F.transform(F.slice("cells", 2, 1 << 16), lambda c: c["texts"]))
+    body = F.col("section") == "tbody"
     per_page = rows.groupBy("url").agg(
-        F.max(F.when(F.col("r_ord") == 0, vals)).alias("_team"),
-        F.max(F.when(F.col("r_ord") == 2, vals)).alias("_opp"))
-    tables = page_rows(school.select("url", "fetched_at", "html")).filter(
-        (F.col("t_id") == "team_stats_conf") & (F.col("r_ord") == -1)).select("url").distinct()
-    per_page = tables.join(per_page, "url", "left").join(school.select("url", "_id", "_season"), "url")
-    values = F.concat(F.coalesce("_team", F.array().cast("array<string>")),
-                      F.coalesce("_opp", F.array().cast("array<string>")))
-    per_page = per_page.withColumn("_v", values)
-    parsed = []
+        F.max(F.when(body & (F.col("r_ord") == 0), vals)).alias("_team"),
+        F.max(F.when(body & (F.col("r_ord") == 2), vals)).alias("_opp"))
+    p = url_path("url")
+    empty = F.array().cast("array<string>")
+    per_page = per_page.select(
+        "url", F.regexp_extract(p, SCHOOL, 1).alias("_id"), F.regexp_extract(p, SCHOOL, 2).cast("int").alias("_season"),
+        F.concat(F.coalesce("_team", empty), F.coalesce("_opp", empty)).alias("_v"))
+    parsed_values = []
     for i, name in enumerate(schemas.TEAM_VALUE_COLUMNS):
         typ = schemas.TEAM_TOTALS[name].dataType.simpleString()
         v = F.trim(F.get(F.col("_v"), i))
         if typ == "int":
-            parsed.append(F.when(v.rlike(r"^-?\d+$"), v.try_cast("int")).alias(name))
+            parsed_values.append(F.when(v.rlike(r"^-?\d+$"), v.try_cast("int")).alias(name))
         else:
-            parsed.append(v.try_cast("double").alias(name))
+            parsed_values.append(v.try_cast("double").alias(name))
     out = per_page.select("url", F.col("_season").alias("season"), F.col("_id").alias("id"),
-                          F.size("_v").alias("_n"), *parsed)
-    ok = (F.col("_n") == 48)
+                          F.size("_v").alias("_n"), *parsed_values)
+    ok = F.col("_n") == 48
     for name in schemas.TEAM_VALUE_COLUMNS:
         ok = ok & F.col(name).isNotNull()
     totals = out.filter(ok).select("season", "id", *schemas.TEAM_VALUE_COLUMNS)
@@ -224,27 +226,30 @@ PLAYER_COLUMNS = ["season", "schoolid", "playerid", "g"] + schemas.PLAYER_STATS
 
 
 def page_player_averages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-game player averages from school pages, and (url, r_ord, reason) rejects.
+    """Per-game player averages from school pages, and (url, r_ord, reason) rejects."""
+    return player_averages_from(page_rows(pages_of_kind(pages, "school")))
+
+
+def player_averages_from(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-game player averages from parsed school-page records, and rejects.
 
     One row per body row of ``per_game_conf``: the player id from the row's
     first link, then the data cells from the third on (g and 20 averages),
     a cell without text read as 0.
     """
-    school = _school_pages(pages)
-    rows = page_rows(school.select("url", "fetched_at", "html")).filter(
-        (F.col("t_id") == "per_game_conf") & (F.col("section") == "tbody"))
-    rows = rows.join(school.select("url", "_id", "_season"), "url")
+    rows = parsed.filter((page_kind("url") == "school") & (F.col("t_id") == "per_game_conf")
+                         & (F.col("section") == "tbody"))
+    p = url_path("url")
     first_link = F.get(F.flatten(F.transform("cells", lambda c: c["hrefs"])), 0)
     data = F.slice(F.filter("cells", lambda c: c["tag"] == "td"), 3, 1 << 16)
     texts = F.transform(data, lambda c: F.coalesce(F.get(c["texts"], 0), F.lit("0")))
-    staged = rows.select("url", "r_ord", F.col("_season").alias("season"), F.col("_id").alias("schoolid"),
+    staged = rows.select("url", "r_ord", F.regexp_extract(p, SCHOOL, 2).cast("int").alias("season"),
+                         F.regexp_extract(p, SCHOOL, 1).alias("schoolid"),
                          first_link.alias("_link"), texts.alias("_t"))
-    nums = F.transform("_t", lambda t: F.trim(t).try_cast("double"))
-    staged = staged.withColumn("_x", nums)
+    staged = staged.withColumn("_x", F.transform("_t", lambda t: F.trim(t).try_cast("double")))
     g = F.get(F.col("_x"), 0)
     bad_values = (F.size("_x") != 1 + len(schemas.PLAYER_STATS)) | F.exists("_x", lambda x: x.isNull())
-    reason = F.when(F.col("_link").isNull(), "no_player_link").when(bad_values, "bad_value")
-    staged = staged.withColumn("reason", reason)
+    staged = staged.withColumn("reason", F.when(F.col("_link").isNull(), "no_player_link").when(bad_values, "bad_value"))
     players = staged.filter(F.col("reason").isNull()).select(
         "season", "schoolid", player_id_from_href("_link").alias("playerid"), g.cast("int").alias("g"),
         *[F.get(F.col("_x"), i + 1).alias(c) for i, c in enumerate(schemas.PLAYER_STATS)])
@@ -304,7 +309,7 @@ def next_index_pages(pages: DataFrame, end: int = 2017) -> DataFrame:
 
 # ---------------------------------------------------------------- box-score pages
 
-def _box_pages(pages: DataFrame) -> DataFrame:
+def latest_box_pages(pages: DataFrame) -> DataFrame:
     """Latest fetch per game id among the box-score pages (mirror hosts merged)."""
     box = pages_of_kind(pages, "box_score").withColumn(
         "game_id", F.regexp_extract(url_path("url"), BOX_SCORE, 1))
@@ -312,44 +317,40 @@ def _box_pages(pages: DataFrame) -> DataFrame:
     return box.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").drop("_rk")
 
 
-def _box_tables(box: DataFrame) -> DataFrame:
-    """School tables of box pages with their side and the page's table count."""
-    rows = page_rows(box.select("url", "fetched_at", "html"))
-    school = rows.filter(_is_school_table(F.col("t_id"), F.col("t_class")))
-    tables = school.filter(F.col("r_ord") == -1).select("url", "t_ord", "t_id")
-    w = Window.partitionBy("url").orderBy("t_ord")
-    wn = Window.partitionBy("url")
-    tables = tables.withColumn("side", (F.row_number().over(w) - 1).cast("int")).withColumn(
-        "n_tables", F.count(F.lit(1)).over(wn))
-    return school.filter(F.col("r_ord") >= 0).join(tables, ["url", "t_ord", "t_id"]), tables
+def page_box_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows per school of box-score pages, and (url, reason) rejects."""
+    box = latest_box_pages(pages)
+    return box_rows_from(page_rows(box.select("url", "fetched_at", "html")), box.select("url", "game_id"))
 
 
-def page_box_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows per school of box-score pages, and (url, reason) rejects.
+def box_rows_from(parsed: DataFrame, box: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed box rows from parsed records of the box pages listed in ``box`` (url, game_id).
 
     Per school table: the first header row that is not an over-header, every
     body row (``subheader`` when its class contains ``thead``), and the first
-    footer row.  Pages without exactly two school tables are rejected.
+    footer row.  Pages without exactly two school tables are rejected:
+    ``no_table`` without any, ``box_tables`` otherwise.
     """
-    box = _box_pages(pages)
-    rows, tables = _box_tables(box)
-    counts = box.select("url", "game_id").join(
-        tables.select("url", "n_tables").distinct(), "url", "left").fillna(0, ["n_tables"])
+    school = parsed.join(box, "url").filter(_is_school_table(F.col("t_id"), F.col("t_class")))
+    tables = school.filter(F.col("r_ord") == -1).select("url", "t_ord", "t_id")
+    w = Window.partitionBy("url").orderBy("t_ord")
+    wn = Window.partitionBy("url")
+    tables = tables.withColumn("side", (F.row_number().over(w) - 1).cast("int")).withColumn(
+        "n_tables", F.count(F.lit(1)).over(wn))
+    counts = box.join(tables.select("url", "n_tables").distinct(), "url", "left").fillna(0, ["n_tables"])
     rejects = counts.filter(F.col("n_tables") != 2).select(
         "url", F.when(F.col("n_tables") == 0, "no_table").otherwise("box_tables").alias("reason"))
-    rows = rows.filter(F.col("n_tables") == 2).join(box.select("url", "game_id"), "url")
+    rows = school.filter(F.col("r_ord") >= 0).join(tables.filter(F.col("n_tables") == 2), ["url", "t_ord", "t_id"])
     is_over = F.coalesce(F.col("r_class").contains("over_header"), F.lit(False))
     rows = rows.filter(F.col("section").isin("thead", "tbody", "tfoot"))
     t = Window.partitionBy("url", "t_ord", "section")
     rows = rows.withColumn(
         "_fh", F.min(F.when((F.col("section") == "thead") & ~is_over, F.col("r_ord"))).over(t)).withColumn(
         "_ff", F.min(F.when(F.col("section") == "tfoot", F.col("r_ord"))).over(t))
-    first_header = F.col("_fh")
-    first_footer = F.col("_ff")
     keep = (
-        ((F.col("section") == "thead") & (F.col("r_ord") == first_header))
+        ((F.col("section") == "thead") & (F.col("r_ord") == F.col("_fh")))
         | (F.col("section") == "tbody")
-        | ((F.col("section") == "tfoot") & (F.col("r_ord") == first_footer))
+        | ((F.col("section") == "tfoot") & (F.col("r_ord") == F.col("_ff")))
     )
     kind = (
         F.when(F.col("section") == "thead", "header")

@@ -67,35 +67,25 @@ def score_correlations(games: DataFrame, features: DataFrame, seasons) -> DataFr
 
     Distinct game rows of ``seasons`` are joined to side 1's features; each r
     uses the rows where both the feature and ``score1`` are present and is
-    NULL with fewer than two such rows or a constant side.  All features are
-    reduced in one aggregate pass, then unpivoted.
+    NULL with fewer than two such rows or a constant side.  The features are
+    unpivoted to (feature, x, y) and aggregated per feature; the unpivot and
+    the partial aggregation run in one stage, so only a few rows per feature
+    and task are shuffled.
     """
     names = [c for c in features.columns if c not in ("season", "id")]
     rows = games.filter(F.col("season").isin([int(s) for s in seasons])).distinct().join(
         features.withColumnRenamed("id", "id1"), ["season", "id1"])
-    aggs = []
-    y = F.col("score1").cast("double")
-    for i, c in enumerate(names):
-        x = F.col(c).cast("double")
-        xs = F.when(y.isNotNull(), x)
-        ys = F.when(x.isNotNull(), y)
-        aggs += [
-            F.count(xs).alias(f"n{i}"),
-            F.covar_pop(xs, ys).alias(f"c{i}"),
-            F.stddev_pop(xs).alias(f"sx{i}"),
-            F.stddev_pop(ys).alias(f"sy{i}"),
-        ]
-    wide = rows.agg(*aggs)
-    r = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.when((F.col(f"n{i}") >= 2) & (F.col(f"sx{i}") > 0) & (F.col(f"sy{i}") > 0),
-                   F.col(f"c{i}") / (F.col(f"sx{i}") * F.col(f"sy{i}"))).alias("r"),
-            F.col(f"n{i}").cast("bigint").alias("n"),
-        )
-        for i, c in enumerate(names)
-    ]
-    return wide.select(F.inline(F.array(*r)))
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in names])
+    long = rows.select(F.col("score1").cast("double").alias("y"), F.inline(pairs)).filter(
+        F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("c"),
+        F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"))
+    r = F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0), F.col("c") / (F.col("sx") * F.col("sy")))
+    found = stats.select("feature", r.alias("r"), F.col("n").cast("bigint").alias("n"))
+    order = features.sparkSession.createDataFrame([(c,) for c in names], "feature string")
+    return order.join(found, "feature", "left").select(
+        "feature", "r", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def screen_features(correlations: DataFrame, threshold: float = 0.2) -> DataFrame:

@@ -12,16 +12,15 @@ from hoopcast.operators import pages as PG
 from hoopcast.sources.html import page_rows
 
 
-def missing_tables(latest: DataFrame) -> DataFrame:
+def missing_tables(latest: DataFrame, parsed: DataFrame) -> DataFrame:
     """(source, reason='no_table') once per extraction whose page lacks its table."""
-    kinds = latest.withColumn("kind", PG.page_kind("url"))
+    kinds = latest.select("url").withColumn("kind", PG.page_kind("url"))
     needs = kinds.filter(F.col("kind").isin(*PG.NAMED_TABLE, "box_score"))
-    markers = page_rows(needs.select("url", "fetched_at", "html")).filter(F.col("r_ord") == -1).select(
-        "url", "t_id", "t_class")
+    markers = parsed.filter(F.col("r_ord") == -1).select("url", "t_id", "t_class")
     present = markers.groupBy("url").agg(
         F.collect_set("t_id").alias("_ids"),
         F.max(PG._is_school_table(F.col("t_id"), F.col("t_class")).cast("int")).alias("_school"))
-    j = needs.select("url", "kind").join(present, "url", "left")
+    j = needs.join(present, "url", "left")
     out = []
     for kind, ids in PG.NAMED_TABLE.items():
         for table_id in ids:
@@ -32,22 +31,29 @@ def missing_tables(latest: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, out)
 
 
-def extract_audit(pages: DataFrame, docs: DataFrame) -> DataFrame:
+def extract_audit(pages: DataFrame, docs: DataFrame, work_dir: str | None = None) -> DataFrame:
     """One row per (source, reason) with at least one reject; n counts them.
 
-    Only the latest fetch of each URL counts.  A school page serves two
-    extractions (team totals and player averages), so a page lacking both
-    tables counts twice.
+    Only the latest fetch of each URL counts.  The latest pages are parsed once
+    (and stored under ``work_dir`` when given) and every extraction reads the
+    same records.  A school page
+    serves two extractions (team totals and player averages), so a page lacking
+    both tables counts twice.
     """
-    latest = PG.latest_pages(pages).select("url", "fetched_at", "html").persist()
-    parts = [missing_tables(latest)]
-    _, team_rejects = PG.page_team_totals(latest)
+    latest = PG.latest_pages(pages).select("url", "fetched_at", "html")
+    parsed = page_rows(latest)
+    if work_dir is not None:
+        parsed.write.mode("overwrite").parquet(f"{work_dir}/page_rows")
+        parsed = pages.sparkSession.read.parquet(f"{work_dir}/page_rows")
+    box = PG.latest_box_pages(pages).select("url", "game_id")
+    parts = [missing_tables(latest, parsed)]
+    _, team_rejects = PG.team_totals_from(parsed)
     parts.append(team_rejects.select(F.col("url").alias("source"), "reason"))
-    _, player_rejects = PG.page_player_averages(latest)
+    _, player_rejects = PG.player_averages_from(parsed)
     parts.append(player_rejects.select(F.col("url").alias("source"), "reason"))
-    _, sched_rejects = PG.schedule_games(latest)
-    parts.append(sched_rejects.select(F.col("url").alias("source"), "reason"))
-    _, box_rejects = PG.page_box_rows(latest)
+    sched = PG.schedule_rows_from(parsed).filter(F.col("reason").isNotNull())
+    parts.append(sched.select(F.col("url").alias("source"), "reason"))
+    _, box_rejects = PG.box_rows_from(parsed, box)
     parts.append(box_rejects.filter(F.col("reason") == "box_tables").select(F.col("url").alias("source"), "reason"))
     parts.append(BX.box_rejects(BX.parse_box_documents(docs)).select(F.col("path").alias("source"), "reason"))
     return reduce(DataFrame.unionByName, parts).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n"))

@@ -450,7 +450,8 @@ def pending_box_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected rows per source page or document, by reason."""
-    return AU.extract_audit(_t(spark, folder, "web_pages"), _t(spark, folder, "box_documents"))
+    return AU.extract_audit(_t(spark, folder, "web_pages"), _t(spark, folder, "box_documents"),
+                            work_dir=job_dir(spark, "extract_audit"))
 
 
 # ---------------------------------------------------------------- streams and incremental merges
