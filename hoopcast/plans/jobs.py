@@ -528,3 +528,27 @@ def model_store(spark: SparkSession, folder: str, name: str = "logistic_regressi
         raise ValueError(f"unknown linear model {name!r}; choose from {sorted(fits)}")
     model, action = MS.load_or_fit(spark, name, store, fits[name], retrain)
     return model.to_frame(spark).select(F.lit(name).alias("model"), F.lit(action).alias("action"), "idx", "weight")
+
+
+# ---------------------------------------------------------------- added jobs
+
+def backtest_models(spark: SparkSession, folder: str, seasons=schemas.DEFAULT_SEASONS) -> DataFrame:
+    """The season-by-season backtest for every kind of win model, one row per (model, season)."""
+    from functools import reduce
+
+    from hoopcast.plans.scorers import FITS
+    games, totals = _t(spark, folder, "games"), _t(spark, folder, "team_totals")
+    parts = [MD.backtest(spark, games, totals, seasons, model=kind).select(F.lit(kind).alias("model"), "*")
+             for kind in FITS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def forecast_with_rosters(spark: SparkSession, folder: str, season: int = FORECAST_SEASON, k: int = 4) -> DataFrame:
+    """Forecast matrix with k-cluster roster profiles appended to each team (96 wide for k = 4)."""
+    profiles = RS.roster_profiles(_t(spark, folder, "player_averages"), _centroids(spark, folder, k))
+    train = MD.training_rows(_t(spark, folder, "games"), _t(spark, folder, "team_totals"), season,
+                             profiles=profiles)
+    weights = _fit_logistic(train)
+    field = FC.field_features(_t(spark, folder, "tournament_field"), _t(spark, folder, "team_totals"), season,
+                              profiles=profiles)
+    return FC.forecast_matrix(FC.field_pairs(field), weights)

@@ -85,7 +85,7 @@ BACKTEST_SCHEMA = T.StructType([
 def backtest(spark: SparkSession, games: DataFrame, team_totals: DataFrame,
              seasons: Iterable[int] = schemas.DEFAULT_SEASONS, c: float = 1.0,
              profiles: DataFrame | None = None, form: DataFrame | None = None,
-             fit=fit_logistic) -> DataFrame:
+             model: str = "logistic_regression") -> DataFrame:
     """Hold out each season's tournament in turn, train on the rest, score both.
 
     train_accuracy is one-way accuracy on the fold's training rows;
@@ -96,8 +96,11 @@ def backtest(spark: SparkSession, games: DataFrame, team_totals: DataFrame,
     The labelled matchup table and the held-out games of every season are
     built once and persisted; each fold is a filter plus one distributed fit
     (warm-started from the previous fold), and all accuracies come from one
-    final aggregation over the folds' scored rows.
+    final aggregation over the folds' scored rows.  ``model`` names the kind
+    of win model (see ``hoopcast.plans.scorers``).
     """
+    from hoopcast.plans.scorers import FITS, with_one_way_prediction, with_probability
+    fit = FITS[model]
     seasons = [int(s) for s in seasons]
     all_rows = label_games(games.filter(F.col("season").isin(seasons)))
     table = _with_features(all_rows, team_totals, profiles, form).persist()
@@ -116,9 +119,18 @@ def backtest(spark: SparkSession, games: DataFrame, team_totals: DataFrame,
             train = table.filter(keep)
             weights = fit(train, c=c, init=weights) if fit is fit_logistic else fit(train, c=c)
             fold = F.lit(ts).alias("fold")
-            scored.append(one_way_predictions(train, weights).select(fold, F.lit(True).alias("is_train"), "correct"))
-            scored.append(symmetric_predictions(tests.filter(F.col("season") == ts), weights).select(
-                fold, F.lit(False).alias("is_train"), "correct"))
+            if model == "logistic_regression":
+                one_way = one_way_predictions(train, weights)
+                both = symmetric_predictions(tests.filter(F.col("season") == ts), weights)
+            else:
+                one_way = with_one_way_prediction(model, weights, train).withColumn(
+                    "correct", (F.col("prediction") == F.col("label")).cast("int"))
+                both = with_probability(model, weights, tests.filter(F.col("season") == ts), "features", "_q1")
+                both = with_probability(model, weights, both, "swapped", "_q2").withColumn(
+                    "p", (F.col("_q1") + 1 - F.col("_q2")) / 2).withColumn(
+                    "correct", (F.when(F.col("p") > 0.5, 1).otherwise(0) == F.col("label")).cast("int"))
+            scored.append(one_way.select(fold, F.lit(True).alias("is_train"), "correct"))
+            scored.append(both.select(fold, F.lit(False).alias("is_train"), "correct"))
         if not scored:
             return spark.createDataFrame([], BACKTEST_SCHEMA)
         union = scored[0]
