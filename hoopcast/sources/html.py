@@ -25,7 +25,8 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Tasks receive this module's functions by value: it needs only the standard
 # library and pandas, so executors run it without the package installed.
@@ -172,11 +173,34 @@ def _anchor_batches(batches):
         yield pd.DataFrame(out, columns=["url", "fetched_at", "a_ord", "href", "text", "parent_tag", "parent_id"])
 
 
+def parse_partitions(spark: SparkSession) -> int:
+    """Number of tasks that tokenise pages: the shuffle partition count, at least twice the cores."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        n = max(n, 2 * spark.sparkContext.defaultParallelism)
+    except Exception:
+        pass
+    return n
+
+
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """(url, fetched_at, html) hash-partitioned over ``parse_partitions`` tasks.
+
+    Tokenising costs far more per byte than a shuffle, and the pages usually
+    arrive from an aggregate whose small output adaptive execution would merge
+    into one task.  A repartition to an explicit count is kept as asked, so
+    every parse runs on all cores; hashing (url, fetched_at) keeps a retried
+    task's input the same.
+    """
+    cols = pages.select("url", "fetched_at", "html")
+    return cols.repartition(parse_partitions(pages.sparkSession), F.xxhash64("url", "fetched_at"))
+
+
 def page_rows(pages: DataFrame) -> DataFrame:
     """Table-row records of (url, fetched_at, html) pages; see the module doc."""
-    return pages.select("url", "fetched_at", "html").mapInPandas(_rows_batches, ROWS_SCHEMA)
+    return spread_pages(pages).mapInPandas(_rows_batches, ROWS_SCHEMA)
 
 
 def page_anchors(pages: DataFrame) -> DataFrame:
     """Anchor records of (url, fetched_at, html) pages, in page order."""
-    return pages.select("url", "fetched_at", "html").mapInPandas(_anchor_batches, ANCHORS_SCHEMA)
+    return spread_pages(pages).mapInPandas(_anchor_batches, ANCHORS_SCHEMA)
