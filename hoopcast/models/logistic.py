@@ -8,20 +8,22 @@ therefore Newton's method (iteratively reweighted least squares):
 
 * each iteration is one distributed pass: every task turns its Arrow batches
   into NumPy blocks and adds up the gradient, the Hessian (d × d) and the
-  objective at the current weights;
+  objective at the current weights - for every fold of a backtest at once,
+  each row counting towards the folds it trains;
 * the partial sums are combined by a keyed ``groupBy().sum()``, so Spark
   merges them map-side and only d² + d + 1 numbers reach the driver,
   whatever the number of rows;
 * the driver solves the d × d Newton system, halving the step whenever the
   objective would rise, and stops when the step is negligible.
 
-It converges in about ten passes.  Scoring uses the weights as literals in
+It converges in about six to ten passes, for one fold or many.  Scoring uses the weights as literals in
 JVM-side array expressions.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,41 +63,117 @@ class LinearWeights:
         return 1.0 / (1.0 + F.exp(-self.margin(features)))
 
 
-def _newton_pass(rows: DataFrame, theta: np.ndarray, c: float) -> tuple[float, np.ndarray, np.ndarray]:
-    """Objective, gradient and Hessian at ``theta`` summed over all rows."""
-    d = len(theta)
-    th = theta.copy()
+def _newton_pass(rows: DataFrame, thetas: np.ndarray, live: list[int], c: float):
+    """Objective, gradient and Hessian of every live fold at its own weights.
+
+    ``rows`` has ``x`` (features), ``y`` (0/1) and ``m`` (array<boolean>, the
+    folds a row trains); ``thetas`` holds one weight vector per fold.  One
+    pass over the rows serves all live folds.
+    """
+    k, d = thetas.shape
+    th = thetas.copy()
+    block = 1 + d + d * d
+    folds = list(live)
 
     def partial(batches):
-        obj = 0.0
-        grad = np.zeros(d)
-        hess = np.zeros((d, d))
+        acc = np.zeros((len(folds), block))
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = np.vstack(pdf["x"].to_numpy())
             x = np.hstack([x, np.ones((len(x), 1))])
             s = pdf["y"].to_numpy(dtype=float) * 2.0 - 1.0
-            z = s * (x @ th)
-            obj += float(np.logaddexp(0.0, -z).sum())
-            q = 0.5 * (1.0 - np.tanh(0.5 * z))
-            grad -= x.T @ (s * q)
-            hess += (x * (q * (1.0 - q))[:, None]).T @ x
-        values = np.concatenate([[obj], grad, hess.ravel()])
-        yield pd.DataFrame({"k": np.arange(len(values), dtype=np.int32), "v": values})
-
-    sums = (
-        rows.mapInPandas(partial, "k int, v double")
-        .groupBy("k").agg(F.sum("v").alias("v"))
-        .collect()
-    )
-    values = np.zeros(1 + d + d * d)
+            member = np.vstack(pdf["m"].to_numpy()).astype(bool)
+            for j, f in enumerate(folds):
+                sel = member[:, f]
+                if not sel.any():
+                    continue
+                xf, sf = x[sel], s[sel]
+                z = sf * (xf @ th[f])
+                q = 0.5 * (1.0 - np.tanh(0.5 * z))
+                acc[j, 0] += float(np.logaddexp(0.0, -z).sum())
+                acc[j, 1:1 + d] -= xf.T @ (sf * q)
+                acc[j, 1 + d:] += ((xf * (q * (1.0 - q))[:, None]).T @ xf).ravel()
+        flat = acc.ravel()
+        yield pd.DataFrame({"k": np.arange(len(flat), dtype=np.int32), "v": flat})
+
+    sums = rows.mapInPandas(partial, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).collect()
+    values = np.zeros(len(folds) * block)
     for r in sums:
         values[r.k] = r.v
-    obj = 0.5 * float(theta @ theta) + c * values[0]
-    grad = theta + c * values[1:1 + d]
-    hess = np.eye(d) + c * values[1 + d:].reshape(d, d)
-    return obj, grad, hess
+    out = {}
+    for j, f in enumerate(folds):
+        v = values[j * block:(j + 1) * block]
+        theta = thetas[f]
+        out[f] = (0.5 * float(theta @ theta) + c * v[0], theta + c * v[1:1 + d],
+                  np.eye(d) + c * v[1 + d:].reshape(d, d))
+    return out
+
+
+def fit_logistic_folds(rows: DataFrame, folds: Sequence[Column], c: float = 1.0, max_iter: int = 50,
+                       tol: float = 1e-10, features: str = "features", label: str = "label",
+                       init: LinearWeights | None = None) -> list[LinearWeights]:
+    """Fit one win model per fold, all folds in the same passes over ``rows``.
+
+    ``folds`` are boolean conditions on ``rows`` choosing each fold's training
+    rows.  Each pass reads the rows once and sums every still-unconverged
+    fold's gradient and Hessian, so k folds cost about as many passes as the
+    slowest fold alone rather than k times as many.  Each fold runs its own
+    damped Newton iteration (the step is halved while the objective would
+    rise) and stops when its step is negligible.  Rows with a NULL feature or
+    label are left out.
+    """
+    if not folds:
+        return []
+    member = F.array(*[F.coalesce(cond, F.lit(False)) for cond in folds])
+    source = rows.filter(~has_null(features) & F.col(label).isNotNull()).select(
+        F.col(features).alias("x"), F.col(label).cast("double").alias("y"), member.alias("m")).persist()
+    try:
+        k = len(folds)
+        shape = source.agg(F.max(F.size("x")).alias("d"),
+                           *[F.count_if(F.col("m")[i]).alias(f"n{i}") for i in range(k)]).first()
+        empty = [i for i in range(k) if not shape[f"n{i}"]]
+        if empty:
+            raise ValueError(f"no training rows without NULL features in folds {empty}")
+        n_rows = max(shape[f"n{i}"] for i in range(k))
+        data = right_sized(source, n_rows, int(shape.d))
+        d = int(shape.d) + 1
+        thetas = np.zeros((k, d))
+        if init is not None and len(init.weights) + 1 == d:
+            thetas[:] = np.array(list(init.weights) + [init.intercept], dtype=float)
+        state = _newton_pass(data, thetas, list(range(k)), c)
+        passes = 1
+        steps = {f: np.linalg.solve(state[f][2], state[f][1]) for f in range(k)}
+        scales = {f: 1.0 for f in range(k)}
+        done = np.zeros(k, dtype=bool)
+        iters = np.zeros(k, dtype=int)
+        current = thetas.copy()
+        while not done.all():
+            live = [f for f in range(k) if not done[f]]
+            cands = current.copy()
+            for f in live:
+                cands[f] = current[f] - scales[f] * steps[f]
+            evals = _newton_pass(data, cands, live, c)
+            passes += 1
+            for f in live:
+                obj = state[f][0]
+                cand_obj = evals[f][0]
+                if cand_obj <= obj + 1e-12 * abs(obj) or scales[f] < 1e-6:
+                    moved = scales[f] * steps[f]
+                    current[f] = cands[f]
+                    state[f] = evals[f]
+                    iters[f] += 1
+                    if np.max(np.abs(moved)) <= tol * (1.0 + np.max(np.abs(cands[f]))) or iters[f] >= max_iter:
+                        done[f] = True
+                    else:
+                        steps[f] = np.linalg.solve(state[f][2], state[f][1])
+                        scales[f] = 1.0
+                else:
+                    scales[f] *= 0.5
+    finally:
+        source.unpersist()
+    _log.info("logistic fit of %d folds: %d passes over the data", k, passes)
+    return [LinearWeights(tuple(float(v) for v in th[:-1]), float(th[-1])) for th in current]
 
 
 def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 50, tol: float = 1e-10,
@@ -104,37 +182,9 @@ def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 50, tol: floa
     """Fit the win model on rows of (``features`` array<double>, ``label`` 0/1).
 
     Rows with a NULL feature are left out.  ``init`` optionally starts Newton's
-    method from earlier weights (a neighbouring backtest fold); the objective is
-    strictly convex, so the answer is the same, reached in fewer passes.  Only
-    the fitted weights come back to the driver.
+    method from earlier weights; the objective is strictly convex, so the
+    answer is the same, reached in fewer passes.  Only the fitted weights come
+    back to the driver.
     """
-    source = train.filter(~has_null(features) & F.col(label).isNotNull()).select(
-        F.col(features).alias("x"), F.col(label).cast("double").alias("y")).persist()
-    try:
-        shape = source.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("x")).alias("d")).first()
-        if not shape.n:
-            raise ValueError("no training rows without NULL features")
-        rows = right_sized(source, shape.n, shape.d)
-        theta = np.zeros(int(shape.d) + 1)
-        if init is not None and len(init.weights) + 1 == len(theta):
-            theta = np.array(list(init.weights) + [init.intercept], dtype=float)
-        obj, grad, hess = _newton_pass(rows, theta, c)
-        passes = 1
-        for _ in range(max_iter):
-            step = np.linalg.solve(hess, grad)
-            scale = 1.0
-            while True:
-                cand = theta - scale * step
-                cand_obj, cand_grad, cand_hess = _newton_pass(rows, cand, c)
-                passes += 1
-                if cand_obj <= obj + 1e-12 * abs(obj) or scale < 1e-6:
-                    break
-                scale *= 0.5
-            done = np.max(np.abs(scale * step)) <= tol * (1.0 + np.max(np.abs(cand)))
-            theta, obj, grad, hess = cand, cand_obj, cand_grad, cand_hess
-            if done:
-                break
-    finally:
-        source.unpersist()
-    _log.info("logistic fit: %d passes over the data", passes)
-    return LinearWeights(tuple(float(v) for v in theta[:-1]), float(theta[-1]))
+    return fit_logistic_folds(train, [F.lit(True)], c=c, max_iter=max_iter, tol=tol,
+                              features=features, label=label, init=init)[0]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopcast import schemas
-from hoopcast.models.logistic import LinearWeights, fit_logistic
+from hoopcast.models.logistic import LinearWeights, fit_logistic_folds
 from hoopcast.operators.features import has_null, vectors_for_rows
 from hoopcast.operators.games import dedupe_mirrored_games, label_games, tournament_games, training_games
 
@@ -94,9 +94,10 @@ def backtest(spark: SparkSession, games: DataFrame, team_totals: DataFrame,
     walk-forward forecast.  One row per season that has test rows.
 
     The labelled matchup table and the held-out games of every season are
-    built once and persisted; each fold is a filter plus one distributed fit
-    (warm-started from the previous fold), and all accuracies come from one
-    final aggregation over the folds' scored rows.  ``model`` names the kind
+    built once and persisted; each fold is a filter of it.  The logistic
+    folds are fitted together (each pass over the table serves every fold);
+    other kinds of model are fitted fold by fold.  All accuracies come from
+    one final aggregation over the folds' scored rows.  ``model`` names the kind
     of win model (see ``hoopcast.plans.scorers``).
     """
     from hoopcast.plans.scorers import FITS, with_one_way_prediction, with_probability
@@ -109,15 +110,19 @@ def backtest(spark: SparkSession, games: DataFrame, team_totals: DataFrame,
     tests = _with_features(held, team_totals, profiles, form).persist()
     try:
         with_tests = sorted(r.season for r in tests.groupBy("season").count().collect())
-        scored = []
-        weights = None
-        for ts in with_tests:
+
+        def keep(ts: int):
             others = [s for s in seasons if s != ts]
-            keep = F.col("field").isin("H", "A", "N") & (
+            return F.col("field").isin("H", "A", "N") & (
                 F.col("season").isin(others)
                 | ((F.col("season") == ts) & (F.col("type").isNull() | (F.col("type") != schemas.TOURNAMENT))))
-            train = table.filter(keep)
-            weights = fit(train, c=c, init=weights) if fit is fit_logistic else fit(train, c=c)
+
+        if model == "logistic_regression":
+            fitted = dict(zip(with_tests, fit_logistic_folds(table, [keep(ts) for ts in with_tests], c=c)))
+        scored = []
+        for ts in with_tests:
+            train = table.filter(keep(ts))
+            weights = fitted[ts] if model == "logistic_regression" else fit(train, c=c)
             fold = F.lit(ts).alias("fold")
             if model == "logistic_regression":
                 one_way = one_way_predictions(train, weights)

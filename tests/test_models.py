@@ -10,7 +10,7 @@ from hoopcast import schemas
 from hoopcast.models.bayes import fit_bayesian_ridge
 from hoopcast.models.forest import fit_random_forest, forest_probability
 from hoopcast.models.kernel import fit_rbf_svm
-from hoopcast.models.logistic import LinearWeights, fit_logistic
+from hoopcast.models.logistic import LinearWeights, fit_logistic, fit_logistic_folds
 from hoopcast.models.store import load_or_fit
 from hoopcast.operators.rosters import fit_player_clusters
 
@@ -45,6 +45,23 @@ def test_logistic_matches_exact_minimiser(spark, c):
     assert np.allclose(list(w.weights) + [w.intercept], ref, atol=1e-7)
 
 
+def test_folds_fitted_together_equal_separate_fits(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(300, 3)) * np.array([1, 5, 0.2])
+    y = (x @ np.array([0.8, -0.2, 2.0]) + rng.logistic(size=300) > 0).astype(int)
+    part = np.arange(300) % 3
+    df = spark.createDataFrame([([float(v) for v in xi], int(yi), int(p)) for xi, yi, p in zip(x, y, part)],
+                               "features array<double>, label int, part int").repartition(3)
+    folds = [F.col("part") != 0, F.col("part") != 1, F.col("part") == 2]
+    together = fit_logistic_folds(df, folds, c=0.5)
+    for cond, w in zip(folds, together):
+        alone = fit_logistic(df.filter(cond), c=0.5)
+        assert np.allclose(list(w.weights) + [w.intercept], list(alone.weights) + [alone.intercept], atol=1e-8)
+    sel = part == 2
+    ref = newton_reference(x[sel], y[sel], 0.5)
+    assert np.allclose(list(together[2].weights) + [together[2].intercept], ref, atol=1e-7)
+
+
 def test_logistic_drops_rows_with_null_features(spark):
     df = spark.createDataFrame([([1.0, None], 1), ([1.0, 2.0], 1), ([-1.0, -2.0], 0)],
                                "features array<double>, label int")
