@@ -20,7 +20,9 @@ implicitly, as browsers do.
 
 from __future__ import annotations
 
+import re
 import sys
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -43,6 +45,90 @@ ANCHORS_SCHEMA = (
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
+# One token of HTML: a comment, a declaration or processing instruction, an
+# end tag (group 1: name) or a start tag (group 2: name, group 3: attributes).
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)"
+    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
+    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+# One attribute: name, then an optional double-quoted, single-quoted or bare value.
+_ATTR = re.compile(r"""((?<=[\s'"/])|^)([^\s/>][^\s/=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+# Elements whose content is raw text up to their end tag.
+_RAW_TEXT = ("script", "style")
+
+
+def _text(raw: str) -> str:
+    return unescape(raw) if "&" in raw else raw
+
+
+def _attrs(text: str) -> list[tuple[str, str | None]]:
+    if not text or text.isspace():
+        return []
+    out = []
+    for m in _ATTR.finditer(text):
+        name = m.group(2).lower()
+        if m.group(3) is not None:
+            value = _text(m.group(3))
+        elif m.group(4) is not None:
+            value = _text(m.group(4))
+        elif m.group(5) is not None:
+            value = _text(m.group(5))
+        else:
+            value = None
+        out.append((name, value))
+    return out
+
+
+def tokenize(html: str, sink) -> None:
+    """Feed ``html`` to ``sink`` as start tags, end tags and text, in order.
+
+    ``sink`` has the ``HTMLParser`` callbacks ``handle_starttag``,
+    ``handle_startendtag``, ``handle_endtag`` and ``handle_data``.  Tag and
+    attribute names are lower-cased, character references in text and
+    attribute values decoded, comments and declarations dropped, and script
+    and style bodies passed through as text.  One compiled pattern finds the
+    tags, so the per-character work runs in the regular-expression engine.
+    """
+    pos = 0
+    n = len(html)
+    data, start_tag, end_tag = sink.handle_data, sink.handle_starttag, sink.handle_endtag
+    while pos < n:
+        resume = None
+        for m in _TOKEN.finditer(html, pos):
+            begin = m.start()
+            if begin > pos:
+                data(_text(html[pos:begin]))
+            pos = m.end()
+            end_name, start_name = m.group(1), m.group(2)
+            if end_name is not None:
+                end_tag(end_name.lower())
+            elif start_name is not None:
+                tag = start_name.lower()
+                raw = m.group(3)
+                attrs = _attrs(raw)
+                if raw.endswith("/") or (raw and raw.rstrip().endswith("/")):
+                    sink.handle_startendtag(tag, attrs)
+                else:
+                    start_tag(tag, attrs)
+                    if tag in _RAW_TEXT:
+                        resume = tag
+                        break
+        if resume is None:
+            if pos < n:
+                data(_text(html[pos:]))
+            return
+        close = re.compile(r"</" + resume + r"\s*>", re.I).search(html, pos)
+        stop = close.start() if close else n
+        if stop > pos:
+            data(html[pos:stop])
+        if close:
+            end_tag(resume)
+        pos = close.end() if close else n
+
+
 class _Tables(HTMLParser):
     """Collect table rows and anchors of one page."""
 
@@ -146,10 +232,14 @@ class _Tables(HTMLParser):
             self._tables.pop()
 
 
-def _parse(html: str | None) -> _Tables:
+def _parse(html: str | None, reference: bool = False) -> _Tables:
+    """Table rows and anchors of one page (``reference``: the standard parser's own tokenizer)."""
     p = _Tables()
     if html:
-        p.feed(html)
+        if reference:
+            p.feed(html)
+        else:
+            tokenize(html, p)
     p.finish()
     return p
 

@@ -198,3 +198,26 @@ def test_latest_fetch_wins_and_links_are_typed(spark):
         ("other", None), ("school", "beta"), ("school", "zeta"), ("school", "beta"), ("player", "p-2")]
     latest = {r.url: r.n_fetches for r in PG.latest_pages(pg).collect()}
     assert latest[f"{HOST}/cbb/seasons/2016-school-stats.html"] == 2
+
+
+# Made-up fragments: comments inside cells, self-closing cells, escaped links,
+# script text with '<', unclosed rows and a truncated trailing tag.
+ODD_HTML = [
+    '<table id="t"><tr><td>a &amp; b<!-- c -->d</td><td/><td><a href="/x?a=1&amp;b=2">Final</a></td></tr></table>',
+    '<div id=page_content><a href=/p>Prev</a><script>if (a<b) {}</script><a href="/n">Next',
+    '<table class="sortable" id="s"><thead><tr><th>x</th></tr><tbody><tr class=" thead"><td>1<td>2</table>tail <b',
+    "<TABLE ID='u'><TR><TD CLASS=x>&eacute;t&#233;</TD></TR></TABLE>",
+    "",
+]
+
+
+def test_tokenizer_gives_the_standard_parser_records(data_dir):
+    import pandas as pd
+
+    from hoopcast.sources.html import _parse
+
+    docs = ODD_HTML + pd.read_parquet(f"{data_dir}/odd/web_pages.parquet").html.tolist()
+    for doc in docs:
+        fast, slow = _parse(doc), _parse(doc, reference=True)
+        assert fast.rows == slow.rows
+        assert fast.anchors == slow.anchors
