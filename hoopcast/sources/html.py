@@ -1,9 +1,11 @@
 """Fetched HTML pages as table-row and anchor records.
 
 Spark's ``xpath`` needs well-formed XML and fails on ordinary HTML, so pages
-are tokenised by the standard library's ``html.parser`` inside
-``mapInPandas``: each task streams Arrow batches of pages and emits generic
-records.  Nothing site-specific happens here; every extraction rule is a
+are tokenised inside ``mapInPandas``: each task streams Arrow batches of
+pages and emits generic records.  One compiled pattern finds the tags and
+feeds the callbacks of a standard-library ``html.parser`` collector (the
+standard tokenizer stays available as ``_parse(html, reference=True)`` and
+gives the same records).  Nothing site-specific happens here; every extraction rule is a
 column expression over these records.
 
 * ``page_rows``: one record per table row - the table's ordinal, id and
