@@ -22,20 +22,15 @@ JVM-side array expressions.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hoopcast.models.sums import right_sized
-from hoopcast.operators.features import has_null
-
-_log = logging.getLogger(__name__)
+from hoopcast.models.newton import fit_folds, logistic_loss
 
 
 @dataclass(frozen=True)
@@ -63,53 +58,6 @@ class LinearWeights:
         return 1.0 / (1.0 + F.exp(-self.margin(features)))
 
 
-def _newton_pass(rows: DataFrame, thetas: np.ndarray, live: list[int], c: float):
-    """Objective, gradient and Hessian of every live fold at its own weights.
-
-    ``rows`` has ``x`` (features), ``y`` (0/1) and ``m`` (array<boolean>, the
-    folds a row trains); ``thetas`` holds one weight vector per fold.  One
-    pass over the rows serves all live folds.
-    """
-    k, d = thetas.shape
-    th = thetas.copy()
-    block = 1 + d + d * d
-    folds = list(live)
-
-    def partial(batches):
-        acc = np.zeros((len(folds), block))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.vstack(pdf["x"].to_numpy())
-            x = np.hstack([x, np.ones((len(x), 1))])
-            s = pdf["y"].to_numpy(dtype=float) * 2.0 - 1.0
-            member = np.vstack(pdf["m"].to_numpy()).astype(bool)
-            for j, f in enumerate(folds):
-                sel = member[:, f]
-                if not sel.any():
-                    continue
-                xf, sf = x[sel], s[sel]
-                z = sf * (xf @ th[f])
-                q = 0.5 * (1.0 - np.tanh(0.5 * z))
-                acc[j, 0] += float(np.logaddexp(0.0, -z).sum())
-                acc[j, 1:1 + d] -= xf.T @ (sf * q)
-                acc[j, 1 + d:] += ((xf * (q * (1.0 - q))[:, None]).T @ xf).ravel()
-        flat = acc.ravel()
-        yield pd.DataFrame({"k": np.arange(len(flat), dtype=np.int32), "v": flat})
-
-    sums = rows.mapInPandas(partial, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).collect()
-    values = np.zeros(len(folds) * block)
-    for r in sums:
-        values[r.k] = r.v
-    out = {}
-    for j, f in enumerate(folds):
-        v = values[j * block:(j + 1) * block]
-        theta = thetas[f]
-        out[f] = (0.5 * float(theta @ theta) + c * v[0], theta + c * v[1:1 + d],
-                  np.eye(d) + c * v[1 + d:].reshape(d, d))
-    return out
-
-
 def fit_logistic_folds(rows: DataFrame, folds: Sequence[Column], c: float = 1.0, max_iter: int = 50,
                        tol: float = 1e-10, features: str = "features", label: str = "label",
                        init: LinearWeights | None = None) -> list[LinearWeights]:
@@ -123,57 +71,10 @@ def fit_logistic_folds(rows: DataFrame, folds: Sequence[Column], c: float = 1.0,
     rise) and stops when its step is negligible.  Rows with a NULL feature or
     label are left out.
     """
-    if not folds:
-        return []
-    member = F.array(*[F.coalesce(cond, F.lit(False)) for cond in folds])
-    source = rows.filter(~has_null(features) & F.col(label).isNotNull()).select(
-        F.col(features).alias("x"), F.col(label).cast("double").alias("y"), member.alias("m")).persist()
-    try:
-        k = len(folds)
-        shape = source.agg(F.max(F.size("x")).alias("d"),
-                           *[F.count_if(F.col("m")[i]).alias(f"n{i}") for i in range(k)]).first()
-        empty = [i for i in range(k) if not shape[f"n{i}"]]
-        if empty:
-            raise ValueError(f"no training rows without NULL features in folds {empty}")
-        n_rows = max(shape[f"n{i}"] for i in range(k))
-        data = right_sized(source, n_rows, int(shape.d))
-        d = int(shape.d) + 1
-        thetas = np.zeros((k, d))
-        if init is not None and len(init.weights) + 1 == d:
-            thetas[:] = np.array(list(init.weights) + [init.intercept], dtype=float)
-        state = _newton_pass(data, thetas, list(range(k)), c)
-        passes = 1
-        steps = {f: np.linalg.solve(state[f][2], state[f][1]) for f in range(k)}
-        scales = {f: 1.0 for f in range(k)}
-        done = np.zeros(k, dtype=bool)
-        iters = np.zeros(k, dtype=int)
-        current = thetas.copy()
-        while not done.all():
-            live = [f for f in range(k) if not done[f]]
-            cands = current.copy()
-            for f in live:
-                cands[f] = current[f] - scales[f] * steps[f]
-            evals = _newton_pass(data, cands, live, c)
-            passes += 1
-            for f in live:
-                obj = state[f][0]
-                cand_obj = evals[f][0]
-                if cand_obj <= obj + 1e-12 * abs(obj) or scales[f] < 1e-6:
-                    moved = scales[f] * steps[f]
-                    current[f] = cands[f]
-                    state[f] = evals[f]
-                    iters[f] += 1
-                    if np.max(np.abs(moved)) <= tol * (1.0 + np.max(np.abs(cands[f]))) or iters[f] >= max_iter:
-                        done[f] = True
-                    else:
-                        steps[f] = np.linalg.solve(state[f][2], state[f][1])
-                        scales[f] = 1.0
-                else:
-                    scales[f] *= 0.5
-    finally:
-        source.unpersist()
-    _log.info("logistic fit of %d folds: %d passes over the data", k, passes)
-    return [LinearWeights(tuple(float(v) for v in th[:-1]), float(th[-1])) for th in current]
+    start = None if init is None else np.array(list(init.weights) + [init.intercept], dtype=float)
+    thetas = fit_folds(rows, folds, logistic_loss, c=c, max_iter=max_iter, tol=tol, features=features,
+                       label=label, init=start, name="logistic")
+    return [LinearWeights(tuple(float(v) for v in th[:-1]), float(th[-1])) for th in thetas]
 
 
 def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 50, tol: float = 1e-10,

@@ -2,7 +2,7 @@
 
 Linear models are saved as a small Parquet table of (idx, weight); forests
 through Spark ML persistence; the random-feature SVM as its feature map plus
-the Spark ML ``LinearSVC``.  A one-row ``kind`` table tells the loader which.
+the (idx, weight) table of its linear SVM.  A one-row ``kind`` table tells the loader which.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.classification import LinearSVCModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
@@ -39,26 +39,31 @@ def save_model(spark: SparkSession, model, path: str) -> None:
                                T.StructField("w", T.ArrayType(T.DoubleType())),
                                T.StructField("b", T.DoubleType())])
         spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{path}/feature_map")
-        model.svm.write().overwrite().save(f"{path}/svm")
+        LinearWeights(tuple(float(v) for v in model.coef), float(model.intercept)).to_frame(spark).write.mode(
+            "overwrite").parquet(f"{path}/weights")
     else:
         raise TypeError(f"cannot save {type(model).__name__}")
     spark.createDataFrame([(kind,)], "kind string").write.mode("overwrite").parquet(f"{path}/kind")
 
 
+def _load_weights(spark: SparkSession, path: str) -> LinearWeights:
+    rows = spark.read.parquet(f"{path}/weights").orderBy("idx").collect()
+    return LinearWeights(tuple(r.weight for r in rows if r.idx >= 0), next(r.weight for r in rows if r.idx == -1))
+
+
 def load_model(spark: SparkSession, path: str):
     """Load a model saved by ``save_model``."""
     kind = spark.read.parquet(f"{path}/kind").first().kind
     if kind == "linear":
-        rows = spark.read.parquet(f"{path}/weights").orderBy("idx").collect()
-        return LinearWeights(tuple(r.weight for r in rows if r.idx >= 0),
-                             next(r.weight for r in rows if r.idx == -1))
+        return _load_weights(spark, path)
     if kind == "forest":
         return RandomForestClassificationModel.load(f"{path}/forest")
     if kind == "rbf_svm":
         rows = spark.read.parquet(f"{path}/feature_map").orderBy("i").collect()
         w = np.array([r.w for r in rows])
         b = np.array([r.b for r in rows])
-        return RandomFeatureSvm(w, b, LinearSVCModel.load(f"{path}/svm"))
+        linear = _load_weights(spark, path)
+        return RandomFeatureSvm(w, b, np.array(linear.weights), linear.intercept)
     raise ValueError(f"unknown model kind {kind!r} at {path}")
 
 

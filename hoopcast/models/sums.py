@@ -43,6 +43,11 @@ def sum_blocks(rows: DataFrame, size: int, block: Callable[[pd.DataFrame], np.nd
         yield pd.DataFrame({"k": np.arange(size, dtype=np.int32), "v": acc})
 
     out = np.zeros(size)
-    for r in rows.mapInPandas(partial, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).collect():
-        out[r.k] = r.v
+    scatter_sums(out, rows.mapInPandas(partial, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")))
     return out
+
+
+def scatter_sums(out: np.ndarray, sums: DataFrame) -> None:
+    """Write the (k, v) rows of ``sums`` into ``out[k]``, fetched as Arrow columns rather than Python rows."""
+    table = sums.toArrow()
+    out[table.column("k").to_numpy()] = table.column("v").to_numpy()

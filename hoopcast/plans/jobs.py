@@ -505,8 +505,7 @@ def fit_rbf_svm(spark: SparkSession, folder: str, test_season: int = FORECAST_SE
                 gamma: float | None = None) -> DataFrame:
     """Approximate radial-kernel SVM for one fold; weights of its random features (-1 intercept)."""
     model = KS.fit_rbf_svm(_fold_rows(spark, folder, test_season), gamma=gamma)
-    coef = model.svm.coefficients.toArray().tolist()
-    rows = [(-1, float(model.svm.intercept))] + [(i, float(v)) for i, v in enumerate(coef)]
+    rows = [(-1, float(model.intercept))] + [(i, float(v)) for i, v in enumerate(model.coef)]
     return spark.createDataFrame(rows, "idx int, weight double")
 
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopcast import schemas
-from hoopcast.models.logistic import LinearWeights, fit_logistic_folds
+from hoopcast.models.logistic import LinearWeights
 from hoopcast.operators.features import has_null, vectors_for_rows
 from hoopcast.operators.games import dedupe_mirrored_games, label_games, tournament_games, training_games
 
@@ -94,13 +94,15 @@ def backtest(spark: SparkSession, games: DataFrame, team_totals: DataFrame,
     walk-forward forecast.  One row per season that has test rows.
 
     The labelled matchup table and the held-out games of every season are
-    built once and persisted; each fold is a filter of it.  The logistic
-    folds are fitted together (each pass over the table serves every fold);
-    other kinds of model are fitted fold by fold.  All accuracies come from
-    one final aggregation over the folds' scored rows.  ``model`` names the kind
-    of win model (see ``hoopcast.plans.scorers``).
+    built once and persisted; each fold is a filter of it.  The logistic and
+    SVM folds are fitted together (each pass over the table serves every
+    fold); other kinds of model are fitted fold by fold.  Models scored by
+    column expressions are judged for every fold in one aggregation over each
+    table; the forest (scored by a Spark ML transform) in one aggregation over
+    the union of the folds' scored rows.  ``model`` names the kind of win
+    model (see ``hoopcast.plans.scorers``).
     """
-    from hoopcast.plans.scorers import FITS, with_one_way_prediction, with_probability
+    from hoopcast.plans.scorers import FITS, FOLD_FITS, prediction_column
     fit = FITS[model]
     seasons = [int(s) for s in seasons]
     all_rows = label_games(games.filter(F.col("season").isin(seasons)))
@@ -117,42 +119,80 @@ def backtest(spark: SparkSession, games: DataFrame, team_totals: DataFrame,
                 F.col("season").isin(others)
                 | ((F.col("season") == ts) & (F.col("type").isNull() | (F.col("type") != schemas.TOURNAMENT))))
 
-        if model == "logistic_regression":
-            fitted = dict(zip(with_tests, fit_logistic_folds(table, [keep(ts) for ts in with_tests], c=c)))
-        scored = []
+        fitted = {}
+        if model in FOLD_FITS:
+            fitted = dict(zip(with_tests, FOLD_FITS[model](table, [keep(ts) for ts in with_tests], c=c)))
         for ts in with_tests:
-            train = table.filter(keep(ts))
-            weights = fitted[ts] if model == "logistic_regression" else fit(train, c=c)
-            fold = F.lit(ts).alias("fold")
-            if model == "logistic_regression":
-                one_way = one_way_predictions(train, weights)
-                both = symmetric_predictions(tests.filter(F.col("season") == ts), weights)
-            else:
-                one_way = with_one_way_prediction(model, weights, train).withColumn(
-                    "correct", (F.col("prediction") == F.col("label")).cast("int"))
-                both = with_probability(model, weights, tests.filter(F.col("season") == ts), "features", "_q1")
-                both = with_probability(model, weights, both, "swapped", "_q2").withColumn(
-                    "p", (F.col("_q1") + 1 - F.col("_q2")) / 2).withColumn(
-                    "correct", (F.when(F.col("p") > 0.5, 1).otherwise(0) == F.col("label")).cast("int"))
-            scored.append(one_way.select(fold, F.lit(True).alias("is_train"), "correct"))
-            scored.append(both.select(fold, F.lit(False).alias("is_train"), "correct"))
-        if not scored:
+            if ts not in fitted:
+                fitted[ts] = fit(table.filter(keep(ts)), c=c)
+        if not with_tests:
             return spark.createDataFrame([], BACKTEST_SCHEMA)
-        union = scored[0]
-        for part in scored[1:]:
-            union = union.unionByName(part)
-        rows = union.groupBy("fold").agg(
-            F.avg(F.when(F.col("is_train"), F.col("correct"))).alias("train_accuracy"),
-            F.avg(F.when(~F.col("is_train"), F.col("correct"))).alias("test_accuracy"),
-            F.count_if(F.col("is_train")).alias("n_train"),
-            F.count_if(~F.col("is_train")).alias("n_test"),
-        ).collect()
+        if prediction_column(model, fitted[with_tests[0]]) is not None:
+            out = _score_in_one_scan(model, fitted, with_tests, keep, table, tests)
+        else:
+            out = _score_fold_by_fold(model, fitted, with_tests, keep, table, tests)
     finally:
         table.unpersist()
         tests.unpersist()
-    out = sorted((int(r.fold), float(r.train_accuracy), float(r.test_accuracy), int(r.n_train), int(r.n_test))
-                 for r in rows)
-    return spark.createDataFrame(out, BACKTEST_SCHEMA)
+    return spark.createDataFrame(sorted(out), BACKTEST_SCHEMA)
+
+
+def _symmetric_correct(q1: Column, q2: Column) -> Column:
+    p = (q1 + 1 - q2) / 2
+    return (F.when(p > 0.5, 1).otherwise(0) == F.col("label")).cast("int")
+
+
+def _score_in_one_scan(kind, fitted, with_tests, keep, table, tests):
+    """Every fold's accuracies from one aggregation over each table.
+
+    Each fold contributes one conditional column (its model's verdict on the
+    rows it trains or holds out), so the training table and the held-out
+    games are each read once, however many folds there are.
+    """
+    from hoopcast.plans.scorers import prediction_column, probability_column
+    train_aggs, test_aggs = [], []
+    for i, ts in enumerate(with_tests):
+        m = fitted[ts]
+        correct = (prediction_column(kind, m) == F.col("label")).cast("int")
+        train_aggs += [F.avg(F.when(keep(ts), correct)).alias(f"a{i}"), F.count_if(keep(ts)).alias(f"n{i}")]
+        held = F.col("season") == ts
+        both = _symmetric_correct(probability_column(kind, m, "features"), probability_column(kind, m, "swapped"))
+        test_aggs += [F.avg(F.when(held, both)).alias(f"a{i}"), F.count_if(held).alias(f"n{i}")]
+    tr = table.agg(*train_aggs).first()
+    te = tests.agg(*test_aggs).first()
+    return [(int(ts), _num(tr[f"a{i}"]), _num(te[f"a{i}"]), int(tr[f"n{i}"]), int(te[f"n{i}"]))
+            for i, ts in enumerate(with_tests)]
+
+
+def _num(v):
+    return None if v is None else float(v)
+
+
+def _score_fold_by_fold(kind, fitted, with_tests, keep, table, tests):
+    """Accuracies for models scored by a Spark ML transform: one scored copy per fold, one aggregation."""
+    from hoopcast.plans.scorers import with_one_way_prediction, with_probability
+    scored = []
+    for ts in with_tests:
+        m = fitted[ts]
+        fold = F.lit(ts).alias("fold")
+        one_way = with_one_way_prediction(kind, m, table.filter(keep(ts))).withColumn(
+            "correct", (F.col("prediction") == F.col("label")).cast("int"))
+        both = with_probability(kind, m, tests.filter(F.col("season") == ts), "features", "_q1")
+        both = with_probability(kind, m, both, "swapped", "_q2").withColumn(
+            "correct", _symmetric_correct(F.col("_q1"), F.col("_q2")))
+        scored.append(one_way.select(fold, F.lit(True).alias("is_train"), "correct"))
+        scored.append(both.select(fold, F.lit(False).alias("is_train"), "correct"))
+    union = scored[0]
+    for part in scored[1:]:
+        union = union.unionByName(part)
+    rows = union.groupBy("fold").agg(
+        F.avg(F.when(F.col("is_train"), F.col("correct"))).alias("train_accuracy"),
+        F.avg(F.when(~F.col("is_train"), F.col("correct"))).alias("test_accuracy"),
+        F.count_if(F.col("is_train")).alias("n_train"),
+        F.count_if(~F.col("is_train")).alias("n_test"),
+    ).collect()
+    return [(int(r.fold), _num(r.train_accuracy), _num(r.test_accuracy), int(r.n_train), int(r.n_test))
+            for r in rows]
 
 
 def mean_fold_accuracy(folds: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hoopcast import schemas
 from hoopcast.models.bayes import fit_bayesian_ridge
 from hoopcast.models.forest import fit_random_forest, forest_probability
-from hoopcast.models.kernel import fit_rbf_svm
+from hoopcast.models.kernel import fit_rbf_svm, fit_rbf_svm_folds
 from hoopcast.models.logistic import LinearWeights, fit_logistic, fit_logistic_folds
 from hoopcast.models.store import load_or_fit
 from hoopcast.operators.rosters import fit_player_clusters
@@ -109,6 +109,42 @@ def test_forest_and_kernel_svm_learn_planted_rules(spark):
     assert scored.agg(F.avg("c")).first()[0] > 0.85
 
 
+def squared_hinge_reference(z, y, c):
+    """Minimise ½‖θ‖² + c·Σ max(0, 1 - s·θ·[z, 1])² by plain NumPy Newton steps."""
+    za = np.hstack([z, np.ones((len(z), 1))])
+    s = 2 * y - 1
+    th = np.zeros(za.shape[1])
+    for _ in range(200):
+        gap = np.maximum(0.0, 1 - s * (za @ th))
+        act = gap > 0
+        g = th - 2 * c * za.T @ (s * gap)
+        h = np.eye(len(th)) + 2 * c * za[act].T @ za[act]
+        step = np.linalg.solve(h, g)
+        th -= step
+        if np.abs(step).max() < 1e-12:
+            break
+    return th
+
+
+def test_kernel_svm_folds_match_numpy_solution(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 4))
+    y = (x[:, 0] - 0.5 * x[:, 2] + rng.normal(scale=0.5, size=300) > 0).astype(int)
+    part = np.arange(300) % 3
+    df = spark.createDataFrame([([float(v) for v in xi], int(yi), int(pi)) for xi, yi, pi in zip(x, y, part)],
+                               "features array<double>, label int, part int").repartition(4)
+    models = fit_rbf_svm_folds(df, [F.col("part") != 0, F.col("part") != 1], gamma=0.3, c=0.5,
+                               n_components=32, seed=4)
+    for model, held in zip(models, [0, 1]):
+        keep = part != held
+        want = squared_hinge_reference(model.features(x[keep]), y[keep], 0.5)
+        assert np.allclose(np.append(model.coef, model.intercept), want, atol=1e-8)
+    got = models[0].margin(df).select("margin").toPandas()["margin"].to_numpy()
+    order = df.select("features").toPandas()["features"]
+    want = models[0].features(np.vstack(order.to_numpy())) @ models[0].coef + models[0].intercept
+    assert np.allclose(got, want)
+
+
 def test_model_store_fits_then_loads(spark, scratch):
     calls = []
 
