@@ -10,9 +10,10 @@ pass:
   objective, the gradient and the Hessian (d × d) at the current weights -
   for every fold of a backtest at once, each row counting towards the folds
   it trains;
-* the partial sums are combined by a keyed ``groupBy().sum()``, so Spark
-  merges them map-side and only about d² numbers per fold reach the driver,
-  whatever the number of rows;
+* the partial sums (the Hessian's upper triangle only, as it is symmetric)
+  are combined by a keyed ``groupBy().sum()``, so only about d²/2 numbers
+  per fold reach the driver, whatever the number of rows; the number of
+  tasks is capped so that tasks × partial sums stays within a fixed budget;
 * the driver solves each fold's d × d Newton system, halving the step
   whenever the objective would rise, and stops a fold when its step is
   negligible.
@@ -52,12 +53,22 @@ def squared_hinge_loss(z: np.ndarray, s: np.ndarray):
     return gap * gap, -2.0 * s * gap, 2.0 * (gap > 0.0)
 
 
+# Most partial sums one pass may shuffle (tasks × numbers per task), ~1 GiB of doubles.
+PARTIAL_SUM_BUDGET = 1 << 27
+
+
+def _block(d: int) -> int:
+    """Numbers per fold in a pass: objective, gradient, upper triangle of the Hessian."""
+    return 1 + d + d * (d + 1) // 2
+
+
 def _pass(rows: DataFrame, thetas: np.ndarray, live: list[int], c: float, loss: Loss,
           transform: Callable[[np.ndarray], np.ndarray] | None):
     """Objective, gradient and Hessian of every live fold at its own weights."""
     k, d = thetas.shape
     th = thetas.copy()
-    block = 1 + d + d * d
+    upper = np.triu_indices(d)
+    block = _block(d)
     folds = list(live)
 
     def partial(batches):
@@ -79,7 +90,7 @@ def _pass(rows: DataFrame, thetas: np.ndarray, live: list[int], c: float, loss:
                 value, first, second = loss(sf * (xf @ th[f]), sf)
                 acc[j, 0] += float(value.sum())
                 acc[j, 1:1 + d] += xf.T @ first
-                acc[j, 1 + d:] += ((xf * second[:, None]).T @ xf).ravel()
+                acc[j, 1 + d:] += ((xf * second[:, None]).T @ xf)[upper]
         flat = acc.ravel()
         yield pd.DataFrame({"k": np.arange(len(flat), dtype=np.int32), "v": flat})
 
@@ -89,8 +100,10 @@ def _pass(rows: DataFrame, thetas: np.ndarray, live: list[int], c: float, loss:
     for j, f in enumerate(folds):
         v = values[j * block:(j + 1) * block]
         theta = thetas[f]
-        out[f] = (0.5 * float(theta @ theta) + c * v[0], theta + c * v[1:1 + d],
-                  np.eye(d) + c * v[1 + d:].reshape(d, d))
+        hess = np.zeros((d, d))
+        hess[upper] = v[1 + d:]
+        hess = hess + np.triu(hess, 1).T
+        out[f] = (0.5 * float(theta @ theta) + c * v[0], theta + c * v[1:1 + d], np.eye(d) + c * hess)
     return out
 
 
@@ -118,8 +131,11 @@ def fit_folds(rows: DataFrame, folds: Sequence[Column], loss: Loss, c: float = 1
         if empty:
             raise ValueError(f"no training rows without NULL features in folds {empty}")
         n_rows = max(shape[f"n{i}"] for i in range(k))
-        data = right_sized(source, n_rows, int(shape.d))
         d = (int(shape.d) if width is None else int(width)) + 1
+        data = right_sized(source, n_rows, int(shape.d))
+        most_tasks = max(1, PARTIAL_SUM_BUDGET // (k * _block(d)))
+        if data.rdd.getNumPartitions() > most_tasks:
+            data = data.coalesce(most_tasks)
         thetas = np.zeros((k, d))
         if init is not None and len(init) == d:
             thetas[:] = init
