@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopcast.llm.language_mix import fit_languages, identify_languages
 from hoopcast.llm.nearest_vectors import highest_products
 from hoopcast.llm.url_rules import judge_urls
 from hoopcast.sources.tables import read_table
@@ -17,6 +18,11 @@ URL_RULES = [
 ]
 
 
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from learning: one in five, by its id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five embeddings most like every fiftieth one, by whole-number inner product."""
     table = read_table(spark, folder, "embeddings")
@@ -32,3 +38,14 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = read_table(spark, folder, "pages").select(F.col("page_id").alias("id"), "url")
     return judge_urls(pages, rules).withColumnRenamed("id", "page_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, learned from the documents not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
+    found = identify_languages(docs.withColumnRenamed("doc_id", "id"), model)
+    return found.select(
+        F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), F.col("lang").alias("lang_pred"),
+        F.col("share").alias("score"), "languages", "shares",
+    )
