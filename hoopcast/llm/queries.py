@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm.language_mix import fit_languages, identify_languages
+from hoopcast.llm.near_copies import group_near_copies
 from hoopcast.llm.nearest_vectors import highest_products
 from hoopcast.llm.url_rules import judge_urls
 from hoopcast.sources.tables import read_table
@@ -49,3 +50,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), F.col("lang").alias("lang_pred"),
         F.col("share").alias("score"), "languages", "shares",
     )
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to; one document of each is kept."""
+    docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
+    found = group_near_copies(docs)
+    return found.select(F.col("id").alias("doc_id"), F.col("group").alias("group_id"), (F.col("id") == F.col("group")).alias("kept"))
