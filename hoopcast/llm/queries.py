@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hoopcast.llm.language_mix import fit_languages, identify_languages
 from hoopcast.llm.near_copies import group_near_copies
 from hoopcast.llm.nearest_vectors import highest_products
+from hoopcast.llm.packing import pack_pieces
+from hoopcast.llm.tokens import token_pieces
 from hoopcast.llm.url_rules import judge_urls
 from hoopcast.sources.tables import read_table
 
@@ -57,3 +59,10 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
     found = group_near_copies(docs)
     return found.select(F.col("id").alias("doc_id"), F.col("group").alias("group_id"), (F.col("id") == F.col("group")).alias("kept"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences of 1024 tokens."""
+    docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
+    pieces = token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces).withColumnRenamed("id", "doc_id")
