@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopcast.llm.benchmark_leaks import find_leaks
 from hoopcast.llm.language_mix import fit_languages, identify_languages
 from hoopcast.llm.near_copies import group_near_copies
 from hoopcast.llm.nearest_vectors import highest_products
@@ -66,3 +67,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
     pieces = token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(pieces).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds an item of the benchmark, exactly or edited."""
+    docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
+    found = find_leaks(docs, read_table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
