@@ -10,6 +10,7 @@ from hoopcast.llm.language_mix import fit_languages, identify_languages
 from hoopcast.llm.near_copies import group_near_copies
 from hoopcast.llm.nearest_vectors import highest_products
 from hoopcast.llm.packing import pack_pieces
+from hoopcast.llm.passages import repeated_passages
 from hoopcast.llm.tokens import token_pieces
 from hoopcast.llm.url_rules import judge_urls
 from hoopcast.sources.tables import read_table
@@ -74,3 +75,10 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
     found = find_leaks(docs, read_table(spark, folder, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that a document repeats from an earlier one."""
+    docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
+    found = repeated_passages(docs)
+    return found.withColumnRenamed("id", "doc_id").withColumnRenamed("other", "other_doc_id")
