@@ -11,6 +11,7 @@ from hoopcast.llm.near_copies import group_near_copies
 from hoopcast.llm.nearest_vectors import highest_products
 from hoopcast.llm.packing import pack_pieces
 from hoopcast.llm.passages import repeated_passages
+from hoopcast.llm.sharding import assign_shards
 from hoopcast.llm.tokens import token_pieces
 from hoopcast.llm.url_rules import judge_urls
 from hoopcast.sources.tables import read_table
@@ -22,6 +23,8 @@ URL_RULES = [
     ("org", "/fr/", "allow"),
 ]
 
+SHARD_BYTES = 32 << 20
+
 
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from learning: one in five, by its id."""
@@ -82,3 +85,9 @@ def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
     found = repeated_passages(docs)
     return found.withColumnRenamed("id", "doc_id").withColumnRenamed("other", "other_doc_id")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of at most 32 MiB of text that every document is stored in."""
+    docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
+    return assign_shards(docs, SHARD_BYTES).withColumnRenamed("id", "doc_id")
