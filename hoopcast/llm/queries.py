@@ -13,6 +13,7 @@ from hoopcast.llm.packing import pack_pieces
 from hoopcast.llm.passages import repeated_passages
 from hoopcast.llm.sharding import assign_shards
 from hoopcast.llm.tokens import token_pieces
+from hoopcast.llm.toxicity import fit_examples, score_toxicity
 from hoopcast.llm.url_rules import judge_urls
 from hoopcast.sources.tables import read_table
 
@@ -91,3 +92,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of at most 32 MiB of text that every document is stored in."""
     docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
     return assign_shards(docs, SHARD_BYTES).withColumnRenamed("id", "doc_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from the labelled documents not held out."""
+    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), "toxic").where(~held_out(F.col("id")))
+    found = score_toxicity(docs, fit_examples(docs.join(labels, "id")))
+    return found.select(
+        F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )

@@ -23,12 +23,13 @@ _STEP = 0xD1342543DE82EF95
 
 
 class Words(NamedTuple):
-    """Words of several texts in order: text index, span in that text, key."""
+    """Words of several texts in order: text index, span in that text, key, keys of their first letters."""
 
     text: np.ndarray
     start: np.ndarray
     stop: np.ndarray
     key: np.ndarray
+    stems: tuple[np.ndarray, ...] = ()
 
 
 @lru_cache(maxsize=1)
@@ -67,8 +68,8 @@ def codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def split_words(texts: list[str]) -> Words:
-    """Words of all ``texts``."""
+def split_words(texts: list[str], stems: tuple[int, ...] = ()) -> Words:
+    """Words of all ``texts``, with a key for the first letters of each word for every length in ``stems``."""
     flags, lower = char_tables()
     chars = codes("\n".join(texts) + "\n")
     kinds = flags[chars]
@@ -88,7 +89,8 @@ def split_words(texts: list[str]) -> Words:
     key = mix((sums[stop] - sums[start]) * down[start])
     heads = np.cumsum([0] + [len(t) + 1 for t in texts])
     text = np.searchsorted(heads, start, side="right") - 1
-    return Words(text, start - heads[text], stop - heads[text], key)
+    short = tuple(mix((sums[np.minimum(stop, start + n)] - sums[start]) * down[start]) for n in stems)
+    return Words(text, start - heads[text], stop - heads[text], key, short)
 
 
 def ngram_keys(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
