@@ -12,6 +12,7 @@ from hoopcast.llm.nearest_vectors import highest_products
 from hoopcast.llm.packing import pack_pieces
 from hoopcast.llm.passages import repeated_passages
 from hoopcast.llm.sharding import assign_shards
+from hoopcast.llm.text_quality import judge_quality
 from hoopcast.llm.tokens import token_pieces
 from hoopcast.llm.toxicity import fit_examples, score_toxicity
 from hoopcast.llm.url_rules import judge_urls
@@ -102,3 +103,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every document reads like the documents labelled as good."""
+    docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
+    good = read_table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("id"))
+    return judge_quality(docs, good).withColumnRenamed("id", "doc_id")
