@@ -156,12 +156,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, salts: int = 64) -> Dat
     length reaches the driver.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    fits = F.col("length").between(1, capacity)
-    every = F.xxhash64(*[F.col(f"`{c}`") for c in pieces.columns])
-    salted = stored(pieces.withColumn("_order", every).withColumn("_part", F.pmod("_order", F.lit(salts))), "pieces")
-    parts = salted.where(fits).groupBy("length", "_part").agg(F.count("*").alias("_n"))
+    names = [F.col(f"`{c}`") for c in pieces.columns]
+    order = F.xxhash64(*names)
+    salted = stored(
+        pieces.select(F.struct(*names).alias("row"), "length", order.alias("order"), F.pmod(order, F.lit(salts)).alias("part")), "pieces"
+    )
+    fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
+    parts = salted.where(fits).groupBy("length", "part").agg(F.count("*").alias("n"))
     counts = np.zeros(capacity + 1, np.int64)
-    for row in parts.groupBy("length").agg(F.sum("_n").alias("n")).collect():
+    for row in parts.groupBy("length").agg(F.sum("n").alias("n")).collect():
         counts[row["length"]] = row["n"]
     slots = _slots(plan_sequences(counts))
     shared = salted.sparkSession.sparkContext.broadcast(
@@ -179,12 +182,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, salts: int = 64) -> Dat
             offset[rows] = offsets[slot]
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.select("length", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("length", "_part").orderBy("_order"))
-    numbered = salted.where(fits).withColumn("_number", within - 1).join(before, ["length", "_part"])
-    placed = numbered.withColumn("_at", place("length", F.col("_number") + F.col("_before")))
-    packed = placed.select(*[F.col(f"`{c}`") for c in pieces.columns], "_at.sequence_id", "_at.offset")
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("order"))
+    numbered = salted.where(fits).withColumn("number", within - 1).join(before, ["length", "part"])
+    packed = numbered.withColumn("place", place("length", F.col("number") + F.col("before"))).select("row.*", "place.sequence_id", "place.offset")
     none = F.lit(None).cast("bigint")
-    return packed.unionByName(salted.where(~F.coalesce(fits, F.lit(False))).select(
-        *[F.col(f"`{c}`") for c in pieces.columns], none.alias("sequence_id"), none.alias("offset")))
+    return packed.unionByName(salted.where(~fits).select("row.*", none.alias("sequence_id"), none.alias("offset")))

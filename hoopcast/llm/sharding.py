@@ -101,7 +101,7 @@ def assign_shards(docs: DataFrame, limit: int) -> DataFrame:
 def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:
     """Write ``docs`` (id, ...) to a new folder ``path``, one subfolder for each shard of ``assign_shards``.
 
-    Ids must be unique.
+    Ids must be unique; a column ``shard`` of the input is replaced.
     """
-    named = docs.join(shards.select("id", "shard"), "id")
+    named = docs.drop("shard").join(shards.select("id", "shard"), "id")
     named.repartition("shard").write.partitionBy("shard").parquet(path)
