@@ -11,12 +11,11 @@ pass:
   for every fold of a backtest at once, each row counting towards the folds
   it trains;
 * the partial sums (the Hessian's upper triangle only, as it is symmetric)
-  are combined by a keyed ``groupBy().sum()``, so only about d²/2 numbers
-  per fold reach the driver, whatever the number of rows; the number of
-  tasks is capped so that tasks × partial sums stays within a fixed budget;
+  are added in a tree of tasks, so only about d²/2 numbers per fold reach the
+  driver from each of a few tasks, whatever the number of rows;
 * the driver solves each fold's d × d Newton system, halving the step
   whenever the objective would rise, and stops a fold when its step is
-  negligible.
+  negligible.  A fold that has not settled after ``max_iter`` steps is an error.
 
 k folds therefore cost about as many passes as the slowest fold alone.
 """
@@ -31,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.models.sums import right_sized, scatter_sums
+from hoopcast.models.sums import right_sized, sum_blocks
 from hoopcast.operators.features import has_null
 
 _log = logging.getLogger(__name__)
@@ -53,10 +52,6 @@ def squared_hinge_loss(z: np.ndarray, s: np.ndarray):
     return gap * gap, -2.0 * s * gap, 2.0 * (gap > 0.0)
 
 
-# Most partial sums one pass may shuffle (tasks × numbers per task), ~1 GiB of doubles.
-PARTIAL_SUM_BUDGET = 1 << 27
-
-
 def _block(d: int) -> int:
     """Numbers per fold in a pass: objective, gradient, upper triangle of the Hessian."""
     return 1 + d + d * (d + 1) // 2
@@ -71,31 +66,26 @@ def _pass(rows: DataFrame, thetas: np.ndarray, live: list[int], c: float, loss:
     block = _block(d)
     folds = list(live)
 
-    def partial(batches):
+    def sums(pdf: pd.DataFrame) -> np.ndarray:
         acc = np.zeros((len(folds), block))
-        for pdf in batches:
-            if len(pdf) == 0:
+        x = np.vstack(pdf["x"].to_numpy())
+        if transform is not None:
+            x = transform(x)
+        x = np.hstack([x, np.ones((len(x), 1))])
+        s = pdf["y"].to_numpy(dtype=float) * 2.0 - 1.0
+        member = np.vstack(pdf["m"].to_numpy()).astype(bool)
+        for j, f in enumerate(folds):
+            sel = member[:, f]
+            if not sel.any():
                 continue
-            x = np.vstack(pdf["x"].to_numpy())
-            if transform is not None:
-                x = transform(x)
-            x = np.hstack([x, np.ones((len(x), 1))])
-            s = pdf["y"].to_numpy(dtype=float) * 2.0 - 1.0
-            member = np.vstack(pdf["m"].to_numpy()).astype(bool)
-            for j, f in enumerate(folds):
-                sel = member[:, f]
-                if not sel.any():
-                    continue
-                xf, sf = x[sel], s[sel]
-                value, first, second = loss(sf * (xf @ th[f]), sf)
-                acc[j, 0] += float(value.sum())
-                acc[j, 1:1 + d] += xf.T @ first
-                acc[j, 1 + d:] += ((xf * second[:, None]).T @ xf)[upper]
-        flat = acc.ravel()
-        yield pd.DataFrame({"k": np.arange(len(flat), dtype=np.int32), "v": flat})
-
-    values = np.zeros(len(folds) * block)
-    scatter_sums(values, rows.mapInPandas(partial, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")))
+            xf, sf = x[sel], s[sel]
+            value, first, second = loss(sf * (xf @ th[f]), sf)
+            acc[j, 0] += float(value.sum())
+            acc[j, 1:1 + d] += xf.T @ first
+            acc[j, 1 + d:] += ((xf * second[:, None]).T @ xf)[upper]
+        return acc.ravel()
+
+    values = sum_blocks(rows, len(folds) * block, sums)
     out = {}
     for j, f in enumerate(folds):
         v = values[j * block:(j + 1) * block]
@@ -133,9 +123,6 @@ def fit_folds(rows: DataFrame, folds: Sequence[Column], loss: Loss, c: float = 1
         n_rows = max(shape[f"n{i}"] for i in range(k))
         d = (int(shape.d) if width is None else int(width)) + 1
         data = right_sized(source, n_rows, int(shape.d))
-        most_tasks = max(1, PARTIAL_SUM_BUDGET // (k * _block(d)))
-        if data.rdd.getNumPartitions() > most_tasks:
-            data = data.coalesce(most_tasks)
         thetas = np.zeros((k, d))
         if init is not None and len(init) == d:
             thetas[:] = init
@@ -160,8 +147,10 @@ def fit_folds(rows: DataFrame, folds: Sequence[Column], loss: Loss, c: float = 1
                     current[f] = cands[f]
                     state[f] = evals[f]
                     iters[f] += 1
-                    if np.max(np.abs(moved)) <= tol * (1.0 + np.max(np.abs(cands[f]))) or iters[f] >= max_iter:
+                    if np.max(np.abs(moved)) <= tol * (1.0 + np.max(np.abs(cands[f]))):
                         done[f] = True
+                    elif iters[f] >= max_iter:
+                        raise RuntimeError(f"{name} fit of fold {f} has not converged after {max_iter} steps")
                     else:
                         steps[f] = np.linalg.solve(state[f][2], state[f][1])
                         scales[f] = 1.0

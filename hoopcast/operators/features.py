@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from hoopcast import schemas
 from hoopcast.operators.games import label_games
-from hoopcast.operators.skew import HOT_ROWS, salted_join
+from hoopcast.operators.skew import salted_join
 
 # Statistics that per-game features leave out: games and minutes on both sides.
 DROPPED_TOTALS = ("g", "mp", "opp_g", "opp_mp")
@@ -68,18 +68,17 @@ def _side(vectors: DataFrame, side: int) -> DataFrame:
     )
 
 
-def join_team_vectors(rows: DataFrame, vectors: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def join_team_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
     """Attach both teams' vectors (``_v1``, ``_v2``) to game rows.
 
     Two inner joins on (season, id1) and (season, id2): a row whose either team
     lacks features drops.  The vector table has one row per team and season, so
     adaptive execution broadcasts it when its runtime size is small; otherwise
-    the joins shuffle on their keys.  The opponent side is a salted join: an
-    opponent key with more than ``hot_rows`` rows (the shared placeholder for
-    schools outside the division) is split over several tasks.
+    the joins shuffle on their keys.  The opponent side is a salted join, as one
+    key there is the shared placeholder for schools outside the division.
     """
     j = rows.join(_side(vectors, 1), (F.col("season") == F.col("_s1")) & (F.col("id1") == F.col("_id1")))
-    j = salted_join(j, _side(vectors, 2), [("season", "_s2"), ("id2", "_id2")], hot_rows=hot_rows)
+    j = salted_join(j, _side(vectors, 2), [("season", "_s2"), ("id2", "_id2")])
     return j.drop("_s1", "_id1", "_s2", "_id2")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hoopcast import schemas
 from hoopcast.operators.features import finish_vectors, per_game_features, team_vectors
 from hoopcast.operators.games import label_games
-from hoopcast.operators.skew import HOT_ROWS, salted_join
+from hoopcast.operators.skew import salted_join
 
 FORM_COLUMNS = ["season", "date", "schoolid"] + schemas.BOX_STATS
 
@@ -50,7 +50,7 @@ def recent_form(game_stats: DataFrame, n: int = 5) -> DataFrame:
         "season", "date", "schoolid", *[F.col("_f." + c).alias(c) for c in stats])
 
 
-def matchup_recent_form(games: DataFrame, form: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def matchup_recent_form(games: DataFrame, form: DataFrame) -> DataFrame:
     """Labelled game rows with both teams' form on the game date (r1_, r2_).
 
     The opponent's form is attached by a salted join, so a hot opponent key
@@ -62,7 +62,7 @@ def matchup_recent_form(games: DataFrame, form: DataFrame, hot_rows: int = HOT_R
     f2 = form.select(F.col("schoolid").alias("_k2"), F.col("date").alias("_d2"),
                      *[F.col(c).alias("r2_" + c) for c in schemas.BOX_STATS])
     j = rows.join(f1, (F.col("id1") == F.col("_k1")) & (F.col("date") == F.col("_d1")))
-    j = salted_join(j, f2, [("id2", "_k2"), ("date", "_d2")], hot_rows=hot_rows)
+    j = salted_join(j, f2, [("id2", "_k2"), ("date", "_d2")])
     return j.select("season", "date", "id1", "id2", "type", "field", "label",
                     *["r1_" + c for c in schemas.BOX_STATS], *["r2_" + c for c in schemas.BOX_STATS])
 
@@ -72,8 +72,7 @@ def form_vectors(form: DataFrame) -> DataFrame:
     return form.select("date", "schoolid", F.array(*[F.col(c).cast("double") for c in schemas.BOX_STATS]).alias("vec"))
 
 
-def vectors_with_form(rows: DataFrame, team_totals: DataFrame, form: DataFrame,
-                      hot_rows: int = HOT_ROWS) -> DataFrame:
+def vectors_with_form(rows: DataFrame, team_totals: DataFrame, form: DataFrame) -> DataFrame:
     """Features = side-1 totals, side-1 form, side-2 totals, side-2 form (132 values).
 
     Rows where either team lacks form on the game date drop.  The opponent's
@@ -91,8 +90,8 @@ def vectors_with_form(rows: DataFrame, team_totals: DataFrame, form: DataFrame,
             j = j.join(t, (F.col("season") == F.col("_s1")) & (F.col(key) == F.col("_i1")))
             j = j.join(f, (F.col("date") == F.col("_d1")) & (F.col(key) == F.col("_k1")))
         else:
-            j = salted_join(j, t, [("season", "_s2"), (key, "_i2")], hot_rows=hot_rows)
-            j = salted_join(j, f, [("date", "_d2"), (key, "_k2")], hot_rows=hot_rows)
+            j = salted_join(j, t, [("season", "_s2"), (key, "_i2")])
+            j = salted_join(j, f, [("date", "_d2"), (key, "_k2")])
     j = j.withColumn("_v1", F.concat("_t1", "_f1")).withColumn("_v2", F.concat("_t2", "_f2"))
     return finish_vectors(j, rows.columns)
 

@@ -6,21 +6,10 @@ rows.  A shuffle join sends every row of a key to one task, so a hot key
 becomes one task that does most of the work.
 
 ``salted_join`` joins a large, possibly skewed table to a dimension that has
-few rows per key:
-
-1. the rows per key of the large side are counted with a map-side combined
-   aggregate, and the keys above ``hot_rows`` are the hot keys (at most
-   ``max_hot_keys`` of them, the largest; any others join as usual, so the
-   answer is exact either way);
-2. each hot key gets ``ceil(rows / hot_rows)`` salt buckets; its rows on the
-   large side take the bucket ``xxhash64(row) mod buckets`` (deterministic, so
-   a retried task sends each row to the same bucket) and its dimension rows
-   are copied once per bucket;
-3. the join runs on the keys plus the bucket, so a hot key's rows spread over
-   ``buckets`` tasks.
-
-The hot-key list is small by construction (no more than ``max_hot_keys``
-rows) and is broadcast to both sides.  When no key is hot the plain join runs.
+few rows per key.  Every row of the large table takes one of ``SALTS`` numbers
+by its hash, every row of the dimension is copied once for each number, and the
+join runs on the keys and the number.  Every key is thus spread over as many
+tasks, without counting rows first.
 """
 
 from __future__ import annotations
@@ -31,66 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows of one key above which the key is split over several tasks.
-HOT_ROWS = 2_000_000
-# The largest number of hot keys that are split; further keys join unsplit.
-MAX_HOT_KEYS = 10_000
-# The largest number of buckets one key is split into.
-MAX_BUCKETS = 4096
-
-SALT = "_salt"
-BUCKETS = "_buckets"
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS,
-             max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame | None:
-    """Keys of ``df`` with more than ``hot_rows`` rows and their bucket counts.
-
-    Returns a small local DataFrame of ``keys`` plus ``_buckets`` (at most
-    ``max_hot_keys`` rows, the largest keys first), or None when no key is hot.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
-    top = counts.orderBy(F.desc("_n")).limit(max_hot_keys).collect()
-    if not top:
-        return None
-    spark = df.sparkSession
-    fields = [df.schema[k] for k in keys]
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields]
-                          + [T.StructField(BUCKETS, T.IntegerType(), False)])
-    rows = [tuple(r[k] for k in keys) + (min(MAX_BUCKETS, -(-int(r["_n"]) // hot_rows)),) for r in top]
-    return spark.createDataFrame(rows, schema)
+SALTS = 16
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: Sequence[tuple[str, str]], how: str = "inner",
-                hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                salts: int = SALTS) -> DataFrame:
     """``big`` joined to ``small`` on pairs (big column, small column).
 
     ``how`` is ``inner`` or ``left`` (every ``big`` row kept).  The result has
-    the columns of both sides, as a plain join would; ``small`` should hold
-    few rows per key (a dimension), since a hot key's rows on that side are
-    copied once per bucket.
+    the columns of both sides, as a plain join would; ``small`` should be a
+    dimension, since its rows are copied ``salts`` times.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    big_keys = [b for b, _ in on]
-    small_keys = [s for _, s in on]
-    cond = [big[b] == small[s] for b, s in on]
-    hot = hot_keys(big, big_keys, hot_rows, max_hot_keys)
-    if hot is None:
-        return big.join(small, cond, how)
-
-    hb = F.broadcast(hot.select(*[F.col(b).alias(f"_hb{i}") for i, b in enumerate(big_keys)], BUCKETS))
-    tagged = big.join(hb, [big[b] == hb[f"_hb{i}"] for i, b in enumerate(big_keys)], "left")
-    hashable = [big[f.name] for f in big.schema.fields if not isinstance(f.dataType, T.MapType)]
-    salt = F.when(F.col(BUCKETS).isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*hashable), F.col(BUCKETS)).cast("int"))
-    left = tagged.select(*[big[c] for c in big.columns], salt.alias(SALT))
-
-    hs = F.broadcast(hot.select(*[F.col(b).alias(f"_hs{i}") for i, b in enumerate(big_keys)],
-                                F.col(BUCKETS).alias("_sb")))
-    copies = small.join(hs, [small[s] == hs[f"_hs{i}"] for i, s in enumerate(small_keys)], "left")
-    right = copies.select(*[small[c] for c in small.columns],
-                          F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_sb"), F.lit(1)) - 1)).alias("_rsalt"))
-
-    joined = left.join(right, [left[b] == right[s] for b, s in on] + [left[SALT] == right["_rsalt"]], how)
-    return joined.drop(SALT, "_rsalt")
+    hashable = [F.col(f"`{f.name}`") for f in big.schema.fields if not isinstance(f.dataType, T.MapType)]
+    left = big.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(salts)).cast("int"))
+    right = small.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    joined = left.join(right, [left[b] == right[s] for b, s in on] + [left["_salt"] == right["_copy"]], how)
+    return joined.drop("_salt", "_copy")

@@ -11,6 +11,10 @@ from hoopcast.operators.matrix import all_pairs, rank_teams, reorder_matrix, sym
 from hoopcast.sources.exports import write_matrix, write_ranking
 
 
+# Teams that an error message names.
+NAMED = 20
+
+
 class MissingFieldTeams(ValueError):
     """Raised when field teams lack the features a forecast needs."""
 
@@ -23,7 +27,7 @@ def field_features(tournament_field: DataFrame, team_totals: DataFrame, season:
     profiles, a roster; otherwise the job fails naming the teams.
     """
     field = tournament_field.filter(F.col("season") == season).select("position", "id")
-    vectors = team_vectors(per_game_features(team_totals.filter(F.col("season") == season)))
+    vectors = team_vectors(per_game_features(team_totals.filter(F.col("season") == season)).distinct())
     if profiles is not None:
         rv = roster_vectors(profiles.filter(F.col("season") == season)).withColumnRenamed("vec", "_r")
         vectors = vectors.join(rv, ["season", "id"], "left").select(
@@ -32,9 +36,9 @@ def field_features(tournament_field: DataFrame, team_totals: DataFrame, season:
     checked = field.join(counts, "id", "left")
     bad = checked.filter(F.coalesce(F.col("_n"), F.lit(0)) != 1).select("id").union(
         checked.filter(F.coalesce(F.col("_nv"), F.lit(0)) != 1).select("id")).distinct()
-    missing = sorted(r.id for r in bad.collect())
+    missing = [r.id for r in bad.orderBy("id").limit(NAMED).collect()]
     if missing:
-        raise MissingFieldTeams(f"field teams without exactly one feature row for {season}: {missing}")
+        raise MissingFieldTeams(f"field teams without exactly one feature row for {season}, the first {NAMED} at most: {missing}")
     return field.join(vectors.drop("season"), "id").select("position", "id", "vec")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.operators.features import join_team_vectors, per_game_features, team_vectors
 from hoopcast.operators.games import label_games
-from hoopcast.operators.skew import hot_keys, salted_join
+from hoopcast.operators.skew import salted_join
 
 from .conftest import sorted_rows
 
@@ -28,37 +28,26 @@ def _small(spark):
     return spark.createDataFrame(rows, "s int, key string, w string")
 
 
-def test_hot_keys_are_the_keys_over_the_threshold(spark):
-    hot = hot_keys(_big(spark), ["season", "k"], hot_rows=10)
-    got = [(r.season, r.k, r._buckets) for r in hot.collect()]
-    assert got == [(2016, "hot", 7)]
-    assert hot_keys(_big(spark), ["season", "k"], hot_rows=1000) is None
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("hot_rows", [1, 4, 10, 1000])
-def test_salted_join_equals_plain_join(spark, how, hot_rows):
+@pytest.mark.parametrize("salts", [1, 3, 16])
+def test_salted_join_equals_plain_join(spark, how, salts):
     big, small = _big(spark), _small(spark)
-    on = [("season", "s"), ("k", "key")]
     plain = big.join(small, [big.season == small.s, big.k == small.key], how)
-    salted = salted_join(big, small, on, how=how, hot_rows=hot_rows)
+    salted = salted_join(big, small, [("season", "s"), ("k", "key")], how=how, salts=salts)
     assert salted.columns == plain.columns
     assert sorted_rows(salted.collect()) == sorted_rows(plain.collect())
 
 
-def test_salted_join_spreads_a_hot_key_over_buckets(spark):
-    big, small = _big(spark), _small(spark)
-    out = salted_join(big, small, [("season", "s"), ("k", "key")], hot_rows=10)
-    plan = out._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan and "_rsalt" in plan
-
-
-def test_opponent_join_with_split_keys_matches_the_unsplit_join(spark):
+def test_building_an_opponent_join_runs_no_job(spark):
     folder = os.environ["TEST_DATA_DIR"].rstrip("/") + "/odd"
     games = label_games(spark.read.parquet(f"{folder}/games.parquet"))
     vectors = team_vectors(per_game_features(spark.read.parquet(f"{folder}/team_totals.parquet")))
-    split = join_team_vectors(games, vectors, hot_rows=3)
-    whole = join_team_vectors(games, vectors, hot_rows=10 ** 9)
-    assert hot_keys(games, ["season", "id2"], hot_rows=3) is not None
-    cols = ["season", "date", "id1", "id2", "score1", "score2", "label", F.to_json("_v1"), F.to_json("_v2")]
-    assert sorted_rows(split.select(*cols).collect()) == sorted_rows(whole.select(*cols).collect())
+    spark.sparkContext.setJobGroup("opponent-join", "")
+    joined = join_team_vectors(games, vectors)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("opponent-join")
+    names = [F.col(c).alias(f"b_{c}") for c in ("season", "id", "vec")]
+    plain = games.join(vectors, (games.season == vectors.season) & (games.id1 == vectors.id)).select(games["*"], F.col("vec").alias("_v1"))
+    plain = plain.join(vectors.select(*names), (F.col("season") == F.col("b_season")) & (F.col("id2") == F.col("b_id")))
+    cols = ["season", "date", "id1", "id2", "score1", "score2", "label", F.to_json("_v1")]
+    got, want = joined.select(*cols, F.to_json("_v2")), plain.select(*cols, F.to_json("b_vec"))
+    assert sorted_rows(got.collect()) == sorted_rows(want.collect())
