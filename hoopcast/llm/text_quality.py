@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.llm.stored import stored
+from hoopcast.llm.stored import broadcast_if_small, stored
 from hoopcast.llm.words import codes, split_words, text_slices
 
 ORDER = 4
@@ -167,12 +167,12 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, m
     one, takes the quantile of all.  Null and empty texts have a null perplexity
     and are not kept.  Ids must be unique.
     """
-    ids = trusted.select("id").distinct()
+    ids = broadcast_if_small(stored(trusted.select("id").dropna().distinct(), "trusted"))
     tables = fit_model(docs.join(ids, "id", "left_semi"))
     scored = stored(perplexities(docs, tables).join(docs.select("id", "lang"), "id"), "perplexities")
     known = scored.join(ids, "id", "left_semi")
     level = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * (1 + margin)
-    by_lang = known.where("lang IS NOT NULL").groupBy("lang").agg(level.alias("own"))
+    by_lang = broadcast_if_small(stored(known.where("lang IS NOT NULL").groupBy("lang").agg(level.alias("own")), "levels"))
     overall = known.agg(level.alias("overall")).first()["overall"]
     limited = scored.join(by_lang, "lang", "left").withColumn("most", F.coalesce("own", F.lit(overall).cast("double")))
     return limited.select("id", "lang", "perplexity", "most", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(False)).alias("kept"))
