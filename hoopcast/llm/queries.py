@@ -99,7 +99,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, learned from the labelled documents not held out."""
     docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
     labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), "toxic").where(~held_out(F.col("id")))
-    found = score_toxicity(docs, fit_examples(docs.join(labels, "id")))
+    found = score_toxicity(docs, fit_examples(docs, labels))
     return found.select(
         F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )

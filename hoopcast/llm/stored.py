@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopcast.storage import job_dir
 
@@ -16,3 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{job_dir(df.sparkSession, name)}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Mark a stored table of a few numbers a row for broadcast when it has at most ``rows`` rows.
+
+    A larger table is joined by shuffling both sides.
+    """
+    return F.broadcast(table) if table.count() <= rows else table

@@ -104,18 +104,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def fit_examples(labelled: DataFrame, examples: int = 4096, terms: int = 4096, surprise: float = 7.0) -> Examples:
-    """Index up to ``examples`` texts of either label of ``labelled`` (id bigint, text, toxic 0 or 1).
+def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = 4096, terms: int = 4096, surprise: float = 7.0) -> Examples:
+    """Index up to ``examples`` texts of ``docs`` (id bigint, text) for either value of ``labels`` (id, toxic 0 or 1).
 
-    Both samples are the rows with the smallest hash of their id.  Of their
+    Both samples are the labels with the smallest hash of their id.  Of their
     terms, those are kept whose share among toxic texts exceeds their share
     among the others by more than ``surprise`` standard errors, at most
     ``terms`` of them.  Rows with a null id, text or label are left out.
     """
-    known = labelled.select("id", "text", F.col("toxic").cast("int").alias("toxic")).dropna()
+    known = labels.select("id", F.col("toxic").cast("int").alias("toxic")).dropna()
     totals = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    by_hash = [known.where(F.col("toxic") == y).select("id", F.xxhash64("id").alias("at")).orderBy("at", "id").limit(examples) for y in (0, 1)]
-    chosen = stored(known.join(F.broadcast(by_hash[0].unionByName(by_hash[1]).select("id").distinct()), "id"), "examples")
+    drawn = [known.where(F.col("toxic") == y).dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(examples) for y in (0, 1)]
+    chosen = stored(docs.select("id", "text").dropna().join(F.broadcast(drawn[0].unionByName(drawn[1])), "id"), "examples")
     sizes = {r["toxic"]: r["n"] for r in chosen.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
     counts = chosen.mapInArrow(_count_terms, "term bigint, toxic bigint").groupBy("term").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
