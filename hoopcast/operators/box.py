@@ -34,7 +34,7 @@ def box_document_keys(docs: DataFrame) -> DataFrame:
         "path",
         season.alias("season"),
         date.alias("date"),
-        F.substring(name, 12, 1 << 20).alias("home_id"),
+        F.substring(name, F.lit(12), F.length(name)).alias("home_id"),
         F.coalesce(ok, F.lit(False)).alias("consistent"),
     )
 
@@ -45,15 +45,16 @@ def _first_at_or_after(positions, start) -> F.Column:
 
 
 def _values(line) -> F.Column:
-    return F.slice(F.split(line, ", "), 2, 1 << 16)
+    values = F.split(line, ", ")
+    return F.slice(values, F.lit(2), F.size(values))
 
 
 def parse_box_documents(docs: DataFrame) -> DataFrame:
     """One row per document with both parsed blocks and a reject ``reason``.
 
     ``reason`` is NULL for a good document, else ``empty_text``,
-    ``box_schools`` (fewer than two school blocks) or ``box_totals`` (a block
-    without a totals line, or totals without exactly 22 numbers).  The text is
+    ``box_schools`` (fewer than two school blocks), ``box_totals`` (a block
+    without a totals line of exactly 22 values) or ``bad_value`` (one is no number).  The text is
     split once and its lines scanned once for totals lines; later steps index
     into the stored arrays.
     """
@@ -82,8 +83,11 @@ def parse_box_documents(docs: DataFrame) -> DataFrame:
         F.transform("_v2", lambda v: v.try_cast("double")).alias("_n2"),
     )
 
-    def bad(vals, nums):
-        return (F.size(vals) != len(schemas.BOX_STATS)) | F.exists(nums, lambda x: x.isNull())
+    def short(vals):
+        return F.size(vals) != len(schemas.BOX_STATS)
+
+    def unread(nums):
+        return F.exists(nums, lambda x: x.isNull())
 
     reason = (
         F.when(F.col("text").isNull() | (F.col("text") == ""), "empty_text")
@@ -91,7 +95,8 @@ def parse_box_documents(docs: DataFrame) -> DataFrame:
         .when(F.col("_t1").isNull(), "box_totals")
         .when((F.col("_t1") + 1 >= F.col("_n")) | (F.coalesce(F.col("_s2"), F.lit("")) == ""), "box_schools")
         .when(F.col("_t2").isNull(), "box_totals")
-        .when(bad(F.col("_v1"), F.col("_n1")) | bad(F.col("_v2"), F.col("_n2")), "box_totals")
+        .when(short(F.col("_v1")) | short(F.col("_v2")), "box_totals")
+        .when(unread(F.col("_n1")) | unread(F.col("_n2")), "bad_value")
     )
     folder = path_folder("path")
     return stage.select(
@@ -110,9 +115,15 @@ BOX_TOTALS_COLUMNS = ["path", "season", "date", "schoolid", "side"] + schemas.BO
 
 
 def box_totals_from_parsed(parsed: DataFrame) -> DataFrame:
-    """Explode the good documents of ``parse_box_documents`` into team rows."""
-    good = parsed.filter(F.col("reason").isNull()).select("path", "season", "date", F.explode("blocks").alias("b"))
-    return good.select(
+    """Explode the good documents of ``parse_box_documents`` into team rows.
+
+    Whether a document is good goes through the explode with its blocks: a
+    filter on ``reason`` itself would be evaluated before it, and with it the
+    whole parse a second time.
+    """
+    good = F.col("reason").isNull().alias("good")
+    blocks = parsed.select("path", "season", "date", F.explode(F.transform("blocks", lambda b: F.struct(b.alias("block"), good))).alias("marked"))
+    return blocks.filter("marked.good").withColumn("b", F.col("marked.block")).select(
         "path", "season", "date", F.col("b.schoolid").alias("schoolid"), F.col("b.side").cast("int").alias("side"),
         *[F.col("b.vals")[i].alias(c) for i, c in enumerate(schemas.BOX_STATS)],
     )
