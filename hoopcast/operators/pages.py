@@ -8,6 +8,8 @@ column expressions over the generic records of ``hoopcast.sources.html``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,7 +196,7 @@ def team_totals_from(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     without the table yield nothing.  One aggregation per page.
     """
     rows = parsed.filter((page_kind("url") == "school") & (F.col("t_id") == "team_stats_conf"))
-    vals = F.flatten(F.transform(F.slice("cells", 2, 1 << 16), lambda c: c["texts"]))
+    vals = F.flatten(F.transform(F.slice("cells", F.lit(2), F.size("cells")), lambda c: c["texts"]))
     body = F.col("section") == "tbody"
     per_page = rows.groupBy("url").agg(
         F.max(F.when(body & (F.col("r_ord") == 0), vals)).alias("_team"),
@@ -214,11 +216,10 @@ def team_totals_from(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
             parsed_values.append(v.try_cast("double").alias(name))
     out = per_page.select("url", F.col("_season").alias("season"), F.col("_id").alias("id"),
                           F.size("_v").alias("_n"), *parsed_values)
-    ok = F.col("_n") == 48
-    for name in schemas.TEAM_VALUE_COLUMNS:
-        ok = ok & F.col(name).isNotNull()
-    totals = out.filter(ok).select("season", "id", *schemas.TEAM_VALUE_COLUMNS)
-    rejects = out.filter(~ok).select("url", F.lit("team_values").alias("reason"))
+    parses = reduce(lambda a, b: a & b, [F.col(name).isNotNull() for name in schemas.TEAM_VALUE_COLUMNS])
+    reason = F.when(F.col("_n") != len(schemas.TEAM_VALUE_COLUMNS), "team_values").when(~parses, "bad_value")
+    totals = out.filter(reason.isNull()).select("season", "id", *schemas.TEAM_VALUE_COLUMNS)
+    rejects = out.filter(reason.isNotNull()).select("url", reason.alias("reason"))
     return totals, rejects
 
 
@@ -241,14 +242,16 @@ def player_averages_from(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
                          & (F.col("section") == "tbody"))
     p = url_path("url")
     first_link = F.get(F.flatten(F.transform("cells", lambda c: c["hrefs"])), 0)
-    data = F.slice(F.filter("cells", lambda c: c["tag"] == "td"), 3, 1 << 16)
+    data = F.slice(F.filter("cells", lambda c: c["tag"] == "td"), F.lit(3), F.size("cells"))
     texts = F.transform(data, lambda c: F.coalesce(F.get(c["texts"], 0), F.lit("0")))
     staged = rows.select("url", "r_ord", F.regexp_extract(p, SCHOOL, 2).cast("int").alias("season"),
                          F.regexp_extract(p, SCHOOL, 1).alias("schoolid"),
                          first_link.alias("_link"), texts.alias("_t"))
     staged = staged.withColumn("_x", F.transform("_t", lambda t: F.trim(t).try_cast("double")))
     g = F.get(F.col("_x"), 0)
-    bad_values = (F.size("_x") != 1 + len(schemas.PLAYER_STATS)) | F.exists("_x", lambda x: x.isNull())
+    bad_values = (
+        (F.size("_x") != 1 + len(schemas.PLAYER_STATS)) | F.exists("_x", lambda x: x.isNull()) | (g != F.floor(g))
+    )
     staged = staged.withColumn("reason", F.when(F.col("_link").isNull(), "no_player_link").when(bad_values, "bad_value"))
     players = staged.filter(F.col("reason").isNull()).select(
         "season", "schoolid", player_id_from_href("_link").alias("playerid"), g.cast("int").alias("g"),
@@ -414,25 +417,19 @@ NAMED_TABLE = {
 }
 
 
-def pages_with_named_table(latest: DataFrame) -> DataFrame:
-    """Latest pages whose kind's table is present (pages of other kinds pass)."""
-    kinds = latest.withColumn("kind", page_kind("url"))
-    needs = kinds.filter(F.col("kind").isin(*NAMED_TABLE, "box_score"))
-    markers = page_rows(needs.select("url", "fetched_at", "html")).filter(F.col("r_ord") == -1)
-    named = F.lit(False)
-    for kind, ids in NAMED_TABLE.items():
-        named = named | ((page_kind("url") == kind) & F.col("t_id").isin(*ids))
-    named = named | ((page_kind("url") == "box_score") & _is_school_table(F.col("t_id"), F.col("t_class")))
-    present = markers.filter(named).select("url").distinct()
-    passing = kinds.filter(~F.col("kind").isin(*NAMED_TABLE, "box_score")).select("url")
-    return latest.join(present.unionByName(passing), "url")
+def _has_named_table(url, tables) -> F.Column:
+    """Whether a page holds a table that its kind should have (pages of other kinds always do)."""
+    kind = page_kind(url)
+    found = ~kind.isin(*NAMED_TABLE, "box_score")
+    for name, ids in NAMED_TABLE.items():
+        held = F.transform(tables, lambda t: t["id"])
+        found = found | ((kind == name) & F.arrays_overlap(held, F.array(*map(F.lit, ids))))
+    return F.coalesce(found, F.lit(False)) | ((kind == "box_score") & F.exists(tables, lambda t: _is_school_table(t["id"], t["class"])))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Every link on the latest fetch of each page, absolute and typed by target."""
-    latest = latest_pages(pages)
-    ok = pages_with_named_table(latest).select("url", "fetched_at", "html")
-    anchors = page_anchors(ok)
+    anchors = page_anchors(latest_pages(pages)).filter(_has_named_table("url", "tables"))
     absolute = resolve_href("url", "href")
     p = url_path(absolute)
     kind = (

@@ -23,9 +23,9 @@ def missing_tables(latest: DataFrame, parsed: DataFrame) -> DataFrame:
     j = needs.join(present, "url", "left")
     out = []
     for kind, ids in PG.NAMED_TABLE.items():
-        for table_id in ids:
-            lacks = (F.col("kind") == kind) & ~F.coalesce(F.array_contains("_ids", table_id), F.lit(False))
-            out.append(j.filter(lacks).select(F.col("url").alias("source"), F.lit("no_table").alias("reason")))
+        held = F.coalesce(F.col("_ids"), F.array().cast("array<string>"))
+        lacks = (F.col("kind") == kind) & (F.size(F.array_except(F.array(*map(F.lit, ids)), held)) > 0)
+        out.append(j.filter(lacks).select(F.col("url").alias("source"), F.lit("no_table").alias("reason")))
     out.append(j.filter((F.col("kind") == "box_score") & (F.coalesce(F.col("_school"), F.lit(0)) == 0)).select(
         F.col("url").alias("source"), F.lit("no_table").alias("reason")))
     return reduce(DataFrame.unionByName, out)
@@ -36,9 +36,8 @@ def extract_audit(pages: DataFrame, docs: DataFrame, work_dir: str | None = None
 
     Only the latest fetch of each URL counts.  The latest pages are parsed once
     (and stored under ``work_dir`` when given) and every extraction reads the
-    same records.  A school page
-    serves two extractions (team totals and player averages), so a page lacking
-    both tables counts twice.
+    same records.  A page that lacks a table it should hold counts once, even
+    where it should hold two.
     """
     latest = PG.latest_pages(pages).select("url", "fetched_at", "html")
     parsed = page_rows(latest)

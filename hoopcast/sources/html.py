@@ -1,12 +1,10 @@
 """Fetched HTML pages as table-row and anchor records.
 
 Spark's ``xpath`` needs well-formed XML and fails on ordinary HTML, so pages
-are tokenised inside ``mapInPandas``: each task streams Arrow batches of
-pages and emits generic records.  One compiled pattern finds the tags and
-feeds the callbacks of a standard-library ``html.parser`` collector (the
-standard tokenizer stays available as ``_parse(html, reference=True)`` and
-gives the same records).  Nothing site-specific happens here; every extraction rule is a
-column expression over these records.
+are read by the standard library's ``html.parser`` inside ``mapInPandas``: each
+task streams Arrow batches of pages and emits generic records.  Nothing
+site-specific happens here; every extraction rule is a column expression over
+these records.
 
 * ``page_rows``: one record per table row - the table's ordinal, id and
   class, the row's section (``thead``/``tbody``/``tfoot``), its index within
@@ -14,17 +12,16 @@ column expression over these records.
   table also gets one marker record with ``r_ord = -1`` so that a table with
   no rows still shows it exists.
 * ``page_anchors``: one record per ``<a href>`` in page order, with its text
-  and the tag and id of its parent element.
+  and the tag and id of its parent element, and the ids and classes of the
+  page's tables.
 
-Character references are decoded.  Cells and rows left open are closed
-implicitly, as browsers do.
+Character references are decoded.  Cells, rows and links left open are closed
+by the next one, as browsers do.
 """
 
 from __future__ import annotations
 
-import re
 import sys
-from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -41,96 +38,13 @@ ROWS_SCHEMA = (
     "r_ord int, r_class string, cells array<struct<tag:string,texts:array<string>,hrefs:array<string>>>"
 )
 ANCHORS_SCHEMA = (
-    "url string, fetched_at timestamp, a_ord int, href string, text string, parent_tag string, parent_id string"
+    "url string, fetched_at timestamp, a_ord int, href string, text string, parent_tag string, parent_id string, "
+    "tables array<struct<id:string,class:string>>"
 )
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
-# One token of HTML: a comment, a declaration or processing instruction, an
-# end tag (group 1: name) or a start tag (group 2: name, group 3: attributes).
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)"
-    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
-    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S,
-)
-# One attribute: name, then an optional double-quoted, single-quoted or bare value.
-_ATTR = re.compile(r"""((?<=[\s'"/])|^)([^\s/>][^\s/=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-# Elements whose content is raw text up to their end tag.
-_RAW_TEXT = ("script", "style")
-
-
-def _text(raw: str) -> str:
-    return unescape(raw) if "&" in raw else raw
-
-
-def _attrs(text: str) -> list[tuple[str, str | None]]:
-    if not text or text.isspace():
-        return []
-    out = []
-    for m in _ATTR.finditer(text):
-        name = m.group(2).lower()
-        if m.group(3) is not None:
-            value = _text(m.group(3))
-        elif m.group(4) is not None:
-            value = _text(m.group(4))
-        elif m.group(5) is not None:
-            value = _text(m.group(5))
-        else:
-            value = None
-        out.append((name, value))
-    return out
-
-
-def tokenize(html: str, sink) -> None:
-    """Feed ``html`` to ``sink`` as start tags, end tags and text, in order.
-
-    ``sink`` has the ``HTMLParser`` callbacks ``handle_starttag``,
-    ``handle_startendtag``, ``handle_endtag`` and ``handle_data``.  Tag and
-    attribute names are lower-cased, character references in text and
-    attribute values decoded, comments and declarations dropped, and script
-    and style bodies passed through as text.  One compiled pattern finds the
-    tags, so the per-character work runs in the regular-expression engine.
-    """
-    pos = 0
-    n = len(html)
-    data, start_tag, end_tag = sink.handle_data, sink.handle_starttag, sink.handle_endtag
-    while pos < n:
-        resume = None
-        for m in _TOKEN.finditer(html, pos):
-            begin = m.start()
-            if begin > pos:
-                data(_text(html[pos:begin]))
-            pos = m.end()
-            end_name, start_name = m.group(1), m.group(2)
-            if end_name is not None:
-                end_tag(end_name.lower())
-            elif start_name is not None:
-                tag = start_name.lower()
-                raw = m.group(3)
-                attrs = _attrs(raw)
-                if raw.endswith("/") or (raw and raw.rstrip().endswith("/")):
-                    sink.handle_startendtag(tag, attrs)
-                else:
-                    start_tag(tag, attrs)
-                    if tag in _RAW_TEXT:
-                        resume = tag
-                        break
-        if resume is None:
-            if pos < n:
-                data(_text(html[pos:]))
-            return
-        close = re.compile(r"</" + resume + r"\s*>", re.I).search(html, pos)
-        stop = close.start() if close else n
-        if stop > pos:
-            data(html[pos:stop])
-        if close:
-            end_tag(resume)
-        pos = close.end() if close else n
-
-
 class _Tables(HTMLParser):
     """Collect table rows and anchors of one page."""
 
@@ -162,6 +76,12 @@ class _Tables(HTMLParser):
             self.rows.append((t["ord"], t["id"], t["class"], section, idx, row["class"], row["cells"]))
         t["row"] = None
 
+    def _close_anchor(self) -> None:
+        if self._anchor is not None:
+            self.anchors.append((self._anchor["href"], "".join(self._anchor["text"]),
+                                 self._anchor["parent_tag"], self._anchor["parent_id"]))
+        self._anchor = None
+
     def handle_starttag(self, tag: str, attrs) -> None:
         a = {k: (v if v is not None else "") for k, v in attrs}
         t = self._table()
@@ -182,6 +102,8 @@ class _Tables(HTMLParser):
             if t.get("row") is None:
                 t["row"] = {"class": None, "cells": []}
             t["cell"] = {"tag": tag, "texts": [], "hrefs": []}
+        if tag == "a":
+            self._close_anchor()
         if tag == "a" and "href" in a:
             parent = self._stack[-1] if self._stack else ("", {})
             self._anchor = {"href": a["href"], "text": [], "parent_tag": parent[0],
@@ -198,10 +120,8 @@ class _Tables(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         t = self._table()
-        if tag == "a" and self._anchor is not None:
-            self.anchors.append((self._anchor["href"], "".join(self._anchor["text"]),
-                                 self._anchor["parent_tag"], self._anchor["parent_id"]))
-            self._anchor = None
+        if tag == "a":
+            self._close_anchor()
         if t is not None:
             if tag in ("td", "th"):
                 self._close_cell(t)
@@ -227,23 +147,18 @@ class _Tables(HTMLParser):
 
     def finish(self) -> None:
         self.close()
-        if self._anchor is not None:
-            self.handle_endtag("a")
+        self._close_anchor()
         while self._tables:
             self._close_row(self._tables[-1])
             self._tables.pop()
 
 
-def _parse(html: str | None, reference: bool = False) -> _Tables:
-    """Table rows and anchors of one page (``reference``: the standard parser's own tokenizer)."""
-    p = _Tables()
-    if html:
-        if reference:
-            p.feed(html)
-        else:
-            tokenize(html, p)
-    p.finish()
-    return p
+def _parse(html: str | None) -> _Tables:
+    """Table rows and anchors of one page."""
+    page = _Tables()
+    page.feed(html or "")
+    page.finish()
+    return page
 
 
 def _rows_batches(batches):
@@ -260,9 +175,11 @@ def _anchor_batches(batches):
     for pdf in batches:
         out = []
         for url, fetched_at, html in zip(pdf["url"], pdf["fetched_at"], pdf["html"]):
-            for i, (href, text, ptag, pid) in enumerate(_parse(html).anchors):
-                out.append((url, fetched_at, i, href, text, ptag, pid))
-        yield pd.DataFrame(out, columns=["url", "fetched_at", "a_ord", "href", "text", "parent_tag", "parent_id"])
+            page = _parse(html)
+            tables = [{"id": row[1], "class": row[2]} for row in page.rows if row[4] == -1]
+            for i, (href, text, ptag, pid) in enumerate(page.anchors):
+                out.append((url, fetched_at, i, href, text, ptag, pid, tables))
+        yield pd.DataFrame(out, columns=["url", "fetched_at", "a_ord", "href", "text", "parent_tag", "parent_id", "tables"])
 
 
 def parse_partitions(spark: SparkSession) -> int:

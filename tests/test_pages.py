@@ -6,10 +6,12 @@ All pages here are made up for the test; they follow the archive's layout.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from hoopcast import schemas
 from hoopcast.operators import box as BX
 from hoopcast.operators import pages as PG
+from hoopcast.sources.html import _parse
 
 HOST = "https://mirror.test"
 T0 = dt.datetime(2017, 4, 1, 12, 0, 0)
@@ -211,13 +213,17 @@ ODD_HTML = [
 ]
 
 
-def test_tokenizer_gives_the_standard_parser_records(data_dir):
-    import pandas as pd
+def test_stray_quotes_and_unclosed_links_lose_nothing():
+    page = _parse("<table><tr><td title=it's>1</td><td>2</td></tr></table><a href=/x>one <a href=/y>two</a>")
+    assert [[c["texts"] for c in row[6]] for row in page.rows if row[4] == 0] == [[["1"], ["2"]]]
+    assert [(a[0], a[1]) for a in page.anchors] == [("/x", "one "), ("/y", "two")]
 
-    from hoopcast.sources.html import _parse
 
-    docs = ODD_HTML + pd.read_parquet(f"{data_dir}/odd/web_pages.parquet").html.tolist()
-    for doc in docs:
-        fast, slow = _parse(doc), _parse(doc, reference=True)
-        assert fast.rows == slow.rows
-        assert fast.anchors == slow.anchors
+def test_time_grows_linearly_on_unclosed_quotes():
+    def seconds(copies):
+        start = time.perf_counter()
+        _parse('<a href="x <b>' * copies)
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 12 * seconds(10_000) + 0.5
