@@ -11,17 +11,12 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hoopcast.models.kernel import RandomFeatureSvm
 from hoopcast.models.logistic import LinearWeights
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from hoopcast.storage import path_exists
 
 
 def save_model(spark: SparkSession, model, path: str) -> None:
@@ -67,6 +62,16 @@ def load_model(spark: SparkSession, path: str):
     raise ValueError(f"unknown model kind {kind!r} at {path}")
 
 
+def weight_table(spark: SparkSession, model) -> DataFrame:
+    """(idx, weight) of any model kind: importances of a forest, else weights with idx -1 the intercept."""
+    if isinstance(model, LinearWeights):
+        return model.to_frame(spark)
+    if isinstance(model, RandomFeatureSvm):
+        return LinearWeights(tuple(map(float, model.coef)), float(model.intercept)).to_frame(spark)
+    rows = [(i, float(v)) for i, v in enumerate(model.featureImportances.toArray())]
+    return spark.createDataFrame(rows, "idx int, weight double")
+
+
 def load_or_fit(spark: SparkSession, name: str, store: str, fit: Callable[[], object],
                 retrain: bool = False) -> tuple[object, str]:
     """The model saved as ``name`` in ``store``, or a fresh fit; saved either way.
@@ -74,7 +79,7 @@ def load_or_fit(spark: SparkSession, name: str, store: str, fit: Callable[[], ob
     Returns ``(model, action)`` with action ``loaded`` or ``fitted``.
     """
     path = f"{store.rstrip('/')}/{name}"
-    if not retrain and _exists(spark, f"{path}/kind"):
+    if not retrain and path_exists(spark, f"{path}/kind"):
         model, action = load_model(spark, path), "loaded"
     else:
         model, action = fit(), "fitted"
@@ -82,4 +87,4 @@ def load_or_fit(spark: SparkSession, name: str, store: str, fit: Callable[[], ob
     return model, action
 
 
-__all__ = ["load_model", "load_or_fit", "save_model"]
+__all__ = ["load_model", "load_or_fit", "save_model", "weight_table"]

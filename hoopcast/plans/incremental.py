@@ -8,7 +8,8 @@ document merged, rejected ones included).  A merge
 2. parses the rest, lists rejects, and joins the schedule for game types;
 3. rewrites only the seasons it touches - existing rows of those seasons less
    the re-seen paths, plus the new rows - staged first, then swapped in with
-   dynamic partition overwrite.
+   dynamic partition overwrite.  Where a season is left without rows, which
+   that leaves in place, the whole table is rewritten.
 
 The result equals a full rebuild over all documents.
 """
@@ -22,14 +23,10 @@ from pyspark.sql import functions as F
 
 from hoopcast.operators.box import GAME_STATS_COLUMNS, attach_game_type, box_rejects, box_totals_from_parsed, parse_box_documents
 from hoopcast.sources.tables import replace_partitions, replace_table
+from hoopcast.storage import path_exists
 
 ROW_COLUMNS = ["path"] + GAME_STATS_COLUMNS
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+REJECT_SCHEMA = "path string, reason string"
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -50,7 +47,7 @@ def build_game_stats(spark: SparkSession, docs: DataFrame, games: DataFrame, sto
 
 def merge_game_stats(spark: SparkSession, docs: DataFrame, games: DataFrame, store: str) -> int:
     """Merge ``docs`` into the store by path; returns the number of documents merged."""
-    if not _exists(spark, f"{store}/rows"):
+    if not path_exists(spark, f"{store}/rows"):
         build_game_stats(spark, docs, games, store)
         return docs.count()
     known = spark.read.parquet(f"{store}/documents")
@@ -62,21 +59,33 @@ def merge_game_stats(spark: SparkSession, docs: DataFrame, games: DataFrame, sto
             return 0
         parsed = parse_box_documents(fresh)
         new_rows = attach_game_type(box_totals_from_parsed(parsed), games, keep_path=True).select(*ROW_COLUMNS)
-        box_rejects(parsed).write.mode("append").parquet(f"{store}/rejects")
-        current = spark.read.parquet(f"{store}/rows").select(*ROW_COLUMNS)
+        rejects = spark.read.schema(REJECT_SCHEMA).parquet(f"{store}/rejects")
+        current = spark.read.schema(new_rows.schema).parquet(f"{store}/rows").select(*ROW_COLUMNS)
         seen = fresh.select("path").distinct()
         touched = current.join(seen, "path", "left_semi").select("season").unionByName(
             new_rows.select("season")).distinct()
         kept = current.join(touched, "season", "left_semi").join(seen, "path", "left_anti")
-        kept.unionByName(new_rows).write.mode("overwrite").partitionBy("season").parquet(f"{staging}/rows")
-        known.join(seen, "path", "left_anti").unionByName(fresh.select("path", "stored_at")).write.mode(
-            "overwrite").parquet(f"{staging}/documents")
-        replace_partitions(spark.read.parquet(f"{staging}/rows").select(*ROW_COLUMNS), f"{store}/rows")
-        spark.read.parquet(f"{staging}/documents").write.mode("overwrite").parquet(f"{store}/documents")
+        staged = {
+            "rows": kept.unionByName(new_rows),
+            "documents": known.join(seen, "path", "left_anti").unionByName(fresh.select("path", "stored_at")),
+            "rejects": rejects.join(seen, "path", "left_anti").unionByName(box_rejects(parsed)),
+            "touched": touched,
+        }
+        for name, table in staged.items():
+            table.write.parquet(f"{staging}/{name}")
+        stored = {name: spark.read.schema(table.schema).parquet(f"{staging}/{name}") for name, table in staged.items()}
+        untouched = current.join(stored["touched"], "season", "left_anti")
+        if stored["touched"].join(stored["rows"], "season", "left_anti").isEmpty():
+            replace_partitions(stored["rows"], f"{store}/rows")
+        else:
+            untouched.unionByName(stored["rows"]).write.parquet(f"{staging}/all")
+            replace_table(spark.read.schema(current.schema).parquet(f"{staging}/all"), f"{store}/rows")
+        for name in ("documents", "rejects"):
+            stored[name].write.mode("overwrite").parquet(f"{store}/{name}")
         return n
     finally:
         fresh.unpersist()
-        if _exists(spark, staging):
+        if path_exists(spark, staging):
             _remove_own(spark, staging)
 
 

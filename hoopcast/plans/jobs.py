@@ -24,6 +24,7 @@ from hoopcast.operators import matrix as M
 from hoopcast.operators import pages as PG
 from hoopcast.operators import quality as QA
 from hoopcast.operators import rosters as RS
+from hoopcast.operators.features import MATCHUP_COLUMNS
 from hoopcast.operators.features import per_game_features as _per_game_features
 from hoopcast.operators.features import matchup_vectors as _matchup_vectors
 from hoopcast.plans import audit as AU
@@ -32,10 +33,12 @@ from hoopcast.plans import incremental as IC
 from hoopcast.plans import modeling as MD
 from hoopcast.plans import store as ST
 from hoopcast.sources.exports import read_exports
+from hoopcast.sources.html import page_rows
 from hoopcast.sources.tables import append_documents, read_table, replace_table
-from hoopcast.storage import job_dir
+from hoopcast.storage import store_dir
 from hoopcast.streaming import box_stream as BS
 from hoopcast.streaming import schedule_stream as SS
+from hoopcast.streaming.logs import table_files
 
 # The season whose tournament field is forecast, and the last backtest fold.
 FORECAST_SEASON = 2016
@@ -100,9 +103,9 @@ def matchup_vectors(spark: SparkSession, folder: str, centroids=None) -> DataFra
     """Each labelled game row's feature vector (rosters appended with centroids)."""
     profiles = None
     if centroids is not None:
-        from hoopcast.operators.rosters import roster_profiles as _rp
-        profiles = _rp(_t(spark, folder, "player_averages"), centroids)
-    return _matchup_vectors(_t(spark, folder, "games"), _t(spark, folder, "team_totals"), profiles)
+        profiles = RS.roster_profiles(_t(spark, folder, "player_averages"), centroids)
+    rows = _matchup_vectors(_t(spark, folder, "games"), _t(spark, folder, "team_totals"), profiles)
+    return rows.select(*MATCHUP_COLUMNS, "features", "swapped")
 
 
 def _weights(spark: SparkSession, folder: str, test_season: int = FORECAST_SEASON, c: float = 1.0,
@@ -160,16 +163,17 @@ def _forecast(spark: SparkSession, folder: str, season: int = FORECAST_SEASON) -
     return FC.forecast_matrix(FC.field_pairs(field), weights)
 
 
-def field_pairs(spark: SparkSession, folder: str, season: int = FORECAST_SEASON) -> DataFrame:
-    """Every ordered pairing of the tournament field with both teams' vectors."""
-    field = FC.field_features(_t(spark, folder, "tournament_field"), _t(spark, folder, "team_totals"), season)
+def field_pairs(spark: SparkSession, folder: str, season: int = FORECAST_SEASON, centroids=None) -> DataFrame:
+    """Every ordered pairing of the tournament field with both teams' vectors (rosters appended with centroids)."""
+    profiles = None if centroids is None else RS.roster_profiles(_t(spark, folder, "player_averages"), centroids)
+    field = FC.field_features(_t(spark, folder, "tournament_field"), _t(spark, folder, "team_totals"), season, profiles)
     return FC.field_pairs(field)
 
 
 def forecast_matrix(spark: SparkSession, folder: str, season: int = FORECAST_SEASON,
                     out_dir: str | None = None) -> DataFrame:
     """Consistent win-probability matrix of the field, with both exports written."""
-    out_dir = out_dir or job_dir(spark, "forecast")
+    out_dir = out_dir or store_dir(spark, "forecast", folder)
     matrix = _forecast(spark, folder, season)
     matrix.write.mode("overwrite").parquet(f"{out_dir}/matrix")
     stored = spark.read.parquet(f"{out_dir}/matrix")
@@ -192,10 +196,9 @@ def _standin_raw(spark: SparkSession, folder: str, season: int = FORECAST_SEASON
     totals = _t(spark, folder, "team_totals").filter(F.col("season") == season).groupBy("id").agg(
         F.max("ptsg").alias("a"), F.min("opp_ptsg").alias("b"))
     teams = field.join(totals, "id", "left")
-    M.check_field_size(teams)
     left = teams.select(F.col("position").alias("pos1"), F.col("id").alias("id1"), "a")
     right = teams.select(F.col("position").alias("pos2"), F.col("id").alias("id2"), "b")
-    return left.crossJoin(F.broadcast(right)).select(
+    return left.crossJoin(right).select(
         "pos1", "pos2", "id1", "id2", (F.col("a") / (F.col("a") + F.col("b"))).alias("raw"))
 
 
@@ -229,7 +232,7 @@ def matrix_cells_display(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the ranking line and matrix file, then read both back as numbers."""
-    out_dir = out_dir or job_dir(spark, "exports")
+    out_dir = out_dir or store_dir(spark, "exports", folder)
     matrix = symmetrize_matrix(spark, folder)
     matrix.write.mode("overwrite").parquet(f"{out_dir}/matrix")
     FC.export_forecast(spark.read.parquet(f"{out_dir}/matrix"), f"{out_dir}/ranking.txt", f"{out_dir}/matrix.tsv")
@@ -245,7 +248,7 @@ def box_document_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_totals(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Each school's game totals from stored box documents; rejects written with reasons."""
-    out_dir = out_dir or job_dir(spark, "box_totals")
+    out_dir = out_dir or store_dir(spark, "box_totals", folder)
     parsed = BX.parse_box_documents(_t(spark, folder, "box_documents"))
     parsed.write.mode("overwrite").parquet(f"{out_dir}/parsed")
     stored = spark.read.parquet(f"{out_dir}/parsed")
@@ -259,14 +262,14 @@ def _game_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_stats(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per-game statistics table, written partitioned by season (replacing earlier output)."""
-    out_dir = out_dir or job_dir(spark, "game_stats")
+    out_dir = out_dir or store_dir(spark, "game_stats", folder)
     replace_table(_game_stats(spark, folder), f"{out_dir}/game_stats")
     return spark.read.parquet(f"{out_dir}/game_stats").select(*BX.GAME_STATS_COLUMNS)
 
 
 def recent_form(spark: SparkSession, folder: str, n: int = 5, out_dir: str | None = None) -> DataFrame:
     """Recent form over the last ``n`` earlier regular games, one stored table per n."""
-    out_dir = out_dir or job_dir(spark, "recent_form")
+    out_dir = out_dir or store_dir(spark, "recent_form", folder)
     path = f"{out_dir}/recent_form_n{n}"
     replace_table(FM.recent_form(_game_stats(spark, folder), n), path)
     return spark.read.parquet(path).select(*FM.FORM_COLUMNS)
@@ -332,7 +335,7 @@ def backtest_with_rosters(spark: SparkSession, folder: str, k: int = 4,
 
 def team_totals_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine of unusable team-totals rows; clean and quarantined tables written."""
-    out_dir = out_dir or job_dir(spark, "team_totals_quality")
+    out_dir = out_dir or store_dir(spark, "team_totals_quality", folder)
     classified = QA.classify_team_totals(_t(spark, folder, "team_totals"))
     classified.write.mode("overwrite").parquet(f"{out_dir}/classified")
     stored = spark.read.parquet(f"{out_dir}/classified")
@@ -361,7 +364,7 @@ def screen_features(spark: SparkSession, folder: str, threshold: float = 0.2) ->
 
 def store_extract_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Store games, team totals and player averages partitioned by season; rows per season."""
-    out_dir = out_dir or job_dir(spark, "extracts")
+    out_dir = out_dir or store_dir(spark, "extracts", folder)
     sources = {name: _t(spark, folder, name) for name in ST.EXTRACTS}
     return ST.store_extract_tables(spark, sources, out_dir)
 
@@ -390,7 +393,7 @@ def school_links(spark: SparkSession, folder: str, begin: int | None = None, end
 
 def schedule_games(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Game rows from schedule pages; games table and reject list written."""
-    out_dir = out_dir or job_dir(spark, "schedule_games")
+    out_dir = out_dir or store_dir(spark, "schedule_games", folder)
     rows = PG._schedule_rows(_t(spark, folder, "web_pages"))
     rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
     stored = spark.read.parquet(f"{out_dir}/rows")
@@ -400,18 +403,26 @@ def schedule_games(spark: SparkSession, folder: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out_dir}/games").select(*schemas.GAME_COLUMNS)
 
 
+def _stored_rows(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
+    """Table rows of ``pages``, parsed once and stored at ``path``."""
+    page_rows(pages.select("url", "fetched_at", "html")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def page_team_totals(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Conference team totals from school pages; pages without 48 values listed as rejects."""
-    out_dir = out_dir or job_dir(spark, "page_team_totals")
-    totals, rejects = PG.page_team_totals(_t(spark, folder, "web_pages"))
+    out_dir = out_dir or store_dir(spark, "page_team_totals", folder)
+    pages = PG.pages_of_kind(_t(spark, folder, "web_pages"), "school")
+    totals, rejects = PG.team_totals_from(_stored_rows(spark, pages, f"{out_dir}/page_rows"))
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return totals
 
 
 def page_player_averages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per-game player averages from school pages; unreadable rows listed as rejects."""
-    out_dir = out_dir or job_dir(spark, "page_player_averages")
-    players, rejects = PG.page_player_averages(_t(spark, folder, "web_pages"))
+    out_dir = out_dir or store_dir(spark, "page_player_averages", folder)
+    pages = PG.pages_of_kind(_t(spark, folder, "web_pages"), "school")
+    players, rejects = PG.player_averages_from(_stored_rows(spark, pages, f"{out_dir}/page_rows"))
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return players
 
@@ -428,15 +439,16 @@ def next_index_pages(spark: SparkSession, folder: str, end: int = 2017) -> DataF
 
 def page_box_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows per school from box-score pages; pages without two school tables rejected."""
-    out_dir = out_dir or job_dir(spark, "page_box_rows")
-    rows, rejects = PG.page_box_rows(_t(spark, folder, "web_pages"))
+    out_dir = out_dir or store_dir(spark, "page_box_rows", folder)
+    box = PG.latest_box_pages(_t(spark, folder, "web_pages"))
+    rows, rejects = PG.box_rows_from(_stored_rows(spark, box, f"{out_dir}/page_rows"), box.select("url", "game_id"))
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return rows.drop("fetched_at")
 
 
 def page_box_documents(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Box-score pages rendered as stored documents, appended to a document store."""
-    store = store or f"{job_dir(spark, 'box_store')}/box_documents"
+    store = store or f"{store_dir(spark, "box_store", folder)}/box_documents"
     rows, _ = PG.page_box_rows(_t(spark, folder, "web_pages"))
     docs = PG.page_box_documents(rows)
     append_documents(spark, docs, store)
@@ -451,23 +463,23 @@ def pending_box_links(spark: SparkSession, folder: str) -> DataFrame:
 def extract_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected rows per source page or document, by reason."""
     return AU.extract_audit(_t(spark, folder, "web_pages"), _t(spark, folder, "box_documents"),
-                            work_dir=job_dir(spark, "extract_audit"))
+                            work_dir=store_dir(spark, "extract_audit", folder))
 
 
 # ---------------------------------------------------------------- streams and incremental merges
 
 def box_stream_totals(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Box documents read as a stream; current totals of every school game."""
-    state = state or job_dir(spark, "box_stream")
-    BS.run_box_stream(spark, folder, state, file_glob="box_documents*.parquet")
+    state = state or store_dir(spark, "box_stream", folder)
+    BS.run_box_stream(spark, table_files(folder, "box_documents"), state)
     BS.stream_box_rejects(spark, state).write.mode("overwrite").parquet(f"{state}/rejects")
     return BS.stream_box_totals(spark, state)
 
 
 def schedule_stream_games(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Schedule pages read as a stream; games of each page's latest fetch."""
-    state = state or job_dir(spark, "schedule_stream")
-    SS.run_schedule_stream(spark, folder, state, file_glob="web_pages*.parquet")
+    state = state or store_dir(spark, "schedule_stream", folder)
+    SS.run_schedule_stream(spark, table_files(folder, "web_pages"), state)
     SS.stream_schedule_rejects(spark, state).write.mode("overwrite").parquet(f"{state}/rejects")
     return SS.stream_schedule_games(spark, state)
 
@@ -479,7 +491,7 @@ INCREMENTAL_CUTOFF = "2014-01-01 00:00:00"
 def game_stats_incremental(spark: SparkSession, folder: str, cutoff: str = INCREMENTAL_CUTOFF,
                            store: str | None = None) -> DataFrame:
     """Per-game statistics built up to ``cutoff``, then merged with later documents."""
-    store = store or job_dir(spark, "game_stats_store")
+    store = store or store_dir(spark, "game_stats_store", folder)
     docs = _t(spark, folder, "box_documents")
     games = _t(spark, folder, "games")
     at = F.to_timestamp(F.lit(cutoff))
@@ -517,16 +529,22 @@ def fit_bayesian_ridge(spark: SparkSession, folder: str, test_season: int = FORE
 def model_store(spark: SparkSession, folder: str, name: str = "logistic_regression",
                 store: str | None = None, retrain: bool = False,
                 test_season: int = FORECAST_SEASON) -> DataFrame:
-    """Load the named model from the store, or fit and save it; its weights and the action taken."""
-    store = store or job_dir(spark, "models")
+    """Load the named model from the store, or fit and save it; its weights and the action taken.
+
+    The weights of a forest are its feature importances, those of the SVM
+    belong to its random features; idx -1 is the intercept.
+    """
+    store = store or store_dir(spark, "models", folder)
     fits = {
-        "logistic_regression": lambda: _fit_logistic(_fold_rows(spark, folder, test_season)),
-        "bayesian_ridge": lambda: BR.fit_bayesian_ridge(_fold_rows(spark, folder, test_season)),
+        "logistic_regression": _fit_logistic,
+        "bayesian_ridge": BR.fit_bayesian_ridge,
+        "random_forest": RF.fit_random_forest,
+        "rbf_svm": KS.fit_rbf_svm,
     }
     if name not in fits:
-        raise ValueError(f"unknown linear model {name!r}; choose from {sorted(fits)}")
-    model, action = MS.load_or_fit(spark, name, store, fits[name], retrain)
-    return model.to_frame(spark).select(F.lit(name).alias("model"), F.lit(action).alias("action"), "idx", "weight")
+        raise ValueError(f"unknown model {name!r}; choose from {sorted(fits)}")
+    model, action = MS.load_or_fit(spark, name, store, lambda: fits[name](_fold_rows(spark, folder, test_season)), retrain)
+    return MS.weight_table(spark, model).select(F.lit(name).alias("model"), F.lit(action).alias("action"), "idx", "weight")
 
 
 # ---------------------------------------------------------------- added jobs

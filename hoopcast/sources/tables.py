@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopcast import schemas
+from hoopcast.storage import path_exists
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _unfit(name: str, field: T.StructField) -> Column:
+    """1 where the value of column ``name`` is lost or changed by a cast to the field's type, else 0."""
+    raw = F.col(f"`{name}`")
+    cast = raw.try_cast(field.dataType)
+    lost = raw.isNotNull() & cast.isNull()
+    if isinstance(field.dataType, T.IntegralType):
+        lost = lost | F.coalesce(raw.try_cast("double") != cast.cast("double"), F.lit(False))
+    return lost.cast("int")
+
+
 def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Cast ``df`` column by column to ``schema`` (matched by position).
 
@@ -38,11 +49,7 @@ def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
         F.expr(f"try_cast(`{src}` AS {fld.dataType.simpleString()})").alias(fld.name)
         for src, fld in zip(names, schema.fields)
     ]
-    unfit = [
-        (F.col(f"`{src}`").isNotNull() & F.col(fld.name).isNull()).cast("int")
-        for src, fld in zip(names, schema.fields)
-    ]
-    checked = df.select(*cast, reduce(lambda a, b: a + b, unfit).alias("bad_values"))
+    checked = df.select(*cast, reduce(lambda a, b: a + b, map(_unfit, names, schema.fields)).alias("bad_values"))
     rows = checked.filter("bad_values = 0").drop("bad_values")
     rejects = checked.filter("bad_values > 0")
     return rows, rejects
@@ -124,10 +131,7 @@ def append_documents(spark: SparkSession, docs: DataFrame, store: str) -> int:
     counted before the write, so the anti-join is evaluated against the store
     as it was, not as it is being appended to.
     """
-    try:
-        existing = spark.read.parquet(store).select("path")
-    except Exception:
-        existing = None
+    existing = spark.read.parquet(store).select("path") if path_exists(spark, store) else None
     new = docs if existing is None else docs.join(existing, "path", "left_anti")
     new = new.select("path", "text", "stored_at").persist()
     try:

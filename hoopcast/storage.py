@@ -1,34 +1,42 @@
 """Where jobs write: a shared folder named by the session.
 
 Jobs that materialise tables (stored extracts, per-game statistics, exports,
-stream state) write below the folder the cluster names in
-``spark.checkpoint.dir``.  That folder is shared by all executors, so written
-tables survive the loss of any executor and cut long lineages.
+stream state, models) write below the folder the cluster names in
+``spark.checkpoint.dir``, or below the warehouse folder where that is unset.
+All executors share both, so written tables survive the loss of any executor
+and cut long lineages.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; fails when none is set."""
-    folder = None
-    try:
-        folder = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        folder = None
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by all executors"
-        )
+    """The folder named by ``spark.checkpoint.dir``, else the one set on the context, else the warehouse."""
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return folder.rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/hoopcast/{job}/{uuid.uuid4().hex}"
+
+
+def store_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that every run of ``job`` over the tables in ``source`` shares."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/hoopcast/{job}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the store that it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

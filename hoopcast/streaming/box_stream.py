@@ -22,19 +22,17 @@ def _latest_per_path(df: DataFrame, order) -> DataFrame:
     return df.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").drop("_rk")
 
 
-def run_box_stream(spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None,
-                   file_glob: str = "*.parquet") -> None:
-    """Process every document file in folder ``source`` not yet seen, then stop.
+def run_box_stream(spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None) -> None:
+    """Process every document file in ``source`` (a folder or pattern) not yet seen, then stop.
 
-    Files whose names match ``file_glob`` are read; Spark orders new files by
-    modification time and the log orders versions by ``stored_at``.
+    Spark orders new files by modification time and the log orders versions by
+    ``stored_at``.
 
     ``state`` holds the checkpoint and the parsed-document log.  Runs with an
     available-now trigger: call it again later (or after a failure) and it
     continues from the checkpoint.
     """
     reader = spark.readStream.schema(schemas.BOX_DOCUMENTS)
-    reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     docs = reader.parquet(source)

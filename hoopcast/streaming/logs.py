@@ -22,3 +22,11 @@ def read_log(spark: SparkSession, log: str, schema: str | None = None) -> DataFr
     if schema is not None:
         reader = reader.schema(schema + ", batch_id bigint")
     return reader.parquet(log)
+
+
+def table_files(folder: str, name: str) -> str:
+    """Where a stream finds the files of a stored table, be it one file or a folder of part files.
+
+    A file source takes a single file only where the path is a pattern.
+    """
+    return f"{folder.rstrip('/')}/{name}.[p]arquet"

@@ -18,12 +18,16 @@ from hoopcast.operators import pages as PG
 from hoopcast.streaming.logs import read_log, write_batch
 
 
+ROWS_SCHEMA = (
+    "url string, fetched_at timestamp, r_ord int, season int, date date, id1 string, id2 string, "
+    "score1 int, score2 int, type string, field string, reason string"
+)
+
+
 def run_schedule_stream(spark: SparkSession, source: str, state: str,
-                        max_files_per_trigger: int | None = None,
-                        file_glob: str = "*.parquet") -> None:
-    """Process every page file in folder ``source`` (names matching ``file_glob``) not yet seen, then stop."""
+                        max_files_per_trigger: int | None = None) -> None:
+    """Process every page file in ``source`` (a folder or pattern) not yet seen, then stop."""
     reader = spark.readStream.schema(schemas.WEB_PAGES)
-    reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     pages = reader.parquet(source)
@@ -51,18 +55,13 @@ def _current(spark: SparkSession, state: str) -> DataFrame:
     w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("batch_id").desc())
     latest = fetches.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").select(
         "url", "fetched_at", "batch_id")
-    try:
-        rows = read_log(spark, f"{state}/rows")
-    except Exception:
-        return None
+    rows = read_log(spark, f"{state}/rows", ROWS_SCHEMA)
     return rows.join(latest, ["url", "fetched_at", "batch_id"])
 
 
 def stream_schedule_games(spark: SparkSession, state: str) -> DataFrame:
     """Current game rows: those of each schedule URL's latest fetch."""
     cur = _current(spark, state)
-    if cur is None:
-        return spark.createDataFrame([], schemas.GAMES)
     return cur.filter(F.col("reason").isNull()).select(*schemas.GAME_COLUMNS)
 
 
