@@ -115,9 +115,8 @@ def scan_box_files(spark: SparkSession, root: str) -> DataFrame:
     """
     root = root.rstrip("/")
     docs = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(root)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
     )
     rel = F.regexp_extract("file_path", r"([^/]+/[^/]+)$", 1)
