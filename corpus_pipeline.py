@@ -9,7 +9,7 @@ doc_id cannot be told apart and are dropped by the first stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm.benchmark_leaks import find_leaks
@@ -27,6 +27,10 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").alias("id"), "text")
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is found: null texts and those without a letter.
 
@@ -36,14 +40,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_languages(docs)
     found = identify_languages(_texts(docs), model).where(F.col("lang") != UNKNOWN)
     named = found.where("id IS NOT NULL").select(F.col("id").alias("doc_id"), F.col("lang").alias("_found")).dropDuplicates(["doc_id"])
-    return docs.join(named, "doc_id").withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    return docs.join(named, "doc_id").withColumn("lang", F.coalesce("lang", "_found")).select(_columns(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     groups = group_near_copies(_texts(docs))
     kept = groups.where(F.col("id") == F.col("group")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
+    return docs.join(kept, "doc_id").select(_columns(docs)).dropDuplicates(["doc_id"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,18 +60,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("_cut", "text"))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("_cut").isNotNull(), F.length("_cut")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return joined.where(F.col("_cut").isNull() | F.col("_cut").rlike(r"[\p{L}\p{N}]")).select(docs.columns)
+    return joined.where(F.col("_cut").isNull() | F.col("_cut").rlike(r"[\p{L}\p{N}]")).select(_columns(docs))
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark, exactly or edited."""
     leaks = find_leaks(_texts(docs), read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaks.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(_columns(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids of all documents into sequences of 1024."""
-    return pack_pieces(token_pieces(_texts(docs))).withColumnRenamed("id", "doc_id")
+    """Pack the token ids of all documents, two bytes each, into sequences of 1024."""
+    return pack_pieces(token_pieces(_texts(docs), id_bytes=2)).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

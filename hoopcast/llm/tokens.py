@@ -28,11 +28,12 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = 1024) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = 1024, id_bytes: int = 4) -> DataFrame:
     """Token ids of every text of ``docs`` (id, text), ended by id 2 and cut to ``capacity``.
 
     Returns id, piece (from 0), start (ids of the text before the piece),
-    length, ids (little-endian unsigned 32-bit numbers).  Only a longer text is
+    length, ids (little-endian unsigned numbers of ``id_bytes`` bytes; 2 are
+    enough for a vocabulary of up to 65,536 tokens).  Only a longer text is
     cut, into full pieces after a first one that takes the remainder.  A null
     text counts as empty, so every row has at least one piece; repeated rows
     have pieces of their own.  ``vocabulary`` is a rank file that every
@@ -54,8 +55,8 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int =
             first = sizes - (counts - 1) * capacity
             start = np.where(piece > 0, first[row] + (piece - 1) * capacity, 0)
             length = np.where(piece > 0, capacity, first[row])
-            ends = np.concatenate(([0], np.cumsum(length) * 4)).astype(np.int32)
-            data = pa.py_buffer(np.concatenate(coded).astype("<u4"))
+            ends = np.concatenate(([0], np.cumsum(length) * id_bytes)).astype(np.int32)
+            data = pa.py_buffer(np.concatenate(coded).astype(f"<u{id_bytes}"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
                  pa.Array.from_buffers(pa.binary(), row.size, [None, pa.py_buffer(ends), data])],
