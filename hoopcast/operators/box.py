@@ -49,9 +49,12 @@ def _values(line) -> F.Column:
     return F.slice(values, F.lit(2), F.size(values))
 
 
-def parse_box_documents(docs: DataFrame) -> DataFrame:
+def parse_box_documents(docs: DataFrame, keep_lines: bool = False) -> DataFrame:
     """One row per document with both parsed blocks and a reject ``reason``.
 
+    A block says between which lines its players stand (``top``, ``end``);
+    ``keep_lines`` keeps all lines as ``lines``.
+
     ``reason`` is NULL for a good document, else ``empty_text``,
     ``box_schools`` (fewer than two school blocks), ``box_totals`` (a block
     without a totals line of exactly 22 values) or ``bad_value`` (one is no number).  The text is
@@ -75,7 +78,7 @@ def parse_box_documents(docs: DataFrame) -> DataFrame:
     stage = stage.select(
         "path", "text", F.size(lines).alias("_n"), "_t1",
         F.trim(F.get(lines, 0)).alias("_s1"), F.trim(F.get(lines, b2)).alias("_s2"),
-        t2.alias("_t2"),
+        t2.alias("_t2"), "_lines",
         _values(F.get(lines, F.col("_t1"))).alias("_v1"), _values(F.get(lines, t2)).alias("_v2"),
     ).select(
         "*",
@@ -104,10 +107,13 @@ def parse_box_documents(docs: DataFrame) -> DataFrame:
         season_from_folder(folder).alias("season"),
         F.try_to_date(F.substring(path_name("path"), 1, 10), "yyyy-MM-dd").alias("date"),
         F.array(
-            F.struct(F.lit(0).alias("side"), F.col("_s1").alias("schoolid"), F.col("_n1").alias("vals")),
-            F.struct(F.lit(1).alias("side"), F.col("_s2").alias("schoolid"), F.col("_n2").alias("vals")),
+            F.struct(F.lit(0).alias("side"), F.col("_s1").alias("schoolid"), F.col("_n1").alias("vals"),
+                     F.lit(0).alias("top"), F.col("_t1").alias("end")),
+            F.struct(F.lit(1).alias("side"), F.col("_s2").alias("schoolid"), F.col("_n2").alias("vals"),
+                     (F.col("_t1") + 1).alias("top"), F.col("_t2").alias("end")),
         ).alias("blocks"),
         reason.alias("reason"),
+        *([lines.alias("lines")] if keep_lines else []),
     )
 
 
@@ -139,6 +145,42 @@ def box_totals(docs: DataFrame) -> DataFrame:
     return box_totals_from_parsed(parse_box_documents(docs))
 
 
+def player_lines(docs: DataFrame) -> DataFrame:
+    """Every player line of every good document, with a ``reason`` where it cannot be read.
+
+    The last 22 cells of a line are the player's statistics and all before
+    them the name.  ``line`` counts the player lines of a school from 0;
+    ``started`` marks those above the school's reserves.
+    """
+    parsed = parse_box_documents(docs, keep_lines=True)
+    good = F.col("reason").isNull().alias("good")
+    blocks = parsed.select(
+        "path", "season", "date", "lines", F.explode(F.transform("blocks", lambda b: F.struct(b.alias("block"), good))).alias("marked")
+    ).filter("marked.good").select("path", "season", "date", "lines", "marked.block.*")
+    body = F.slice("lines", F.col("top") + 2, F.greatest(F.col("end") - F.col("top") - 1, F.lit(0)))
+    blocks = blocks.select("path", "season", "date", "schoolid", "side", body.alias("body"))
+    reserves = F.get(F.filter(F.transform("body", lambda x, i: F.when(x.startswith("Reserves, "), i)), lambda i: i.isNotNull()), 0)
+    blocks = blocks.withColumn("reserves", F.coalesce(reserves, F.size("body")))
+    marked = F.transform("body", lambda x, i: F.struct(x.alias("text"), (i < F.col("reserves")).alias("started")))
+    players = F.filter(marked, lambda x: ~x["text"].startswith("Starters, ") & ~x["text"].startswith("Reserves, "))
+    rows = blocks.select("path", "season", "date", "schoolid", "side", F.posexplode(players).alias("line", "at"))
+    width = len(schemas.BOX_STATS)
+    cells = rows.select("path", "season", "date", "schoolid", "side", "line", "at.started", F.split("at.text", ", ").alias("cells"))
+    known = F.size("cells") > width
+    name = F.array_join(F.slice("cells", F.lit(1), F.greatest(F.size("cells") - width, F.lit(0))), ", ")
+    stats = F.when(known, F.transform(F.slice("cells", F.lit(-width), F.lit(width)), lambda x: x.try_cast("double")))
+    read = cells.select("path", "season", "date", "schoolid", "side", "line", F.when(known, name).alias("player"), "started", stats.alias("stats"))
+    reason = F.when(F.col("stats").isNull(), "player_cells").when(F.exists("stats", lambda x: x.isNull()), "bad_value")
+    return read.withColumn("reason", reason)
+
+
+def player_game_log(lines: DataFrame) -> DataFrame:
+    """The readable rows of ``player_lines``, one column for each statistic."""
+    return lines.filter(F.col("reason").isNull()).select(
+        "path", "season", "date", "schoolid", "side", "line", "player", "started",
+        *[F.col("stats")[i].alias(c) for i, c in enumerate(schemas.BOX_STATS)])
+
+
 GAME_STATS_COLUMNS = ["season", "date", "schoolid", "type"] + schemas.BOX_STATS
 
 

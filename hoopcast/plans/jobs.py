@@ -569,3 +569,37 @@ def forecast_with_rosters(spark: SparkSession, folder: str, season: int = FORECA
     field = FC.field_features(_t(spark, folder, "tournament_field"), _t(spark, folder, "team_totals"), season,
                               profiles=profiles)
     return FC.forecast_matrix(FC.field_pairs(field), weights)
+
+
+def player_game_log(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One row of statistics per player and game; unreadable player lines listed as rejects."""
+    out_dir = out_dir or store_dir(spark, "player_game_log", folder)
+    BX.player_lines(_t(spark, folder, "box_documents")).write.mode("overwrite").parquet(f"{out_dir}/lines")
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    lines.filter(F.col("reason").isNotNull()).select("path", "side", "line", "reason").write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return BX.player_game_log(lines)
+
+
+def bracket_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each field team's chance of winning through every round of the tournament, up to the title."""
+    return M.bracket_odds(forecast_matrix(spark, folder))
+
+
+def forecast_calibration(spark: SparkSession, folder: str, seasons=schemas.DEFAULT_SEASONS) -> DataFrame:
+    """Whether held-out tournament games are won as often as forecast, band by band."""
+    return MD.forecast_calibration(_t(spark, folder, "games"), _t(spark, folder, "team_totals"), seasons)
+
+
+def crawled_season_forecast(spark: SparkSession, folder: str, season: int = 2017) -> DataFrame:
+    """Predict the tournament games of a newly crawled season, with that season's other games in training.
+
+    The season's stored rows, if any, give way to those of its pages.  Pages and
+    rows that cannot be read are listed by the two jobs that read them.
+    """
+    crawled = {"games": schedule_games(spark, folder), "team_totals": page_team_totals(spark, folder)}
+    games, totals = (
+        _t(spark, folder, name).filter(F.col("season") != season).unionByName(rows.filter(F.col("season") == season))
+        for name, rows in crawled.items()
+    )
+    weights = _fit_logistic(MD.training_rows(games, totals, season, [*schemas.DEFAULT_SEASONS, season]))
+    return MD.symmetric_predictions(MD.test_rows(games, totals, season), weights)

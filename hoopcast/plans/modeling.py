@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopcast import schemas
-from hoopcast.models.logistic import LinearWeights
+from hoopcast.models.logistic import LinearWeights, fit_logistic_folds
 from hoopcast.operators.features import has_null, vectors_for_rows
 from hoopcast.operators.games import dedupe_mirrored_games, label_games, tournament_games, training_games
 
@@ -114,10 +114,7 @@ def backtest(spark: SparkSession, games: DataFrame, team_totals: DataFrame,
         with_tests = sorted(r.season for r in tests.groupBy("season").count().collect())
 
         def keep(ts: int):
-            others = [s for s in seasons if s != ts]
-            return F.col("field").isin("H", "A", "N") & (
-                F.col("season").isin(others)
-                | ((F.col("season") == ts) & (F.col("type").isNull() | (F.col("type") != schemas.TOURNAMENT))))
+            return _fold_rows(seasons, ts)
 
         fitted = {}
         if model in FOLD_FITS:
@@ -137,6 +134,34 @@ def backtest(spark: SparkSession, games: DataFrame, team_totals: DataFrame,
     return spark.createDataFrame(sorted(out), BACKTEST_SCHEMA)
 
 
+def _fold_rows(seasons: list[int], test_season: int) -> Column:
+    """Whether a game row trains the fold that holds out ``test_season``'s tournament."""
+    others = [s for s in seasons if s != test_season]
+    return F.col("field").isin("H", "A", "N") & (
+        F.col("season").isin(others)
+        | ((F.col("season") == test_season) & (F.col("type").isNull() | (F.col("type") != schemas.TOURNAMENT))))
+
+
+def forecast_calibration(games: DataFrame, team_totals: DataFrame, seasons: Iterable[int] = schemas.DEFAULT_SEASONS,
+                         c: float = 1.0) -> DataFrame:
+    """How often held-out tournament games were won in each tenth of their forecast chance.
+
+    Every season's tournament is scored by the model that did not see it; the
+    scored games of all seasons are pooled.
+    """
+    seasons = [int(s) for s in seasons]
+    table = _with_features(label_games(games.filter(F.col("season").isin(seasons))), team_totals, None, None)
+    played = games.dropna(subset=["score1", "score2"])
+    held = dedupe_mirrored_games(tournament_games(played, seasons).drop("label"), within_season=True)
+    models = fit_logistic_folds(table, [_fold_rows(seasons, s) for s in seasons], c=c)
+    chance = F.coalesce(*[
+        F.when(F.col("season") == s, (m.probability("features") + 1 - m.probability("swapped")) / 2) for s, m in zip(seasons, models)])
+    scored = _with_features(label_games(held), team_totals, None, None).select("label", chance.alias("p"))
+    return scored.groupBy(F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int").alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_p"), F.avg("label").alias("win_rate"),
+        F.avg((F.col("p") - F.col("label")) ** 2).alias("brier"))
+
+
 def _symmetric_correct(q1: Column, q2: Column) -> Column:
     p = (q1 + 1 - q2) / 2
     return (F.when(p > 0.5, 1).otherwise(0) == F.col("label")).cast("int")

@@ -15,7 +15,9 @@ from hoopcast import schemas
 from hoopcast.models.logistic import LinearWeights
 from hoopcast.models.newton import fit_folds, logistic_loss
 from hoopcast.models.sums import sum_blocks
+from hoopcast.operators import box as BX
 from hoopcast.operators.box import attach_game_type, box_totals
+from hoopcast.operators.matrix import bracket_odds
 from hoopcast.plans import incremental as IC
 from hoopcast.plans import jobs
 from hoopcast.sources.tables import conform, load_games, scan_box_files, write_extract_csv
@@ -139,3 +141,35 @@ def test_forecast_is_consistent_and_covers_the_field(spark, sample):
 def test_win_probability_follows_the_weights(spark, sample):
     weights = LinearWeights(tuple([0.0] * 88), 0.0)
     assert {r.p for r in jobs.win_probability(spark, sample, weights=weights).dropna(subset=["p"]).collect()} == {0.5}
+
+
+def test_player_lines(spark):
+    ones = ", ".join(["1"] * 21)
+    text = (f"v\nStarters, MP\nDoe, Jr., {ones}, 5\nshort, 1\nReserves, MP\nÉlan, {ones}, x\nÉlan, {ones}, .5\nSchool Totals, {ones}, 9\n"
+            f"a\nAda, {ones}, 7\nSchool Totals, {ones}, 7")
+    lines = BX.player_lines(spark.createDataFrame([("2015_2016/2016-01-05-a", text, T0), ("2015_2016/2016-01-06-a", "", T0)], schemas.BOX_DOCUMENTS))
+    found = [(r.schoolid, r.side, r.line, r.player, r.started, r.pts) for r in BX.player_game_log(lines).orderBy("side", "line").collect()]
+    assert found == [("v", 0, 0, "Doe, Jr.", True, 5.0), ("v", 0, 3, "Élan", False, 0.5), ("a", 1, 0, "Ada", True, 7.0)]
+    assert sorted((r.line, r.reason) for r in lines.filter("reason IS NOT NULL").collect()) == [(1, "player_cells"), (2, "bad_value")]
+
+
+def test_bracket_odds_worked_example(spark):
+    chances = {(0, 1): 0.6, (0, 2): 0.5, (0, 3): 0.8, (2, 3): 0.7, (1, 2): 0.5, (1, 3): 0.5}
+    rows = [(i, j, f"t{i}", f"t{j}", 0.5 if i == j else chances.get((i, j), 1 - chances.get((j, i), 0))) for i in range(4) for j in range(4)]
+    matrix = spark.createDataFrame([(10 * i, 10 * j, *r) for i, j, *r in rows], "pos1 int, pos2 int, id1 string, id2 string, p double")
+    odds = {(r.id, r.round): r.p_advance for r in bracket_odds(matrix).collect()}
+    assert odds["t0", 1] == pytest.approx(0.6) and odds["t0", 2] == pytest.approx(0.354)
+    assert sum(p for (_, n), p in odds.items() if n == 2) == pytest.approx(1)
+    three = {(r.id, r.round): r.p_advance for r in bracket_odds(matrix.filter("pos1 < 30 AND pos2 < 30")).collect()}
+    assert three["t2", 1] == 1 and three["t0", 2] == pytest.approx(0.3)
+
+
+def test_calibration_counts_every_scored_tournament_game(spark, sample):
+    bands = jobs.forecast_calibration(spark, sample).collect()
+    assert all(r.band / 10 <= r.mean_p <= (r.band + 1) / 10 for r in bands)
+    assert sum(r.n for r in bands) == sum(r.n_test for r in jobs.backtest_logistic(spark, sample).collect())
+
+
+def test_crawled_season_is_forecast(spark, sample):
+    rows = jobs.crawled_season_forecast(spark, sample).collect()
+    assert all(r.season == 2017 and r.correct == (r.prediction == r.label) and r.prediction == (r.p > 0.5) for r in rows)
