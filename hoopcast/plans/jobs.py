@@ -34,7 +34,9 @@ from hoopcast.plans import modeling as MD
 from hoopcast.plans import store as ST
 from hoopcast.sources.exports import read_exports
 from hoopcast.sources.html import page_rows
-from hoopcast.sources.tables import append_documents, read_table, replace_table
+from hoopcast.sources.tables import (
+    append_documents, load_games, load_player_averages, load_team_totals, read_table, replace_table, write_extract_csv,
+)
 from hoopcast.storage import store_dir
 from hoopcast.streaming import box_stream as BS
 from hoopcast.streaming import schedule_stream as SS
@@ -603,3 +605,18 @@ def crawled_season_forecast(spark: SparkSession, folder: str, season: int = 2017
     )
     weights = _fit_logistic(MD.training_rows(games, totals, season, [*schemas.DEFAULT_SEASONS, season]))
     return MD.symmetric_predictions(MD.test_rows(games, totals, season), weights)
+
+
+def import_crawl_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the crawl's extracts as headerless CSV, load them into typed tables, and report each school's share."""
+    out_dir = out_dir or store_dir(spark, "import_crawl_csv", folder)
+    crawled = {"games": schedule_games(spark, folder), "team_totals": page_team_totals(spark, folder),
+               "player_averages": page_player_averages(spark, folder)}
+    loads = {"games": load_games, "team_totals": load_team_totals, "player_averages": load_player_averages}
+    tables = {}
+    for name, rows in crawled.items():
+        write_extract_csv(rows, f"{out_dir}/csv/{name}")
+        loaded, _ = loads[name](spark, f"{out_dir}/csv/{name}")
+        replace_table(loaded, f"{out_dir}/{name}")
+        tables[name] = spark.read.parquet(f"{out_dir}/{name}")
+    return ST.school_report(**tables)

@@ -38,6 +38,18 @@ def store_extract_tables(spark: SparkSession, sources: dict[str, DataFrame], out
     return reduce(DataFrame.unionByName, counts)
 
 
+def school_report(games: DataFrame, team_totals: DataFrame, player_averages: DataFrame) -> DataFrame:
+    """What each school has in the three extracts of a season; counts of 0 and nulls where it has nothing."""
+    parts = [
+        games.groupBy("season", F.col("id1").alias("schoolid")).agg(
+            F.count("*").alias("games"), F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.sum("score1").alias("points")),
+        team_totals.groupBy("season", F.col("id").alias("schoolid")).agg(F.count("*").alias("totals"), F.sum("pts").alias("total_points")),
+        player_averages.groupBy("season", "schoolid").agg(F.count("*").alias("players"), F.sum("mp").alias("minutes")),
+    ]
+    joined = parts[0].join(parts[1], ["season", "schoolid"], "full").join(parts[2], ["season", "schoolid"], "full")
+    return joined.fillna(0, ["games", "totals", "players"])
+
+
 # Reference SQL (DuckDB): rows stored per table and season.
 STORED_ROWS_SQL = """
 SELECT 'games' AS table_name, season, count(*) AS n FROM games GROUP BY season

@@ -55,6 +55,17 @@ def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+# Text survives a round trip: a null is an empty cell, an empty text a quoted one,
+# and quotes, line breaks and outer white space are kept.
+CSV_OPTIONS = {
+    "header": "false", "escape": '"', "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+# What the reader takes an empty, unquoted cell for; it stands in no file.
+NO_TEXT = "\x00"
+
+
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Load headerless CSV extracts with a declared schema.
 
@@ -62,7 +73,7 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[Data
     counted as a reject rather than turned into a NULL by the reader.
     """
     text_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(schema.fields))])
-    raw = spark.read.schema(text_schema).option("header", "false").option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.schema(text_schema).options(**CSV_OPTIONS, mode="PERMISSIVE", nullValue=NO_TEXT).csv(path)
     return conform(raw, schema)
 
 
@@ -104,7 +115,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "season") -
 
 def write_extract_csv(df: DataFrame, path: str) -> None:
     """Write extracted rows as headerless CSV, replacing any earlier output."""
-    df.write.mode("overwrite").option("header", "false").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def scan_box_files(spark: SparkSession, root: str) -> DataFrame:

@@ -173,3 +173,21 @@ def test_calibration_counts_every_scored_tournament_game(spark, sample):
 def test_crawled_season_is_forecast(spark, sample):
     rows = jobs.crawled_season_forecast(spark, sample).collect()
     assert all(r.season == 2017 and r.correct == (r.prediction == r.label) and r.prediction == (r.p > 0.5) for r in rows)
+
+
+def test_csv_keeps_every_value(spark, scratch):
+    odd = ["", None, " outer space ", "comma, quote\" and\nline break\r\n", "\\", "Élan", "null", '""']
+    rows = [(2016, dt.date(2016, 1, 5), text, "b", None, 1, "REG", None) for text in odd + odd[:2]]
+    games = spark.createDataFrame(rows, schemas.GAMES)
+    write_extract_csv(games, f"{scratch}/csv")
+    loaded, rejects = load_games(spark, f"{scratch}/csv")
+    assert sorted_rows(loaded.collect()) == sorted_rows(games.collect()) and rejects.isEmpty()
+
+
+def test_crawl_import_reports_every_school(spark, sample):
+    report = jobs.import_crawl_csv(spark, sample)
+    assert report.columns == ["season", "schoolid", "games", "first_date", "last_date", "points", "totals", "total_points", "players", "minutes"]
+    rows = report.collect()
+    assert sum(r.games for r in rows) == jobs.schedule_games(spark, sample).count()
+    assert sum(r.players for r in rows) == jobs.page_player_averages(spark, sample).count()
+    assert len({(r.season, r.schoolid) for r in rows}) == len(rows)
