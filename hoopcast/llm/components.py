@@ -13,19 +13,19 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
     Returns id, group for every id that has a link and is not the smallest of
     its group.  Alternately every id links its larger, then its smaller
-    neighbours to the smallest id near it, until each group is a star.  Links
+    neighbours to the smallest id near it, until every id has one link, to an id
+    that has none of its own.  Links
     stay in tables of the shared folder; the busiest id only costs a row per
     link in a join.
     """
     edges = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    seen = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        ends = edges.select(F.explode(F.array(F.struct("a", F.lit(1).alias("up")), F.struct(F.col("b").alias("a"), F.lit(0).alias("up")))).alias("end"))
+        ups = ends.groupBy("end.a").agg(F.sum("end.up").alias("up"), F.min("end.up").alias("none_down"))
+        if ups.where("up > 1 OR (up = 1 AND none_down = 0)").isEmpty():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("group"))
-        seen = state
         near = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = near.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         upper = near.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()

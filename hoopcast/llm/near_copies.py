@@ -3,7 +3,9 @@
 Texts are bags of five-word shingles.  Weighted signatures are cut into bands,
 and texts that share a band are compared exactly, each with one member of the
 bucket at a time, so a bucket costs as many comparisons as it has members.
-Further rounds compare only members of groups that are not connected yet.
+Further rounds compare members of those groups in a bucket that are not
+connected yet, each group with a randomly drawn other one.  A bucket is tried
+again as long as the last round changed a group in it.
 """
 
 from __future__ import annotations
@@ -17,10 +19,12 @@ from pyspark.sql import functions as F
 
 from hoopcast.llm.components import connected_groups
 from hoopcast.llm.darts import cell_keys, signatures
-from hoopcast.llm.stored import stored
+from hoopcast.llm.stored import broadcast_if_small, stored
 from hoopcast.llm.words import Words, mix, ngram_keys, split_words, text_slices
 
 SHINGLE = 5
+TURNS = 4
+DOUBT = 0.15
 _ODD = np.uint64(0x8EBC6AF09C88C6E3)
 
 
@@ -63,8 +67,8 @@ def _sign(bands: int, rows: int):
             ends = np.arange(0, buckets.size + 1, bands, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(first.view(np.int64), mask=blank), pa.array(second.view(np.int64), mask=blank),
-                 pa.ListArray.from_arrays(ends, buckets.ravel().view(np.int64))],
-                names=["id", "key1", "key2", "buckets"],
+                 pa.ListArray.from_arrays(ends, buckets.ravel().view(np.int64)), pa.array([(f.ravel() >> np.uint64(56)).astype(np.uint8).tobytes() for f in found])],
+                names=["id", "key1", "key2", "buckets", "signature"],
             )
 
     return sign
@@ -80,14 +84,45 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(ends, cells[order])], names=["id", "cells"])
 
 
+def _likely(least: float):
+    """Pairs (a, b, from, to) whose signatures agree in at least a share ``least`` of their coordinates."""
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("left", "right"))
+                yield batch.select(["a", "b", "from", "to"]).filter(pa.array((left == right).mean(1) >= least))
+
+    return agree
+
+
 def _alike(pairs: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose weighted Jaccard similarity is at least ``similarity``."""
-    left = cells.select(F.col("id").alias("a"), F.col("cells").alias("left"))
-    right = cells.select(F.col("id").alias("b"), F.col("cells").alias("right"))
-    joined = pairs.join(left, "a").join(right, "b")
-    sized = joined.where(F.least(F.size("left"), F.size("right")) >= similarity * F.greatest(F.size("left"), F.size("right")))
-    common = sized.select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"), (F.size("left") + F.size("right")).alias("total"))
-    return common.where(F.col("common") >= similarity * (F.col("total") - F.col("common"))).select("a", "b")
+    """The rows of ``pairs`` (a, b, ...) whose weighted Jaccard similarity is at least ``similarity``."""
+    pairs = broadcast_if_small(stored(pairs, "pairs"))
+    left = cells.join(pairs, cells.id == pairs.a).select(*pairs.columns, F.col("cells").alias("left"))
+    right = cells.join(pairs, cells.id == pairs.b).select("a", "b", F.col("cells").alias("right"))
+    both = left.join(right, ["a", "b"]).withColumn("total", F.size("left") + F.size("right"))
+    sized = both.where(F.least(F.size("left"), F.size("right")) >= similarity * F.greatest(F.size("left"), F.size("right")))
+    common = sized.withColumn("common", F.size(F.array_intersect("left", "right")))
+    return common.where(F.col("common") >= similarity * (F.col("total") - F.col("common"))).select(*pairs.columns)
+
+
+def _draw_pairs(named: DataFrame, turns: list[int], least: float) -> DataFrame:
+    """Pair a member of every group in a bucket with one of another group there, once for each turn.
+
+    In each turn the members and the group they all meet are drawn by hash; in
+    turn 0 all meet the smallest id, often the text that the others were copied from.
+    """
+    drawn = named.withColumn("turn", F.explode(F.lit(turns)))
+    one = F.struct(F.when(F.col("turn") > 0, F.xxhash64("text_id", "turn")).otherwise(F.col("text_id")).alias("at"), "text_id", "group", "signature")
+    chosen = drawn.groupBy("bucket", "turn", "group").agg(F.min(one).alias("one"))
+    heads = chosen.groupBy("bucket", "turn").agg(F.min("one").alias("head"))
+    pairs = chosen.join(heads, ["bucket", "turn"]).where("group <> head.group").select(
+        F.greatest("one.text_id", "head.text_id").alias("a"), F.least("one.text_id", "head.text_id").alias("b"),
+        F.greatest("group", "head.group").alias("from"), F.least("group", "head.group").alias("to"),
+        F.col("one.signature").alias("left"), F.col("head.signature").alias("right"),
+    )
+    return pairs.mapInArrow(_likely(least), "a bigint, b bigint, from bigint, to bigint").distinct()
 
 
 def group_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 24, rows: int = 4) -> DataFrame:
@@ -101,36 +136,37 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 24,
     group.  Rows that repeat an id are in the group of their smallest copy.
 
     At the defaults a pair of similarity 0.8 shares no band with a probability
-    of 3 in a million.
+    of 3 in a million.  Pairs whose signatures agree by ``DOUBT`` less than asked
+    for are not compared exactly; that happens to 1 in 10,000 pairs of
+    similarity 0.8, and to fewer above it.
     """
     docs = docs.select("id", "text")
-    signed = stored(docs.mapInArrow(_sign(bands, rows), "id bigint, key1 bigint, key2 bigint, buckets array<bigint>"), "signatures")
+    signed = stored(docs.mapInArrow(_sign(bands, rows), "id bigint, key1 bigint, key2 bigint, buckets array<bigint>, signature binary"), "signatures")
     worded = signed.where("id IS NOT NULL AND key1 IS NOT NULL")
-    texts = stored(worded.groupBy("key1", "key2").agg(F.min("id").alias("text_id"), F.first("buckets").alias("buckets")), "texts")
+    texts = stored(worded.groupBy("key1", "key2").agg(F.min("id").alias("text_id"), F.first("buckets").alias("buckets"), F.first("signature").alias("signature")), "texts")
     members = texts.select("text_id", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("text_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared, "bucket").select("bucket", "text_id", "head"), "bucket_members")
-
-    wanted = members.select(F.col("text_id").alias("id")).distinct()
-    cells = stored(docs.join(wanted, "id", "left_semi").mapInArrow(_cells, "id bigint, cells array<int>").dropDuplicates(["id"]), "shingles")
-    pairs = members.where("text_id <> head").select(F.col("text_id").alias("a"), F.col("head").alias("b")).distinct()
-    links = stored(_alike(pairs, cells, similarity), "near_pairs")
-    groups = connected_groups(links)
-    turn = 0
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared.select("bucket"), "bucket"), "bucket_members")
+    wanted = broadcast_if_small(stored(members.select(F.col("text_id").alias("id")).distinct(), "compared"))
+    cells = stored(docs.join(wanted, "id", "left_semi").mapInArrow(_cells, "id bigint, cells array<int>"), "shingles")
+
+    signed_members = members.join(texts.select("text_id", "signature"), "text_id")
+    named = stored(signed_members.select("bucket", "text_id", "signature", F.col("text_id").alias("group")), "open_buckets")
+    groups, turn = None, 0
     while True:
-        turn += 1
-        named = members.join(groups, members.text_id == groups.id, "left").select(
-            "bucket", "text_id", F.coalesce("group", "text_id").alias("group")
-        )
-        chosen = named.groupBy("bucket", "group").agg(F.min(F.struct(F.xxhash64("text_id", F.lit(turn)), "text_id")).alias("one"))
-        heads = chosen.groupBy("bucket").agg(F.min("one").alias("head"), F.count("*").alias("n")).where("n > 1")
-        pairs = chosen.join(heads, "bucket").where("one <> head").select(
-            F.greatest("one.text_id", "head.text_id").alias("a"), F.least("one.text_id", "head.text_id").alias("b")
-        ).distinct()
-        more = stored(_alike(pairs, cells, similarity), "near_pairs")
-        if more.isEmpty():
+        turns = list(range(turn, turn + TURNS)) if turn else [0]
+        turn += len(turns)
+        found = stored(_alike(_draw_pairs(named, turns, similarity - DOUBT), cells, similarity), "near_pairs")
+        if groups is not None and found.isEmpty():
             break
-        groups = connected_groups(groups.select(F.col("id").alias("a"), F.col("group").alias("b")).unionByName(more))
+        links = found.select(F.col("from").alias("a"), F.col("to").alias("b"))
+        first = groups is None
+        groups = connected_groups(links if first else links.unionByName(groups.toDF("a", "b")))
+        renamed = named.join(groups.toDF("old", "new"), F.col("group") == F.col("old"), "left").select(
+            "bucket", "text_id", "signature", F.coalesce("new", "group").alias("group"), (F.col("new").isNotNull() | F.lit(first)).alias("changed")
+        )
+        left = renamed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("changed").alias("again"))
+        named = stored(renamed.drop("changed").join(left.where("low < high AND again").select("bucket"), "bucket"), "open_buckets")
 
     copies = texts.select("key1", "key2", "text_id").join(groups.withColumnRenamed("id", "text_id"), "text_id", "left")
     named = copies.select("key1", "key2", F.coalesce("group", "text_id").alias("group"))
