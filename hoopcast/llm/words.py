@@ -15,9 +15,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD, LETTER, ALONE = 1, 2, 4
-SLICE_CHARS = 1 << 19
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD1342543DE82EF95
 
@@ -106,22 +107,16 @@ def ngram_keys(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Rows in slices of about ``SLICE_CHARS`` characters, with their texts (null as empty).
+    """Rows in slices of about ``SLICE_BYTES`` of text, with their texts (null as empty).
 
     A longer text makes a slice of its own, so memory follows the longest text.
     """
     for batch in batches:
-        texts = [t or "" for t in batch.column(batch.schema.get_field_index(column)).to_pylist()]
-        first, chars = 0, 0
-        for i, text in enumerate(texts):
-            if i > first and chars + len(text) > SLICE_CHARS:
-                yield batch.slice(first, i - first), texts[first:i]
-                first, chars = i, 0
-            chars += len(text)
-        if texts:
-            yield batch.slice(first), texts[first:]
-
-
-def id_hash(ids: np.ndarray) -> np.ndarray:
-    """64-bit hash of integer ids."""
-    return mix(ids.astype(np.int64).view(np.uint64) + np.uint64(_BASE))
+        texts = batch.column(batch.schema.get_field_index(column))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(ends):
+            before = ends[first - 1] if first else 0
+            stop = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            yield batch.slice(first, stop - first), [t or "" for t in texts.slice(first, stop - first).to_pylist()]
+            first = stop
