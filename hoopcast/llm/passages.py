@@ -205,7 +205,9 @@ def repeated_passages(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     parts = f"array<struct<{', '.join(f'{c}: int' for c in PART)}>>"
     chains = stored(links.where(F.size("links") > 1).mapInArrow(_chain, f"id bigint, other bigint, {numbers}, parts {parts}"), "chains")
     stretches = chains.select("id", "other", *CHAIN, F.inline("parts"))
-    words = docs.mapInArrow(_word_keys, "id bigint, words binary").dropDuplicates(["id"])
+    words = docs.mapInArrow(_word_keys, "id bigint, words binary")
+    if not docs.groupBy("id").count().where("count > 1").isEmpty():
+        words = stored(words.dropDuplicates(["id"]), "words")
     own = stretches.join(words, "id").withColumn("left", F.expr("substring(words, 2 * at + 1, 2 * size)")).drop("words")
     both = own.join(words.withColumnRenamed("id", "other"), "other").withColumn(
         "right", F.expr("substring(words, 2 * other_at + 1, 2 * other_size)")
