@@ -19,7 +19,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hoopcast.operators.box import GAME_STATS_COLUMNS, attach_game_type, box_rejects, box_totals_from_parsed, parse_box_documents
 from hoopcast.sources.tables import replace_partitions, replace_table
