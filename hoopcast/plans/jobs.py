@@ -23,6 +23,7 @@ from hoopcast.operators import games as G
 from hoopcast.operators import matrix as M
 from hoopcast.operators import pages as PG
 from hoopcast.operators import quality as QA
+from hoopcast.operators import ratings as RT
 from hoopcast.operators import rosters as RS
 from hoopcast.operators.features import MATCHUP_COLUMNS
 from hoopcast.operators.features import per_game_features as _per_game_features
@@ -587,6 +588,11 @@ def bracket_odds(spark: SparkSession, folder: str) -> DataFrame:
     return M.bracket_odds(forecast_matrix(spark, folder))
 
 
+def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every school's rating in each season, from margins adjusted for its opponents."""
+    return RT.team_ratings(_t(spark, folder, "games"))
+
+
 def forecast_calibration(spark: SparkSession, folder: str, seasons=schemas.DEFAULT_SEASONS) -> DataFrame:
     """Whether held-out tournament games are won as often as forecast, band by band."""
     return MD.forecast_calibration(_t(spark, folder, "games"), _t(spark, folder, "team_totals"), seasons)

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hoopcast import schemas
 from hoopcast.models.logistic import LinearWeights
 from hoopcast.operators.pages import pending_box_links
+from hoopcast.operators.ratings import team_ratings
 from hoopcast.plans import jobs
 from hoopcast.plans.audit import extract_audit
 from hoopcast.plans.modeling import one_way_predictions
@@ -84,3 +86,24 @@ def test_backtest_equals_fitting_and_predicting_one_season(spark, data_dir):
 def test_wider_backtests_cover_the_seasons(spark, data_dir, name):
     rows = getattr(jobs, name)(spark, f"{data_dir}/sf0.01").collect()
     assert rows and all(0.4 < r.train_accuracy <= 1 and r.n_test > 0 for r in rows)
+
+
+def test_ratings_solve_the_penalised_least_squares(spark):
+    day = dt.date(2016, 1, 5)
+    draw = np.random.default_rng(6)
+    rows = [(2015, day, "a", "b", 13, 10, "REG", "H"), (2015, day, "b", "a", 10, 13, "REG", "A"), (2015, day, "a", "c", None, 1, "REG", "H")]
+    names = [f"t{i}" for i in range(12)]
+    played = []
+    for i in range(60):
+        one, two = draw.choice(12, 2, replace=False)
+        played.append((one, two, int(draw.integers(40, 90)), int(draw.integers(40, 90))))
+        rows.append((2016, day + dt.timedelta(days=i), names[one], names[two], *played[-1][2:], "REG", "N"))
+    found = {(r.season, r.schoolid): r for r in team_ratings(spark.createDataFrame(rows + rows[5:9], schemas.GAMES)).collect()}
+    assert found[2015, "a"].rating == pytest.approx(1) and found[2015, "b"].rating == pytest.approx(-1)
+    signs = np.zeros((60, 12))
+    for i, (one, two, *_) in enumerate(played):
+        signs[i, one], signs[i, two] = 1, -1
+    exact = np.linalg.solve(signs.T @ signs + np.eye(12), signs.T @ np.array([a - b for *_, a, b in played]))
+    assert np.allclose([found[2016, n].rating for n in names], exact, atol=1e-6)
+    for r in found.values():
+        assert r.games * (r.margin + r.schedule - r.rating) == pytest.approx(r.rating, abs=1e-5)
