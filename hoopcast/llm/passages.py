@@ -196,8 +196,9 @@ def repeated_passages(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     docs = docs.select("id", "text").where("id IS NOT NULL AND text IS NOT NULL")
     samples = docs.mapInArrow(_samples, "id bigint, gram bigint, place int")
     shared = samples.groupBy("gram").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other < last").drop("last")
+    shared = stored(shared, "shared_ngrams")
     places = stored(samples.join(shared, "gram"), "shared_samples")
-    firsts = places.where("id = other").groupBy("gram").agg(F.min("place").alias("other_place"))
+    firsts = stored(places.where("id = other").groupBy("gram").agg(F.min("place").alias("other_place")), "first_places")
     links = places.where("id > other").join(firsts, "gram").groupBy("id", "other").agg(
         F.collect_set(F.struct("place", "other_place")).alias("links")
     )
