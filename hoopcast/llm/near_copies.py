@@ -6,6 +6,10 @@ bucket at a time, so a bucket costs as many comparisons as it has members.
 Further rounds compare members of those groups in a bucket that are not
 connected yet, each group with a randomly drawn other one.  A bucket is tried
 again as long as the last round changed a group in it.
+
+Texts of buckets that still hold several groups are then compared completely:
+two texts that are alike share one of their rarest shingles, so only texts that
+meet in such a shingle, and have enough shingles left after it, are pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ from hoopcast.llm.words import Words, mix, ngram_keys, split_words, text_slices
 SHINGLE = 5
 TURNS = 4
 DOUBT = 0.15
+SLOT_BITS = 22
+TILE = 1024
+PAIRS_TOGETHER = 1 << 21
 _ODD = np.uint64(0x8EBC6AF09C88C6E3)
 
 
@@ -125,6 +132,92 @@ def _draw_pairs(named: DataFrame, turns: list[int], least: float) -> DataFrame:
     return pairs.mapInArrow(_likely(least), "a bigint, b bigint, from bigint, to bigint").distinct()
 
 
+def _slots(cells: np.ndarray) -> np.ndarray:
+    return (cells.view(np.uint32) >> np.uint32(32 - SLOT_BITS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall into each slot of a table of fixed size."""
+    total = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        total += np.bincount(_slots(batch.column("cells").flatten().to_numpy()), minlength=total.size)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+
+
+def _rarest(counts, similarity: float):
+    """The rarest shingles of each text, as many as it takes to share one with every text that is alike.
+
+    ``left`` is the number of its shingles from there on, in an order that is
+    the same for all texts.  Shingles that no other text holds are left out.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("cells")
+            cells, size = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+            owner, count = np.repeat(np.arange(size.size), size), counts.value[_slots(cells)]
+            order = np.lexsort((cells, count, owner))
+            at = np.arange(cells.size) - np.repeat(np.cumsum(size) - size, size)
+            needed = np.ceil(similarity * size - 1e-9)
+            kept = np.flatnonzero((at <= (size - needed)[owner]) & (count[order] > 1))
+            row = owner[kept]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(row)) for c in ("id", "group")), pa.array(cells[order][kept]),
+                 pa.array(size[row].astype(np.int32)), pa.array((size[row] - at[kept]).astype(np.int32))],
+                names=["id", "group", "cell", "size", "left"],
+            )
+
+    return pick
+
+
+def _meet(similarity: float):
+    """Pairs of texts of different groups in each tile that can still be alike."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("texts")
+            ids, group, size, left, upper = (texts.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(5))
+            row = np.repeat(np.arange(batch.num_rows), np.diff(texts.offsets.to_numpy()))
+            same = batch.column("same").to_numpy(zero_copy_only=False)[row]
+            ones, others = np.flatnonzero(upper), np.flatnonzero(~upper | same)
+            first = np.searchsorted(row[others], row[ones])
+            many = np.searchsorted(row[others], row[ones], side="right") - first
+            cuts = np.flatnonzero(np.diff(np.cumsum(many) // PAIRS_TOGETHER)) + 1
+            for some in np.split(np.arange(ones.size), cuts):
+                turn = np.arange(many[some].sum()) - np.repeat(np.cumsum(many[some]) - many[some], many[some])
+                a, b = np.repeat(ones[some], many[some]), others[np.repeat(first[some], many[some]) + turn]
+                common = similarity / (1 + similarity) * (size[a] + size[b]) - 1e-9
+                kept = (group[a] != group[b]) & (np.minimum(left[a], left[b]) >= common)
+                a, b = a[kept], b[kept]
+                pairs = [np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b]), np.maximum(group[a], group[b]), np.minimum(group[a], group[b])]
+                yield pa.RecordBatch.from_arrays([pa.array(p) for p in pairs], names=["a", "b", "from", "to"])
+
+    return meet
+
+
+def _pairs_left(texts: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b, from, to) of ``texts`` (id, group) of different groups, with all that are alike among them.
+
+    A shingle that many texts hold is cut into tiles of texts, so that its pairs spread over all tasks.
+    """
+    own = cells.join(broadcast_if_small(texts), "id").select("id", "group", "cells")
+    slots = own.mapInArrow(_count_slots, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(1 << SLOT_BITS, np.int64)
+    table[slots.column("slot").to_numpy()] = slots.column("n").to_numpy()
+    counts = texts.sparkSession.sparkContext.broadcast(table)
+    rare = stored(own.mapInArrow(_rarest(counts, similarity), "id bigint, group bigint, cell int, size int, left int"), "rare_shingles")
+    shared = rare.groupBy("cell").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    tiled = (
+        rare.join(shared.select("cell", F.ceil(F.col("n") / TILE).cast("int").alias("tiles")), "cell")
+        .withColumn("own", F.expr("cast(pmod(xxhash64(id), tiles) AS int)")).withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
+    )
+    tiles = tiled.groupBy("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
+        F.collect_list(F.struct("id", "group", "size", "left", (F.col("own") <= F.col("other")).alias("upper"))).alias("texts")
+    )
+    return tiles.select((F.col("i") == F.col("j")).alias("same"), "texts").mapInArrow(_meet(similarity), "a bigint, b bigint, from bigint, to bigint").distinct()
+
+
 def group_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 24, rows: int = 4) -> DataFrame:
     """Put every document of ``docs`` (id bigint, text) into a group of near copies.
 
@@ -136,9 +229,7 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 24,
     group.  Rows that repeat an id are in the group of their smallest copy.
 
     At the defaults a pair of similarity 0.8 shares no band with a probability
-    of 3 in a million.  Pairs whose signatures agree by ``DOUBT`` less than asked
-    for are not compared exactly; that happens to 1 in 10,000 pairs of
-    similarity 0.8, and to fewer above it.
+    of 3 in a million.  All pairs that share one are settled exactly.
     """
     docs = docs.select("id", "text")
     signed = stored(docs.mapInArrow(_sign(bands, rows), "id bigint, key1 bigint, key2 bigint, buckets array<bigint>, signature binary"), "signatures")
@@ -168,6 +259,13 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 24,
         left = renamed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("changed").alias("again"))
         named = stored(renamed.drop("changed").join(left.where("low < high AND again").select("bucket"), "bucket"), "open_buckets")
 
+    named = members.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left").select("bucket", "text_id", F.coalesce("group", "text_id").alias("group"))
+    several = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    unsettled = stored(named.join(several, "bucket").select(F.col("text_id").alias("id"), "group").distinct(), "unsettled_texts")
+    if not unsettled.isEmpty():
+        found = _alike(_pairs_left(unsettled, cells, similarity), cells, similarity)
+        groups = connected_groups(found.select(F.col("from").alias("a"), F.col("to").alias("b")).unionByName(groups.toDF("a", "b")))
+
     copies = texts.select("key1", "key2", "text_id").join(groups.withColumnRenamed("id", "text_id"), "text_id", "left")
     named = copies.select("key1", "key2", F.coalesce("group", "text_id").alias("group"))
     return signed.select("id", "key1", "key2").join(named, ["key1", "key2"], "left").select(

@@ -29,6 +29,14 @@ def test_equals_comparing_all_pairs(spark):
     assert {r.id: r.group for r in group_near_copies(docs).collect()} == brute_force(rows)
 
 
+def test_finds_copies_among_many_texts_of_one_template(spark):
+    template = prose(50, 100)
+    rows = [(i, " ".join(template + prose(1000 + i // 2, 2) + prose(2000 + i, 12))) for i in range(400)]
+    expected = brute_force(rows)
+    assert len(set(expected.values())) == 200
+    assert {r.id: r.group for r in group_near_copies(spark.createDataFrame(rows, "id bigint, text string")).collect()} == expected
+
+
 def test_texts_without_words_and_rows_without_ids(spark):
     rows = [(1, None), (2, None), (3, ""), (4, "... !"), (5, "same text"), (5, "same text"), (None, "same text"), (6, "same text")]
     found = group_near_copies(spark.createDataFrame(rows, "id bigint, text string")).collect()
