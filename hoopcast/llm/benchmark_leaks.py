@@ -1,9 +1,10 @@
 """Find passages of test items in documents, also when they were edited.
 
 Test items and documents are compared by word n-grams first: a passage of a
-document that shares a rare n-gram with an item, or more than one n-gram, is
-aligned with it word by word.  The score is the share of the item's words that
-the alignment finds again, less its changes.
+document that shares an n-gram with an item, however common, is aligned with it
+word by word, unless it holds too few of the item's words to reach the score
+asked for.  The score is the share of the item's words that the alignment finds
+again, less its changes.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.llm.alignment import local_scores
-from hoopcast.llm.stored import stored
+from hoopcast.llm.stored import broadcast_if_small, stored
 from hoopcast.llm.words import ngram_keys, split_words, text_slices
 
 SEED = 4
@@ -24,7 +25,7 @@ PART = 64
 PASSAGE = 192
 STRIDE = 96
 FILTER_BITS = 22
-RARE = 1e-4
+MARKS = 4096
 TOGETHER = 512
 
 
@@ -84,15 +85,29 @@ def _passages(known):
     return scan
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, whole.num_rows, TOGETHER):
-            batch = whole.slice(at, TOGETHER)
-            left, right = ([np.frombuffer(w, np.uint32) for w in batch.column(c).to_pylist()] for c in ("item_words", "words"))
-            scores = local_scores(left, right) / np.maximum([len(w) for w in left], 1)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("id", "item_id", "start", "stop")), pa.array(scores)], names=["id", "item_id", "start", "stop", "score"]
-            )
+def words_found(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """At least as many words of each ``left`` as stand anywhere in its ``right``; no alignment scores more."""
+    marked = np.zeros((len(right), MARKS), bool)
+    marked[np.repeat(np.arange(len(right)), [len(w) for w in right]), np.concatenate(right) % MARKS] = True
+    owner = np.repeat(np.arange(len(left)), [len(w) for w in left])
+    return np.bincount(owner[marked[owner, np.concatenate(left) % MARKS]], minlength=len(left))
+
+
+def _align(least: float):
+    """Scores of the pairs that reach ``least``."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, TOGETHER):
+                batch = whole.slice(at, TOGETHER)
+                left, right = ([np.frombuffer(w, np.uint32) for w in batch.column(c).to_pylist()] for c in ("item_words", "words"))
+                size = np.array([len(w) for w in left])
+                able = np.flatnonzero(words_found(left, right) >= least * size - 1e-9)
+                scores = local_scores([left[i] for i in able], [right[i] for i in able]) / size[able]
+                own = batch.select(["id", "item_id", "start", "stop"]).take(pa.array(able))
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(scores)], names=["id", "item_id", "start", "stop", "score"])
+
+    return align
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
@@ -123,14 +138,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFra
         "passages",
     )
     hits = passages.select("id", "start", F.explode("grams").alias("gram"))
-    total = docs.count()
-    counts = hits.groupBy("gram").agg(F.count("*").alias("n"))
-    seeds = grams.join(counts, "gram")
-    pairs = (
-        hits.join(seeds, "gram").groupBy("id", "start", "item_id", "part").agg(F.count("*").alias("shared"), F.min("n").alias("n"))
-        .where((F.col("shared") > 1) | (F.col("n") <= F.lit(max(10, RARE * total)))).select("id", "start", "item_id", "part")
-    )
-    joined = pairs.join(passages.drop("grams"), ["id", "start"]).join(parts.drop("grams", "size"), ["item_id", "part"])
-    scored = joined.mapInArrow(_align, f"id {id_type}, item_id {item_type}, start int, stop int, score double").where(F.col("score") >= least)
+    pairs = hits.join(grams, "gram").select("id", "start", "item_id", "part").distinct()
+    words = broadcast_if_small(parts.drop("grams", "size"), 50_000)
+    joined = pairs.join(passages.drop("grams"), ["id", "start"]).join(words, ["item_id", "part"])
+    scored = joined.mapInArrow(_align(least), f"id {id_type}, item_id {item_type}, start int, stop int, score double").where(F.col("score") >= least)
     best = scored.groupBy("id", "item_id").agg(F.max(F.struct("score", -F.col("start"), "stop")).alias("best"))
     return best.select("id", "item_id", "best.score", (-F.col("best.col2")).alias("start"), "best.stop")

@@ -37,6 +37,14 @@ def test_finds_items_copied_and_edited(spark):
     assert " ".join(prose(1000, 30)) in docs[1][1][rows[1, 0].start : rows[1, 0].stop]
 
 
+def test_finds_an_edited_item_however_many_documents_hold_it(spark):
+    item = prose(1000, 12)
+    changed = item[:4] + ["changed"] + item[5:8] + ["altered"] + item[9:]
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 40) + changed + prose(100 + i, 40))) for i in range(30)], "id bigint, text string")
+    found = find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id int, text string"))
+    assert {r.id: r.score for r in found.collect()} == dict.fromkeys(range(30), 0.75)
+
+
 def test_no_leaks_in_empty_tables(spark):
     docs, items = (spark.createDataFrame([(1, text(1, 50))], f"{c} bigint, text string") for c in ("id", "item_id"))
     assert find_leaks(docs.limit(0), items).collect() == []
