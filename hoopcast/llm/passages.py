@@ -5,12 +5,13 @@ neighbourhood, so two copies of a passage are sampled at the same places.  Each
 sampled n-gram links its document to the first one that holds it, which takes
 as many links as there are samples.  Links between two documents that keep
 their order form a chain; a chain is worth the words it covers less the words
-it skips, and the best one is found with a tree of running maxima.  The words
-between and around the links of a chain are then aligned.
+it skips, and each link joins the best of the chains that end shortly before it.
+The words between and around the links of a chain are then aligned.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -74,8 +75,9 @@ def best_chains(place: np.ndarray, other: np.ndarray) -> list[Chain]:
 
     Links that continue one another at the same distance count as one segment.
     A segment joins the chain that gains most after paying for the words
-    skipped; a tree over the other document's order holds the best chain that
-    ends before each place.  No gap is longer than ``LONGEST_GAP`` words.
+    skipped, among those that end at most ``LONGEST_GAP`` words before it in
+    both documents.  For each place in the other document where chains end, a
+    queue holds those that can still be the best, the best one first.
     """
     order = np.lexsort((other, place))
     place, other = place[order], other[order]
@@ -85,27 +87,29 @@ def best_chains(place: np.ndarray, other: np.ndarray) -> list[Chain]:
     tails = np.append(heads[1:], place.size) - 1
     starts, stops, firsts, lasts = (x.tolist() for x in (place[heads], place[tails] + SEED, other[heads], other[tails] + SEED))
     ends = sorted(set(lasts))
-    rank = {end: i + 1 for i, end in enumerate(ends)}
+    queues: dict[int, deque[tuple[float, int]]] = {end: deque() for end in ends}
+    since = np.searchsorted(ends, np.array(firsts) - LONGEST_GAP).tolist()
     reach = np.searchsorted(ends, np.array(firsts) + SEED - 1, side="right").tolist()
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(ends) + 1)
     by_stop = iter(sorted(range(len(starts)), key=stops.__getitem__))
     ready = next(by_stop)
     score, before = [0.0] * len(starts), [-1] * len(starts)
     for i in range(len(starts)):
         while ready is not None and stops[ready] < starts[i] + SEED:
-            entry, at = (score[ready] + SKIP_COST * (stops[ready] + lasts[ready]), ready), rank[lasts[ready]]
-            while at < len(tree):
-                tree[at] = max(tree[at], entry)
-                at += at & -at
+            entry, queue = (score[ready] + SKIP_COST * (stops[ready] + lasts[ready]), ready), queues[lasts[ready]]
+            while queue and queue[-1] <= entry:
+                queue.pop()
+            queue.append(entry)
             ready = next(by_stop, None)
-        best, at = (-np.inf, -1), reach[i]
-        while at > 0:
-            best = max(best, tree[at])
-            at -= at & -at
+        best = (-np.inf, -1)
+        for end in ends[since[i] : reach[i]]:
+            queue = queues[end]
+            while queue and stops[queue[0][1]] < starts[i] - LONGEST_GAP:
+                queue.popleft()
+            if queue:
+                best = max(best, queue[0])
         gain = best[0] - SKIP_COST * (starts[i] + firsts[i])
-        near = best[1] >= 0 and max(starts[i] - stops[best[1]], firsts[i] - lasts[best[1]]) <= LONGEST_GAP
-        score[i] = stops[i] - starts[i] + (gain if near and gain > 0 else 0.0)
-        before[i] = best[1] if near and gain > 0 else -1
+        score[i] = stops[i] - starts[i] + max(gain, 0.0)
+        before[i] = best[1] if gain > 0 else -1
     chains, used = [], set()
     for i in sorted(range(len(starts)), key=score.__getitem__, reverse=True):
         if i in used:

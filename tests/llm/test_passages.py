@@ -4,7 +4,7 @@ import pytest
 from hoopcast.llm.alignment import local_scores
 from hoopcast.llm.benchmark_leaks import find_leaks
 from hoopcast.llm.cutting import cut_words
-from hoopcast.llm.passages import repeated_passages
+from hoopcast.llm.passages import best_chains, repeated_passages
 from tests.llm.texts import edited, prose, text
 
 
@@ -75,6 +75,14 @@ def test_finds_repeated_passages_and_leaves_the_first(spark, copied):
     assert repeated_passages(spark.createDataFrame([], "id bigint, text string")).collect() == []
 
 
+def test_an_edited_passage_is_one_chain_after_a_longer_one():
+    long, parts = np.arange(0, 150, 10), [np.arange(0, 15, 7) + i for i in (300, 322, 344)]
+    place = np.concatenate([long, *parts])
+    other = np.concatenate([long, *(p - 2 * i for i, p in enumerate(parts))])
+    found = {(c.start, c.stop, c.other_start, c.other_stop) for c in best_chains(place, other)}
+    assert found == {(0, 146, 0, 146), (300, 364, 300, 360)}
+
+
 def test_cutting_joins_overlapping_spans(spark):
     docs = spark.createDataFrame([(i, "One two, three. Four five! Six seven.") for i in range(5)], "id bigint, text string")
     spans = spark.createDataFrame([(0, 0, 2), (1, 1, 3), (1, 2, 4), (1, 5, 6), (2, 5, 99), (3, 0, 99)], "id bigint, start int, stop int")
