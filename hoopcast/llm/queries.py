@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm.benchmark_leaks import find_leaks
+from hoopcast.llm.id_files import read_id_files, write_id_files
 from hoopcast.llm.language_mix import fit_languages, identify_languages
 from hoopcast.llm.near_copies import group_near_copies
 from hoopcast.llm.nearest_vectors import highest_products
@@ -110,3 +111,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
     good = read_table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("id"))
     return judge_quality(docs, good).withColumnRenamed("id", "doc_id")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the token ids of every document lie in the training files, and their checksum as read back."""
+    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    found = read_id_files(write_id_files(docs))
+    return found.select(F.col("id").alias("doc_id"), "start", F.col("length").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
