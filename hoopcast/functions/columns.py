@@ -23,6 +23,7 @@ __all__ = [
     "resolve_href",
     "venue_code",
     "label_column",
+    "number",
     "probability_band",
     "band_label",
     "matchup_caption",
@@ -102,6 +103,15 @@ def venue_code(text) -> Column:
     return F.when(t.isNull(), "H").when(t == "@", "A").otherwise("N")
 
 
+def number(text) -> Column:
+    """A decimal number written in digits, else NULL.
+
+    A cast alone would also take ``12d``, ``NaN`` or ``Infinity`` for numbers.
+    """
+    t = _c(text)
+    return F.when(~t.rlike("[A-Za-z]"), t.try_cast("double"))
+
+
 def label_column(score1="score1", score2="score2") -> Column:
     """1 when the listing school outscored its opponent, else 0 (ties and NULLs are 0)."""
     return F.when(_c(score1) > _c(score2), 1).otherwise(0).cast("int")

@@ -7,11 +7,13 @@ the (idx, weight) table of its linear SVM.  A one-row ``kind`` table tells the l
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopcast.models.kernel import RandomFeatureSvm
@@ -72,19 +74,33 @@ def weight_table(spark: SparkSession, model) -> DataFrame:
     return spark.createDataFrame(rows, "idx int, weight double")
 
 
+def fingerprint(rows: DataFrame, **parameters) -> str:
+    """A short name for training ``rows`` and ``parameters``.
+
+    It is the same for the same rows in any order and partitioning, and changes
+    with any value, with a row more or less, and with any parameter.
+    """
+    columns = [F.col(f"`{c}`") for c in sorted(rows.columns)]
+    marks = [F.sum(F.xxhash64(F.lit(i), *columns).cast("decimal(20,0)")) for i in range(2)]
+    found = [str(v) for v in rows.agg(F.count(F.lit(1)), *marks).first()]
+    text = repr([sorted(rows.dtypes), found, sorted(parameters.items())])
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 def load_or_fit(spark: SparkSession, name: str, store: str, fit: Callable[[], object],
-                retrain: bool = False) -> tuple[object, str]:
-    """The model saved as ``name`` in ``store``, or a fresh fit; saved either way.
+                retrain: bool = False, mark: str = "any") -> tuple[object, str]:
+    """The model saved as ``name`` in ``store`` for the data named by ``mark``, or a fresh fit, which is saved.
 
-    Returns ``(model, action)`` with action ``loaded`` or ``fitted``.
+    ``mark`` is the ``fingerprint`` of the rows and parameters, so a model is
+    loaded only for the data it was fitted on.  Returns ``(model, action)`` with
+    action ``loaded`` or ``fitted``.
     """
-    path = f"{store.rstrip('/')}/{name}"
-    if not retrain and path_exists(spark, f"{path}/kind"):
-        model, action = load_model(spark, path), "loaded"
-    else:
-        model, action = fit(), "fitted"
+    path = f"{store.rstrip('/')}/{name}/{mark}"
+    if not retrain and path_exists(spark, f"{path}/kind/_SUCCESS"):
+        return load_model(spark, path), "loaded"
+    model = fit()
     save_model(spark, model, path)
-    return model, action
+    return model, "fitted"
 
 
-__all__ = ["load_model", "load_or_fit", "save_model", "weight_table"]
+__all__ = ["fingerprint", "load_model", "load_or_fit", "save_model", "weight_table"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast import schemas
-from hoopcast.functions.columns import date_from_name, path_folder, path_name, season_folder, season_from_folder
+from hoopcast.functions.columns import date_from_name, number, path_folder, path_name, season_folder, season_from_folder
 
 TOTALS_LABEL = "School Totals"
 
@@ -82,8 +82,8 @@ def parse_box_documents(docs: DataFrame, keep_lines: bool = False) -> DataFrame:
         _values(F.get(lines, F.col("_t1"))).alias("_v1"), _values(F.get(lines, t2)).alias("_v2"),
     ).select(
         "*",
-        F.transform("_v1", lambda v: v.try_cast("double")).alias("_n1"),
-        F.transform("_v2", lambda v: v.try_cast("double")).alias("_n2"),
+        F.transform("_v1", number).alias("_n1"),
+        F.transform("_v2", number).alias("_n2"),
     )
 
     def short(vals):
@@ -168,7 +168,7 @@ def player_lines(docs: DataFrame) -> DataFrame:
     cells = rows.select("path", "season", "date", "schoolid", "side", "line", "at.started", F.split("at.text", ", ").alias("cells"))
     known = F.size("cells") > width
     name = F.array_join(F.slice("cells", F.lit(1), F.greatest(F.size("cells") - width, F.lit(0))), ", ")
-    stats = F.when(known, F.transform(F.slice("cells", F.lit(-width), F.lit(width)), lambda x: x.try_cast("double")))
+    stats = F.when(known, F.transform(F.slice("cells", F.lit(-width), F.lit(width)), number))
     read = cells.select("path", "season", "date", "schoolid", "side", "line", F.when(known, name).alias("player"), "started", stats.alias("stats"))
     reason = F.when(F.col("stats").isNull(), "player_cells").when(F.exists("stats", lambda x: x.isNull()), "bad_value")
     return read.withColumn("reason", reason)

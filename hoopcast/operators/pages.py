@@ -17,6 +17,7 @@ from hoopcast import schemas
 from hoopcast.functions.columns import (
     game_id_from_href,
     last_segment,
+    number,
     player_id_from_href,
     resolve_href,
     school_id_from_href,
@@ -213,7 +214,7 @@ def team_totals_from(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
         if typ == "int":
             parsed_values.append(F.when(v.rlike(r"^-?\d+$"), v.try_cast("int")).alias(name))
         else:
-            parsed_values.append(v.try_cast("double").alias(name))
+            parsed_values.append(number(v).alias(name))
     out = per_page.select("url", F.col("_season").alias("season"), F.col("_id").alias("id"),
                           F.size("_v").alias("_n"), *parsed_values)
     parses = reduce(lambda a, b: a & b, [F.col(name).isNotNull() for name in schemas.TEAM_VALUE_COLUMNS])
@@ -247,7 +248,7 @@ def player_averages_from(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     staged = rows.select("url", "r_ord", F.regexp_extract(p, SCHOOL, 2).cast("int").alias("season"),
                          F.regexp_extract(p, SCHOOL, 1).alias("schoolid"),
                          first_link.alias("_link"), texts.alias("_t"))
-    staged = staged.withColumn("_x", F.transform("_t", lambda t: F.trim(t).try_cast("double")))
+    staged = staged.withColumn("_x", F.transform("_t", lambda t: number(F.trim(t))))
     g = F.get(F.col("_x"), 0)
     bad_values = (
         (F.size("_x") != 1 + len(schemas.PLAYER_STATS)) | F.exists("_x", lambda x: x.isNull()) | (g != F.floor(g))
@@ -289,25 +290,36 @@ def box_links(pages: DataFrame) -> DataFrame:
 SEASON_MONTHS = (11, 12, 1, 2, 3, 4)
 
 
-def next_index_pages(pages: DataFrame, end: int = 2017) -> DataFrame:
-    """The next daily index page to read after each index page.
+def day_links(pages: DataFrame) -> DataFrame:
+    """Every daily index page (url) by its latest fetch, with ``day_url``, the last link to another day.
 
-    The last link directly under ``div#page_content`` with a month, day and
-    year query is followed while its month lies in the season (November to
-    April); otherwise the crawl jumps to 1 November of the page's year while
-    that year is before ``end``, and stops after.
+    That is the last link directly under ``div#page_content`` with a month, day
+    and year query; null where there is none.
     """
     idx = latest_pages(_index_pages(pages)).select("url", "fetched_at", "html")
     anchors = page_anchors(idx).filter((F.col("parent_tag") == "div") & (F.col("parent_id") == "page_content"))
     absolute = resolve_href("url", "href")
     anchors = anchors.withColumn("_abs", absolute).filter(
         _query("_abs", "month").isNotNull() & _query("_abs", "day").isNotNull() & _query("_abs", "year").isNotNull())
-    last = anchors.groupBy("url").agg(F.max_by("_abs", "a_ord").alias("_next"))
-    j = idx.select("url").join(last, "url", "left")
+    last = anchors.groupBy("url").agg(F.max_by("_abs", "a_ord").alias("day_url"))
+    return idx.select("url").join(last, "url", "left")
+
+
+def next_index_url(end: int) -> F.Column:
+    """Where the crawl goes from a row of ``day_links``.
+
+    ``day_url`` is followed while its month lies in the season (November to
+    April); otherwise the crawl jumps to 1 November of the page's year while
+    that year is before ``end``, and stops after (null).
+    """
     year = _query("url", "year")
     jump = F.concat(url_origin("url"), F.lit("/cbb/boxscores/index.cgi?month=11&day=1&year="), year.cast("string"))
-    nxt = F.when(_query("_next", "month").isin(*SEASON_MONTHS), F.col("_next")).when(year < end, jump)
-    return j.select("url", nxt.alias("next_url")).filter(F.col("next_url").isNotNull())
+    return F.when(_query("day_url", "month").isin(*SEASON_MONTHS), F.col("day_url")).when(year < end, jump)
+
+
+def next_index_pages(pages: DataFrame, end: int = 2017) -> DataFrame:
+    """The next daily index page to read after each index page that leads to one."""
+    return day_links(pages).select("url", next_index_url(end).alias("next_url")).filter(F.col("next_url").isNotNull())
 
 
 # ---------------------------------------------------------------- box-score pages
@@ -320,6 +332,13 @@ def latest_box_pages(pages: DataFrame) -> DataFrame:
     return box.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").drop("_rk")
 
 
+def latest_games(parsed: DataFrame) -> DataFrame:
+    """The pages (url, game_id) that ``latest_box_pages`` keeps, from parsed records of every page."""
+    box = parsed.where(page_kind("url") == "box_score")
+    last = box.groupBy(F.regexp_extract(url_path("url"), BOX_SCORE, 1).alias("game_id")).agg(F.max(F.struct("fetched_at", "url")).alias("last"))
+    return last.select("last.url", "game_id")
+
+
 def page_box_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed rows per school of box-score pages, and (url, reason) rejects."""
     box = latest_box_pages(pages)
@@ -331,8 +350,8 @@ def box_rows_from(parsed: DataFrame, box: DataFrame) -> tuple[DataFrame, DataFra
 
     Per school table: the first header row that is not an over-header, every
     body row (``subheader`` when its class contains ``thead``), and the first
-    footer row.  Pages without exactly two school tables are rejected:
-    ``no_table`` without any, ``box_tables`` otherwise.
+    footer row.  Pages without exactly two school tables are rejected
+    (``box_tables``).
     """
     school = parsed.join(box, "url").filter(_is_school_table(F.col("t_id"), F.col("t_class")))
     tables = school.filter(F.col("r_ord") == -1).select("url", "t_ord", "t_id")
@@ -341,8 +360,7 @@ def box_rows_from(parsed: DataFrame, box: DataFrame) -> tuple[DataFrame, DataFra
     tables = tables.withColumn("side", (F.row_number().over(w) - 1).cast("int")).withColumn(
         "n_tables", F.count(F.lit(1)).over(wn))
     counts = box.join(tables.select("url", "n_tables").distinct(), "url", "left").fillna(0, ["n_tables"])
-    rejects = counts.filter(F.col("n_tables") != 2).select(
-        "url", F.when(F.col("n_tables") == 0, "no_table").otherwise("box_tables").alias("reason"))
+    rejects = counts.filter(F.col("n_tables") != 2).select("url", F.lit("box_tables").alias("reason"))
     rows = school.filter(F.col("r_ord") >= 0).join(tables.filter(F.col("n_tables") == 2), ["url", "t_ord", "t_id"])
     is_over = F.coalesce(F.col("r_class").contains("over_header"), F.lit(False))
     rows = rows.filter(F.col("section").isin("thead", "tbody", "tfoot"))
@@ -417,19 +435,9 @@ NAMED_TABLE = {
 }
 
 
-def _has_named_table(url, tables) -> F.Column:
-    """Whether a page holds a table that its kind should have (pages of other kinds always do)."""
-    kind = page_kind(url)
-    found = ~kind.isin(*NAMED_TABLE, "box_score")
-    for name, ids in NAMED_TABLE.items():
-        held = F.transform(tables, lambda t: t["id"])
-        found = found | ((kind == name) & F.arrays_overlap(held, F.array(*map(F.lit, ids))))
-    return F.coalesce(found, F.lit(False)) | ((kind == "box_score") & F.exists(tables, lambda t: _is_school_table(t["id"], t["class"])))
-
-
 def page_links(pages: DataFrame) -> DataFrame:
     """Every link on the latest fetch of each page, absolute and typed by target."""
-    anchors = page_anchors(latest_pages(pages)).filter(_has_named_table("url", "tables"))
+    anchors = page_anchors(latest_pages(pages))
     absolute = resolve_href("url", "href")
     p = url_path(absolute)
     kind = (

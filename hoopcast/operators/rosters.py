@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopcast import schemas
+from hoopcast.models.means import fit_means
 
 Centroids = Sequence[Sequence[float]]
 
@@ -28,14 +27,13 @@ def player_stats(players: DataFrame) -> DataFrame:
         "stats", F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in schemas.PLAYER_STATS]))
 
 
-def fit_player_clusters(players: DataFrame, k: int = 4, seed: int = 32, max_iter: int = 100) -> list[list[float]]:
-    """k-means centroids of all players of all seasons, in sorted order.
+def fit_player_clusters(players: DataFrame, k: int = 4, seed: int = 32, max_iter: int = 100, starts: int = 10) -> list[list[float]]:
+    """k-means centroids of all players of all seasons, the best of ``starts``, in sorted order.
 
     Sorting numbers the clusters independently of how the fit was partitioned.
     """
-    data = player_stats(players).select(array_to_vector("stats").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(data)
-    return sorted([list(map(float, c)) for c in model.clusterCenters()])
+    stats = player_stats(players).select(F.col("stats").alias("x"))
+    return sorted(fit_means(stats, k, starts=starts, seed=seed, max_iter=max_iter).tolist())
 
 
 def nearest_centroid(stats: F.Column, centroids: Centroids) -> F.Column:

@@ -12,23 +12,12 @@ from hoopcast.operators import pages as PG
 from hoopcast.sources.html import page_rows
 
 
-def missing_tables(latest: DataFrame, parsed: DataFrame) -> DataFrame:
-    """(source, reason='no_table') once per extraction whose page lacks its table."""
-    kinds = latest.select("url").withColumn("kind", PG.page_kind("url"))
-    needs = kinds.filter(F.col("kind").isin(*PG.NAMED_TABLE, "box_score"))
-    markers = parsed.filter(F.col("r_ord") == -1).select("url", "t_id", "t_class")
-    present = markers.groupBy("url").agg(
-        F.collect_set("t_id").alias("_ids"),
-        F.max(PG._is_school_table(F.col("t_id"), F.col("t_class")).cast("int")).alias("_school"))
-    j = needs.join(present, "url", "left")
-    out = []
-    for kind, ids in PG.NAMED_TABLE.items():
-        held = F.coalesce(F.col("_ids"), F.array().cast("array<string>"))
-        lacks = (F.col("kind") == kind) & (F.size(F.array_except(F.array(*map(F.lit, ids)), held)) > 0)
-        out.append(j.filter(lacks).select(F.col("url").alias("source"), F.lit("no_table").alias("reason")))
-    out.append(j.filter((F.col("kind") == "box_score") & (F.coalesce(F.col("_school"), F.lit(0)) == 0)).select(
-        F.col("url").alias("source"), F.lit("no_table").alias("reason")))
-    return reduce(DataFrame.unionByName, out)
+def missing_tables(parsed: DataFrame) -> DataFrame:
+    """(source, reason='no_table') for every season, schedule or school page that lacks a table it should hold."""
+    kind = PG.page_kind("url")
+    held = parsed.where(kind.isin(*PG.NAMED_TABLE)).groupBy("url").agg(F.collect_set("t_id").alias("held"))
+    lacks = [(kind == name) & (F.size(F.array_except(F.array(*map(F.lit, ids)), "held")) > 0) for name, ids in PG.NAMED_TABLE.items()]
+    return held.where(reduce(lambda a, b: a | b, lacks)).select(F.col("url").alias("source"), F.lit("no_table").alias("reason"))
 
 
 def extract_audit(pages: DataFrame, docs: DataFrame, work_dir: str | None = None) -> DataFrame:
@@ -36,23 +25,18 @@ def extract_audit(pages: DataFrame, docs: DataFrame, work_dir: str | None = None
 
     Only the latest fetch of each URL counts.  The latest pages are parsed once
     (and stored under ``work_dir`` when given) and every extraction reads the
-    same records.  A page that lacks a table it should hold counts once, even
-    where it should hold two.
+    same records, which name every page, so no later step needs the HTML.  A
+    page that lacks a table it should hold counts once, even where it should
+    hold two.
     """
-    latest = PG.latest_pages(pages).select("url", "fetched_at", "html")
-    parsed = page_rows(latest)
+    parsed = page_rows(PG.latest_pages(pages).where(PG.page_kind("url").isin(*PG.NAMED_TABLE, "box_score")), every_page=True)
     if work_dir is not None:
         parsed.write.mode("overwrite").parquet(f"{work_dir}/page_rows")
         parsed = pages.sparkSession.read.parquet(f"{work_dir}/page_rows")
-    box = PG.latest_box_pages(pages).select("url", "game_id")
-    parts = [missing_tables(latest, parsed)]
     _, team_rejects = PG.team_totals_from(parsed)
-    parts.append(team_rejects.select(F.col("url").alias("source"), "reason"))
     _, player_rejects = PG.player_averages_from(parsed)
-    parts.append(player_rejects.select(F.col("url").alias("source"), "reason"))
-    sched = PG.schedule_rows_from(parsed).filter(F.col("reason").isNotNull())
-    parts.append(sched.select(F.col("url").alias("source"), "reason"))
-    _, box_rejects = PG.box_rows_from(parsed, box)
-    parts.append(box_rejects.filter(F.col("reason") == "box_tables").select(F.col("url").alias("source"), "reason"))
-    parts.append(BX.box_rejects(BX.parse_box_documents(docs)).select(F.col("path").alias("source"), "reason"))
-    return reduce(DataFrame.unionByName, parts).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n"))
+    schedule = PG.schedule_rows_from(parsed).filter(F.col("reason").isNotNull())
+    _, box_rejects = PG.box_rows_from(parsed, PG.latest_games(parsed))
+    documents = BX.box_rejects(BX.parse_box_documents(docs)).select(F.col("path").alias("source"), "reason")
+    parts = [x.select(F.col("url").alias("source"), "reason") for x in (team_rejects, player_rejects, schedule, box_rejects)]
+    return reduce(DataFrame.unionByName, [missing_tables(parsed), *parts, documents]).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n"))

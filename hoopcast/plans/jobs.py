@@ -8,6 +8,8 @@ live in ``hoopcast.operators``, ``hoopcast.models`` and ``hoopcast.plans``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from hoopcast.models import bayes as BR
 from hoopcast.models import forest as RF
 from hoopcast.models import kernel as KS
 from hoopcast.models import store as MS
+from hoopcast.models.calibration import brier_scores, calibrated
 from hoopcast.models.logistic import fit_logistic as _fit_logistic
 from hoopcast.operators import box as BX
+from hoopcast.operators import crawl as CR
 from hoopcast.operators import form as FM
 from hoopcast.operators import games as G
 from hoopcast.operators import matrix as M
@@ -38,7 +42,7 @@ from hoopcast.sources.html import page_rows
 from hoopcast.sources.tables import (
     append_documents, load_games, load_player_averages, load_team_totals, read_table, replace_table, write_extract_csv,
 )
-from hoopcast.storage import store_dir
+from hoopcast.storage import store_dir, written
 from hoopcast.streaming import box_stream as BS
 from hoopcast.streaming import schedule_stream as SS
 from hoopcast.streaming.logs import table_files
@@ -440,6 +444,11 @@ def next_index_pages(spark: SparkSession, folder: str, end: int = 2017) -> DataF
     return PG.next_index_pages(_t(spark, folder, "web_pages"), end)
 
 
+def crawl_order(spark: SparkSession, folder: str, end: int = 2017) -> DataFrame:
+    """Every daily index page in the order of the crawl, and where the chain of pages breaks off."""
+    return CR.crawl_order(_t(spark, folder, "web_pages"), end)
+
+
 def page_box_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows per school from box-score pages; pages without two school tables rejected."""
     out_dir = out_dir or store_dir(spark, "page_box_rows", folder)
@@ -534,6 +543,8 @@ def model_store(spark: SparkSession, folder: str, name: str = "logistic_regressi
                 test_season: int = FORECAST_SEASON) -> DataFrame:
     """Load the named model from the store, or fit and save it; its weights and the action taken.
 
+    A saved model is loaded only if it was fitted on the same training rows:
+    another fold or changed games are fitted anew.
     The weights of a forest are its feature importances, those of the SVM
     belong to its random features; idx -1 is the intercept.
     """
@@ -546,7 +557,12 @@ def model_store(spark: SparkSession, folder: str, name: str = "logistic_regressi
     }
     if name not in fits:
         raise ValueError(f"unknown model {name!r}; choose from {sorted(fits)}")
-    model, action = MS.load_or_fit(spark, name, store, lambda: fits[name](_fold_rows(spark, folder, test_season)), retrain)
+    rows = _fold_rows(spark, folder, test_season).select("features", "label").persist()
+    try:
+        mark = MS.fingerprint(rows, test_season=test_season)
+        model, action = MS.load_or_fit(spark, name, store, lambda: fits[name](rows), retrain, mark)
+    finally:
+        rows.unpersist()
     return MS.weight_table(spark, model).select(F.lit(name).alias("model"), F.lit(action).alias("action"), "idx", "weight")
 
 
@@ -554,8 +570,6 @@ def model_store(spark: SparkSession, folder: str, name: str = "logistic_regressi
 
 def backtest_models(spark: SparkSession, folder: str, seasons=schemas.DEFAULT_SEASONS) -> DataFrame:
     """The season-by-season backtest for every kind of win model, one row per (model, season)."""
-    from functools import reduce
-
     from hoopcast.plans.scorers import FITS
     games, totals = _t(spark, folder, "games"), _t(spark, folder, "team_totals")
     parts = [MD.backtest(spark, games, totals, seasons, model=kind).select(F.lit(kind).alias("model"), "*")
@@ -598,6 +612,29 @@ def forecast_calibration(spark: SparkSession, folder: str, seasons=schemas.DEFAU
     return MD.forecast_calibration(_t(spark, folder, "games"), _t(spark, folder, "team_totals"), seasons)
 
 
+CALIBRATED_MODELS = {"svm_model_rbf": "rbf_svm", "bayesian_ridge": "bayesian_ridge"}
+
+
+def calibrated_chances(spark: SparkSession, folder: str, seasons=schemas.DEFAULT_SEASONS, out_dir: str | None = None) -> DataFrame:
+    """Chances of winning held-out tournament games from the raw scores of two models that give none.
+
+    The Brier scores before and after calibration are written to ``brier_scores``.
+    """
+    out_dir = out_dir or store_dir(spark, "calibrated_chances", folder)
+    games, totals = _t(spark, folder, "games"), _t(spark, folder, "team_totals")
+    scored = written(reduce(DataFrame.unionByName, [MD.held_out_scores(games, totals, kind, name, seasons) for name, kind in CALIBRATED_MODELS.items()]), "scores")
+    chances = written(calibrated(scored), "chances")
+    brier_scores(chances).write.mode("overwrite").parquet(f"{out_dir}/brier_scores")
+    return chances.select("model", "season", "date", "id1", "id2", "label", "score", "p")
+
+
+def calibration_gain(spark: SparkSession, folder: str, seasons=schemas.DEFAULT_SEASONS, out_dir: str | None = None) -> DataFrame:
+    """The Brier score of each calibrated model over all held-out games, before and after."""
+    out_dir = out_dir or store_dir(spark, "calibrated_chances", folder)
+    calibrated_chances(spark, folder, seasons, out_dir)
+    return spark.read.parquet(f"{out_dir}/brier_scores")
+
+
 def crawled_season_forecast(spark: SparkSession, folder: str, season: int = 2017) -> DataFrame:
     """Predict the tournament games of a newly crawled season, with that season's other games in training.
 

@@ -9,6 +9,7 @@ weights and accuracy figures reach the driver.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from hoopcast import schemas
 from hoopcast.models.logistic import LinearWeights, fit_logistic_folds
 from hoopcast.operators.features import has_null, vectors_for_rows
 from hoopcast.operators.games import dedupe_mirrored_games, label_games, tournament_games, training_games
+from hoopcast.storage import written
 
 KEY = ["season", "date", "id1", "id2"]
 
@@ -162,6 +164,30 @@ def forecast_calibration(games: DataFrame, team_totals: DataFrame, seasons: Iter
         F.avg((F.col("p") - F.col("label")) ** 2).alias("brier"))
 
 
+def held_out_scores(games: DataFrame, team_totals: DataFrame, kind: str, name: str,
+                    seasons: Iterable[int] = schemas.DEFAULT_SEASONS) -> DataFrame:
+    """Raw scores of every held-out tournament game by a model that did not see it.
+
+    Returns (model, season, date, id1, id2, label, score, chance): ``score`` is
+    half the difference of the two sides' raw scores, and ``chance`` what the
+    model gives for a chance of winning without calibration.
+    """
+    from hoopcast.plans.scorers import FOLD_FITS, chance_of_margin, margin_column
+    seasons = [int(s) for s in seasons]
+    table = _with_features(label_games(games.filter(F.col("season").isin(seasons))), team_totals, None, None)
+    played = games.dropna(subset=["score1", "score2"])
+    held = label_games(dedupe_mirrored_games(tournament_games(played, seasons).drop("label"), within_season=True))
+    held = written(_with_features(held, team_totals, None, None).select(*KEY, "label", "features", "swapped"), "held_out_games")
+    models = FOLD_FITS[kind](table, [_fold_rows(seasons, s) for s in seasons])
+    parts = []
+    for season, model in zip(seasons, models):
+        both = held.filter(F.col("season") == season).select(
+            *KEY, "label", margin_column(kind, model, "features").alias("own"), margin_column(kind, model, "swapped").alias("other"))
+        chance = (chance_of_margin(kind, F.col("own")) + 1 - chance_of_margin(kind, F.col("other"))) / 2
+        parts.append(both.select(F.lit(name).alias("model"), *KEY, "label", ((F.col("own") - F.col("other")) / 2).alias("score"), chance.alias("chance")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _symmetric_correct(q1: Column, q2: Column) -> Column:
     p = (q1 + 1 - q2) / 2
     return (F.when(p > 0.5, 1).otherwise(0) == F.col("label")).cast("int")

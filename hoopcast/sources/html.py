@@ -12,8 +12,7 @@ these records.
   table also gets one marker record with ``r_ord = -1`` so that a table with
   no rows still shows it exists.
 * ``page_anchors``: one record per ``<a href>`` in page order, with its text
-  and the tag and id of its parent element, and the ids and classes of the
-  page's tables.
+  and the tag and id of its parent element.
 
 Character references are decoded.  Cells, rows and links left open are closed
 by the next one, as browsers do.
@@ -22,6 +21,7 @@ by the next one, as browsers do.
 from __future__ import annotations
 
 import sys
+from functools import partial
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -38,8 +38,7 @@ ROWS_SCHEMA = (
     "r_ord int, r_class string, cells array<struct<tag:string,texts:array<string>,hrefs:array<string>>>"
 )
 ANCHORS_SCHEMA = (
-    "url string, fetched_at timestamp, a_ord int, href string, text string, parent_tag string, parent_id string, "
-    "tables array<struct<id:string,class:string>>"
+    "url string, fetched_at timestamp, a_ord int, href string, text string, parent_tag string, parent_id string"
 )
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -161,10 +160,12 @@ def _parse(html: str | None) -> _Tables:
     return page
 
 
-def _rows_batches(batches):
+def _rows_batches(batches, every_page=False):
     for pdf in batches:
         out = []
         for url, fetched_at, html in zip(pdf["url"], pdf["fetched_at"], pdf["html"]):
+            if every_page:
+                out.append((url, fetched_at, None, None, None, None, None, None, None))
             for t_ord, t_id, t_class, section, r_ord, r_class, cells in _parse(html).rows:
                 out.append((url, fetched_at, t_ord, t_id, t_class, section, r_ord, r_class, cells))
         yield pd.DataFrame(out, columns=["url", "fetched_at", "t_ord", "t_id", "t_class", "section", "r_ord",
@@ -175,11 +176,9 @@ def _anchor_batches(batches):
     for pdf in batches:
         out = []
         for url, fetched_at, html in zip(pdf["url"], pdf["fetched_at"], pdf["html"]):
-            page = _parse(html)
-            tables = [{"id": row[1], "class": row[2]} for row in page.rows if row[4] == -1]
-            for i, (href, text, ptag, pid) in enumerate(page.anchors):
-                out.append((url, fetched_at, i, href, text, ptag, pid, tables))
-        yield pd.DataFrame(out, columns=["url", "fetched_at", "a_ord", "href", "text", "parent_tag", "parent_id", "tables"])
+            for i, (href, text, ptag, pid) in enumerate(_parse(html).anchors):
+                out.append((url, fetched_at, i, href, text, ptag, pid))
+        yield pd.DataFrame(out, columns=["url", "fetched_at", "a_ord", "href", "text", "parent_tag", "parent_id"])
 
 
 def parse_partitions(spark: SparkSession) -> int:
@@ -205,9 +204,13 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return cols.repartition(parse_partitions(pages.sparkSession), F.xxhash64("url", "fetched_at"))
 
 
-def page_rows(pages: DataFrame) -> DataFrame:
-    """Table-row records of (url, fetched_at, html) pages; see the module doc."""
-    return spread_pages(pages).mapInPandas(_rows_batches, ROWS_SCHEMA)
+def page_rows(pages: DataFrame, every_page: bool = False) -> DataFrame:
+    """Table-row records of (url, fetched_at, html) pages; see the module doc.
+
+    With ``every_page`` each page gives one more record that names only the
+    page, so that pages without a table show too.
+    """
+    return spread_pages(pages).mapInPandas(partial(_rows_batches, every_page=every_page), ROWS_SCHEMA)
 
 
 def page_anchors(pages: DataFrame) -> DataFrame:

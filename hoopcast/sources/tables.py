@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopcast import schemas
+from hoopcast.functions.columns import number
 from hoopcast.storage import path_exists
 
 
@@ -23,10 +24,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _unfit(name: str, field: T.StructField) -> Column:
-    """1 where the value of column ``name`` is lost or changed by a cast to the field's type, else 0."""
-    raw = F.col(f"`{name}`")
-    cast = raw.try_cast(field.dataType)
+def _cast(source: T.StructField, field: T.StructField) -> Column:
+    """Column ``source`` as the type of ``field``, NULL where it does not fit."""
+    raw = F.col(f"`{source.name}`")
+    if isinstance(source.dataType, T.StringType) and isinstance(field.dataType, T.DoubleType):
+        return number(raw)
+    return raw.try_cast(field.dataType)
+
+
+def _unfit(source: T.StructField, field: T.StructField) -> Column:
+    """1 where the value of ``source`` is lost or changed by a cast to the field's type, else 0."""
+    raw, cast = F.col(f"`{source.name}`"), _cast(source, field)
     lost = raw.isNotNull() & cast.isNull()
     if isinstance(field.dataType, T.IntegralType):
         lost = lost | F.coalesce(raw.try_cast("double") != cast.cast("double"), F.lit(False))
@@ -45,11 +53,8 @@ def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
         raise ValueError(
             f"expected {len(schema.fields)} columns, found {len(names)}: {names}"
         )
-    cast = [
-        F.expr(f"try_cast(`{src}` AS {fld.dataType.simpleString()})").alias(fld.name)
-        for src, fld in zip(names, schema.fields)
-    ]
-    checked = df.select(*cast, reduce(lambda a, b: a + b, map(_unfit, names, schema.fields)).alias("bad_values"))
+    cast = [_cast(source, field).alias(field.name) for source, field in zip(df.schema.fields, schema.fields)]
+    checked = df.select(*cast, reduce(lambda a, b: a + b, map(_unfit, df.schema.fields, schema.fields)).alias("bad_values"))
     rows = checked.filter("bad_values = 0").drop("bad_values")
     rejects = checked.filter("bad_values > 0")
     return rows, rejects

@@ -12,16 +12,23 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, else the one set on the context, else the warehouse."""
-    folder = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    """The folder named by ``spark.checkpoint.dir``, else the one set on the context, else the warehouse.
+
+    A context makes a folder with a name of its own in the one it is given, so
+    its parent is what later sessions find again.  On a cluster a warehouse on
+    the local disk is shared by nobody, which is an error.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.getCheckpointDir():
+        folder = spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and folder.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return folder.rstrip("/")
 
 
@@ -30,6 +37,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/hoopcast/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` stored in a fresh folder of ``job`` and read back, so that later steps start from files."""
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_dir(spark: SparkSession, job: str, source: str) -> str:
     """The folder that every run of ``job`` over the tables in ``source`` shares."""
     name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]

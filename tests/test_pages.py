@@ -195,8 +195,9 @@ def test_latest_fetch_wins_and_links_are_typed(spark):
     sl = [tuple(r) for r in PG.school_links(pg).collect()]
     assert sl == [(2016, "beta", f"{HOST}/cbb/schools/beta/2016.html", f"{HOST}/cbb/schools/beta/2016-schedule.html")]
     links = PG.page_links(pg).orderBy("ordinal").collect()
-    assert {r.url for r in links} == {f"{HOST}/cbb/seasons/2016-school-stats.html"}
-    assert [(r.kind, r.target_id) for r in links] == [
+    missing = f"{HOST}/cbb/seasons/2015-school-stats.html"
+    assert [(r.kind, r.href) for r in links if r.url == missing] == [("other", "/cbb/")]
+    assert [(r.kind, r.target_id) for r in links if r.url != missing] == [
         ("other", None), ("school", "beta"), ("school", "zeta"), ("school", "beta"), ("player", "p-2")]
     latest = {r.url: r.n_fetches for r in PG.latest_pages(pg).collect()}
     assert latest[f"{HOST}/cbb/seasons/2016-school-stats.html"] == 2
