@@ -44,6 +44,7 @@ from hoopcast.sources.tables import (
 )
 from hoopcast.storage import store_dir, written
 from hoopcast.streaming import box_stream as BS
+from hoopcast.streaming import form_stream as FS
 from hoopcast.streaming import schedule_stream as SS
 from hoopcast.streaming.logs import table_files
 
@@ -496,6 +497,13 @@ def schedule_stream_games(spark: SparkSession, folder: str, state: str | None =
     return SS.stream_schedule_games(spark, state)
 
 
+def recent_form_stream(spark: SparkSession, folder: str, n: int = 5, state: str | None = None) -> DataFrame:
+    """Recent form kept current over a stream of box documents; the same rows as ``recent_form``."""
+    state = state or f"{store_dir(spark, 'form_stream', folder)}/n{n}"
+    FS.run_form_stream(spark, table_files(folder, "box_documents"), _t(spark, folder, "games"), state, n)
+    return FS.stream_form(spark, state)
+
+
 # Documents stored up to this time form the first build of the incremental table.
 INCREMENTAL_CUTOFF = "2014-01-01 00:00:00"
 
