@@ -6,13 +6,8 @@ strongly collinear (field goals are two- plus three-pointers), which leaves
 first-order solvers far from the optimum after hundreds of passes.  The fit is
 therefore Newton's method (iteratively reweighted least squares):
 
-* each iteration is one distributed pass: every task turns its Arrow batches
-  into NumPy blocks and adds up the gradient, the Hessian (d × d) and the
-  objective at the current weights - for every fold of a backtest at once,
-  each row counting towards the folds it trains;
-* the partial sums are combined by a keyed ``groupBy().sum()``, so Spark
-  merges them map-side and only d² + d + 1 numbers reach the driver,
-  whatever the number of rows;
+* each iteration is one distributed pass that adds up gradient, Hessian and
+  objective for every fold of a backtest at once (``hoopcast.models.newton``);
 * the driver solves the d × d Newton system, halving the step whenever the
   objective would rise, and stops when the step is negligible.
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from hoopcast.operators.games import dedupe_mirrored_games
 
+STEPS = 1000
+
 
 def team_ratings(games: DataFrame) -> DataFrame:
     """Rating of every school in each season: (season, schoolid, games, margin, schedule, rating).
@@ -50,7 +52,9 @@ def team_ratings(games: DataFrame) -> DataFrame:
         # The solver divides its penalty by the spread of the label, or by its size where all are equal.
         penalty = (spread or abs(mean) or 1.0) / count
         fit = LinearRegression(labelCol="margin", fitIntercept=False, standardization=False, solver="l-bfgs",
-                               regParam=penalty, tol=1e-14, maxIter=1000).fit(rows)
+                               regParam=penalty, tol=1e-14, maxIter=STEPS).fit(rows)
+        if fit.summary.totalIterations >= STEPS:
+            raise RuntimeError(f"team ratings have not converged after {STEPS} steps")
         rated = [(int(n.split(" ", 1)[0]), n.split(" ", 1)[1], float(w)) for n, w in zip(index.labels, fit.coefficients)]
         ratings = games.sparkSession.createDataFrame(rated, "season int, schoolid string, rating double")
         opponents = ratings.toDF("season", "opponent", "against")

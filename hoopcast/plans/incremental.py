@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.operators.box import GAME_STATS_COLUMNS, attach_game_type, box_rejects, box_totals_from_parsed, parse_box_documents
-from hoopcast.sources.tables import replace_partitions, replace_table
+from hoopcast.sources.tables import replace_partitions
 from hoopcast.storage import path_exists
 
 ROW_COLUMNS = ["path"] + GAME_STATS_COLUMNS
@@ -35,11 +35,16 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def _overwrite(rows: DataFrame, path: str) -> None:
+    """Write the whole table in place, where later merges replace single seasons."""
+    rows.write.mode("overwrite").partitionBy("season").parquet(path)
+
+
 def build_game_stats(spark: SparkSession, docs: DataFrame, games: DataFrame, store: str) -> None:
     """Create the store from scratch from ``docs``."""
     parsed = parse_box_documents(docs)
     rows = attach_game_type(box_totals_from_parsed(parsed), games, keep_path=True)
-    replace_table(rows.select(*ROW_COLUMNS), f"{store}/rows")
+    _overwrite(rows.select(*ROW_COLUMNS), f"{store}/rows")
     docs.select("path", "stored_at").write.mode("overwrite").parquet(f"{store}/documents")
     box_rejects(parsed).write.mode("overwrite").parquet(f"{store}/rejects")
 
@@ -78,7 +83,7 @@ def merge_game_stats(spark: SparkSession, docs: DataFrame, games: DataFrame, sto
             replace_partitions(stored["rows"], f"{store}/rows")
         else:
             untouched.unionByName(stored["rows"]).write.parquet(f"{staging}/all")
-            replace_table(spark.read.schema(current.schema).parquet(f"{staging}/all"), f"{store}/rows")
+            _overwrite(spark.read.schema(current.schema).parquet(f"{staging}/all"), f"{store}/rows")
         for name in ("documents", "rejects"):
             stored[name].write.mode("overwrite").parquet(f"{store}/{name}")
         return n

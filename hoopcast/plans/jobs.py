@@ -37,6 +37,7 @@ from hoopcast.plans import forecast as FC
 from hoopcast.plans import incremental as IC
 from hoopcast.plans import modeling as MD
 from hoopcast.plans import store as ST
+from hoopcast.sources.archives import read_archives, write_archives
 from hoopcast.sources.exports import read_exports
 from hoopcast.sources.html import page_rows
 from hoopcast.sources.tables import (
@@ -271,16 +272,14 @@ def _game_stats(spark: SparkSession, folder: str) -> DataFrame:
 def game_stats(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per-game statistics table, written partitioned by season (replacing earlier output)."""
     out_dir = out_dir or store_dir(spark, "game_stats", folder)
-    replace_table(_game_stats(spark, folder), f"{out_dir}/game_stats")
-    return spark.read.parquet(f"{out_dir}/game_stats").select(*BX.GAME_STATS_COLUMNS)
+    return replace_table(_game_stats(spark, folder), f"{out_dir}/game_stats").select(*BX.GAME_STATS_COLUMNS)
 
 
 def recent_form(spark: SparkSession, folder: str, n: int = 5, out_dir: str | None = None) -> DataFrame:
     """Recent form over the last ``n`` earlier regular games, one stored table per n."""
     out_dir = out_dir or store_dir(spark, "recent_form", folder)
-    path = f"{out_dir}/recent_form_n{n}"
-    replace_table(FM.recent_form(_game_stats(spark, folder), n), path)
-    return spark.read.parquet(path).select(*FM.FORM_COLUMNS)
+    form = FM.recent_form(_game_stats(spark, folder), n)
+    return replace_table(form, f"{out_dir}/recent_form_n{n}").select(*FM.FORM_COLUMNS)
 
 
 def matchup_recent_form(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -289,6 +288,13 @@ def matchup_recent_form(spark: SparkSession, folder: str, n: int = 5) -> DataFra
     return FM.matchup_recent_form(_t(spark, folder, "games"), form)
 
 
+def box_archives(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stored box documents packed into one archive per season folder, as read back from the archives."""
+    out_dir = out_dir or store_dir(spark, "box_archives", folder)
+    write_archives(_t(spark, folder, "box_documents"), out_dir)
+    return read_archives(spark, out_dir)
+
+
 def box_score_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Box totals whose points disagree with every scheduled score that day."""
     return BX.box_score_mismatches(BX.box_totals(_t(spark, folder, "box_documents")), _t(spark, folder, "games"))
@@ -405,15 +411,17 @@ def schedule_games(spark: SparkSession, folder: str, out_dir: str | None = None)
     rows = PG._schedule_rows(_t(spark, folder, "web_pages"))
     rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
     stored = spark.read.parquet(f"{out_dir}/rows")
-    replace_table(stored.filter(F.col("reason").isNull()).select(*schemas.GAME_COLUMNS), f"{out_dir}/games")
+    games = replace_table(stored.filter(F.col("reason").isNull()).select(*schemas.GAME_COLUMNS), f"{out_dir}/games")
     stored.filter(F.col("reason").isNotNull()).select("url", "r_ord", "reason").write.mode("overwrite").parquet(
         f"{out_dir}/rejects")
-    return spark.read.parquet(f"{out_dir}/games").select(*schemas.GAME_COLUMNS)
+    return games.select(*schemas.GAME_COLUMNS)
 
 
-def _stored_rows(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
-    """Table rows of ``pages``, parsed once and stored at ``path``."""
-    page_rows(pages.select("url", "fetched_at", "html")).write.mode("overwrite").parquet(path)
+def _stored_rows(spark: SparkSession, pages: DataFrame, path: str, table: str | None = None) -> DataFrame:
+    """Rows of the tables of ``pages`` (only those with the id ``table`` if given), parsed once and stored at ``path``."""
+    rows = page_rows(pages.select("url", "fetched_at", "html"))
+    rows = rows.where(F.col("t_id") == table) if table else rows
+    rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -421,7 +429,7 @@ def page_team_totals(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Conference team totals from school pages; pages without 48 values listed as rejects."""
     out_dir = out_dir or store_dir(spark, "page_team_totals", folder)
     pages = PG.pages_of_kind(_t(spark, folder, "web_pages"), "school")
-    totals, rejects = PG.team_totals_from(_stored_rows(spark, pages, f"{out_dir}/page_rows"))
+    totals, rejects = PG.team_totals_from(_stored_rows(spark, pages, f"{out_dir}/page_rows", "team_stats_conf"))
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return totals
 
@@ -430,7 +438,7 @@ def page_player_averages(spark: SparkSession, folder: str, out_dir: str | None =
     """Per-game player averages from school pages; unreadable rows listed as rejects."""
     out_dir = out_dir or store_dir(spark, "page_player_averages", folder)
     pages = PG.pages_of_kind(_t(spark, folder, "web_pages"), "school")
-    players, rejects = PG.player_averages_from(_stored_rows(spark, pages, f"{out_dir}/page_rows"))
+    players, rejects = PG.player_averages_from(_stored_rows(spark, pages, f"{out_dir}/page_rows", "per_game_conf"))
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return players
 
@@ -463,7 +471,7 @@ def page_box_documents(spark: SparkSession, folder: str, store: str | None = Non
     """Box-score pages rendered as stored documents, appended to a document store."""
     store = store or f"{store_dir(spark, "box_store", folder)}/box_documents"
     rows, _ = PG.page_box_rows(_t(spark, folder, "web_pages"))
-    docs = PG.page_box_documents(rows)
+    docs = written(PG.page_box_documents(rows), "page_box_documents")
     append_documents(spark, docs, store)
     return docs.select("path", "text")
 
@@ -668,6 +676,5 @@ def import_crawl_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
     for name, rows in crawled.items():
         write_extract_csv(rows, f"{out_dir}/csv/{name}")
         loaded, _ = loads[name](spark, f"{out_dir}/csv/{name}")
-        replace_table(loaded, f"{out_dir}/{name}")
-        tables[name] = spark.read.parquet(f"{out_dir}/{name}")
+        tables[name] = replace_table(loaded, f"{out_dir}/{name}")
     return ST.school_report(**tables)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast import schemas
-from hoopcast.sources.tables import conform, replace_table
+from hoopcast.sources.tables import fitted, replace_table
 
 EXTRACTS = {
     "games": schemas.GAMES,
@@ -21,20 +21,21 @@ def store_extract_tables(spark: SparkSession, sources: dict[str, DataFrame], out
     """Conform each extract to its declared schema and replace its stored table.
 
     Every fitting row is stored unchanged, repeats included; rows holding a
-    value that does not fit its type are left out and their bad values are
-    counted in ``<out_dir>/rejects``.  Each table is replaced whole, so a rerun
-    leaves the same data.  Returns (table_name, season, n) of rows written.
+    value that does not fit its type are left out and counted in
+    ``<out_dir>/rejects`` while the table is written, so each source is read
+    once.  Each table is replaced whole, so a rerun leaves the same data.
+    Returns (table_name, season, n) of rows written.
     """
     counts, rejects = [], []
     for name, schema in EXTRACTS.items():
-        rows, bad = conform(sources[name], schema)
-        replace_table(rows, f"{out_dir}/{name}")
-        stored = spark.read.parquet(f"{out_dir}/{name}")
+        seen = Observation(f"{name}_rejects")
+        checked = fitted(sources[name], schema).observe(
+            seen, F.coalesce(F.sum("bad_values"), F.lit(0)).alias("bad_values"), F.count_if(F.col("bad_values") > 0).alias("rows"))
+        stored = replace_table(checked.filter("bad_values = 0").drop("bad_values"), f"{out_dir}/{name}")
         counts.append(stored.groupBy(F.col("season").cast("int").alias("season")).agg(
             F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), "season", "n"))
-        rejects.append(bad.agg(F.coalesce(F.sum("bad_values"), F.lit(0)).cast("bigint").alias("bad_values"),
-                               F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "*"))
-    reduce(DataFrame.unionByName, rejects).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+        rejects.append((name, seen.get["bad_values"], seen.get["rows"]))
+    spark.createDataFrame(rejects, "table_name string, bad_values bigint, rows bigint").write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return reduce(DataFrame.unionByName, counts)
 
 

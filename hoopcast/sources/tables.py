@@ -8,6 +8,7 @@ cell can never slip in as a silently different type.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,23 +42,23 @@ def _unfit(source: T.StructField, field: T.StructField) -> Column:
     return lost.cast("int")
 
 
-def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Cast ``df`` column by column to ``schema`` (matched by position).
+def fitted(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` cast column by column to ``schema`` (matched by position), with ``bad_values``.
 
-    Returns ``(rows, rejects)``: ``rows`` keeps the rows whose every value fits
-    its declared type, in declared order; ``rejects`` has one row per input row
-    with at least one value that does not fit, with ``bad_values`` counting them.
+    ``bad_values`` counts the values of a row that do not fit their declared type.
     """
-    names = df.columns
-    if len(names) != len(schema.fields):
+    if len(df.columns) != len(schema.fields):
         raise ValueError(
-            f"expected {len(schema.fields)} columns, found {len(names)}: {names}"
+            f"expected {len(schema.fields)} columns, found {len(df.columns)}: {df.columns}"
         )
     cast = [_cast(source, field).alias(field.name) for source, field in zip(df.schema.fields, schema.fields)]
-    checked = df.select(*cast, reduce(lambda a, b: a + b, map(_unfit, df.schema.fields, schema.fields)).alias("bad_values"))
-    rows = checked.filter("bad_values = 0").drop("bad_values")
-    rejects = checked.filter("bad_values > 0")
-    return rows, rejects
+    return df.select(*cast, reduce(lambda a, b: a + b, map(_unfit, df.schema.fields, schema.fields)).alias("bad_values"))
+
+
+def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``fitted`` whose every value fits, in declared order, and the others with ``bad_values``."""
+    checked = fitted(df, schema)
+    return checked.filter("bad_values = 0").drop("bad_values"), checked.filter("bad_values > 0")
 
 
 # Text survives a round trip: a null is an empty cell, an empty text a quoted one,
@@ -97,15 +98,61 @@ def load_player_averages(spark: SparkSession, path: str) -> tuple[DataFrame, Dat
     return load_csv(spark, path, schemas.PLAYER_AVERAGES)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: str | None = "season") -> None:
-    """Replace the table at ``path`` whole, partitioned by ``partition_by``.
+FINISHED = "_FINISHED"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) objects of the store that ``path`` names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def _finished_versions(spark: SparkSession, path: str) -> list[str]:
+    system, root = _hadoop_path(spark, path)
+    names = [entry.getPath().getName() for entry in system.listStatus(root)] if system.exists(root) else []
+    return sorted(n for n in names if n.startswith("v") and path_exists(spark, f"{path}/{n}/{FINISHED}"))
+
 
-    Overwrite mode drops the earlier files, so a rerun leaves the same data.
+def new_version(spark: SparkSession, path: str) -> str:
+    """A folder for the next version of what is stored at ``path``."""
+    last = _finished_versions(spark, path)
+    number = int(last[-1][1:].split("-")[0]) + 1 if last else 0
+    return f"{path}/v{number:010d}-{uuid.uuid4().hex}"
+
+
+def finish_version(spark: SparkSession, version: str) -> None:
+    """Let readers take ``version`` from now on: one small file, written last."""
+    system, mark = _hadoop_path(spark, f"{version}/{FINISHED}")
+    system.create(mark).close()
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the last version of ``path`` that was finished."""
+    found = _finished_versions(spark, path)
+    if not found:
+        raise FileNotFoundError(f"no finished version of a table at {path}")
+    return f"{path}/{found[-1]}"
+
+
+def replace_table(df: DataFrame, path: str, partition_by: str | None = "season") -> DataFrame:
+    """Replace the table at ``path`` whole, partitioned by ``partition_by``, and read it back.
+
+    The table is written to a folder of its own and counts once it is complete,
+    so a job that fails halfway leaves the earlier table readable, and so does
+    one that reads the table it replaces.  Earlier versions stay until someone
+    removes them.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    spark = df.sparkSession
+    target = new_version(spark, path)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(target)
+    finish_version(spark, target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The table last stored at ``path`` by ``replace_table``."""
+    return spark.read.parquet(latest_version(spark, path))
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str = "season") -> None:

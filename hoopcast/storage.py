@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,6 +51,12 @@ def store_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/hoopcast/{job}/{name}"
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that ``path`` names, for tasks that read or write files of their own, and the path within it."""
+    scheme, colon, rest = path.partition(":")
+    return fs.FileSystem.from_uri("/" + rest.lstrip("/") if colon and scheme == "file" else path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the store that it names."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -36,7 +36,7 @@ def run_schedule_stream(spark: SparkSession, source: str, state: str,
         sched = batch.filter(PG.page_kind("url") == "schedule")
         latest = PG.latest_pages(sched).select("url", "fetched_at", "html").persist()
         try:
-            write_batch(latest.select("url", "fetched_at"), f"{state}/fetches", batch_id)
+            write_batch(latest.select("url", "fetched_at", "html"), f"{state}/fetches", batch_id)
             write_batch(PG._schedule_rows(latest), f"{state}/rows", batch_id)
         finally:
             latest.unpersist()
@@ -52,7 +52,7 @@ def run_schedule_stream(spark: SparkSession, source: str, state: str,
 
 def _current(spark: SparkSession, state: str) -> DataFrame:
     fetches = read_log(spark, f"{state}/fetches")
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("batch_id").desc())
+    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("html").desc(), F.col("batch_id").desc())
     latest = fetches.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").select(
         "url", "fetched_at", "batch_id")
     rows = read_log(spark, f"{state}/rows", ROWS_SCHEMA)

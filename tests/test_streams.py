@@ -73,3 +73,17 @@ def test_incremental_merge_equals_full_build(spark, scratch, data_dir):
     expected = attach_game_type(box_totals(docs.filter(F.col("path") != replaced)), games)
     got = IC.read_game_stats(spark, store)
     assert sorted_rows(got.collect()) == sorted_rows(expected.collect())
+
+
+def test_two_fetches_of_one_moment_are_settled_by_their_html(spark, scratch):
+    """Made-up pages: the greater html wins, whichever arrives first."""
+    url, cell = "https://mirror.test/cbb/schools/a/2012-schedule.html", '<td><a href="/cbb/{}">x</a></td>'
+
+    def page(score):
+        row = f"<td>1</td>{cell.format('boxscores/2012-01-05-a.html')}<td>REG</td><td></td>{cell.format('schools/b/2012.html')}<td></td><td></td>"
+        return f'<table id="schedule"><tbody><tr>{row}<td>{score}</td><td>50</td></tr></tbody></table>'
+
+    for i, score in enumerate((70, 60)):
+        spark.createDataFrame([(url, page(score), T0)], schemas.WEB_PAGES).write.parquet(f"{scratch}/landing/part={i}")
+        SS.run_schedule_stream(spark, f"{scratch}/landing", f"{scratch}/state")
+    assert [r.score1 for r in SS.stream_schedule_games(spark, f"{scratch}/state").collect()] == [70]
