@@ -48,8 +48,8 @@ def _choose_pivots(points: np.ndarray, count: int) -> np.ndarray:
     return np.array(chosen)
 
 
-def _searcher(block, width: int, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Best ``k`` candidates of one partition for each query of the broadcast ``block``."""
+def _searcher(block, width: int, k: int, number: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Best ``k`` candidates of one partition for each query of the broadcast ``block``, counted from ``number``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, queries, query_far = block.value
@@ -85,9 +85,9 @@ def _searcher(block, width: int, k: int) -> Callable[[Iterator[pa.RecordBatch]],
         sizes = [s.size for s, _ in best]
         if sum(sizes):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(query_ids, sizes)), pa.array(np.concatenate([n for _, n in best])),
-                 pa.array(np.concatenate([s for s, _ in best]))],
-                names=["query_id", "id", "score"],
+                [pa.array(np.repeat(np.arange(len(sizes)) + number, sizes)), pa.array(np.repeat(query_ids, sizes)),
+                 pa.array(np.concatenate([n for _, n in best])), pa.array(np.concatenate([s for s, _ in best]))],
+                names=["query", "query_id", "id", "score"],
             )
 
     return search
@@ -101,7 +101,9 @@ def highest_products(vectors: DataFrame, is_query, k: int = 5, pivots: int = 24,
     go to the smaller id, and a query with fewer candidates has fewer rows.
     Rows with a null id, a null vector, or a null or non-finite component take
     no part.  Shorter vectors count as filled up with zeros.  Repeated rows are
-    candidates of their own, but a query never meets rows that carry its id.
+    candidates of their own, but a query never meets rows that carry its id.  A
+    query repeated with the same vector counts once; different vectors of one id
+    are searched each by itself.
 
     Queries are broadcast in blocks of about ``query_block`` vectors; each
     block is one pass over the stored table of pivot distances.  Pivots are
@@ -122,10 +124,10 @@ def highest_products(vectors: DataFrame, is_query, k: int = 5, pivots: int = 24,
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["id", "vector", "far"])
 
     table = stored(points.mapInArrow(measure, "id bigint, vector array<double>, far array<double>"), "pivot_distances")
-    queries = table.where(is_query)
+    queries = table.where(is_query).select("id", "vector", "far").distinct()
     blocks = -(-queries.count() // query_block)
     out = f"{job_dir(spark, 'highest_products')}/found"
-    schema = "query_id bigint, id bigint, score double"
+    schema, number = "query bigint, query_id bigint, id bigint, score double", 0
     for i in range(blocks):
         part = queries.where(F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)) == i).toArrow()
         if not part.num_rows:
@@ -133,8 +135,9 @@ def highest_products(vectors: DataFrame, is_query, k: int = 5, pivots: int = 24,
         block = spark.sparkContext.broadcast(
             (part.column("id").to_numpy(), _matrix(part.column("vector"), width), _matrix(part.column("far"), len(marks)))
         )
-        table.mapInArrow(_searcher(block, width, k), schema).write.mode("append").parquet(out)
+        table.mapInArrow(_searcher(block, width, k, number), schema).write.mode("append").parquet(out)
         block.unpersist()
+        number += part.num_rows
     found = spark.read.schema(schema).parquet(out) if blocks else spark.createDataFrame([], schema)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -144,23 +144,24 @@ def _slots(plan: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "sequence", "offset"]).sort_values(["length", "first"])
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, salts: int = 64) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 1024, part_rows: int = 1 << 18) -> DataFrame:
     """Add sequence_id and offset to every row of ``pieces``, by its ``length`` (1 to ``capacity``).
 
     Each sequence is filled from offset 0 without gaps.  All other columns pass
     through; sequence_id and offset of the input are replaced.  Rows with a
     null length, or one that does not fit, get a null sequence_id and offset.
 
-    Pieces of one length are numbered within ``salts`` parts, so that a length
-    shared by many pieces is not numbered by one task; only the count of each
-    length reaches the driver.
+    Pieces of one length are numbered within parts of about ``part_rows`` at
+    most, so that a length shared by many pieces is not numbered by one task;
+    only the count of each length reaches the driver.
     """
     pieces = pieces.drop("sequence_id", "offset")
     names = [F.col(f"`{c}`") for c in pieces.columns]
     order = F.xxhash64(*names)
     salted = stored(
-        pieces.select(F.struct(*names).alias("row"), "length", order.alias("order"), F.pmod(order, F.lit(salts)).alias("part")), "pieces"
+        pieces.select(F.struct(*names).alias("row"), "length", order.alias("order")), "pieces"
     )
+    salted = salted.withColumn("part", F.pmod("order", F.lit(max(64, -(-salted.count() // part_rows)))))
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     parts = salted.where(fits).groupBy("length", "part").agg(F.count("*").alias("n"))
     counts = np.zeros(capacity + 1, np.int64)

@@ -34,6 +34,11 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def stored_texts(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """The documents as id and text, with the columns ``more``; any other column of the table stays behind."""
+    return read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text", *more)
+
+
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five embeddings most like every fiftieth one, by whole-number inner product."""
     table = read_table(spark, folder, "embeddings")
@@ -53,9 +58,9 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The main language of every document, learned from the documents not held out."""
-    docs = read_table(spark, folder, "documents")
-    model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
-    found = identify_languages(docs.withColumnRenamed("doc_id", "id"), model)
+    docs = stored_texts(spark, folder, "lang")
+    model = fit_languages(docs.where(~held_out(F.col("id"))))
+    found = identify_languages(docs, model)
     return found.select(
         F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), F.col("lang").alias("lang_pred"),
         F.col("share").alias("score"), "languages", "shares",
@@ -64,41 +69,41 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to; one document of each is kept."""
-    docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
+    docs = stored_texts(spark, folder)
     found = group_near_copies(docs)
     return found.select(F.col("id").alias("doc_id"), F.col("group").alias("group_id"), (F.col("id") == F.col("group")).alias("kept"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences of 1024 tokens."""
-    docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
+    docs = stored_texts(spark, folder)
     pieces = token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(pieces).withColumnRenamed("id", "doc_id")
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds an item of the benchmark, exactly or edited."""
-    docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
+    docs = stored_texts(spark, folder)
     found = find_leaks(docs, read_table(spark, folder, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage that a document repeats from an earlier one."""
-    docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
+    docs = stored_texts(spark, folder)
     found = repeated_passages(docs)
     return found.withColumnRenamed("id", "doc_id").withColumnRenamed("other", "other_doc_id")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of at most 32 MiB of text that every document is stored in."""
-    docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
+    docs = stored_texts(spark, folder)
     return assign_shards(docs, SHARD_BYTES).withColumnRenamed("id", "doc_id")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, learned from the labelled documents not held out."""
-    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    docs = stored_texts(spark, folder)
     labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), "toxic").where(~held_out(F.col("id")))
     found = score_toxicity(docs, fit_examples(docs, labels))
     return found.select(
@@ -108,13 +113,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every document reads like the documents labelled as good."""
-    docs = read_table(spark, folder, "documents").withColumnRenamed("doc_id", "id")
+    docs = stored_texts(spark, folder, "lang")
     good = read_table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("id"))
     return judge_quality(docs, good).withColumnRenamed("id", "doc_id")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where the token ids of every document lie in the training files, and their checksum as read back."""
-    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    docs = stored_texts(spark, folder)
     found = read_id_files(write_id_files(docs))
     return found.select(F.col("id").alias("doc_id"), "start", F.col("length").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -127,11 +127,12 @@ def log_chances(keys: np.ndarray, model: list[tuple]) -> np.ndarray:
 
 
 def perplexities(docs: DataFrame, tables: list[DataFrame]) -> DataFrame:
-    """Perplexity per character of every text of ``docs`` (id, text, ...); null without text.
+    """Perplexity per character of every text of ``docs`` (id, lang, text): (id, lang, perplexity), null without text.
 
     The table of the highest order is cut into shards of about ``SHARD`` grams
     by their key; each is broadcast to one pass that scores the characters that
-    belong to it, and the sums of all passes are added.
+    belong to it, and the sums of all passes are added.  Rows alike in id, lang
+    and text are added up together and taken apart again.
     """
     spark = docs.sparkSession
     low = [(_sorted_table(t, "logp"), _sorted_table(t, "rest")) for t in tables[:-1]]
@@ -149,13 +150,18 @@ def perplexities(docs: DataFrame, tables: list[DataFrame]) -> DataFrame:
                 mine = keys % shards == shard
                 sums = np.bincount(text[mine], log_chances(keys[mine], shared.value), len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(sums), pa.array(np.bincount(text, minlength=len(texts)) * np.array([t != "" for t in texts]))],
-                    names=["id", "logp", "chars"],
+                    [*(batch.column(c) for c in ("id", "lang", "key")), pa.array(sums), pa.array(np.bincount(text, minlength=len(texts)) * np.array([t != "" for t in texts]))],
+                    names=["id", "lang", "key", "logp", "chars"],
                 )
 
-        passes.append(docs.select("id", "text").mapInArrow(score, f"id {kind}, logp double, chars bigint"))
-    summed = passes[0] if shards == 1 else reduce(DataFrame.unionByName, passes).groupBy("id").agg(F.sum("logp").alias("logp"), F.max("chars").alias("chars"))
-    return summed.select("id", F.when(F.col("chars") > 0, F.exp(-F.col("logp") / F.col("chars"))).alias("perplexity"))
+        keyed = docs.select("id", "lang", F.xxhash64("text").alias("key"), "text")
+        passes.append(keyed.mapInArrow(score, f"id {kind}, lang string, key bigint, logp double, chars bigint"))
+    summed = passes[0]
+    if shards > 1:
+        alike = reduce(DataFrame.unionByName, passes).groupBy("id", "lang", "key").agg(
+            F.sum("logp").alias("logp"), F.max("chars").alias("chars"), (F.count("*") / shards).cast("int").alias("rows"))
+        summed = alike.select("id", "lang", (F.col("logp") / F.col("rows")).alias("logp"), "chars", F.explode(F.sequence(F.lit(1), "rows")))
+    return summed.select("id", "lang", F.when(F.col("chars") > 0, F.exp(-F.col("logp") / F.col("chars"))).alias("perplexity"))
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, margin: float = 0.25) -> DataFrame:
@@ -165,11 +171,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, m
     perplexity is at most ``most``: the ``quantile`` of the trusted texts of its
     language, raised by ``margin``.  A language without trusted texts, or a null
     one, takes the quantile of all.  Null and empty texts have a null perplexity
-    and are not kept.  Ids must be unique.
+    and are not kept.  One row per input row, repeated and null ids included.
     """
     ids = broadcast_if_small(stored(trusted.select("id").dropna().distinct(), "trusted"))
     tables = fit_model(docs.join(ids, "id", "left_semi"))
-    scored = stored(perplexities(docs, tables).join(docs.select("id", "lang"), "id"), "perplexities")
+    scored = stored(perplexities(docs, tables), "perplexities")
     known = scored.join(ids, "id", "left_semi")
     level = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * (1 + margin)
     by_lang = broadcast_if_small(stored(known.where("lang IS NOT NULL").groupBy("lang").agg(level.alias("own")), "levels"))
