@@ -27,8 +27,9 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").alias("id"), "text")
 
 
-def _columns(docs: DataFrame) -> list[Column]:
-    return [F.col(f"`{c}`") for c in docs.columns]
+def _columns(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of ``docs``, known as ``docs`` in a join, with those named in ``changed`` replaced."""
+    return [changed[c].alias(c) if c in changed else F.col(f"docs.`{c}`") for c in docs.columns]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,15 +40,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     model = fit_languages(docs)
     found = identify_languages(_texts(docs), model).where(F.col("lang") != UNKNOWN)
-    named = found.where("id IS NOT NULL").select(F.col("id").alias("doc_id"), F.col("lang").alias("_found")).dropDuplicates(["doc_id"])
-    return docs.join(named, "doc_id").withColumn("lang", F.coalesce("lang", "_found")).select(_columns(docs))
+    named = found.where("id IS NOT NULL").select("id", "lang").dropDuplicates(["id"]).alias("found")
+    joined = docs.alias("docs").join(named, F.col("docs.doc_id") == F.col("found.id"))
+    return joined.select(_columns(docs, lang=F.coalesce("docs.lang", "found.lang")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     groups = group_near_copies(_texts(docs))
     kept = groups.where(F.col("id") == F.col("group")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id").select(_columns(docs)).dropDuplicates(["doc_id"])
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,17 +58,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` is brought up to date where the documents have it.
     """
     spans = stored(repeated_passages(_texts(docs)), "repeated_passages")
-    cut = cut_words(_texts(docs), spans).select(F.col("id").alias("doc_id"), F.col("text").alias("_cut"))
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("_cut", "text"))
+    joined = docs.alias("docs").join(cut_words(_texts(docs), spans).alias("cut"), F.col("docs.doc_id") == F.col("cut.id"), "left")
+    uncut = F.col("cut.text").isNull()
+    changed = {"text": F.coalesce("cut.text", "docs.text")}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_cut").isNotNull(), F.length("_cut")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return joined.where(F.col("_cut").isNull() | F.col("_cut").rlike(r"[\p{L}\p{N}]")).select(_columns(docs))
+        changed["n_chars"] = F.when(uncut, F.col("docs.n_chars")).otherwise(F.length("cut.text")).cast(docs.schema["n_chars"].dataType)
+    return joined.where(uncut | F.col("cut.text").rlike(r"[\p{L}\p{N}]")).select(_columns(docs, **changed))
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark, exactly or edited."""
     leaks = find_leaks(_texts(docs), read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(_columns(docs))
+    return docs.join(leaks.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
