@@ -3,7 +3,10 @@
 Every document is sampled at word n-grams that are the lowest in their
 neighbourhood, so two copies of a passage are sampled at the same places.  Each
 sampled n-gram links its document to the first one that holds it, which takes
-as many links as there are samples.  Links between two documents that keep
+as many links as there are samples.  Where neighbouring n-grams lead to different
+documents, each run of them also links to the first document that holds the
+whole run, so that a passage is found though parts of it stood elsewhere before.
+Links between two documents that keep
 their order form a chain; a chain is worth the words it covers less the words
 it skips, and each link joins the best of the chains that end shortly before it.
 The words between and around the links of a chain are then aligned.
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.llm.alignment import local_scores, pad
 from hoopcast.llm.stored import stored
-from hoopcast.llm.words import ngram_keys, split_words, text_slices
+from hoopcast.llm.words import mix, ngram_keys, split_words, text_slices
 
 SEED = 6
 WINDOW = 12
@@ -30,6 +33,7 @@ MARGIN = 24
 LONGEST_GAP = 64
 SKIP_COST = 0.25
 SHORTEST = 40
+RUN = 24
 TOGETHER = 512
 CHAIN = ("start", "stop", "other_start", "other_stop", "exact")
 PART = ("kind", "at", "size", "other_at", "other_size")
@@ -59,6 +63,57 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def mixed_runs(place: np.ndarray, gram: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first index, last index, key) of the runs of neighbouring samples that lead to several documents.
+
+    A run starts at each sample and covers at least ``RUN`` words; its key tells
+    its n-grams and their distances.
+    """
+    last = np.searchsorted(place, place + RUN - SEED)
+    first = np.flatnonzero(last < place.size)
+    last = last[first]
+    broken = np.cumsum(np.append(0, np.diff(place) > SEED + WINDOW))
+    turns = np.cumsum(np.append(0, other[1:] != other[:-1]))
+    kept = (broken[last] == broken[first]) & (turns[last] > turns[first])
+    first, last = first[kept], last[kept]
+    keys = np.zeros(first.size, np.uint64)
+    for step in range(int((last - first).max(initial=-1)) + 1):
+        inside = np.flatnonzero(first + step <= last)
+        at = first[inside] + step
+        keys[inside] = mix(keys[inside] + gram[at].view(np.uint64) + (place[at] - place[first[inside]]).astype(np.uint64))
+    return first, last, keys
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mixed runs of every document, from its shared samples in order."""
+    for batch in batches:
+        samples = batch.column("samples")
+        ends = samples.offsets.to_numpy()
+        place, gram, other = (samples.values.field(i).to_numpy() for i in range(3))
+        place = place.astype(np.int64)
+        found = [mixed_runs(place[a:b], gram[a:b], other[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+        row = np.repeat(np.arange(len(found)), [f[0].size for f in found])
+        if row.size:
+            first, last = (np.concatenate([f[i] + a for f, a in zip(found, ends)]) for i in (0, 1))
+            keys = np.concatenate([f[2] for f in found]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row)), pa.array(keys), pa.array(place[first].astype(np.int32)), pa.array((place[last] - place[first]).astype(np.int32))],
+                names=["id", "run", "place", "span"],
+            )
+
+
+def _run_links(places: DataFrame) -> DataFrame:
+    """Links (id, other, place, other_place) of every mixed run to the first document that holds it."""
+    samples = places.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("place", "gram", "other"))).alias("samples"))
+    several = samples.where("exists(samples, s -> s.other <> samples[0].other)")
+    runs = stored(several.mapInArrow(_runs, "id bigint, run bigint, place int, span int"), "mixed_runs")
+    first = runs.groupBy("run").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last")).where("first.id < last")
+    links = runs.join(first.select("run", "first"), "run").where("id > first.id")
+    step = F.explode(F.array_distinct(F.concat(F.sequence(F.lit(0), F.col("span"), F.lit(WINDOW)), F.array("span")))).alias("step")
+    links = links.select("id", F.col("first.id").alias("other"), "place", F.col("first.place").alias("other_place"), step)
+    return links.select("id", "other", F.expr("place + step").alias("place"), F.expr("other_place + step").alias("other_place"))
+
+
 class Chain(NamedTuple):
     """Words covered in a document and in the other one, and the stretches between its segments."""
 
@@ -203,7 +258,8 @@ def repeated_passages(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     shared = stored(shared, "shared_ngrams")
     places = stored(samples.join(shared, "gram"), "shared_samples")
     firsts = stored(places.where("id = other").groupBy("gram").agg(F.min("place").alias("other_place")), "first_places")
-    links = places.where("id > other").join(firsts, "gram").groupBy("id", "other").agg(
+    links = places.where("id > other").join(firsts, "gram").select("id", "other", "place", "other_place")
+    links = links.unionByName(_run_links(places)).groupBy("id", "other").agg(
         F.collect_set(F.struct("place", "other_place")).alias("links")
     )
     numbers = ", ".join(f"{c} int" for c in CHAIN)

@@ -88,3 +88,34 @@ def test_cutting_joins_overlapping_spans(spark):
     spans = spark.createDataFrame([(0, 0, 2), (1, 1, 3), (1, 2, 4), (1, 5, 6), (2, 5, 99), (3, 0, 99)], "id bigint, start int, stop int")
     found = dict(tuple(r) for r in cut_words(docs, spans).collect())
     assert found == {0: "three. Four five! Six seven.", 1: "One five! seven.", 2: "One two, three. Four five! ", 3: ""}
+
+
+def test_a_passage_is_found_though_its_parts_stood_elsewhere(spark):
+    shared = prose(900, 60)
+    docs = {i: prose(i, 200) for i in range(1, 9)}
+    for i, words in {1: shared[:30], 2: shared[30:], 3: shared, 4: shared, 5: shared[:30], 6: shared[30:], 7: shared}.items():
+        docs[i][90:90] = words
+    found = repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "id bigint, text string")).collect()
+    assert {r.id for r in found} == {4, 7} and all((r.other, r.start, r.stop) == (3, 90, 150) for r in found)
+
+
+def test_long_passages_of_texts_put_together_from_parts(spark):
+    """Against all runs of 60 words: what an earlier text holds is reported, and hardly anything else."""
+    draw = np.random.default_rng(6)
+    parts = [prose(5000 + i, 20) for i in range(40)]
+    docs = []
+    for i in range(60):
+        words = prose(i, 30)
+        for _ in range(3):
+            at = draw.integers(0, 36)
+            words += sum(parts[at : at + draw.integers(1, 5)], []) + prose(300 + 3 * i + len(words), 25)
+        docs.append(words)
+    seen, repeated = set(), []
+    for words in docs:
+        runs = [" ".join(words[a : a + 60]) for a in range(len(words) - 59)]
+        repeated.append({a + k for a, run in enumerate(runs) if run in seen for k in range(60)})
+        seen.update(runs)
+    found = repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "id bigint, text string")).collect()
+    covered = [set().union(*(range(r.start, r.stop) for r in found if r.id == i)) for i in range(60)]
+    wanted = sum(map(len, repeated))
+    assert wanted > 1000 and sum(len(a & b) for a, b in zip(repeated, covered)) >= 0.97 * wanted
