@@ -18,7 +18,7 @@ from hoopcast.llm.language_mix import UNKNOWN, fit_languages, identify_languages
 from hoopcast.llm.near_copies import group_near_copies
 from hoopcast.llm.packing import pack_pieces
 from hoopcast.llm.passages import repeated_passages
-from hoopcast.llm.stored import stored
+from hoopcast.llm.stored import settled, stored
 from hoopcast.llm.tokens import token_pieces
 from hoopcast.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = group_near_copies(_texts(docs))
+    groups = settled(lambda: group_near_copies(_texts(docs)), "groups")
     kept = groups.where(F.col("id") == F.col("group")).select(F.col("id").alias("doc_id")).distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
@@ -57,7 +57,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is brought up to date where the documents have it.
     """
-    spans = stored(repeated_passages(_texts(docs)), "repeated_passages")
+    spans = settled(lambda: repeated_passages(_texts(docs)), "repeated_passages")
     joined = docs.alias("docs").join(cut_words(_texts(docs), spans).alias("cut"), F.col("docs.doc_id") == F.col("cut.id"), "left")
     uncut = F.col("cut.text").isNull()
     changed = {"text": F.coalesce("cut.text", "docs.text")}
@@ -68,7 +68,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark, exactly or edited."""
-    leaks = find_leaks(_texts(docs), read_table(spark, sf_dir, "benchmark"))
+    leaks = settled(lambda: find_leaks(_texts(docs), read_table(spark, sf_dir, "benchmark")), "leaks")
     return docs.join(leaks.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti")
 
 
