@@ -133,7 +133,7 @@ def _schedule_rows(pages: DataFrame) -> DataFrame:
 def schedule_rows_from(parsed: DataFrame) -> DataFrame:
     """Schedule rows with a reject ``reason`` from parsed page records."""
     rows = parsed.filter(
-        (page_kind("url") == "schedule") & (F.col("t_id") == "schedule") & (F.col("section") == "tbody")
+        (F.col("t_id") == "schedule") & (F.col("section") == "tbody") & (page_kind("url") == "schedule")
         & ~F.coalesce(F.col("r_class").contains("no_ranker thead"), F.lit(False)))
     p = url_path("url")
     rows = rows.select(
@@ -196,7 +196,7 @@ def team_totals_from(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     has no text, so such a page is rejected rather than misaligned.  Pages
     without the table yield nothing.  One aggregation per page.
     """
-    rows = parsed.filter((page_kind("url") == "school") & (F.col("t_id") == "team_stats_conf"))
+    rows = parsed.filter((F.col("t_id") == "team_stats_conf") & (page_kind("url") == "school"))
     vals = F.flatten(F.transform(F.slice("cells", F.lit(2), F.size("cells")), lambda c: c["texts"]))
     body = F.col("section") == "tbody"
     per_page = rows.groupBy("url").agg(
@@ -239,8 +239,8 @@ def player_averages_from(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     first link, then the data cells from the third on (g and 20 averages),
     a cell without text read as 0.
     """
-    rows = parsed.filter((page_kind("url") == "school") & (F.col("t_id") == "per_game_conf")
-                         & (F.col("section") == "tbody"))
+    rows = parsed.filter((F.col("t_id") == "per_game_conf") & (F.col("section") == "tbody")
+                         & (page_kind("url") == "school"))
     p = url_path("url")
     first_link = F.get(F.flatten(F.transform("cells", lambda c: c["hrefs"])), 0)
     data = F.slice(F.filter("cells", lambda c: c["tag"] == "td"), F.lit(3), F.size("cells"))
@@ -334,7 +334,7 @@ def latest_box_pages(pages: DataFrame) -> DataFrame:
 
 def latest_games(parsed: DataFrame) -> DataFrame:
     """The pages (url, game_id) that ``latest_box_pages`` keeps, from parsed records of every page."""
-    box = parsed.where(page_kind("url") == "box_score")
+    box = parsed.where(F.col("section").isNull() & (page_kind("url") == "box_score"))
     last = box.groupBy(F.regexp_extract(url_path("url"), BOX_SCORE, 1).alias("game_id")).agg(F.max(F.struct("fetched_at", "url")).alias("last"))
     return last.select("last.url", "game_id")
 

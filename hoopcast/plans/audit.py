@@ -15,7 +15,7 @@ from hoopcast.sources.html import page_rows
 def missing_tables(parsed: DataFrame) -> DataFrame:
     """(source, reason='no_table') for every season, schedule or school page that lacks a table it should hold."""
     kind = PG.page_kind("url")
-    held = parsed.where(kind.isin(*PG.NAMED_TABLE)).groupBy("url").agg(F.collect_set("t_id").alias("held"))
+    held = parsed.where(F.col("section").isNull() & kind.isin(*PG.NAMED_TABLE)).groupBy("url").agg(F.collect_set("t_id").alias("held"))
     lacks = [(kind == name) & (F.size(F.array_except(F.array(*map(F.lit, ids)), "held")) > 0) for name, ids in PG.NAMED_TABLE.items()]
     return held.where(reduce(lambda a, b: a | b, lacks)).select(F.col("url").alias("source"), F.lit("no_table").alias("reason"))
 

@@ -9,7 +9,6 @@ memory and a large archive is read by several tasks.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -31,23 +30,22 @@ SLICE_BYTES = 32 << 20
 BATCH_DOCUMENTS = 1000
 
 
-def _member(path: str, micros: int) -> zipfile.ZipInfo:
-    at = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+def _member(path: str, at: pd.Timestamp) -> zipfile.ZipInfo:
     member = zipfile.ZipInfo(path, (max(at.year, 1980), *at.timetuple()[1:6]))
-    member.comment = str(micros).encode()
+    member.comment = at.isoformat().encode()
     member.compress_type = zipfile.ZIP_DEFLATED
     return member
 
 
 def _write_archive(path: str, rows: Iterator) -> int:
-    """Write one archive of ``rows`` (path, text, micros); it takes its name once it is whole."""
+    """Write one archive of ``rows`` (path, text, stored_at); it takes its name once it is whole."""
     system, final = file_system(path)
     folder = final.rpartition("/")[0]
     part, documents = f"{folder}/_{uuid.uuid4().hex}", 0
     system.create_dir(folder, recursive=True)
     with system.open_output_stream(part) as out, zipfile.ZipFile(out, "w") as archive:
         for row in rows:
-            archive.writestr(_member(row.path, row.micros), row.text.encode())
+            archive.writestr(_member(row.path, row.stored_at), row.text.encode())
             documents += 1
     system.move(part, final)
     return documents
@@ -70,7 +68,7 @@ def write_archives(docs: DataFrame, root: str) -> str:
         done = [(folder, _write_archive(f"{target}/{quote(folder, safe='')}.zip", own)) for folder, own in groupby(rows, key=attrgetter("folder"))]
         yield pd.DataFrame(done, columns=["folder", "documents"])
 
-    rows = docs.select(path_folder("path").alias("folder"), "path", "text", F.unix_micros("stored_at").alias("micros"))
+    rows = docs.select(path_folder("path").alias("folder"), "path", "text", F.col("stored_at").cast("timestamp_ntz").alias("stored_at"))
     written = rows.repartition("folder").sortWithinPartitions("folder", "path").mapInPandas(write, "folder string, documents bigint")
     written.agg(F.sum("documents")).collect()
     finish_version(spark, target)
@@ -79,7 +77,7 @@ def write_archives(docs: DataFrame, root: str) -> str:
 
 def read_archives(spark: SparkSession, root: str) -> DataFrame:
     """Every document (folder, path, text, stored_at) of the archives last written below ``root``."""
-    schema = "path string, text string, micros bigint"
+    schema = "path string, text string, stored_at timestamp_ntz"
     target = latest_version(spark, root)
     system, place = file_system(target)
     files = [f for f in system.get_file_info(FileSelector(place)) if f.base_name.endswith(".zip")]
@@ -95,10 +93,10 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
                     for start in range(0, len(members), BATCH_DOCUMENTS):
                         some = members[start : start + BATCH_DOCUMENTS]
                         yield pd.DataFrame({
-                            "path": [m.filename for m in some], "text": [archive.read(m).decode() for m in some], "micros": [int(m.comment) for m in some]})
+                            "path": [m.filename for m in some], "text": [archive.read(m).decode() for m in some], "stored_at": pd.to_datetime([m.comment.decode() for m in some], format="ISO8601")})
 
     if not slices:
         found = spark.createDataFrame([], schema)
     else:
         found = spark.createDataFrame(slices, "name string, first int, step int").repartition(len(slices), "name", "first").mapInPandas(read, schema)
-    return found.select(path_folder("path").alias("folder"), "path", "text", F.timestamp_micros("micros").alias("stored_at"))
+    return found.select(path_folder("path").alias("folder"), "path", "text", "stored_at")

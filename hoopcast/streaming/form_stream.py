@@ -64,6 +64,8 @@ def _updater(n: int):
         state.update((paths, days.tolist(), regular.tolist(), stats.ravel().tolist()))
         form = season_form(days, regular, stats, n)
         changed = [day for day, means in form.items() if day not in earlier or not np.array_equal(means, earlier[day], equal_nan=True)]
+        if not changed:
+            return
         rows = pd.DataFrame([form[day] for day in changed], columns=schemas.BOX_STATS, dtype=float)
         rows.insert(0, "season", key[0])
         rows.insert(1, "date", [(EPOCH + np.timedelta64(day, "D")).item() for day in changed])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopcast import schemas
+from hoopcast.plans import jobs
 from hoopcast.plans.store import store_extract_tables
 from hoopcast.sources import archives
 from hoopcast.sources.archives import read_archives, write_archives
@@ -48,6 +49,13 @@ def test_only_digits_are_numbers(spark, scratch):
     assert [r.fgp for r in good.collect()] == [0.5] and bad.count() == 4
 
 
+def test_job_returns_the_stored_documents(spark, data_dir, scratch):
+    docs = spark.read.parquet(f"{data_dir}/odd/box_documents.parquet")
+    found = jobs.box_archives(spark, f"{data_dir}/odd", out_dir=scratch)
+    assert found.select(*docs.columns).dtypes == docs.dtypes
+    assert sorted_rows(found.select(*docs.columns).collect()) == sorted_rows(docs.collect())
+
+
 def test_archives_give_back_every_document(spark, scratch, monkeypatch):
     monkeypatch.setattr(archives, "SLICE_BYTES", 200)
     at = dt.datetime(2016, 1, 5, 1, 2, 3, 456789)
