@@ -135,6 +135,15 @@ def box_totals_from_parsed(parsed: DataFrame) -> DataFrame:
     )
 
 
+def both_sides(parsed: DataFrame) -> DataFrame:
+    """One row per school of every good document, with its statistics (``own``) and its opponent's (``other``)."""
+    good = F.col("reason").isNull().alias("good")
+    sides = F.transform("blocks", lambda b, i: F.struct(
+        b["schoolid"].alias("schoolid"), b["vals"].alias("own"), F.get("blocks", 1 - i)["vals"].alias("other"), good))
+    return parsed.select("path", "season", "date", F.explode(sides).alias("team")).filter("team.good").select(
+        "path", "season", "date", "team.schoolid", "team.own", "team.other")
+
+
 def box_rejects(parsed: DataFrame) -> DataFrame:
     """(path, reason) of every rejected document."""
     return parsed.filter(F.col("reason").isNotNull()).select("path", "reason")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hoopcast import schemas
 from hoopcast.functions.columns import (
+    date_from_name,
     game_id_from_href,
     last_segment,
     number,
@@ -324,6 +325,20 @@ def next_index_pages(pages: DataFrame, end: int = 2017) -> DataFrame:
 
 # ---------------------------------------------------------------- box-score pages
 
+def game_season(game_id) -> F.Column:
+    """Season of a game id, which starts with the date; null if it does not."""
+    day = date_from_name(game_id)
+    return season_from_month_year(F.month(day), F.year(day))
+
+
+def season_pages(pages: DataFrame, season: int) -> DataFrame:
+    """The schedule and box-score pages of one season, every fetch of them."""
+    p = url_path("url")
+    scheduled = F.regexp_extract(p, SCHEDULE, 2).try_cast("int") == season
+    played = game_season(F.regexp_extract(p, BOX_SCORE, 1)) == season
+    return pages.where(F.coalesce(scheduled, F.lit(False)) | F.coalesce(played, F.lit(False)))
+
+
 def latest_box_pages(pages: DataFrame) -> DataFrame:
     """Latest fetch per game id among the box-score pages (mirror hosts merged)."""
     box = pages_of_kind(pages, "box_score").withColumn(
@@ -386,10 +401,8 @@ def box_rows_from(parsed: DataFrame, box: DataFrame) -> tuple[DataFrame, DataFra
         sec_order.alias("_so"), "r_ord",
         F.transform("cells", lambda c: F.coalesce(F.get(c["texts"], 0), default)).alias("cells"))
     order = Window.partitionBy("game_id", "side").orderBy("_so", "r_ord")
-    day = F.try_to_date(F.substring("game_id", 1, 10), "yyyy-MM-dd")
-    season = (F.year(day) + F.when(F.month(day) >= 11, 1).otherwise(0)).cast("int")
     out = kept.select(
-        season.alias("season"), "game_id", "side", "schoolid",
+        game_season("game_id").alias("season"), "game_id", "side", "schoolid",
         (F.row_number().over(order) - 1).cast("int").alias("row_index"), "kind", "cells", "fetched_at")
     return out, rejects
 
@@ -417,6 +430,16 @@ def page_box_documents(box_rows: DataFrame) -> DataFrame:
     )
 
 
+def held_tables(pages: DataFrame) -> DataFrame:
+    """The tables on the latest fetch of each url: (url, tables, school_tables), their ids and how many belong to a school.
+
+    Pages without a table give no row.
+    """
+    tables = page_rows(latest_pages(pages).select("url", "fetched_at", "html")).where("r_ord = -1")
+    return tables.groupBy("url").agg(
+        F.collect_set("t_id").alias("tables"), F.count_if(_is_school_table(F.col("t_id"), F.col("t_class"))).alias("school_tables"))
+
+
 def pending_box_links(links: DataFrame, docs: DataFrame) -> DataFrame:
     """Box links whose (season, game_id) has no stored document, empty ones included."""
     stored = docs.select(

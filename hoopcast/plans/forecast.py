@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,23 @@ def forecast_matrix(pairs: DataFrame, weights: LinearWeights) -> DataFrame:
     return symmetrize_matrix(raw)
 
 
+def matchup_reasons(field: DataFrame, weights: LinearWeights, names: Sequence[str]) -> DataFrame:
+    """How much each feature speaks for either team of every ordered pairing of ``field`` (position, id, vec).
+
+    ``names`` are the features in the order of ``vec``.  ``push`` is the part of
+    the log-odds, averaged over both orders of the two teams, that comes from
+    their difference in one feature; above 0 it speaks for ``id1``.
+    """
+    width = len(names)
+    halves = [(a - b) / 2 for a, b in zip(weights.weights[:width], weights.weights[width:])]
+    pairs = all_pairs(field).where("pos1 <> pos2")
+    known = F.array(*[F.struct(F.lit(n).alias("feature"), F.lit(float(w)).alias("half")) for n, w in zip(names, halves)])
+    each = F.transform(known, lambda k, i: F.struct(
+        k["feature"].alias("feature"), F.get("vec1", i).alias("value1"), F.get("vec2", i).alias("value2"), k["half"].alias("half")))
+    return pairs.select("pos1", "pos2", "id1", "id2", F.inline(each)).select(
+        "pos1", "pos2", "id1", "id2", "feature", "value1", "value2", (F.col("half") * (F.col("value1") - F.col("value2"))).alias("push"))
+
+
 def export_forecast(matrix: DataFrame, ranking_path: str, matrix_path: str) -> DataFrame:
     """Write the ranking line and the rank-ordered matrix file; return the ranking."""
     ranking = rank_teams(matrix)

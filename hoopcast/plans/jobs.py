@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast import schemas
+from hoopcast.functions.columns import path_folder, season_from_folder
 from hoopcast.models import bayes as BR
 from hoopcast.models import forest as RF
 from hoopcast.models import kernel as KS
@@ -29,7 +30,8 @@ from hoopcast.operators import pages as PG
 from hoopcast.operators import quality as QA
 from hoopcast.operators import ratings as RT
 from hoopcast.operators import rosters as RS
-from hoopcast.operators.features import MATCHUP_COLUMNS
+from hoopcast.operators import season_totals as TT
+from hoopcast.operators.features import MATCHUP_COLUMNS, feature_columns_of
 from hoopcast.operators.features import per_game_features as _per_game_features
 from hoopcast.operators.features import matchup_vectors as _matchup_vectors
 from hoopcast.plans import audit as AU
@@ -458,6 +460,12 @@ def crawl_order(spark: SparkSession, folder: str, end: int = 2017) -> DataFrame:
     return CR.crawl_order(_t(spark, folder, "web_pages"), end)
 
 
+def pages_to_fetch(spark: SparkSession, folder: str, end: int = 2017) -> DataFrame:
+    """Every page a resumed crawl still has to fetch, with its kind and season."""
+    tables = (_t(spark, folder, name) for name in ("web_pages", "games", "team_totals", "player_averages", "box_documents"))
+    return CR.pages_to_fetch(*tables, end)
+
+
 def page_box_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows per school from box-score pages; pages without two school tables rejected."""
     out_dir = out_dir or store_dir(spark, "page_box_rows", folder)
@@ -618,6 +626,27 @@ def bracket_odds(spark: SparkSession, folder: str) -> DataFrame:
     return M.bracket_odds(forecast_matrix(spark, folder))
 
 
+def bracket_picks(spark: SparkSession, folder: str) -> DataFrame:
+    """A winner for every game of the tournament, so that the most picks can be expected to be right."""
+    return M.bracket_picks(bracket_odds(spark, folder))
+
+
+def matchup_reasons(spark: SparkSession, folder: str, season: int = FORECAST_SEASON) -> DataFrame:
+    """How much each team feature speaks for one side or the other in every pairing of the field."""
+    field = FC.field_features(_t(spark, folder, "tournament_field"), _t(spark, folder, "team_totals"), season)
+    return FC.matchup_reasons(field, _weights(spark, folder, season), feature_columns_of())
+
+
+def player_season_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's averages per season over all stored box scores, conference games or not."""
+    return TT.player_season_averages(player_game_log(spark, folder))
+
+
+def team_totals_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each school's season totals, and its opponents', as they stood before every game day."""
+    return TT.team_totals_to_date(_t(spark, folder, "box_documents"))
+
+
 def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Every school's rating in each season, from margins adjusted for its opponents."""
     return RT.team_ratings(_t(spark, folder, "games"))
@@ -666,6 +695,35 @@ def crawled_season_forecast(spark: SparkSession, folder: str, season: int = 2017
     return MD.symmetric_predictions(MD.test_rows(games, totals, season), weights)
 
 
+def crawled_season_form(spark: SparkSession, folder: str, season: int = 2017, n: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Form before each game of a newly crawled season, from its stored and its newly fetched box scores.
+
+    Box pages are added to the stored documents of the season where those lack
+    them; the season's games come from its schedule pages alone.  Written below
+    ``out_dir``, each replacing its earlier version: ``box_documents``,
+    ``game_stats``, ``recent_form`` and ``rejects`` (source, row, reason), the
+    pages, documents and schedule rows that could not be read.
+    """
+    out_dir = out_dir or f"{store_dir(spark, 'crawled_season_form', folder)}/{season}_n{n}"
+    pages, docs = PG.season_pages(_t(spark, folder, "web_pages"), season), _t(spark, folder, "box_documents")
+    records = written(page_rows(PG.latest_pages(pages), every_page=True), "season_page_rows")
+    rows, bad_pages = PG.box_rows_from(records, PG.latest_games(records))
+    schedule = written(PG.schedule_rows_from(records), "season_schedule")
+    stored = docs.where(season_from_folder(path_folder("path")) == season).select("path", "text", "stored_at")
+    fetched = PG.page_box_documents(rows).join(stored.select("path"), "path", "left_anti")
+    known = replace_table(stored.unionByName(fetched), f"{out_dir}/box_documents", None)
+    parsed = written(BX.parse_box_documents(known), "season_documents")
+    games = schedule.where("reason IS NULL").select(*schemas.GAME_COLUMNS)
+    stats = replace_table(BX.attach_game_type(BX.box_totals_from_parsed(parsed), games), f"{out_dir}/game_stats")
+    rejects = [
+        bad_pages.select(F.col("url").alias("source"), F.lit(None).cast("int").alias("row"), "reason"),
+        BX.box_rejects(parsed).select(F.col("path").alias("source"), F.lit(None).cast("int").alias("row"), "reason"),
+        schedule.where("reason IS NOT NULL").select(F.col("url").alias("source"), F.col("r_ord").cast("int").alias("row"), "reason"),
+    ]
+    replace_table(reduce(DataFrame.unionByName, rejects), f"{out_dir}/rejects", None)
+    return replace_table(FM.recent_form(stats, n), f"{out_dir}/recent_form").select(*FM.FORM_COLUMNS)
+
+
 def import_crawl_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the crawl's extracts as headerless CSV, load them into typed tables, and report each school's share."""
     out_dir = out_dir or store_dir(spark, "import_crawl_csv", folder)

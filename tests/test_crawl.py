@@ -6,7 +6,7 @@ import datetime as dt
 import random
 
 from hoopcast import schemas
-from hoopcast.operators.crawl import crawl_order, follow_chains
+from hoopcast.operators.crawl import crawl_order, follow_chains, pages_to_fetch
 
 INDEX = "https://mirror.test/cbb/boxscores/index.cgi"
 T0 = dt.datetime(2017, 4, 1)
@@ -69,3 +69,35 @@ def test_index_pages_in_the_order_of_the_crawl(spark):
         a: (True, b, 0, c), b: (True, c, 1, c), d: (True, c, 0, c), c: (False, None, 2, c),
         e: (True, november, 0, november), november: (False, None, 1, november), day(1, 1, 2016): (True, None, 0, day(1, 1, 2016)),
     }
+
+
+def test_pages_still_to_fetch(spark):
+    site, day1, day2 = "https://mirror.test", day(12, 1, 2016), day(12, 2, 2016)
+    schools = "".join(f'<tr><td><a href="/cbb/schools/{s}/2017.html">{s}</a></td></tr>' for s in "abcd")
+    finals = "".join(f'<a href="/cbb/boxscores/2016-12-01-{s}.html">Final</a>' for s in "abcd")
+    school_table = '<table class="sortable" id="{}"><tbody><tr><td>1</td></tr></tbody></table>'
+    lost = "<h1>page not found</h1>"
+    early = T0 - dt.timedelta(days=1)
+    web = [
+        (f"{site}/cbb/seasons/2017-school-stats.html", f'<table id="basic_school_stats"><tbody>{schools}</tbody></table>', T0),
+        (day1, index_page(day2) + finals, T0), (day2, lost, T0),
+        # School a has its pages; b had a schedule, which an error page replaced; c has one table of two.
+        (f"{site}/cbb/schools/a/2017-schedule.html", school_table.format("schedule"), T0),
+        (f"{site}/cbb/schools/a/2017.html", school_table.format("team_stats_conf") + school_table.format("per_game_conf"), T0),
+        (f"{site}/cbb/schools/b/2017-schedule.html", school_table.format("schedule"), early), (f"{site}/cbb/schools/b/2017-schedule.html", lost, T0),
+        (f"{site}/cbb/schools/c/2017.html", school_table.format("team_stats_conf"), T0),
+        # The game at a is held, that at b lacks a school, that at c is stored.
+        (f"{site}/cbb/boxscores/2016-12-01-a.html", school_table.format("a") + school_table.format("b"), T0),
+        (f"{site}/cbb/boxscores/2016-12-01-b.html", school_table.format("a") + school_table.format("a_advanced"), T0),
+    ]
+    games = spark.createDataFrame([(2017, dt.date(2016, 12, 1), "c", "d", 1, 2, "REG", "H")], schemas.GAMES)
+    totals = spark.createDataFrame([(2017, "d"), (2017, "c")], "season int, id string")
+    players = spark.createDataFrame([(2017, "d"), (2017, "d"), (2016, "c")], "season int, schoolid string")
+    docs = spark.createDataFrame([("2016_2017/2016-12-01-c", "", T0)], schemas.BOX_DOCUMENTS)
+    found = pages_to_fetch(spark.createDataFrame(web, schemas.WEB_PAGES), games, totals, players, docs)
+    assert sorted((r.kind, r.url.removeprefix(site), r.season) for r in found.collect()) == [
+        ("box", "/cbb/boxscores/2016-12-01-b.html", 2017), ("box", "/cbb/boxscores/2016-12-01-d.html", 2017),
+        ("index", day2.removeprefix(site), 2017),
+        ("schedule", "/cbb/schools/b/2017-schedule.html", 2017), ("schedule", "/cbb/schools/d/2017-schedule.html", 2017),
+        ("school", "/cbb/schools/b/2017.html", 2017), ("school", "/cbb/schools/c/2017.html", 2017),
+    ]
