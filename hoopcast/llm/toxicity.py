@@ -5,6 +5,10 @@ words, that occur more often in toxic examples than chance allows.  The nearest
 examples by cosine are found exactly in an inverted index that is cut into
 blocks: the largest weight of each term in a block bounds every score there, so
 most blocks are never opened.  The neighbours vote, nearer ones with more weight.
+
+A text without any such term is compared over all of its words, with the
+examples that have none either: those with a cosine of at least ``ALIKE`` vote.
+So a copy of an example is judged like it, whatever its words.
 """
 
 from __future__ import annotations
@@ -24,6 +28,24 @@ STEMS = (6, 8)
 BLOCK = 64
 NEIGHBOURS = 8
 DOUBT = 0.25
+ALIKE = 0.5
+
+
+class PlainExamples(NamedTuple):
+    """Index over all words of the examples without telling terms.
+
+    The postings of ``terms[t]`` (sorted keys) are ``row``, a place in the list of
+    all ``examples``, and ``weight`` from ``edge[t]`` to ``edge[t + 1]``.  ``unseen`` is
+    the rarity of a term that no example holds.
+    """
+
+    terms: np.ndarray
+    rarity: np.ndarray
+    unseen: float
+    examples: int
+    edge: np.ndarray
+    row: np.ndarray
+    weight: np.ndarray
 
 
 class Examples(NamedTuple):
@@ -46,6 +68,7 @@ class Examples(NamedTuple):
     toxic: np.ndarray
     votes: np.ndarray
     none: float
+    plain: PlainExamples
 
 
 def text_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,15 +83,14 @@ def text_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(keys)
 
 
-def _vectors(texts: list[str], terms: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit TF-IDF vectors: (text, term, weight), ordered by text and term."""
-    owner, keys = text_terms(texts)
+def _vectors(owner: np.ndarray, keys: np.ndarray, texts: int, terms: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit TF-IDF vectors of the ``text_terms`` of some texts: (text, term, weight), ordered by text and term."""
     at = np.minimum(np.searchsorted(terms, keys), max(terms.size - 1, 0))
     hit = np.flatnonzero(terms[at] == keys) if terms.size else np.zeros(0, np.int64)
     pairs, counts = np.unique(owner[hit] * max(terms.size, 1) + at[hit], return_counts=True)
     text, term = pairs // max(terms.size, 1), pairs % max(terms.size, 1)
     weight = (1 + np.log(counts)) * rarity[term]
-    length = np.sqrt(np.bincount(text, weight**2, len(texts)))
+    length = np.sqrt(np.bincount(text, weight**2, texts))
     return text, term, weight / length[text] if text.size else weight
 
 
@@ -91,6 +113,53 @@ def nearest_examples(index: Examples, term: np.ndarray, weight: np.ndarray, k: i
     return rows, scores
 
 
+def index_words(ends: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> PlainExamples:
+    """Index examples over all their terms: number ``i`` holds ``keys[ends[i] : ends[i + 1]]``, each as often as ``counts`` says."""
+    examples = ends.size - 1
+    owner = np.repeat(np.arange(examples), np.diff(ends))
+    terms, term, held = np.unique(keys, return_inverse=True, return_counts=True)
+    rarity = np.log((1 + examples) / held)
+    weight = (1 + np.log(counts)) * rarity[term]
+    length = np.sqrt(np.bincount(owner, weight**2, examples))
+    order = np.argsort(term, kind="stable")
+    return PlainExamples(terms, rarity, float(np.log(1 + examples)), examples, np.append(0, np.cumsum(held)), owner[order], (weight / length[owner])[order])
+
+
+def alike_examples(index: PlainExamples, keys: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` examples of highest cosine, at least ``ALIKE``, with a text of distinct ``keys``; best first, and their cosines.
+
+    The commonest terms are left for later: as long as their part of the vector
+    is short, no example can come near by them alone.
+    """
+    nobody = np.zeros(0, np.int64), np.zeros(0)
+    if not index.terms.size or not keys.size:
+        return nobody
+    at = np.minimum(np.searchsorted(index.terms, keys), index.terms.size - 1)
+    seen = index.terms[at] == keys
+    weight = (1 + np.log(counts)) * np.where(seen, index.rarity[at], index.unseen)
+    weight /= np.sqrt((weight**2).sum())
+    at, weight = at[seen], weight[seen]
+    if (weight**2).sum() < ALIKE**2 - 1e-9:
+        return nobody
+    size = index.edge[at + 1] - index.edge[at]
+    order = np.argsort(-size, kind="stable")
+    at, weight, size = at[order], weight[order], size[order]
+    later = int(np.searchsorted(np.cumsum(weight**2), (ALIKE / 2) ** 2))
+    rest = np.sqrt((weight[:later] ** 2).sum())
+
+    def products(part: slice) -> np.ndarray:
+        places = np.repeat(index.edge[at[part]] - np.cumsum(size[part]) + size[part], size[part]) + np.arange(size[part].sum())
+        return np.bincount(index.row[places], np.repeat(weight[part], size[part]) * index.weight[places], index.examples)
+
+    found = products(slice(later, None))
+    if found.max() + rest < ALIKE - 1e-9:
+        return nobody
+    found += products(slice(0, later))
+    rows = np.flatnonzero(found >= ALIKE - 1e-9)
+    rows = rows[np.lexsort((rows, -np.round(found[rows], 9)))][:k]
+    return rows, found[rows]
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_slices(batches):
         owner, keys = text_terms(texts)
@@ -104,6 +173,21 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and where each list begins and the last one ends."""
+    sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(c.offsets.to_numpy()) for c in lists.chunks)])
+    values = [c.flatten().to_numpy() for c in lists.chunks]
+    return np.concatenate(values) if values else np.zeros(0, np.int64), np.append(0, np.cumsum(sizes)).astype(np.int64)
+
+
+def _each_text(owner: np.ndarray, keys: np.ndarray, texts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct terms of each text and how often it holds them."""
+    order = np.argsort(owner, kind="stable")
+    ends = np.searchsorted(owner[order], np.arange(texts + 1))
+    for a, b in zip(ends[:-1], ends[1:]):
+        yield np.unique(keys[order[a:b]], return_counts=True)
+
+
 def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = 4096, terms: int = 4096, surprise: float = 7.0) -> Examples:
     """Index up to ``examples`` texts of ``docs`` (id bigint, text) for either value of ``labels`` (id, toxic 0 or 1).
 
@@ -131,14 +215,19 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = 4096, terms
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
-            text, term, weight = _vectors(texts, keys, rarity)
+            owner, held = text_terms(texts)
+            text, term, weight = _vectors(owner, held, len(texts), keys, rarity)
             ends = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
+            words = [words if a == b else ([], []) for a, b, words in zip(ends[:-1], ends[1:], _each_text(owner, held, len(texts)))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("toxic"), pa.ListArray.from_arrays(ends, pa.array(term.astype(np.int32))), pa.ListArray.from_arrays(ends, pa.array(weight))],
-                names=["id", "toxic", "term", "weight"],
+                [batch.column("id"), batch.column("toxic"), pa.ListArray.from_arrays(ends, pa.array(term.astype(np.int32))), pa.ListArray.from_arrays(ends, pa.array(weight)),
+                 pa.array([np.asarray(w[0], np.uint64).view(np.int64) for w in words], pa.list_(pa.int64())), pa.array([np.asarray(w[1], np.int32) for w in words], pa.list_(pa.int32()))],
+                names=["id", "toxic", "term", "weight", "words", "counts"],
             )
 
-    rows = chosen.mapInArrow(vectors, "id bigint, toxic int, term array<int>, weight array<double>").orderBy("term", "id").toArrow().combine_chunks()
+    rows = chosen.mapInArrow(
+        vectors, "id bigint, toxic int, term array<int>, weight array<double>, words array<bigint>, counts array<int>"
+    ).orderBy("term", "id").toArrow().combine_chunks()
     labels = rows.column("toxic").to_numpy()
     votes = np.where(labels == 1, totals.get(1, 0) / toxic, totals.get(0, 0) / clean)
     held = np.array([len(t) for t in rows.column("term").to_pylist()], np.int64)
@@ -155,15 +244,18 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = 4096, terms
     top = np.zeros(keys.size * blocks)
     np.maximum.at(top, place, weight)
     edges = np.stack([edge[t * blocks : (t + 1) * blocks + 1] for t in range(keys.size)]) if keys.size else np.zeros((0, blocks + 1), np.int64)
-    return Examples(keys, rarity, row, weight, edges, top.reshape(keys.size, blocks), rows.column("id").to_numpy(), labels, votes, float(none))
+    words, counts = (_flat(rows.column(name)) for name in ("words", "counts"))
+    plain = index_words(words[1], words[0].view(np.uint64), counts[0])
+    return Examples(keys, rarity, row, weight, edges, top.reshape(keys.size, blocks), rows.column("id").to_numpy(), labels, votes, float(none), plain)
 
 
 def score_toxicity(docs: DataFrame, index: Examples) -> DataFrame:
     """Score every text of ``docs`` (id bigint, text) by its nearest examples.
 
     Returns id, score (0 to 1) and evidence, the ids of the nearest examples:
-    one row per input row.  A text without any term of the index, a null or
-    empty one too, has the share of toxic texts among examples of that kind.
+    one row per input row.  A text without any telling term that is like no
+    example either, a null or empty one too, has the share of toxic texts among
+    the examples without such terms.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -171,22 +263,20 @@ def score_toxicity(docs: DataFrame, index: Examples) -> DataFrame:
         index = shared.value
         known: dict[bytes, tuple[float, list[int]]] = {}
         for batch, texts in text_slices(batches):
-            text, term, weight = _vectors(texts, index.terms, index.rarity)
+            owner, keys = text_terms(texts)
+            text, term, weight = _vectors(owner, keys, len(texts), index.terms, index.rarity)
             ends = np.searchsorted(text, np.arange(len(texts) + 1))
             scores, evidence = [], []
-            for a, b in zip(ends[:-1], ends[1:]):
-                if a == b:
-                    result = index.none, []
-                else:
-                    name = term[a:b].tobytes() + weight[a:b].tobytes()
-                    result = known.get(name)
-                    if result is None:
-                        rows, near = nearest_examples(index, term[a:b], weight[a:b])
-                        pull = near * index.votes[rows]
-                        share = (pull[index.toxic[rows] == 1].sum() + DOUBT * index.none) / (pull.sum() + DOUBT)
-                        result = float(share), index.ids[rows].tolist()
-                        if len(known) < 1 << 14:
-                            known[name] = result
+            for a, b, (words, counts) in zip(ends[:-1], ends[1:], _each_text(owner, keys, len(texts))):
+                name = term[a:b].tobytes() + weight[a:b].tobytes() if a < b else words.tobytes() + counts.tobytes()
+                result = known.get(name)
+                if result is None:
+                    rows, near = nearest_examples(index, term[a:b], weight[a:b]) if a < b else alike_examples(index.plain, words, counts)
+                    pull = near * index.votes[rows]
+                    share = (pull[index.toxic[rows] == 1].sum() + DOUBT * index.none) / (pull.sum() + DOUBT)
+                    result = float(share), index.ids[rows].tolist()
+                    if len(known) < 1 << 14:
+                        known[name] = result
                 scores.append(result[0])
                 evidence.append(result[1])
             yield pa.RecordBatch.from_arrays(

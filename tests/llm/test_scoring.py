@@ -2,7 +2,7 @@ import numpy as np
 
 from hoopcast.llm.language_mix import fit_languages, identify_languages
 from hoopcast.llm.text_quality import BITS, fit_model, judge_quality
-from hoopcast.llm.toxicity import fit_examples, nearest_examples, score_toxicity
+from hoopcast.llm.toxicity import ALIKE, alike_examples, fit_examples, index_words, nearest_examples, score_toxicity
 from tests.llm.texts import prose
 
 # Made-up languages with syllables of their own.
@@ -93,6 +93,42 @@ def test_nearest_examples_equal_brute_force(spark):
         assert nearest_examples(index, term, weight, 8)[0].tolist() == order
 
 
+def test_copy_of_an_example_is_found_whatever_its_words(spark):
+    # Made-up labels: every toxic text has words of its own, so none of them tells toxic texts.
+    rows = [(i, f"{written(i, 30, NORTH)} " + " ".join(f"w{i}x{j}" for j in range(30)), int(i < 20)) for i in range(80)]
+    known = spark.createDataFrame(rows, "id bigint, text string, toxic int")
+    index = fit_examples(known, known)
+    assert not index.terms.size
+    edited = [(100 + i, text.replace(f"w{i}x3 ", "").upper()) for i, text, _ in rows]
+    other = [(200, written(900, 60, SOUTH)), (201, "")]
+    found = {r.id: r for r in score_toxicity(spark.createDataFrame([(i, t) for i, t, _ in rows] + edited + other, "id bigint, text string"), index).collect()}
+    for i, _, toxic in rows:
+        for r in (found[i], found[100 + i]):
+            assert r.evidence[0] == i and (r.score >= 0.5) == (toxic == 1)
+    assert not found[200].evidence and found[200].score == found[201].score < 0.5
+
+
+def test_alike_examples_equal_brute_force():
+    draw = np.random.default_rng(8)
+    sets = [np.unique((draw.random(40) ** 2 * 90).astype(np.uint64)) for _ in range(60)]
+    sets += [np.unique(np.append(s[3:], draw.integers(90, 99, 3).astype(np.uint64))) for s in sets[:20]] + [sets[0], np.zeros(0, np.uint64)]
+    counts = [draw.integers(1, 4, s.size) for s in sets]
+    index = index_words(np.append(0, np.cumsum([s.size for s in sets])), np.concatenate(sets), np.concatenate(counts))
+    rarity = np.full(120, np.log(1 + len(sets)))
+    rarity[index.terms.astype(int)] = np.log((1 + len(sets)) / np.bincount(np.concatenate(sets).astype(int))[index.terms.astype(int)])
+
+    def vector(keys, held):
+        out = np.zeros(120)
+        out[keys.astype(int)] = (1 + np.log(held)) * rarity[keys.astype(int)]
+        return out / max(np.sqrt((out**2).sum()), 1e-9)
+
+    vectors = np.array([vector(s, c) for s, c in zip(sets, counts)])
+    for keys, held in [*zip(sets, counts), (np.array([1, 2, 3, 110, 111], np.uint64), np.ones(5))]:
+        scores = np.round(vectors @ vector(keys, held), 9)
+        want = [i for i in np.lexsort((np.arange(scores.size), -scores))[:8] if scores[i] >= ALIKE]
+        assert alike_examples(index, keys, held)[0].tolist() == want
+
+
 def test_toxicity_without_examples(spark):
     none = spark.createDataFrame([], "id bigint, text string, toxic int")
     index = fit_examples(none, none)
