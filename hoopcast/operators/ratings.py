@@ -2,20 +2,53 @@
 
 The rating of every school and season is one weight of a ridge regression: a
 game adds the first school's rating and takes the second one's, and should give
-the margin.  Seasons share no weight, so one distributed fit rates them all.
+the margin.  The normal equations have one row per school and season, with one
+entry for each opponent met.  They are solved by conjugate gradients: each step
+joins those entries with the current direction and adds them up by school, so
+only single numbers reach the program that runs the job.  Seasons share no weight,
+so one solution rates them all.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.operators.games import dedupe_mirrored_games
+from hoopcast.storage import written
 
 STEPS = 1000
+PRECISE = 1e-9
+
+
+def _with_product(schools: DataFrame, met: DataFrame) -> DataFrame:
+    """Add ``image``, the normal equations applied to ``way``, to the state of each school."""
+    ways = schools.select("season", F.col("schoolid").alias("opponent"), F.col("way").alias("against"))
+    pulls = met.join(ways, ["season", "opponent"]).groupBy("season", "schoolid").agg(F.sum(F.col("n") * F.col("against")).alias("pull"))
+    return written(schools.join(pulls, ["season", "schoolid"]).withColumn("image", F.expr("size * way - pull")).drop("pull"), "ratings_step")
+
+
+def solve_ratings(sides: DataFrame, precise: float = PRECISE) -> DataFrame:
+    """(season, schoolid, rating) that fit the margins of ``sides`` (season, schoolid, opponent, margin) best.
+
+    ``sides`` has each game from both sides.  Steps are scaled by the number of
+    games of a school.  An error is raised where the ratings do not settle.
+    """
+    met = written(sides.groupBy("season", "schoolid", "opponent").agg(F.count("*").alias("n"), F.sum("margin").alias("won")), "ratings_met")
+    start = met.groupBy("season", "schoolid").agg((F.sum("n") + 1.0).alias("size"), F.sum("won").alias("rest"))
+    state = _with_product(start.select("season", "schoolid", "size", F.lit(0.0).alias("rating"), "rest", F.expr("rest / size AS way")), met)
+    sums = [F.sum(F.expr(e)) for e in ("rest * rest / size", "way * image", "rest * image / size", "image * image / size")]
+    first = None
+    for _ in range(STEPS):
+        left, along, cross, square = (x or 0.0 for x in state.agg(*sums).first())
+        first = left if first is None else first
+        if left <= precise**2 * first:
+            return state.select("season", "schoolid", "rating")
+        step = left / along
+        after = max(left - 2 * step * cross + step**2 * square, 0.0)
+        moved = state.select("season", "schoolid", "size", "way", (F.col("rating") + step * F.col("way")).alias("rating"), (F.col("rest") - step * F.col("image")).alias("rest"))
+        state = _with_product(moved.withColumn("way", F.expr("rest / size") + after / left * F.col("way")), met)
+    raise RuntimeError(f"team ratings have not converged after {STEPS} steps")
 
 
 def team_ratings(games: DataFrame) -> DataFrame:
@@ -28,38 +61,12 @@ def team_ratings(games: DataFrame) -> DataFrame:
     left out.
     """
     played = dedupe_mirrored_games(games.dropna(subset=["score1", "score2"]).filter("id1 <> id2"))
-    played = played.select("season", "id1", "id2", (F.col("score1") - F.col("score2")).cast("double").alias("margin")).persist()
-    try:
-        count, mean, spread = played.agg(F.count("*"), F.avg("margin"), F.stddev_samp("margin")).first()
-        if not count:
-            return games.sparkSession.createDataFrame(
-                [], "season int, schoolid string, games bigint, margin double, schedule double, rating double")
-        sides = played.select("season", F.col("id1").alias("schoolid"), F.col("id2").alias("opponent"), "margin").unionByName(
-            played.select("season", F.col("id2").alias("schoolid"), F.col("id1").alias("opponent"), (-F.col("margin")).alias("margin")))
-        names = sides.select(F.concat_ws(" ", "season", "schoolid").alias("name")).distinct()
-        index = StringIndexer(inputCol="name", outputCol="at", stringOrderType="alphabetAsc").fit(names)
-        width = len(index.labels)
-
-        @F.udf(VectorUDT())
-        def versus(first: float, second: float) -> SparseVector:
-            return SparseVector(width, {int(first): 1.0, int(second): -1.0})
-
-        rows = played
-        for side in ("1", "2"):
-            rows = index.setInputCol("name").setOutputCol(f"at{side}").transform(
-                rows.withColumn("name", F.concat_ws(" ", "season", f"id{side}"))).drop("name")
-        rows = rows.select(versus("at1", "at2").alias("features"), "margin")
-        # The solver divides its penalty by the spread of the label, or by its size where all are equal.
-        penalty = (spread or abs(mean) or 1.0) / count
-        fit = LinearRegression(labelCol="margin", fitIntercept=False, standardization=False, solver="l-bfgs",
-                               regParam=penalty, tol=1e-14, maxIter=STEPS).fit(rows)
-        if fit.summary.totalIterations >= STEPS:
-            raise RuntimeError(f"team ratings have not converged after {STEPS} steps")
-        rated = [(int(n.split(" ", 1)[0]), n.split(" ", 1)[1], float(w)) for n, w in zip(index.labels, fit.coefficients)]
-        ratings = games.sparkSession.createDataFrame(rated, "season int, schoolid string, rating double")
-        opponents = ratings.toDF("season", "opponent", "against")
-        return sides.join(opponents, ["season", "opponent"]).groupBy("season", "schoolid").agg(
-            F.count("*").alias("games"), F.avg("margin").alias("margin"), F.avg("against").alias("schedule")
-        ).join(ratings, ["season", "schoolid"])
-    finally:
-        played.unpersist()
+    played = played.select("season", "id1", "id2", (F.col("score1") - F.col("score2")).cast("double").alias("margin"))
+    sides = written(played.select("season", F.inline(F.array(
+        F.struct(F.col("id1").alias("schoolid"), F.col("id2").alias("opponent"), F.col("margin").alias("margin")),
+        F.struct(F.col("id2").alias("schoolid"), F.col("id1").alias("opponent"), (-F.col("margin")).alias("margin"))))), "ratings_sides")
+    ratings = solve_ratings(sides)
+    opponents = ratings.toDF("season", "opponent", "against")
+    return sides.join(opponents, ["season", "opponent"]).groupBy("season", "schoolid").agg(
+        F.count("*").alias("games"), F.avg("margin").alias("margin"), F.avg("against").alias("schedule")
+    ).join(ratings, ["season", "schoolid"])

@@ -6,10 +6,11 @@ rows.  A shuffle join sends every row of a key to one task, so a hot key
 becomes one task that does most of the work.
 
 ``salted_join`` joins a large, possibly skewed table to a dimension that has
-few rows per key.  Every row of the large table takes one of ``SALTS`` numbers
-by its hash, every row of the dimension is copied once for each number, and the
-join runs on the keys and the number.  Every key is thus spread over as many
-tasks, without counting rows first.
+few rows per key.  Every row of the large table takes a number by its hash, every
+row of the dimension is copied once for each number, and the join runs on the
+keys and the number.  There are as many numbers as the session has shuffle
+partitions, which grow with the data: a key that held all rows would still be
+spread over all tasks, without counting rows first.
 """
 
 from __future__ import annotations
@@ -20,17 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SALTS = 16
-
 
 def salted_join(big: DataFrame, small: DataFrame, on: Sequence[tuple[str, str]], how: str = "inner",
-                salts: int = SALTS) -> DataFrame:
+                salts: int | None = None) -> DataFrame:
     """``big`` joined to ``small`` on pairs (big column, small column).
 
     ``how`` is ``inner`` or ``left`` (every ``big`` row kept).  The result has
     the columns of both sides, as a plain join would; ``small`` should be a
-    dimension, since its rows are copied ``salts`` times.
+    dimension, since its rows are copied ``salts`` times, by default once for
+    each shuffle partition.
     """
+    salts = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     hashable = [F.col(f"`{f.name}`") for f in big.schema.fields if not isinstance(f.dataType, T.MapType)]

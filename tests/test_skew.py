@@ -29,7 +29,7 @@ def _small(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("salts", [1, 3, 16])
+@pytest.mark.parametrize("salts", [None, 1, 3, 16])
 def test_salted_join_equals_plain_join(spark, how, salts):
     big, small = _big(spark), _small(spark)
     plain = big.join(small, [big.season == small.s, big.k == small.key], how)
