@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.operators.features import join_team_vectors, per_game_features, team_vectors
 from hoopcast.operators.games import label_games
-from hoopcast.operators.skew import salted_join
+from hoopcast.operators.skew import copied_for_parts, crowded_keys, salted_join
 
 from .conftest import sorted_rows
 
@@ -38,6 +38,28 @@ def test_salted_join_equals_plain_join(spark, how, salts):
     assert sorted_rows(salted.collect()) == sorted_rows(plain.collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_crowded_keys_alone_are_cut_into_parts(spark, how):
+    big, small = _big(spark), _small(spark)
+    plain = big.join(small, [big.season == small.s, big.k == small.key], how)
+    salted = salted_join(big, small, [("season", "s"), ("k", "key")], how=how, part_rows=10)
+    assert sorted_rows(salted.collect()) == sorted_rows(plain.collect())
+    parts = crowded_keys(big, ["season", "k"], salts=200, part_rows=10)
+    assert [tuple(r) for r in parts.collect()] == [(2016, "hot", 7)]
+    copies = copied_for_parts(small, ["s", "key"], parts).groupBy("w").count().collect()
+    assert {r.w: r["count"] for r in copies} == {"a": 7, "b": 7, "c": 1, "d": 1, "e": 1}
+
+
+def test_team_vectors_are_not_gathered_to_be_broadcast(spark):
+    # Made-up schools: few enough for any estimate to call their vectors small.
+    games = spark.createDataFrame([(2016, "a", "b")], "season int, id1 string, id2 string")
+    vectors = spark.createDataFrame([(2016, "a", [1.0]), (2016, "b", [2.0])], "season int, id string, vec array<double>")
+    joined = join_team_vectors(games, vectors)
+    assert [(r._v1, r._v2) for r in joined.collect()] == [([1.0], [2.0])]
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") == 2
+
+
 def test_building_an_opponent_join_runs_no_job(spark):
     folder = os.environ["TEST_DATA_DIR"].rstrip("/") + "/odd"
     games = label_games(spark.read.parquet(f"{folder}/games.parquet"))
