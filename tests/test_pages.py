@@ -11,6 +11,7 @@ import time
 from hoopcast import schemas
 from hoopcast.operators import box as BX
 from hoopcast.operators import pages as PG
+from hoopcast.plans import jobs
 from hoopcast.sources.html import _parse
 
 HOST = "https://mirror.test"
@@ -228,3 +229,19 @@ def test_time_grows_linearly_on_unclosed_quotes():
 
     seconds(1000)
     assert seconds(40_000) < 12 * seconds(10_000) + 0.5
+
+
+def test_box_pages_are_parsed_once_for_their_documents(spark, scratch, monkeypatch):
+    # Two made-up school tables on one made-up page.
+    table = '<table id="{0}" class="sortable stats_table"><thead><tr><th>Starters</th></tr></thead><tbody><tr><td>A. Player</td></tr></tbody></table>'
+    body = table.format("home-u") + table.format("away-u")
+    pages_df(spark, [(f"{HOST}/cbb/boxscores/2017-01-02-home-u.html", page(body), T0)]).write.parquet(f"{scratch}/web_pages.parquet")
+    plans, stored = [], jobs.written
+
+    def noted(df, job):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return stored(df, job)
+
+    monkeypatch.setattr(jobs, "written", noted)
+    jobs.page_box_documents(spark, scratch, store=f"{scratch}/store")
+    assert sum(plan.count("MapInPandas") for plan in plans) == 1
