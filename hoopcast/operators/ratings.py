@@ -22,10 +22,14 @@ PRECISE = 1e-9
 
 
 def _with_product(schools: DataFrame, met: DataFrame) -> DataFrame:
-    """Add ``image``, the normal equations applied to ``way``, to the state of each school."""
+    """Add ``image``, the normal equations applied to ``way``, to the state of each school.
+
+    Both joins shuffle: broadcasts would bring every school to the program that
+    runs the job once more in each step.
+    """
     ways = schools.select("season", F.col("schoolid").alias("opponent"), F.col("way").alias("against"))
-    pulls = met.join(ways, ["season", "opponent"]).groupBy("season", "schoolid").agg(F.sum(F.col("n") * F.col("against")).alias("pull"))
-    return written(schools.join(pulls, ["season", "schoolid"]).withColumn("image", F.expr("size * way - pull")).drop("pull"), "ratings_step")
+    pulls = met.join(ways.hint("merge"), ["season", "opponent"]).groupBy("season", "schoolid").agg(F.sum(F.col("n") * F.col("against")).alias("pull"))
+    return written(schools.join(pulls.hint("merge"), ["season", "schoolid"]).withColumn("image", F.expr("size * way - pull")).drop("pull"), "ratings_step")
 
 
 def solve_ratings(sides: DataFrame, precise: float = PRECISE) -> DataFrame:
@@ -67,6 +71,6 @@ def team_ratings(games: DataFrame) -> DataFrame:
         F.struct(F.col("id2").alias("schoolid"), F.col("id1").alias("opponent"), (-F.col("margin")).alias("margin"))))), "ratings_sides")
     ratings = solve_ratings(sides)
     opponents = ratings.toDF("season", "opponent", "against")
-    return sides.join(opponents, ["season", "opponent"]).groupBy("season", "schoolid").agg(
+    return sides.join(opponents.hint("merge"), ["season", "opponent"]).groupBy("season", "schoolid").agg(
         F.count("*").alias("games"), F.avg("margin").alias("margin"), F.avg("against").alias("schedule")
-    ).join(ratings, ["season", "schoolid"])
+    ).join(ratings.hint("merge"), ["season", "schoolid"])
