@@ -1,7 +1,7 @@
 """Load a named saved model, or fit and save it.
 
 Linear models are saved as a small Parquet table of (idx, weight); forests
-through Spark ML persistence; the random-feature SVM as its feature map plus
+as their tops and the table of their subtrees; the random-feature SVM as its feature map plus
 the (idx, weight) table of its linear SVM.  A one-row ``kind`` table tells the loader which.
 """
 
@@ -11,11 +11,11 @@ import hashlib
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hoopcast.models.forest import NODE, Forest
 from hoopcast.models.kernel import RandomFeatureSvm
 from hoopcast.models.logistic import LinearWeights
 from hoopcast.storage import path_exists
@@ -26,9 +26,13 @@ def save_model(spark: SparkSession, model, path: str) -> None:
     if isinstance(model, LinearWeights):
         kind = "linear"
         model.to_frame(spark).write.mode("overwrite").parquet(f"{path}/weights")
-    elif isinstance(model, RandomForestClassificationModel):
+    elif isinstance(model, Forest):
         kind = "forest"
-        model.write().overwrite().save(f"{path}/forest")
+        model.parts.write.mode("overwrite").parquet(f"{path}/subtrees")
+        tops = [(t, nodes.tobytes()) for t, nodes in model.tops.items()]
+        spark.createDataFrame(tops, "tree int, nodes binary").write.mode("overwrite").parquet(f"{path}/tops")
+        features = [(i, e.tolist(), float(v)) for i, (e, v) in enumerate(zip(model.edges, model.importances))]
+        spark.createDataFrame(features, "i int, edges array<double>, importance double").write.mode("overwrite").parquet(f"{path}/features")
     elif isinstance(model, RandomFeatureSvm):
         kind = "rbf_svm"
         rows = [(i, [float(v) for v in model.w[i]], float(model.b[i])) for i in range(len(model.b))]
@@ -54,7 +58,9 @@ def load_model(spark: SparkSession, path: str):
     if kind == "linear":
         return _load_weights(spark, path)
     if kind == "forest":
-        return RandomForestClassificationModel.load(f"{path}/forest")
+        features = spark.read.parquet(f"{path}/features").orderBy("i").collect()
+        tops = {r.tree: np.frombuffer(r.nodes, NODE) for r in spark.read.parquet(f"{path}/tops").collect()}
+        return Forest(tuple(np.array(r.edges, dtype=float) for r in features), tops, spark.read.parquet(f"{path}/subtrees"), np.array([r.importance for r in features]))
     if kind == "rbf_svm":
         rows = spark.read.parquet(f"{path}/feature_map").orderBy("i").collect()
         w = np.array([r.w for r in rows])
@@ -70,7 +76,7 @@ def weight_table(spark: SparkSession, model) -> DataFrame:
         return model.to_frame(spark)
     if isinstance(model, RandomFeatureSvm):
         return LinearWeights(tuple(map(float, model.coef)), float(model.intercept)).to_frame(spark)
-    rows = [(i, float(v)) for i, v in enumerate(model.featureImportances.toArray())]
+    rows = [(i, float(v)) for i, v in enumerate(model.importances)]
     return spark.createDataFrame(rows, "idx int, weight double")
 
 

@@ -157,3 +157,22 @@ def test_model_store_fits_then_loads(spark, scratch):
     third, action3 = load_or_fit(spark, "m", scratch, fit, retrain=True)
     assert (action1, action2, action3) == ("fitted", "loaded", "fitted")
     assert second == first and len(calls) == 2
+
+
+def test_forest_grown_in_parts_splits_every_leaf(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 40, size=(3000, 6)).astype(float)
+    y = rng.integers(0, 2, size=3000)
+    df = rows_df(spark, x, y)
+    monkeypatch.setattr("hoopcast.models.forest.GROUP_ROWS", 200)
+    model = fit_random_forest(df, num_trees=3)
+    # The driver keeps the tops alone, and no part has more drawn rows than a task may take.
+    assert all(16 <= (nodes["child"] == -2).sum() and len(nodes) < 300 for nodes in model.tops.values())
+    # Labels without a rule are told apart only by leaves that hold single rows.
+    got = forest_probability(model, df).select("features", "label", "p").collect()
+    assert len(got) == 3000
+    drawn = np.mean([(r.p > 0.5) == r.label for r in got])
+    assert drawn > 0.85
+    assert model.importances.sum() == pytest.approx(1)
+    again = fit_random_forest(df.repartition(3), num_trees=3)
+    assert np.allclose(again.importances, model.importances)
