@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hoopcast import schemas
 from hoopcast.models.bayes import fit_bayesian_ridge
-from hoopcast.models.forest import fit_random_forest, forest_probability
+from hoopcast.models.forest import fit_random_forest, fit_random_forest_folds, forest_chances, forest_probability
 from hoopcast.models.kernel import fit_rbf_svm, fit_rbf_svm_folds
 from hoopcast.models.logistic import LinearWeights, fit_logistic, fit_logistic_folds
 from hoopcast.models.store import load_or_fit
@@ -176,3 +176,14 @@ def test_forest_grown_in_parts_splits_every_leaf(spark, monkeypatch):
     assert model.importances.sum() == pytest.approx(1)
     again = fit_random_forest(df.repartition(3), num_trees=3)
     assert np.allclose(again.importances, model.importances)
+
+
+def test_forests_of_several_folds_learn_only_their_own_rows(spark):
+    rng = np.random.default_rng(9)
+    x, y = rng.normal(size=(1500, 4)), rng.integers(0, 2, size=1500)
+    df = rows_df(spark, x, y).withColumn("held", (F.col("features")[0] > 0).cast("int"))
+    models = fit_random_forest_folds(df, [F.col("held") != 0, F.col("held") != 1], num_trees=5)
+    scored = forest_chances(models, df, "features", "q").select("held", *[((F.col("q")[i] > 0.5).cast("int") == F.col("label")).cast("int").alias(f"c{i}") for i in range(2)])
+    right = {r.held: (r.c0, r.c1) for r in scored.groupBy("held").agg(F.avg("c0").alias("c0"), F.avg("c1").alias("c1")).collect()}
+    assert min(right[1][0], right[0][1]) > 0.85
+    assert max(right[0][0], right[1][1]) < 0.6
