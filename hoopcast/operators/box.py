@@ -200,9 +200,11 @@ def attach_game_type(totals: DataFrame, games: DataFrame, keep_path: bool = Fals
     game drops, and every distinct scheduled row it matches gives a row.
     Identical repeated schedule rows count once.  The schedule is keyed by a
     listed school (never the placeholder opponent), so the join has no hot key.
+    It shuffles both sides, as the schedule grows with the schools and is many
+    times larger in memory than its files, by which Spark would broadcast it.
     """
     sched = games.distinct().select(F.col("id1").alias("_id1"), F.col("date").alias("_date"), "type")
-    j = totals.join(sched, (F.col("schoolid") == F.col("_id1")) & (F.col("date") == F.col("_date")))
+    j = totals.join(sched.hint("merge"), (F.col("schoolid") == F.col("_id1")) & (F.col("date") == F.col("_date")))
     cols = (["path"] if keep_path else []) + GAME_STATS_COLUMNS
     return j.select(*cols)
 

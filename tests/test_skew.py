@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from hoopcast import schemas
+from hoopcast.operators.box import attach_game_type
 from hoopcast.operators.features import join_team_vectors, per_game_features, team_vectors
 from hoopcast.operators.games import label_games
 from hoopcast.operators.skew import copied_for_parts, crowded_keys, salted_join
@@ -60,6 +63,17 @@ def test_team_vectors_are_not_gathered_to_be_broadcast(spark):
     assert plan.count("SortMergeJoin") == 2
 
 
+def test_schedules_are_not_gathered_to_be_broadcast(spark):
+    # Made-up game: a schedule that any estimate calls small, with a repeated row.
+    day = date(2016, 1, 2)
+    games = spark.createDataFrame([(2016, day, "a", "b", "REG")] * 2, "season int, date date, id1 string, id2 string, type string")
+    totals = spark.createDataFrame([(2016, day, "a")], "season int, date date, schoolid string").selectExpr("*", *[f"1.0D {c}" for c in schemas.BOX_STATS])
+    joined = attach_game_type(totals, games)
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert [(r.schoolid, r.type) for r in joined.collect()] == [("a", "REG")]
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_building_an_opponent_join_runs_no_job(spark):
     folder = os.environ["TEST_DATA_DIR"].rstrip("/") + "/odd"
     games = label_games(spark.read.parquet(f"{folder}/games.parquet"))
