@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hoopcast import schemas
 from hoopcast.operators.box import attach_game_type
-from hoopcast.operators.features import join_team_vectors, per_game_features, team_vectors
+from hoopcast.operators.features import join_team_vectors, per_game_features, team_vectors, vectors_for_rows
 from hoopcast.operators.games import label_games
 from hoopcast.operators.skew import copied_for_parts, crowded_keys, salted_join
 
@@ -74,6 +74,16 @@ def test_schedules_are_not_gathered_to_be_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_rosters_are_not_gathered_to_be_broadcast(spark):
+    # Made-up schools, each with one feature and one share of its roster.
+    games = spark.createDataFrame([(2016, "a", "b")], "season int, id1 string, id2 string")
+    totals = spark.createDataFrame([(2016, "a", 1.0), (2016, "b", 2.0)], "season int, id string, ptsg double")
+    profiles = spark.createDataFrame([(2016, "a", [0.25]), (2016, "b", [0.5])], "season int, schoolid string, profile array<double>")
+    rows = vectors_for_rows(games, totals, profiles)
+    assert [r.features for r in rows.collect()] == [[1.0, 0.25, 2.0, 0.5]]
+    assert rows._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == 4
+
+
 def test_building_an_opponent_join_runs_no_job(spark):
     folder = os.environ["TEST_DATA_DIR"].rstrip("/") + "/odd"
     games = label_games(spark.read.parquet(f"{folder}/games.parquet"))
