page_box_documents: shuffle the rows of a page once

Symptom: page_box_documents wrote and read 228 MB of shuffle data for 6,745 documents.
Evidence: The table rows of the pages were shuffled four times with all links and tags of their cells: to join the pages, to join the tables, to find headers and footers, and to number the rows.
Fix: Keep only the texts before the shuffle, bring a page's rows together once by url, number tables and rows within the page, and build each document in one aggregation without storing the rows in between.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 865 -> 789 s, shuffle 2.30 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.69 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 374 -> 244 MB; at 6 GB of input CPU 5252 -> 3460 s, shuffle 13.80 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.92 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 546 -> 672 MB; with hot keys, at 1 GB of input CPU 1009 -> 772 s, shuffle 2.30 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.69 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 374 -> 244 MB.

@@ -366,28 +366,13 @@ def box_rows_from(parsed: DataFrame, box: DataFrame) -> tuple[DataFrame, DataFra
     Per school table: the first header row that is not an over-header, every
     body row (``subheader`` when its class contains ``thead``), and the first
     footer row.  Pages without exactly two school tables are rejected
-    (``box_tables``).
+    (``box_tables``).  A page's rows meet in one task, with only the texts they
+    keep, and every later step works within the page.  The list of pages grows
+    with the games, so it is shuffled, never broadcast.
     """
-    school = parsed.join(box, "url").filter(_is_school_table(F.col("t_id"), F.col("t_class")))
-    tables = school.filter(F.col("r_ord") == -1).select("url", "t_ord", "t_id")
-    w = Window.partitionBy("url").orderBy("t_ord")
-    wn = Window.partitionBy("url")
-    tables = tables.withColumn("side", (F.row_number().over(w) - 1).cast("int")).withColumn(
-        "n_tables", F.count(F.lit(1)).over(wn))
-    counts = box.join(tables.select("url", "n_tables").distinct(), "url", "left").fillna(0, ["n_tables"])
-    rejects = counts.filter(F.col("n_tables") != 2).select("url", F.lit("box_tables").alias("reason"))
-    rows = school.filter(F.col("r_ord") >= 0).join(tables.filter(F.col("n_tables") == 2), ["url", "t_ord", "t_id"])
-    is_over = F.coalesce(F.col("r_class").contains("over_header"), F.lit(False))
-    rows = rows.filter(F.col("section").isin("thead", "tbody", "tfoot"))
-    t = Window.partitionBy("url", "t_ord", "section")
-    rows = rows.withColumn(
-        "_fh", F.min(F.when((F.col("section") == "thead") & ~is_over, F.col("r_ord"))).over(t)).withColumn(
-        "_ff", F.min(F.when(F.col("section") == "tfoot", F.col("r_ord"))).over(t))
-    keep = (
-        ((F.col("section") == "thead") & (F.col("r_ord") == F.col("_fh")))
-        | (F.col("section") == "tbody")
-        | ((F.col("section") == "tfoot") & (F.col("r_ord") == F.col("_ff")))
-    )
+    school = parsed.filter(_is_school_table(F.col("t_id"), F.col("t_class")))
+    counts = box.join(school.filter(F.col("r_ord") == -1).groupBy("url").agg(F.count(F.lit(1)).alias("n_tables")), "url", "left")
+    rejects = counts.filter(F.coalesce("n_tables", F.lit(0)) != 2).select("url", F.lit("box_tables").alias("reason"))
     kind = (
         F.when(F.col("section") == "thead", "header")
         .when(F.col("section") == "tfoot", "totals")
@@ -395,15 +380,20 @@ def box_rows_from(parsed: DataFrame, box: DataFrame) -> tuple[DataFrame, DataFra
         .otherwise("player")
     )
     default = F.when(F.col("section") == "thead", F.lit("")).otherwise(F.lit("0"))
-    sec_order = F.when(F.col("section") == "thead", 0).when(F.col("section") == "tbody", 1).otherwise(2)
-    kept = rows.filter(keep).select(
-        "game_id", "side", F.col("t_id").alias("schoolid"), "fetched_at", kind.alias("kind"),
-        sec_order.alias("_so"), "r_ord",
-        F.transform("cells", lambda c: F.coalesce(F.get(c["texts"], 0), default)).alias("cells"))
-    order = Window.partitionBy("game_id", "side").orderBy("_so", "r_ord")
-    out = kept.select(
-        game_season("game_id").alias("season"), "game_id", "side", "schoolid",
-        (F.row_number().over(order) - 1).cast("int").alias("row_index"), "kind", "cells", "fetched_at")
+    # The record that only marks a table has no section and stands before its rows.
+    sec_order = F.when(F.col("section") == "thead", 0).when(F.col("section") == "tbody", 1).when(F.col("section") == "tfoot", 2)
+    is_over = (F.col("section") == "thead") & F.coalesce(F.col("r_class").contains("over_header"), F.lit(False))
+    rows = school.select(
+        "url", "fetched_at", "t_ord", F.col("t_id").alias("schoolid"), "r_ord", sec_order.alias("_so"), is_over.alias("_over"), kind.alias("kind"),
+        F.transform("cells", lambda c: F.coalesce(F.get(c["texts"], 0), default)).alias("cells")).repartition("url")
+    section = Window.partitionBy("url", "t_ord", "_so").orderBy("r_ord")
+    rows = rows.withColumn("_first", F.min(F.when(~F.col("_over"), F.col("r_ord"))).over(section)).withColumn(
+        "side", F.dense_rank().over(Window.partitionBy("url").orderBy("t_ord")) - 1).withColumn(
+        "n_tables", F.count_if(F.col("r_ord") == -1).over(Window.partitionBy("url")))
+    kept = rows.filter((F.col("n_tables") == 2) & F.col("_so").isNotNull() & ((F.col("_so") == 1) | (F.col("r_ord") == F.col("_first"))))
+    order = Window.partitionBy("url", "t_ord").orderBy("_so", "r_ord")
+    out = kept.withColumn("row_index", F.row_number().over(order) - 1).join(box.hint("merge"), "url").select(
+        game_season("game_id").alias("season"), "game_id", "side", "schoolid", "row_index", "kind", "cells", "fetched_at")
     return out, rejects
 
 
@@ -414,14 +404,10 @@ def page_box_documents(box_rows: DataFrame) -> DataFrame:
     lines joined by newlines.  A game has a few dozen lines, so gathering them
     per game is bounded.
     """
-    lines = box_rows.select(
-        "season", "game_id", "side", "row_index", F.array_join("cells", ", ").alias("line"), "fetched_at"
-    ).unionByName(
-        box_rows.select("season", "game_id", "side", F.lit(-1).alias("row_index"),
-                        F.col("schoolid").alias("line"), "fetched_at").distinct()
-    )
-    docs = lines.groupBy("season", "game_id").agg(
-        F.array_sort(F.collect_list(F.struct("side", "row_index", "line"))).alias("_l"),
+    line = F.array_join("cells", ", ")
+    headed = F.when(F.col("row_index") == 0, F.concat_ws("\n", "schoolid", line)).otherwise(line)
+    docs = box_rows.groupBy("season", "game_id").agg(
+        F.array_sort(F.collect_list(F.struct("side", "row_index", headed.alias("line")))).alias("_l"),
         F.max("fetched_at").alias("stored_at"))
     return docs.select(
         F.concat(season_folder("season"), F.lit("/"), F.col("game_id")).alias("path"),

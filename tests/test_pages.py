@@ -12,7 +12,8 @@ from hoopcast import schemas
 from hoopcast.operators import box as BX
 from hoopcast.operators import pages as PG
 from hoopcast.plans import jobs
-from hoopcast.sources.html import _parse
+from hoopcast.sources.html import _parse, page_rows
+from hoopcast.storage import written
 
 HOST = "https://mirror.test"
 T0 = dt.datetime(2017, 4, 1, 12, 0, 0)
@@ -165,6 +166,25 @@ def test_box_page_renders_a_document_that_parses_back(spark):
     assert totals["alpha"].pts == 64.0 and totals["alpha"].season == 2017
 
 
+def test_rows_of_a_box_page_are_shuffled_once_and_once_as_documents(spark):
+    # Made-up tables: one with repeated headers and footers, one without rows, and an older page of the same game on another host.
+    head = '<thead><tr class="over_header"><th>Basic</th></tr><tr><th>Starters</th><th></th></tr><tr><th>again</th></tr></thead>'
+    full = f'<table class="sortable" id="a">{head}<tbody><tr><td>P</td><td></td></tr></tbody><tfoot><tr><td>School Totals</td></tr><tr><td>x</td></tr></tfoot></table>'
+    body = page(full + '<table class="sortable" id="b"></table>')
+    game = "/cbb/boxscores/2016-12-07-alpha.html"
+    pages = pages_df(spark, [(HOST + game, body, T0), (HOST + game, body, T0), ("https://other.test" + game, page(full + full), T0 - dt.timedelta(days=1)),
+                             (f"{HOST}/cbb/boxscores/2016-12-08-alpha.html", page(full * 3), T0)])
+    records = written(page_rows(PG.latest_pages(pages), every_page=True), "test_page_rows")
+    rows, rejects = PG.box_rows_from(records, PG.latest_games(records))
+    assert [tuple(r) for r in rows.orderBy("side", "row_index").select("side", "schoolid", "row_index", "kind", "cells").collect()] == [
+        (0, "a", 0, "header", ["Starters", ""]), (0, "a", 1, "player", ["P", "0"]), (0, "a", 2, "totals", ["School Totals"])]
+    assert [r.url for r in rejects.collect()] == [f"{HOST}/cbb/boxscores/2016-12-08-alpha.html"]
+    docs = PG.page_box_documents(rows)
+    # Two of the exchanges only choose each game's latest page, by its url and time.
+    assert docs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+    assert [r.text for r in docs.collect()] == ["a\nStarters, \nP, 0\nSchool Totals"]
+
+
 def test_box_document_rejects(spark):
     good = "a\nStarters, MP\nSchool Totals, " + ", ".join(["1"] * 22)
     rows = [
