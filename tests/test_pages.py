@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from html.parser import HTMLParser
 
 from hoopcast import schemas
 from hoopcast.operators import box as BX
 from hoopcast.operators import pages as PG
 from hoopcast.plans import jobs
-from hoopcast.sources.html import _parse, page_rows
+from hoopcast.sources.html import _parse, _Tables, page_rows
 from hoopcast.storage import written
 
 HOST = "https://mirror.test"
@@ -235,6 +236,25 @@ ODD_HTML = [
 ]
 
 
+def test_plain_tags_are_read_as_any_others(monkeypatch):
+    class Slow(_Tables):
+        parse_starttag, parse_endtag, updatepos = HTMLParser.parse_starttag, HTMLParser.parse_endtag, HTMLParser.updatepos
+
+    def read(parser, html):
+        parser.feed(html)
+        parser.finish()
+        return parser.rows, parser.anchors
+
+    odd = ["<script>a</td><td></script ><table><td>1</td><!-- <td>2</td> --><td >3</TD><td title='</td>'>4</td x></table>",
+           "<style><tr></tr></style><table><tr><td>5<td/>6</table></table></td><a href=/x>y</a", "<table><tr><td>7</td", "<table><tr><td", "<title><td></title>"]
+    table = '<table id="t">' + "<tr><td>1</td><td>2</td></tr>\n" * 20 + "</table>"
+    for html in [*ODD_HTML, *odd, "".join(ODD_HTML + odd), page(table)]:
+        assert read(_Tables(), html) == read(Slow(), html)
+    searched, search = [], HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: searched.append(i) or search(self, i))
+    assert len(read(_Tables(), table)[0]) == 21 and len(searched) == 1
+
+
 def test_stray_quotes_and_unclosed_links_lose_nothing():
     page = _parse("<table><tr><td title=it's>1</td><td>2</td></tr></table><a href=/x>one <a href=/y>two</a>")
     assert [[c["texts"] for c in row[6]] for row in page.rows if row[4] == 0] == [[["1"], ["2"]]]
