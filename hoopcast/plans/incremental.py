game_stats_incremental: parse new documents once per merge

Symptom: game_stats_incremental reads and parses the same documents again for every table it writes.
Evidence: The plans of a merge hold the parse and the join to the schedule several times: for the rows, for the seasons they touch and for the rejects.
Fix: Stage the parsed documents and the new rows once, and let all later steps read the staged results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 716 -> 341 s, shuffle 0.76 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 12.01 -> 3.02 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 116 -> 109 MB; at 6 GB of input CPU 2938 -> 983 s, shuffle 6.86 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 72.02 -> 18.15 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 411 -> 403 MB; with hot keys, at 1 GB of input CPU 698 -> 381 s, shuffle 0.75 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 12.01 -> 3.02 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 116 -> 109 MB.

@@ -40,17 +40,32 @@ def _overwrite(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").partitionBy("season").parquet(path)
 
 
+def _staged(table: DataFrame, path: str) -> DataFrame:
+    """``table`` computed once into a staging folder and read back from there."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def build_game_stats(spark: SparkSession, docs: DataFrame, games: DataFrame, store: str) -> None:
     """Create the store from scratch from ``docs``."""
-    parsed = parse_box_documents(docs)
-    rows = attach_game_type(box_totals_from_parsed(parsed), games, keep_path=True)
-    _overwrite(rows.select(*ROW_COLUMNS), f"{store}/rows")
-    docs.select("path", "stored_at").write.mode("overwrite").parquet(f"{store}/documents")
-    box_rejects(parsed).write.mode("overwrite").parquet(f"{store}/rejects")
+    staging = f"{store}/_staging/{uuid.uuid4().hex}"
+    try:
+        parsed = _staged(parse_box_documents(docs), f"{staging}/parsed")
+        rows = attach_game_type(box_totals_from_parsed(parsed), games, keep_path=True)
+        _overwrite(rows.select(*ROW_COLUMNS), f"{store}/rows")
+        docs.select("path", "stored_at").write.mode("overwrite").parquet(f"{store}/documents")
+        box_rejects(parsed).write.mode("overwrite").parquet(f"{store}/rejects")
+    finally:
+        if path_exists(spark, staging):
+            _remove_own(spark, staging)
 
 
 def merge_game_stats(spark: SparkSession, docs: DataFrame, games: DataFrame, store: str) -> int:
-    """Merge ``docs`` into the store by path; returns the number of documents merged."""
+    """Merge ``docs`` into the store by path; returns the number of documents merged.
+
+    New documents are parsed, and joined to the schedule, once; every later step
+    reads the staged result.
+    """
     if not path_exists(spark, f"{store}/rows"):
         build_game_stats(spark, docs, games, store)
         return docs.count()
@@ -58,34 +73,32 @@ def merge_game_stats(spark: SparkSession, docs: DataFrame, games: DataFrame, sto
     fresh = docs.join(known, ["path", "stored_at"], "left_anti").persist()
     staging = f"{store}/_staging/{uuid.uuid4().hex}"
     try:
-        n = fresh.count()
+        added = _staged(fresh.select("path", "stored_at"), f"{staging}/added")
+        n = added.count()
         if n == 0:
             return 0
-        parsed = parse_box_documents(fresh)
-        new_rows = attach_game_type(box_totals_from_parsed(parsed), games, keep_path=True).select(*ROW_COLUMNS)
+        parsed = _staged(parse_box_documents(fresh), f"{staging}/parsed")
+        fresh.unpersist()
+        new_rows = _staged(
+            attach_game_type(box_totals_from_parsed(parsed), games, keep_path=True).select(*ROW_COLUMNS), f"{staging}/new_rows")
         rejects = spark.read.schema(REJECT_SCHEMA).parquet(f"{store}/rejects")
         current = spark.read.schema(new_rows.schema).parquet(f"{store}/rows").select(*ROW_COLUMNS)
-        seen = fresh.select("path").distinct()
-        touched = current.join(seen, "path", "left_semi").select("season").unionByName(
-            new_rows.select("season")).distinct()
-        kept = current.join(touched, "season", "left_semi").join(seen, "path", "left_anti")
-        staged = {
-            "rows": kept.unionByName(new_rows),
-            "documents": known.join(seen, "path", "left_anti").unionByName(fresh.select("path", "stored_at")),
-            "rejects": rejects.join(seen, "path", "left_anti").unionByName(box_rejects(parsed)),
-            "touched": touched,
+        seen = added.select("path").distinct()
+        touched = _staged(current.join(seen, "path", "left_semi").select("season").unionByName(
+            new_rows.select("season")).distinct(), f"{staging}/touched")
+        kept = _staged(current.join(touched, "season", "left_semi").join(seen, "path", "left_anti"), f"{staging}/kept")
+        rows = kept.unionByName(new_rows)
+        stored = {
+            "documents": _staged(known.join(seen, "path", "left_anti").unionByName(added), f"{staging}/documents"),
+            "rejects": _staged(rejects.join(seen, "path", "left_anti").unionByName(box_rejects(parsed)), f"{staging}/rejects"),
         }
-        for name, table in staged.items():
-            table.write.parquet(f"{staging}/{name}")
-        stored = {name: spark.read.schema(table.schema).parquet(f"{staging}/{name}") for name, table in staged.items()}
-        untouched = current.join(stored["touched"], "season", "left_anti")
-        if stored["touched"].join(stored["rows"], "season", "left_anti").isEmpty():
-            replace_partitions(stored["rows"], f"{store}/rows")
+        if touched.join(rows, "season", "left_anti").isEmpty():
+            replace_partitions(rows, f"{store}/rows")
         else:
-            untouched.unionByName(stored["rows"]).write.parquet(f"{staging}/all")
-            _overwrite(spark.read.schema(current.schema).parquet(f"{staging}/all"), f"{store}/rows")
-        for name in ("documents", "rejects"):
-            stored[name].write.mode("overwrite").parquet(f"{store}/{name}")
+            untouched = current.join(touched, "season", "left_anti")
+            _overwrite(_staged(untouched.unionByName(rows), f"{staging}/all"), f"{store}/rows")
+        for name, table in stored.items():
+            table.write.mode("overwrite").parquet(f"{store}/{name}")
         return n
     finally:
         fresh.unpersist()

@@ -191,3 +191,22 @@ def test_crawl_import_reports_every_school(spark, sample):
     assert sum(r.games for r in rows) == jobs.schedule_games(spark, sample).count()
     assert sum(r.players for r in rows) == jobs.page_player_averages(spark, sample).count()
     assert len({(r.season, r.schoolid) for r in rows}) == len(rows)
+
+
+def test_documents_are_parsed_once_when_merged(spark, scratch, monkeypatch):
+    games = spark.createDataFrame([(2016, dt.date(2016, 1, 5), h, "v", 60, 50, "REG", "H") for h in ("a", "b")], schemas.GAMES)
+    lines, parse = spark.sparkContext.accumulator(0), IC.parse_box_documents
+
+    def counted(docs):
+        @F.udf("string")
+        def noted(text):
+            lines.add(1)
+            return text
+
+        return parse(docs.withColumn("text", noted.asNondeterministic()("text")))
+
+    monkeypatch.setattr(IC, "parse_box_documents", counted)
+    for home in ("a", "b"):
+        docs = spark.createDataFrame([(f"2015_2016/2016-01-05-{home}", doc(home, 60), T0)], schemas.BOX_DOCUMENTS)
+        IC.merge_game_stats(spark, docs.union(spark.createDataFrame([(f"2015_2016/2016-01-06-{home}", "", T0)], schemas.BOX_DOCUMENTS)), games, scratch)
+    assert lines.value == 4 and IC.read_game_stats(spark, scratch).count() == 2
